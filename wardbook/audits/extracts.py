@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardbook.functions.cells import GAP_TOKENS, number, padded_id, strip
+from wardbook.functions.cells import GAP_TOKENS, number, padded_id, present, slug, strip
 from wardbook.functions.labels import ownership_label
 from wardbook.operators.columns import small_table, union_all, with_optional
 from wardbook.operators.dedupe import keep_first
@@ -26,11 +26,11 @@ def source_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         "source_table string, has_codes boolean, metric_columns int",
     )
     # Two narrow scans beat one with several distinct counts, which would triple every row.
-    ids = stacked_rows(extracts, "facility_id").groupBy("source_table", "facility_id").count()
-    ids = ids.groupBy("source_table").agg(F.sum("count").alias("row_count"), F.count("facility_id").alias("facilities"))
-    codes = stacked_rows([each for each in extracts if each.layout.is_long], "raw_code", "code_slug").distinct()
+    ids = stacked_rows(extracts, "raw_id").groupBy("source_table", padded_id("raw_id").alias("id")).count()
+    ids = ids.groupBy("source_table").agg(F.sum("count").alias("row_count"), F.count("id").alias("facilities"))
+    codes = stacked_rows([each for each in extracts if each.layout.is_long], "raw_code").distinct()
     codes = codes.groupBy("source_table").agg(
-        F.count("raw_code").alias("codes"), F.count_distinct("code_slug").alias("code_slugs")
+        F.count("raw_code").alias("codes"), F.count_distinct(slug("raw_code")).alias("code_slugs")
     )
     profile = sources.join(ids, "source_table", "left").join(codes, "source_table", "left").fillna(0)
     code_counts = [F.when(F.col("has_codes"), F.col(name)).alias(name) for name in ("codes", "code_slugs")]
@@ -52,7 +52,7 @@ def numeric_cell_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     cell = F.col("cell")
     kinds = ("numbers", "missing", "sentinels", "unparsable")
-    kind = F.when(cell.isNull(), "missing").when(number(cell).isNotNull(), "numbers")
+    kind = F.when(present(cell).isNull(), "missing").when(number(cell).isNotNull(), "numbers")
     kind = kind.when(strip(cell).isin(*GAP_TOKENS), "sentinels").otherwise("unparsable")
     junk = F.when(F.col("kind") == "unparsable", cell).alias("junk")
     tallies = cells.withColumn("kind", kind).groupBy(*column, "kind", junk).count()
@@ -69,7 +69,7 @@ def numeric_cell_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def facility_id_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """A crosswalk from every raw id that had to be stripped or zero-padded to its clean form."""
     cells = stacked_rows(Extracts.in_folder(spark, data_dir).each(ALL_SOURCES), "raw_id")
-    ids = cells.withColumn("facility_id", padded_id(F.col("raw_id")))
+    ids = cells.withColumn("facility_id", padded_id("raw_id"))
     repaired = ids.where(~F.col("raw_id").eqNullSafe(F.col("facility_id")))
     return repaired.groupBy("source_table", "raw_id", "facility_id").agg(F.count("*").alias("row_count"))
 
@@ -77,8 +77,8 @@ def facility_id_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def canonical_ownership(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each spelling of an ownership in the directory, the label it is given and how often it occurs."""
     rows = Extracts.in_folder(spark, data_dir)[DIRECTORY].rows
-    spellings = rows.groupBy(F.col("hospital_ownership").alias("raw_ownership")).agg(F.count("*").alias("row_count"))
-    label = ownership_label(F.col("raw_ownership")).alias("hospital_ownership")
+    spellings = rows.groupBy(present("hospital_ownership").alias("raw_ownership")).agg(F.count("*").alias("row_count"))
+    label = ownership_label("raw_ownership").alias("hospital_ownership")
     return spellings.select("raw_ownership", label, "row_count")
 
 
@@ -109,7 +109,7 @@ def missing_score_footnotes(spark: SparkSession, data_dir: str) -> DataFrame:
             *extract.key,
             "row_no",
             # Null marks a row with a score, so footnotes that will not be counted are not shuffled.
-            F.when(number(F.col("score")).isNull(), F.coalesce("footnote", F.lit(""))).alias("footnote"),
+            F.when(number("score").isNull(), F.coalesce(present("footnote"), F.lit(""))).alias("footnote"),
         )
         for extract in Extracts.in_folder(spark, data_dir).each(SCORED_TOPICS)
     )
@@ -130,8 +130,8 @@ def approx_reporting_hospitals(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     rows = union_all(
         with_optional(extract.rows, ["state"])
-        .where(F.coalesce(F.lit(None), *[number(F.col(name)) for name in extract.metrics]).isNotNull())
-        .select("state", F.lit(extract.layout.topic).alias("topic"), "facility_id")
+        .where(F.coalesce(F.lit(None), *[number(name) for name in extract.metrics]).isNotNull())
+        .select(present("state").alias("state"), F.lit(extract.layout.topic).alias("topic"), "facility_id")
         for extract in Extracts.in_folder(spark, data_dir).each(TOPICS)
     )
     sketches = (

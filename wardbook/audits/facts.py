@@ -70,7 +70,7 @@ def reporting_gaps(spark: SparkSession, source: Source) -> DataFrame:
     """Per measure, how many hospitals of its era report it, list it without a value or do not list it."""
     star = open_star(spark, source)
     eras = [(2011, F.col("in_2011_data")), (2026, F.col("in_2026_data"))]
-    memberships = melt(star.hospitals, ["facility_id"], ["file_year", "in_era"], eras)
+    memberships = melt(star.hospital_ids, ["facility_id"], ["file_year", "in_era"], eras)
     eligible = materialize(memberships.where("in_era = 1").drop("in_era"))
     listed = (
         star.facts(MEASURE_SOURCES)
@@ -79,7 +79,7 @@ def reporting_gaps(spark: SparkSession, source: Source) -> DataFrame:
         .agg(F.count("*").alias("listed"), F.count("value").alias("reported"))
     )
     return (
-        star.measures.where(F.col("file_year").isin([year for year, _ in eras]))
+        star.measures(MEASURE_SOURCES)
         .join(eligible.groupBy("file_year").agg(F.count("*").alias("eligible")), "file_year", "left")
         .join(listed, "measure_id", "left")
         .fillna(0)

@@ -44,7 +44,8 @@ def hospital_attribute_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     both = directory_records(directory).alias("old").join(best_contact_records(topics).alias("new"), "facility_id")
     variants = [(name, F.col(f"old.{name}"), F.col(f"new.{name}")) for name in TRACKED_ATTRIBUTES]
     attributes = melt(both, ["facility_id"], ["attribute_name", "value_2011", "value_2026"], variants)
-    return attributes.where(letters_and_digits(F.col("value_2011")) != letters_and_digits(F.col("value_2026")))
+    differing = attributes.where("value_2011 != value_2026")
+    return differing.where(letters_and_digits("value_2011") != letters_and_digits("value_2026"))
 
 
 def archive_ownership_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:

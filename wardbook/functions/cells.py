@@ -2,6 +2,8 @@
 
 import math
 import re
+from collections.abc import Callable
+from functools import lru_cache, wraps
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -23,17 +25,39 @@ WHITE_SPACE = (
 
 ID_WIDTH = 6
 
-_NUMBER = r"(?U)\A\s*+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\s*+\z"
+_NUMBER = r"(?U)\A\s*+([+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?)\s*+\z"
 _FINAL_PARENTHESES = r"\(([^()]*+)\)\z"
 _PUNCTUATION = "[^A-Za-z0-9]+"
-_ALREADY_A_SLUG = r"\A[A-Z0-9]++(?:_[A-Z0-9]++)*+\z"
 
+# Nearly all cells arrive clean, and recognising a clean cell is several times cheaper than cleaning it.
+_CLEAN_NUMBER = r"\A-?[0-9]{1,99}+(?:\.[0-9]*+)?+\z"
+_CLEAN_SLUG = r"\A[A-Z0-9]++(?:_[A-Z0-9]++)*+\z"
 
+
+def cell_rule(rule: Callable[..., Column]) -> Callable[..., Column]:
+    """Let a rule take a column name as well as a column.
+
+    Building an expression takes dozens of calls into the JVM, so the one for a name is built only once.
+    """
+
+    @lru_cache(maxsize=1024)
+    def of_name(name: str, **options) -> Column:
+        return rule(F.col(name), **options)
+
+    @wraps(rule)
+    def of_cell(cell: Column | str, **options) -> Column:
+        return of_name(cell, **options) if isinstance(cell, str) else rule(cell, **options)
+
+    return of_cell
+
+
+@cell_rule
 def present(cell: Column) -> Column:
     """The cell, or null if it is one of the missing tokens."""
     return F.when(~cell.isin(*MISSING_TOKENS), cell)
 
 
+@cell_rule
 def strip(cell: Column) -> Column:
     """The text without Unicode white space at either end; ``trim`` alone removes only spaces."""
     return F.btrim(cell, F.lit(WHITE_SPACE))
@@ -43,47 +67,54 @@ def non_empty(text: Column) -> Column:
     return F.nullif(text, F.lit(""))
 
 
+@cell_rule
 def tidy(cell: Column) -> Column:
     """The stripped text; null if nothing is left but, at most, a stringified ``nan``."""
     return F.nullif(non_empty(strip(cell)), F.lit("nan"))
 
 
+@cell_rule
 def squeeze(cell: Column) -> Column:
     """The text with each run of Unicode white space turned into one space."""
     return F.regexp_replace(cell, r"(?U)\s+", " ")
 
 
-def padded_id(cell: Column, width: int = ID_WIDTH) -> Column:
+@cell_rule
+def padded_id(cell: Column, *, width: int = ID_WIDTH) -> Column:
     """A stripped identifier with its lost leading zeros restored. Never cut; null if blank."""
     text = strip(cell)
-    length = F.length(text)
-    return F.when(length >= width, text).when(length > 0, F.lpad(text, width, "0"))
+    repaired = F.when(F.length(text) >= width, text).when(text != "", F.lpad(text, width, "0"))
+    return F.when(cell.rlike(rf"\A\w{{{width},}}+\z"), cell).otherwise(repaired)
 
 
+@cell_rule
 def in_final_parentheses(cell: Column) -> Column:
     """The ``ID`` of a cell such as ``NAME (EAST) (ID)``; empty if the cell does not end that way."""
     return F.regexp_extract(strip(cell), _FINAL_PARENTHESES, 1)
 
 
+@cell_rule
 def before_final_parentheses(cell: Column) -> Column:
     """The ``NAME (EAST)`` of a cell such as ``NAME (EAST) (ID)``."""
     return strip(F.regexp_replace(strip(cell), _FINAL_PARENTHESES, ""))
 
 
+@cell_rule
 def number(cell: Column) -> Column:
     """The cell as a finite double, or null.
 
     A plain cast would also accept ``1d``, ``0x1p3``, ``NaN`` and ``inf``, so the shape is checked first.
     """
-    parsed = F.when(cell.rlike(_NUMBER), strip(cell).try_cast("double"))
-    return F.nullif(F.nullif(parsed, F.lit(math.inf)), F.lit(-math.inf))
+    parsed = F.regexp_extract(cell, _NUMBER, 1).try_cast("double")
+    clean = F.when(cell.rlike(_CLEAN_NUMBER), cell.try_cast("double"))
+    return clean.when(cell.rlike(_NUMBER) & (F.abs(parsed) < math.inf), parsed)
 
 
+@cell_rule
 def slug(text: Column) -> Column:
     """The ASCII words of a text, upper-cased and joined by ``_``; null if it has none."""
-    words = F.btrim(F.regexp_replace(text, _PUNCTUATION, "_"), F.lit("_"))
-    # Nearly all codes arrive as slugs, and recognising one is ten times cheaper than rewriting it.
-    return F.when(text.rlike(_ALREADY_A_SLUG), text).otherwise(non_empty(F.upper(words)))
+    words = F.upper(F.btrim(F.regexp_replace(text, _PUNCTUATION, "_"), F.lit("_")))
+    return F.when(text.rlike(_CLEAN_SLUG), text).when(text.rlike("[A-Za-z0-9]"), words)
 
 
 def name_slug(name: str) -> str:
@@ -91,17 +122,20 @@ def name_slug(name: str) -> str:
     return "_".join(filter(None, re.split(_PUNCTUATION, name))).upper()
 
 
+@cell_rule
 def letters_and_digits(text: Column) -> Column:
     """The ASCII letters and digits of a text, upper-cased; null if it has none."""
     return non_empty(F.upper(F.regexp_replace(text, _PUNCTUATION, "")))
 
 
+@cell_rule
 def phone_digits(text: Column) -> Column:
     """The ten digits of a phone number; null for other lengths and for fillers such as all zeros."""
     digits = F.regexp_replace(text, "[^0-9]+", "")
     return non_empty(F.regexp_extract(digits, r"\A(?!(.)\1{9})[0-9]{10}\z", 0))
 
 
+@cell_rule
 def yes_no(cell: Column) -> Column:
     """1 for exactly ``Yes``, 0 for exactly ``No``, otherwise null."""
     return F.when(cell == "Yes", 1).when(cell == "No", 0)

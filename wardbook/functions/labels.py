@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from wardbook.functions.cells import squeeze, tidy
+from wardbook.functions.cells import cell_rule, squeeze, tidy
 
 # Known spellings of an ownership and the label each stands for. Any other text is its own label.
 OWNERSHIP_LABELS = {
@@ -37,5 +37,6 @@ def canonical_label(cell: Column, labels: Mapping[str, str]) -> Column:
     return F.coalesce(look_up(spelling, labels), spelling)
 
 
+@cell_rule
 def ownership_label(cell: Column) -> Column:
     return canonical_label(cell, OWNERSHIP_LABELS)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardbook.jobs.merging import insert_bare_hospitals, insert_new
-from wardbook.jobs.publishing import check_written, ledger_name, loaded_warehouse, write_table
+from wardbook.jobs.publishing import check_written, ledger_name, loaded_warehouse, write_dimension, write_facts
 from wardbook.plans.catalog import measures_of
 from wardbook.plans.quarantine import rejected_archive_rows
 from wardbook.schema import FACTS, HOSPITALS, MEASURES
@@ -21,12 +21,11 @@ def load_archive_snapshot(spark: SparkSession, data_dir: str, out_dir: str | Non
     only the archive knows are added to them.
     """
     archive, warehouse = Archive.in_folder(spark, data_dir), Warehouse(spark, out_dir)
-    run_together(
+    facts, _ = run_together(
         spark,
-        lambda: write_table(warehouse, FACTS, archive.facts, [ARCHIVE.topic]),
+        lambda: write_facts(warehouse, ARCHIVE.topic, archive.facts),
         lambda: warehouse.overwrite("quarantine/archive_rows", rejected_archive_rows(archive)),
     )
-    facts = warehouse.read(FACTS.name, [ARCHIVE.topic])
     if HOSPITALS.name in warehouse:
         insert_bare_hospitals(warehouse, facts, in_2026_data=False)
     if MEASURES.name in warehouse:
@@ -61,7 +60,7 @@ def backfill_beds_and_location(spark: SparkSession, data_dir: str, out_dir: str
         .drop("own"),
     )
     other_columns = warehouse.read(HOSPITALS.name).drop(*filled.columns[1:])
-    write_table(warehouse, HOSPITALS, other_columns.join(filled, "facility_id"))
+    write_dimension(warehouse, HOSPITALS, other_columns.join(filled, "facility_id"))
     check_written(warehouse, [HOSPITALS])
     warehouse.publish()
     return filled

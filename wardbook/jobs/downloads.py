@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardbook.jobs.merging import facts_with_origin, insert_bare_hospitals, insert_new, merge_facts
-from wardbook.jobs.publishing import add_to_quarantine, check_written, ledger_name, loaded_warehouse, write_table
+from wardbook.jobs.publishing import add_to_quarantine, check_written, ledger_name, loaded_warehouse, write_dimension
 from wardbook.operators.columns import computed_once
 from wardbook.operators.dedupe import keep_first
 from wardbook.schema import CONTACT_COLUMNS, FACTS, FLAG_COLUMNS, HOSPITALS, MEASURES
@@ -93,7 +93,7 @@ def refresh_hospitals_from_files(spark: SparkSession, data_dir: str, out_dir: st
     updates = {name: F.coalesce(f"latest.{name}.text", name) for name in CONTACT_COLUMNS}
     updates["in_2026_data"] = F.when(F.col("latest").isNotNull(), 1).otherwise(F.col("in_2026_data"))
     merged = before.join(details, "facility_id", "full").withColumns(updates).fillna(0, list(FLAG_COLUMNS))
-    after = write_table(warehouse, HOSPITALS, merged)
+    after = write_dimension(warehouse, HOSPITALS, merged)
     check_written(warehouse, [HOSPITALS])
     warehouse.publish()
 

@@ -1,41 +1,42 @@
 """Merging changes into the stored star without rebuilding it."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardbook.jobs.publishing import ledger_name, write_table
+from wardbook.jobs.publishing import ledger_name, write_facts
 from wardbook.operators.columns import union_all
 from wardbook.operators.dedupe import keep_first
-from wardbook.plans.star import topic_of
 from wardbook.schema import FACTS, FLAG_COLUMNS, HOSPITALS, Table
+from wardbook.session import concurrently
 from wardbook.storage.warehouse import Warehouse
 
 
-def merge_facts(warehouse: Warehouse, origin: str, changes: DataFrame, precedence: Sequence[Column | str]) -> list[str]:
+def merge_facts(warehouse: Warehouse, origin: str, changes: DataFrame, precedence: list[Column | str]) -> list[str]:
     """Update, insert and delete facts; per key, the change that is first by ``precedence`` decides.
 
-    ``changes`` has the fact columns, ``withdrawn`` and the columns of ``precedence``. A ledger keeps the
-    deciding change of every key, withdrawals included, and a new change must beat it to take effect. So
-    changes may be merged twice, or in any order. Only the topics that they touch, which are returned,
-    are rewritten.
+    ``changes`` has the fact columns, ``topic``, ``withdrawn`` and the columns of ``precedence``. A ledger
+    keeps the deciding change of every key, withdrawals included, and a new change must beat it to take
+    effect. So changes may be merged twice, or in any order. Returns the topics that were rewritten.
     """
     ledger, key, this_release = ledger_name(FACTS, origin), list(FACTS.key), warehouse.release + 1
-    topic = topic_of(F.col("measure_id"))
-    deciding = keep_first(changes, key, list(precedence)).withColumn("merged_in", F.lit(this_release))
     incoming = f"{ledger}_incoming"
-    applied = warehouse.put_parts(incoming, deciding, topic)
+    newest = keep_first(changes, key, precedence).withColumn("merged_in", F.lit(this_release))
+    warehouse.put_parts(incoming, newest, F.col("topic"))
     topics = list(warehouse.folders(incoming))
-    if ledger in warehouse:
-        deciding = keep_first(warehouse.read(ledger, topics).unionByName(applied), key, [*precedence, "merged_in"])
-        warehouse.put_parts(ledger, deciding, topic, replacing=topics)
-        warehouse.withdraw(incoming)
-        applied = warehouse.read(ledger, topics).where(F.col("merged_in") == this_release)
-    else:
+    if ledger not in warehouse:
         warehouse.rename(incoming, ledger)
-    untouched = warehouse.read(FACTS.name, topics).join(applied, key, "left_anti")
-    write_table(warehouse, FACTS, untouched.unionByName(FACTS.conform(applied.where("NOT withdrawn"))), topics)
+
+    def merge_topic(topic: str) -> None:
+        deciding = warehouse.read(ledger, [topic])
+        if incoming in warehouse:
+            contenders = deciding.unionByName(warehouse.read(incoming, [topic]))
+            deciding = warehouse.put_part(ledger, topic, keep_first(contenders, key, [*precedence, "merged_in"]))
+        applied = deciding.where(F.col("merged_in") == this_release)
+        untouched = warehouse.read(FACTS.name, [topic]).join(applied, key, "left_anti")
+        write_facts(warehouse, topic, untouched.unionByName(FACTS.conform(applied.where("NOT withdrawn"))))
+
+    concurrently(warehouse.spark, merge_topic, topics)
+    warehouse.withdraw(incoming)
     return topics
 
 

@@ -6,28 +6,38 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardbook.operators.constraints import require_valid
-from wardbook.plans.star import Source, Star, open_star, topic_of
+from wardbook.plans.star import Source, Star, open_star
 from wardbook.schema import FACTS, STAR_TABLES, Table
-from wardbook.session import concurrently
+from wardbook.session import concurrently, run_together
 from wardbook.storage.warehouse import Warehouse
 
 
-def write_table(
-    warehouse: Warehouse, table: Table, rows: DataFrame, topics: Iterable[str] | None = None
-) -> DataFrame:
-    """Replace a star table or, of the facts, just some ``topics``. Returns the table as written.
+def write_dimension(warehouse: Warehouse, table: Table, rows: DataFrame) -> DataFrame:
+    """Replace one of the three smaller star tables and return it as written."""
+    return warehouse.overwrite(table.name, table.conform(rows))
 
-    Facts are held in a part per topic and sorted by measure, so reading one measure skips most files.
+
+def write_facts(warehouse: Warehouse, topic: str, rows: DataFrame, table_name: str = FACTS.name) -> DataFrame:
+    """Replace one topic's facts and return them as written.
+
+    Each file holds its measures one after another, so reading one measure skips the others' pages. Which
+    comes first does not matter, and their hashes sort much faster than ids that all begin alike.
     """
-    rows = table.conform(rows)
-    if table is not FACTS:
-        return warehouse.overwrite(table.name, rows)
-    part_of = topic_of(F.col("measure_id"))
-    return warehouse.put_parts(table.name, rows, part_of, replacing=topics, sort_by=["measure_id"])
+    return warehouse.put_part(table_name, topic, FACTS.conform(rows).sortWithinPartitions(F.hash("measure_id")))
 
 
 def write_star(warehouse: Warehouse, star: Star, tables: Sequence[Table] = STAR_TABLES) -> None:
-    concurrently(warehouse.spark, lambda table: write_table(warehouse, table, star.table(table)), tables)
+    """Replace whole star tables. What had been merged into them is gone, and so are the ledgers of that."""
+    steps = [
+        lambda table=table: write_dimension(warehouse, table, star.table(table))
+        for table in tables
+        if table is not FACTS
+    ]
+    if FACTS in tables:
+        steps += [lambda each=each: write_facts(warehouse, each.topic, star.facts([each])) for each in star.sources]
+    for table in tables:
+        warehouse.withdraw(table.name, *ledgers_of(warehouse, table))
+    run_together(warehouse.spark, *steps)
 
 
 def check_written(

@@ -56,7 +56,7 @@ def measures_named_by(report_name: str, parameters: Mapping) -> set[str]:
 def _warn_of_unknown_measures(star: Star, settings: Mapping[str, Mapping]) -> None:
     named = {report: measures_named_by(report, parameters) for report, parameters in settings.items()}
     wanted = sorted(set().union(*named.values()))
-    known = {row.measure_id for row in star.measures.where(F.col("measure_id").isin(wanted)).collect()}
+    known = {row.measure_id for row in star.measures(measure_ids=wanted).collect()}
     for report, measure_ids in named.items():
         for measure_id in sorted(measure_ids - known):
             warnings.warn(f"{report} names {measure_id}, which the catalog lacks.", UnknownMeasureWarning, stacklevel=3)

@@ -6,7 +6,7 @@ from contextlib import suppress
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardbook.jobs.publishing import check_written, ledgers_of
+from wardbook.jobs.publishing import check_written, ledgers_of, write_facts
 from wardbook.operators.columns import small_table
 from wardbook.plans.star import PublishedStar, Source, open_star
 from wardbook.schema import FACTS
@@ -45,8 +45,7 @@ def load_facts_by_source(
     for layout in MEASURE_SOURCES:
         if layout.topic in completed:
             continue
-        facts = FACTS.conform(star.facts([layout])).sortWithinPartitions("measure_id")
-        warehouse.put_part(_UNFINISHED, layout.topic, facts)
+        write_facts(warehouse, layout.topic, star.facts([layout]), _UNFINISHED)
         if stop_requested(layout.topic):
             raise LoadStopped(f"Stopped during {layout.topic}.")
         completed[layout.topic] = progress["runs"]

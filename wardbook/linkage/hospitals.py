@@ -18,7 +18,7 @@ def link_renumbered_hospitals(spark: SparkSession, source: Source, *, max_edits:
     hospitals = open_star(spark, source).hospitals.where("in_2011_data != in_2026_data")
     texts = {"state": "state", "city": "city", "text": "hospital_name", "address": "address"}
     named = materialize(
-        hospitals.select("facility_id", "in_2026_data", *[slug(F.col(of)).alias(name) for name, of in texts.items()])
+        hospitals.select("facility_id", "in_2026_data", *[slug(of).alias(name) for name, of in texts.items()])
     )
     old, new, town = named.where("in_2026_data = 0"), named.where("in_2026_data = 1"), ["state", "city"]
     names = close_texts(old, new, town, max_edits)
@@ -35,8 +35,8 @@ def link_renumbered_hospitals(spark: SparkSession, source: Source, *, max_edits:
 
 def facility_identity_clusters(spark: SparkSession, source: Source) -> DataFrame:
     """Groups of facility ids that a shared phone or address ties together, directly or through others."""
-    site = F.concat(slug(F.col("address")), F.lit(" "), slug(F.col("zip_code")))
-    ties = F.array(phone_digits(F.col("phone_number")), site).alias("ties")
+    site = F.concat(slug("address"), F.lit(" "), slug("zip_code"))
+    ties = F.array(phone_digits("phone_number"), site).alias("ties")
     hospitals = materialize(open_star(spark, source).hospitals.select("facility_id", ties))
     holders = hospitals.select(F.col("facility_id").alias("a"), F.explode("ties").alias("tie")).dropna()
     # Linking each holder of a tie to just the lowest one connects them all with as few edges as holders.
@@ -57,7 +57,7 @@ def nearest_open_hospital(
     Coordinates come from the archive in ``data_dir``, and the hospitals from ``source`` if it is given.
     """
     sites = Archive.in_folder(spark, data_dir).attributes.select("facility_id", "lat", "lon").dropna()
-    hospitals = open_star(spark, source or data_dir).hospitals.select("facility_id", "in_2026_data")
+    hospitals = open_star(spark, source or data_dir).hospital_ids
     located = materialize(hospitals.join(sites, "facility_id").withColumnRenamed("facility_id", "id"))
     closed = located.where("in_2026_data = 0")
     nearest = nearest_places(closed, located.where("in_2026_data = 1"), 1, max_km)

@@ -62,7 +62,7 @@ def _releases(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     names = downloaded.groupBy("measure_id", "measure_name").count()
     usual_names = keep_first(names, ["measure_id"], [-F.col("count"), "measure_name"])
     terms = _terms(F.col("measure_id"), F.col("measure_name")).alias("terms")
-    measures = of_all_releases([star.measures, measures_of(archive.extract)], usual_names, "measure_id", terms)
+    measures = of_all_releases([star.measures(), measures_of(archive.extract)], usual_names, "measure_id", terms)
     values = of_all_releases([star.facts(), archive.facts], downloaded, "facility_id", "value").dropna()
     return concurrently(spark, materialize, [measures, values])
 

@@ -33,10 +33,10 @@ def _records(contacts: DataFrame, results: DataFrame) -> DataFrame:
     """One era's hospitals, reduced to what can be compared across eras."""
     return contacts.join(results, "facility_id", "left").select(
         "facility_id",
-        slug(F.col("hospital_name")).alias("name"),
-        *[slug(F.col(name)).alias(name) for name in ("address", "city", "state")],
-        padded_id(slug(F.col("zip_code")), width=5).alias("zip_code"),
-        phone_digits(F.col("phone_number")).alias("phone"),
+        slug("hospital_name").alias("name"),
+        *[slug(name).alias(name) for name in ("address", "city", "state")],
+        padded_id(slug("zip_code"), width=5).alias("zip_code"),
+        phone_digits("phone_number").alias("phone"),
         mean_of_known([F.asinh(f"cases_{condition}") for condition in ERA_PAIRS]).alias("size"),
         *[F.asinh(f"rate_{condition}").alias(condition) for condition in ERA_PAIRS],
     )
@@ -45,7 +45,7 @@ def _records(contacts: DataFrame, results: DataFrame) -> DataFrame:
 def _records_2011(extracts: Extracts) -> DataFrame:
     columns = {f"{new}_{c}": f"{old}_{c}" for new, old in (("cases", "patients"), ("rate", "mortality")) for c in ERA_PAIRS}
     rows = with_optional(extracts[OUTCOMES].keyed_rows, columns.values())
-    results = rows.select("facility_id", "row_no", *[number(F.col(raw)).alias(name) for name, raw in columns.items()])
+    results = rows.select("facility_id", "row_no", *[number(raw).alias(name) for name, raw in columns.items()])
     return _records(directory_records(extracts[DIRECTORY]), keep_first(results, ["facility_id"], "row_no"))
 
 

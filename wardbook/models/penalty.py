@@ -55,7 +55,7 @@ def predict_payment_penalty(spark: SparkSession, source: Source, out_dir: str |
     """
     star = open_star(spark, source)
     described = _described_hospitals(star)
-    labels = star.payment_reduction.select("facility_id", yes_no(F.col("payment_reduction")).alias("label"))
+    labels = star.payment_reduction.select("facility_id", yes_no("payment_reduction").alias("label"))
     hospitals = materialize(described.join(labels, "facility_id", "left"))
     models = cross_fit(hospitals, described.drop("facility_id", "fold").columns)
     scored = with_probability(hospitals, models, "penalty_risk")

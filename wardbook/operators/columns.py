@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from wardbook.functions.cells import MISSING_TOKENS
+from wardbook.functions.cells import present
 
 
 class LayoutError(ValueError):
@@ -33,17 +33,18 @@ def require_columns(rows: DataFrame, required: Iterable[str], table: str) -> Non
 
 def with_optional(rows: DataFrame, names: Iterable[str]) -> DataFrame:
     """The table with an all-null text column for each of the names that it lacks."""
-    absent = [f"CAST(NULL AS STRING) AS {quoted(name)}" for name in names if name not in rows.columns]
+    columns = set(rows.columns)
+    absent = [f"CAST(NULL AS STRING) AS {quoted(name)}" for name in names if name not in columns]
     return rows.selectExpr("*", *absent) if absent else rows
 
 
-def null_missing(rows: DataFrame) -> DataFrame:
-    """The table with the missing tokens turned into null in every text column."""
-    tokens = ", ".join(f"'{token}'" for token in MISSING_TOKENS)
-    columns = [(quoted(name), kind) for name, kind in rows.dtypes]
-    return rows.selectExpr(
-        *[f"IF({c} IN ({tokens}), NULL, {c}) AS {c}" if kind == "string" else c for c, kind in columns]
-    )
+def text_cells(rows: DataFrame, *names: str, **renamed: str) -> list[Column]:
+    """Raw text columns to select, with their missing cells as null; all null if the table lacks one."""
+    columns, wanted = set(rows.columns), {**{name: name for name in names}, **renamed}
+    return [
+        (present(source) if source in columns else F.lit(None).cast("string")).alias(name)
+        for name, source in wanted.items()
+    ]
 
 
 def computed_once(value: Column) -> Column:

@@ -8,15 +8,16 @@ products. Only those sums are shuffled again and merged.
 import math
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardbook.operators.joins import shuffle_partitions
 from wardbook.storage.scratch import materialize
 
-BLOCK_ENTITIES = 8192
-BLOCK_VARIABLES = 256
+BLOCK_ENTITIES = 4096
+BLOCK_VARIABLES = 512
 
 _MOMENTS = ("mean_a", "mean_b", "squares_a", "squares_b", "products")
 _BLOCK_SCHEMA = "a string, b string, n long, " + ", ".join(f"{name} double" for name in _MOMENTS)
@@ -40,19 +41,23 @@ def pairwise_moments(
     """
     cells = materialize(cells.select("entity", "family", "variable", "value"))
     entities, variables = cells.agg(F.approx_count_distinct("entity"), F.approx_count_distinct("variable")).first()
+    if variables > block_variables:
+        common = materialize(cells.groupBy("variable").count().where(F.col("count") >= min_entities))
+        cells, variables = cells.join(common, "variable", "left_semi"), common.count()
     partitions = shuffle_partitions(cells)
     blocks = max(math.ceil(entities / block_entities), min(partitions, entities // 1024), 1)
     bands = max(math.ceil(variables / block_variables), 1)
 
     # With more variables than one matrix should hold, a task takes two bands of them at a time.
-    placed = cells.select(
+    banded = cells.select(
         "*",
-        F.pmod(F.xxhash64("entity"), F.lit(blocks)).alias("block"),
-        F.pmod(F.xxhash64("variable"), F.lit(bands)).alias("band"),
+        F.pmod(F.hash("variable"), F.lit(bands)).alias("band"),
         F.explode(F.sequence(F.lit(0), F.lit(bands - 1))).alias("partner"),
-    ).withColumns({"low": F.least("band", "partner"), "high": F.greatest("band", "partner")})
-    task = ["block", "low", "high"]
-    partial = placed.repartition(partitions, *task).groupBy(*task).applyInPandas(_block_moments, _BLOCK_SCHEMA)
+    )
+    band_pair = F.least("band", "partner").cast("long") * bands + F.greatest("band", "partner")
+    tasks = banded.withColumn("task", band_pair * blocks + F.pmod(F.xxhash64("entity"), F.lit(blocks)))
+    dealt = tasks.withColumn("slot", (F.col("task") % partitions).cast("int")).repartitionById(partitions, "slot")
+    partial = dealt.groupBy("task", "slot").applyInArrow(_block_moments, _BLOCK_SCHEMA)
     return _merge(materialize(partial)).where(F.col("n") >= min_entities)
 
 
@@ -81,12 +86,13 @@ def _merge(partial: DataFrame) -> DataFrame:
     return pooled.withColumn("correlation", F.when(ratio.isNotNull() & ~F.isnan(ratio), clamped))
 
 
-def _block_moments(cells: pd.DataFrame) -> pd.DataFrame:
+def _block_moments(cells: pa.Table) -> pa.Table:
     """The moments of all wanted pairs within one block of entities."""
-    rows, entities = pd.factorize(cells["entity"])
-    columns, variables = pd.factorize(cells["variable"], sort=True)
+    entities, variables = pc.unique(cells["entity"]), pc.unique(cells["variable"]).sort()
+    rows = pc.index_in(cells["entity"], entities).to_numpy()
+    columns = pc.index_in(cells["variable"], variables).to_numpy()
     values = np.full((len(entities), len(variables)), np.nan, order="F")
-    values[rows, columns] = cells["value"]
+    values[rows, columns] = cells["value"].to_numpy()
     known = ~np.isnan(values)
 
     centre = np.nanmedian(values, axis=0)
@@ -94,9 +100,9 @@ def _block_moments(cells: pd.DataFrame) -> pd.DataFrame:
     counts, sums, squares = mask.T @ mask, centred.T @ mask, (centred**2).T @ mask
     products = centred.T @ centred
 
-    examples = cells.iloc[np.unique(columns, return_index=True)[1]]
-    family, band = pd.factorize(examples["family"])[0], examples["band"].to_numpy()
-    two_bands = cells["low"].iat[0] != cells["high"].iat[0]
+    examples = cells.take(np.unique(columns, return_index=True)[1])
+    family, band = examples["family"].to_numpy(), examples["band"].to_numpy()
+    two_bands = band[0] != examples["partner"][0].as_py()
     wanted = (counts > 0) & (family[:, None] != family) & ((band[:, None] != band) == two_bands)
     a, b = np.nonzero(np.triu(wanted))
 
@@ -111,8 +117,8 @@ def _block_moments(cells: pd.DataFrame) -> pd.DataFrame:
         both = known[:, a[pair]] & known[:, b[pair]]
         moments[pair] = _two_pass_moments(values[both, a[pair]], values[both, b[pair]])
 
-    result = pd.DataFrame({"a": variables[a], "b": variables[b], "n": n.astype("int64")})
-    return result.join(pd.DataFrame(moments, columns=_MOMENTS))
+    pairs = {"a": variables.take(a), "b": variables.take(b), "n": n.astype("int64")}
+    return pa.table(pairs | dict(zip(_MOMENTS, moments.T, strict=True)))
 
 
 def _two_pass_moments(x: np.ndarray, y: np.ndarray) -> tuple[float, ...]:

@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardbook.operators.columns import quoted
 from wardbook.operators.joins import attach
 
 Order = Column | str | list[Column | str]
@@ -22,12 +23,12 @@ def newest_first(instant: str, serial: str) -> list[Column]:
 
 def keep_first(rows: DataFrame, key: Sequence[str], order: Order, *totals: Column) -> DataFrame:
     """The whole row, nulls included, with the lowest ``order`` per key, plus any aggregate ``totals``."""
-    return _keep(F.min_by, rows, key, order, totals)
+    return _keep("min_by", rows, key, order, totals)
 
 
 def keep_last(rows: DataFrame, key: Sequence[str], order: Order, *totals: Column) -> DataFrame:
     """The whole row, nulls included, with the highest ``order`` per key, plus any aggregate ``totals``."""
-    return _keep(F.max_by, rows, key, order, totals)
+    return _keep("max_by", rows, key, order, totals)
 
 
 def later_copies(rows: DataFrame, key: Sequence[str], order: str, kept: str) -> DataFrame:
@@ -37,10 +38,12 @@ def later_copies(rows: DataFrame, key: Sequence[str], order: str, kept: str) ->
     return attach(rows, repeated, key).where(F.col(order) != F.col(kept))
 
 
-def _keep(choose, rows: DataFrame, key: Sequence[str], order: Order, totals: Sequence[Column]) -> DataFrame:
-    others = [name for name in rows.columns if name not in key]
-    if not isinstance(order, list):
-        # An aggregate per column lets the optimizer prune unused ones and hash instead of sort numbers.
-        return rows.groupBy(*key).agg(*[choose(name, order).alias(name) for name in others], *totals)
-    kept = rows.groupBy(*key).agg(choose(F.struct(*others), F.struct(*order)).alias("_row"), *totals)
-    return kept.select(["_row.*" if name == "_row" else name for name in kept.columns])
+def _keep(choose: str, rows: DataFrame, key: Sequence[str], order: Order, totals: Sequence[Column]) -> DataFrame:
+    others = [quoted(name) for name in rows.columns if name not in key]
+    if isinstance(order, list):
+        row = F.call_function(choose, F.struct(*others), F.struct(*order)).alias("_row")
+        kept = rows.groupBy(*key).agg(row, *totals)
+        return kept.select(["_row.*" if name == "_row" else name for name in kept.columns])
+    # An aggregate per column lets the optimizer prune unused ones, and hash instead of sort for numbers.
+    groups = rows.withColumn("_order", F.col(order) if isinstance(order, str) else order).groupBy(*key)
+    return groups.agg(*[F.expr(f"{choose}({name}, _order) AS {name}") for name in others], *totals)

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardbook.operators.joins import attach, tiled_join
+from wardbook.operators.joins import attach, shuffle_partitions, tiled_join
 from wardbook.storage.scratch import materialize
 
 _CHUNK = ["width", "start", "chunk"]
@@ -64,6 +64,7 @@ def _chunks(texts: DataFrame, block: Sequence[str], max_edits: int, slack: int)
         texts.select(*block, "text")
         .dropna()
         .distinct()
+        .repartition(shuffle_partitions(texts), "text")
         .withColumn("width", F.explode(F.array_distinct(F.array(widths))))
         .withColumn("start", F.explode(F.sequence(F.lit(1), last_start, width)))
         .withColumn("chunk", F.explode(F.array_distinct(F.array(shifted))))

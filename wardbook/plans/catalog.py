@@ -3,15 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardbook.operators.columns import union_all
+from wardbook.functions.cells import present, slug
 from wardbook.operators.dedupe import keep_first
 from wardbook.operators.reshape import melt
-from wardbook.sources.extracts import Extract, Extracts
-from wardbook.sources.layouts import MEASURE_SOURCES
-
-
-def measure_catalog(extracts: Extracts) -> DataFrame:
-    return union_all(map(measures_of, extracts.each(MEASURE_SOURCES)))
+from wardbook.sources.extracts import Extract
 
 
 def measures_of(extract: Extract) -> DataFrame:
@@ -41,7 +36,7 @@ def _first_labels(extract: Extract) -> DataFrame:
     """The ``label`` of each code slug: the name on its first row or, failing that, the code as written."""
     layout = extract.layout
     has_names = layout.label_header and layout.column(layout.label_header) in extract.raw.columns
-    label = F.coalesce(*([layout.column(layout.label_header)] if has_names else []), "raw_code")
-    # Hashing the rows down to their few spellings first spares the sort that choosing a text needs.
-    spellings = extract.rows.groupBy("code_slug", label.alias("label")).agg(F.min("row_no").alias("row_no"))
-    return keep_first(spellings.where("code_slug IS NOT NULL"), ["code_slug"], "row_no")
+    label = F.coalesce(*([present(layout.column(layout.label_header))] if has_names else []), "raw_code")
+    # The rows are hashed down to their few spellings first, so only those are cleaned and sorted.
+    spellings = extract.rows.groupBy("raw_code", label.alias("label")).agg(F.min("row_no").alias("row_no"))
+    return keep_first(spellings.withColumn("code_slug", slug("raw_code")).dropna(), ["code_slug"], "row_no")

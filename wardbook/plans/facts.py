@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardbook.functions.cells import number
-from wardbook.operators.columns import union_all, with_optional
+from wardbook.operators.columns import text_cells, union_all
 from wardbook.operators.dedupe import keep_first
 from wardbook.operators.joins import attach
 from wardbook.operators.reshape import melt
@@ -21,7 +21,7 @@ def delivered_facts(extract: Extract, measure_ids: Collection[str] | None = None
     ``topic``, ``row_no`` and ``metric`` trace each fact to its cell.
     """
     rows, metrics = _narrow(extract, extract.rows, measure_ids)
-    return _melt_metrics(extract.layout, rows, metrics, measure_ids)
+    return _melt_metrics(extract, rows, metrics, measure_ids)
 
 
 def loaded_facts(extract: Extract, measure_ids: Collection[str] | None = None) -> DataFrame:
@@ -29,15 +29,17 @@ def loaded_facts(extract: Extract, measure_ids: Collection[str] | None = None) -
 
     Repeats are resolved before melting, so the shuffle carries a row per source row and not per cell.
     """
-    rows, metrics = _narrow(extract, extract.keyed_rows, measure_ids)
-    return _melt_metrics(extract.layout, keep_first(rows, extract.key, "row_no"), metrics, measure_ids)
+    rows, metrics = _narrow(extract, extract.rows, measure_ids)
+    # Naming row_no holds this filter above the grouping; below it, every key would be cleaned twice.
+    first = keep_first(rows, extract.key, "row_no").dropna(subset=[*extract.key, "row_no"])
+    return _melt_metrics(extract, first, metrics, measure_ids)
 
 
 def repeated_facts(extract: Extract) -> DataFrame:
     """The ``delivered_facts`` of just the keys that come more than once; other rows are never melted."""
     repeated = extract.keyed_rows.groupBy(*extract.key).count().where("count > 1").select(extract.key)
     rows, metrics = _narrow(extract, attach(extract.keyed_rows, repeated, extract.key, "left_semi"), None)
-    return _melt_metrics(extract.layout, rows, metrics, None)
+    return _melt_metrics(extract, rows, metrics, None)
 
 
 def _narrow(
@@ -50,37 +52,37 @@ def _narrow(
         metrics = [name for name in metrics if layout.measure_suffix(name) in {end for _, end in wanted}]
         if layout.is_long:
             rows = rows.where(F.col("code_slug").isin(sorted({code for code, _ in wanted})))
-    numbers = [number(F.col(name)).alias(name) for name in metrics]
+    numbers = [number(name).alias(name) for name in metrics]
     return rows.select("row_no", *extract.key, *numbers), metrics
 
 
 def _melt_metrics(
-    layout: Layout, rows: DataFrame, metrics: Sequence[str], measure_ids: Collection[str] | None
+    extract: Extract, rows: DataFrame, metrics: Sequence[str], measure_ids: Collection[str] | None
 ) -> DataFrame:
+    layout = extract.layout
     variants = [(name, layout.measure_suffix(name), F.col(name)) for name in metrics]
     if not variants:
         rows, variants = rows.limit(0), [("", "", 0.0)]
-    cells = melt(rows, [c for c in rows.columns if c not in metrics], ["metric", "suffix", "value"], variants)
+    cells = melt(rows, ["row_no", *extract.key], ["metric", "suffix", "value"], variants)
     facts = cells.select(
-        F.lit(layout.topic).alias("topic"),
-        "row_no",
-        "metric",
         "facility_id",
         layout.measure_id(F.col("code_slug"), F.col("suffix")).alias("measure_id"),
         F.lit(layout.year).alias("file_year"),
         "value",
+        F.lit(layout.topic).alias("topic"),
+        "row_no",
+        "metric",
     )
     # With several metrics, a wanted code also meets the metrics that were wanted only of other codes.
     if measure_ids is not None and layout.is_long and len(metrics) > 1:
-        return facts.where(F.col("measure_id").isin(list(measure_ids)))
+        return facts.where(F.col("measure_id").isin(sorted(measure_ids)))
     return facts
 
 
 def delivered_flags(program: Extract) -> DataFrame:
     """The penalty flag of every program row, exactly as written; it is text, so it is not a fact."""
     year = F.lit(program.layout.year).alias("file_year")
-    rows = with_optional(program.rows, ["payment_reduction"])
-    return rows.select("row_no", "facility_id", year, "payment_reduction")
+    return program.rows.select("row_no", "facility_id", year, *text_cells(program.raw, "payment_reduction"))
 
 
 def loaded_flags(program: Extract) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wardbook.functions.cells import tidy, yes_no
 from wardbook.functions.labels import ownership_label
-from wardbook.operators.columns import union_all, with_optional
+from wardbook.operators.columns import text_cells, union_all
 from wardbook.operators.dedupe import keep_first, keep_last
 from wardbook.schema import CONTACT_COLUMNS
 from wardbook.sources.extracts import Extract, Extracts
@@ -19,22 +19,20 @@ CONTACT_SOURCES = {name: column_name(header) for name, header in CONTACT_HEADERS
 
 def directory_records(directory: Extract) -> DataFrame:
     """The first directory row of each hospital, with tidied text and canonical categories."""
-    rows = directory.keyed_rows.drop("address").withColumnRenamed("address_1", "address")
-    texts = (*CONTACT_COLUMNS, "hospital_type")
-    cleaned = {name: tidy(F.col(name)) for name in texts}
+    cleaned = {name: tidy(name) for name in (*CONTACT_COLUMNS, "hospital_type")}
     cleaned["county"] = F.upper(cleaned["county"])
-    cleaned["hospital_ownership"] = ownership_label(F.col("hospital_ownership"))
-    cleaned["emergency_services"] = yes_no(tidy(F.col("emergency_services")))
-    first = keep_first(rows.select("facility_id", "row_no", *cleaned), ["facility_id"], "row_no")
-    return first.withColumns(cleaned).drop("row_no")
+    cleaned["hospital_ownership"] = ownership_label("hospital_ownership")
+    cleaned["emergency_services"] = yes_no(tidy("emergency_services"))
+    cells = text_cells(directory.raw, *cleaned, address="address_1")
+    first = keep_first(directory.keyed_rows.select("facility_id", "row_no", *cells), ["facility_id"], "row_no")
+    return first.select("facility_id", *[value.alias(name) for name, value in cleaned.items()])
 
 
 def contact_rows(topics: Sequence[Extract]) -> DataFrame:
     """The contact details on every topic row with an id. ``source_no`` is the topic's place in ``topics``."""
-    details = [f"{source} AS {name}" for name, source in CONTACT_SOURCES.items()]
     return union_all(
-        with_optional(topic.rows, CONTACT_SOURCES.values()).selectExpr(
-            "facility_id", f"{source_no} AS source_no", "row_no", *details
+        topic.rows.select(
+            "facility_id", F.lit(source_no).alias("source_no"), "row_no", *text_cells(topic.raw, **CONTACT_SOURCES)
         )
         for source_no, topic in enumerate(topics)
     ).where("facility_id IS NOT NULL")
@@ -83,9 +81,13 @@ def hospital_dimension(extracts: Extracts) -> DataFrame:
 
 
 def known_ids(extracts: Extracts) -> DataFrame:
-    """The ids of ``hospital_dimension``, found by reading nothing but the id columns."""
-    ids = union_all(extract.rows.select("facility_id") for extract in extracts.each([DIRECTORY, *TOPICS]))
-    return ids.dropna().distinct()
+    """The ids and era flags of ``hospital_dimension``, found by reading nothing but the id columns."""
+    ids = union_all(
+        extract.rows.selectExpr("facility_id", f"{extract.layout.year} AS year")
+        for extract in extracts.each([DIRECTORY, *TOPICS])
+    )
+    flags = [F.expr(f"max(int(year = {year})) AS in_{year}_data") for year in (2011, 2026)]
+    return ids.where("facility_id IS NOT NULL").groupBy("facility_id").agg(*flags)
 
 
 def clean_directory(spark: SparkSession, data_dir: str) -> DataFrame:

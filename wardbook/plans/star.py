@@ -1,22 +1,27 @@
 """One view of the star schema, whether it is derived from raw extracts or read from a warehouse."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Collection, Mapping, Sequence
-from functools import cached_property
+from collections.abc import Callable, Collection, Mapping, Sequence
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardbook.operators.columns import empty_table, union_all
 from wardbook.operators.reshape import conditional_aggregates, melt
-from wardbook.plans.catalog import measure_catalog
-from wardbook.plans.facts import delivered_facts, loaded_facts, loaded_flags
+from wardbook.plans.catalog import measures_of
+from wardbook.plans.facts import delivered_facts, delivered_flags, loaded_facts, loaded_flags
 from wardbook.plans.hospitals import directory_records, hospital_dimension, known_ids
 from wardbook.schema import FACTS, HOSPITALS, MEASURES, PAYMENT_REDUCTION, Table
-from wardbook.sources.extracts import Extracts
+from wardbook.sources.extracts import Extract, Extracts
 from wardbook.sources.layouts import DIRECTORY, FACT_SOURCES, MEASURE_SOURCES, OUTCOMES, PENALTY_PROGRAM, Layout
 from wardbook.storage.warehouse import Warehouse
 
+Sources = Sequence[Layout] | None
+MeasureIds = Collection[str] | None
+
+_CATEGORY_COLUMNS = ("facility_id", "hospital_type", "hospital_ownership")
+
 
 def topic_of(measure_id: Column) -> Column:
     """The topic that a measure id names in its prefix. Stored facts are held in one part per topic."""
@@ -25,12 +30,8 @@ def topic_of(measure_id: Column) -> Column:
     )
 
 
-def _select(
-    available: Sequence[Layout], sources: Sequence[Layout] | None, measure_ids: Collection[str] | None
-) -> list[Layout]:
-    """The available sources that were asked for and that can hold one of the measures asked for."""
-    asked_for = [layout for layout in available if sources is None or layout in sources]
-    return [layout for layout in asked_for if measure_ids is None or any(map(layout.owns, measure_ids))]
+def _only(rows: DataFrame, measure_ids: MeasureIds) -> DataFrame:
+    return rows if measure_ids is None else rows.where(F.col("measure_id").isin(sorted(measure_ids)))
 
 
 def is_measure(columns: Mapping[str, str]) -> dict[str, Column]:
@@ -41,6 +42,8 @@ def is_measure(columns: Mapping[str, str]) -> dict[str, Column]:
 class Star(ABC):
     """The star tables as lazy DataFrames. Asking for few measures reads only the topics that hold them."""
 
+    sources: Sequence[Layout]
+
     @property
     @abstractmethod
     def hospitals(self) -> DataFrame:
@@ -48,13 +51,13 @@ class Star(ABC):
 
     @property
     @abstractmethod
-    def categories(self) -> DataFrame:
-        """Type and ownership by facility, which cost far less to derive than the whole dimension."""
+    def hospital_ids(self) -> DataFrame:
+        """Just the ids and era flags of ``hospitals``, which cost far less to derive."""
 
     @property
     @abstractmethod
-    def measures(self) -> DataFrame:
-        """The catalog: name, topic and year of each measure."""
+    def categories(self) -> DataFrame:
+        """Type and ownership by facility, for at least the hospitals that have either."""
 
     @property
     @abstractmethod
@@ -62,16 +65,22 @@ class Star(ABC):
         """The penalty flag of each hospital in the program."""
 
     @abstractmethod
-    def facts(
-        self, sources: Sequence[Layout] | None = None, measure_ids: Collection[str] | None = None
-    ) -> DataFrame:
+    def measures(self, sources: Sources = None, measure_ids: MeasureIds = None) -> DataFrame:
+        """Name, topic and year of the measures: all, or those of some sources or with some ids."""
+
+    @abstractmethod
+    def facts(self, sources: Sources = None, measure_ids: MeasureIds = None) -> DataFrame:
         """The facts, each with its ``topic``: all, or those of some sources or measures."""
 
+    @abstractmethod
+    def listed_in(self, source: Layout) -> DataFrame:
+        """The ids of the hospitals that have any fact, even a null one, from a source."""
+
     @abstractmethod
     def _pivot(self, columns: Mapping[str, str]) -> DataFrame:
         """A column per measure for every id that lists any of them, be it a known hospital or not."""
 
-    def values(self, measure_ids: Collection[str] | None = None) -> DataFrame:
+    def values(self, measure_ids: MeasureIds = None) -> DataFrame:
         """``facility_id``, ``measure_id`` and ``value`` of the facts that have a value."""
         facts = self.facts(measure_ids=measure_ids)
         return facts.where("value IS NOT NULL").select("facility_id", "measure_id", "value")
@@ -81,9 +90,8 @@ class Star(ABC):
         wide = self._pivot(columns).dropna(how="any" if complete else "all", subset=list(columns))
         # Only the 2011 outcomes list ids that are no hospital; a value from any other source vouches.
         vouching = [not OUTCOMES.owns(measure_id) for measure_id in columns.values()]
-        if any(vouching) if complete else all(vouching):
-            return wide
-        return wide.join(self.hospitals, "facility_id", "left_semi")
+        is_vouched_for = any(vouching) if complete else all(vouching)
+        return wide if is_vouched_for else wide.join(self.hospital_ids, "facility_id", "left_semi")
 
     def hospitals_with(self, columns: Mapping[str, str], how: str = "inner") -> DataFrame:
         """The hospitals that list any of the named measures, or by a left join all, with a column for each."""
@@ -102,12 +110,19 @@ class Star(ABC):
             return FACTS.conform(self.facts())
         if table is HOSPITALS:
             return self.hospitals
-        return self.measures if table is MEASURES else self.payment_reduction
+        return self.measures() if table is MEASURES else self.payment_reduction
+
+    def _narrowed(self, sources: Sources, measure_ids: MeasureIds) -> list[Layout]:
+        """The sources that were asked for and that can hold one of the measures asked for."""
+        asked_for = [layout for layout in self.sources if sources is None or layout in sources]
+        return [layout for layout in asked_for if measure_ids is None or any(map(layout.owns, measure_ids))]
 
 
 class DerivedStar(Star):
     """The star as plans over the raw extracts; nothing is stored."""
 
+    sources = MEASURE_SOURCES
+
     def __init__(self, extracts: Extracts):
         self.extracts = extracts
 
@@ -116,44 +131,71 @@ class DerivedStar(Star):
         return hospital_dimension(self.extracts)
 
     @cached_property
-    def categories(self) -> DataFrame:
-        directory = directory_records(self.extracts[DIRECTORY])
-        return directory.select("facility_id", "hospital_type", "hospital_ownership")
+    def hospital_ids(self) -> DataFrame:
+        return known_ids(self.extracts)
 
     @cached_property
-    def measures(self) -> DataFrame:
-        return measure_catalog(self.extracts)
+    def categories(self) -> DataFrame:
+        return directory_records(self.extracts[DIRECTORY]).select(*_CATEGORY_COLUMNS)
 
     @cached_property
     def payment_reduction(self) -> DataFrame:
         return loaded_flags(self.extracts[PENALTY_PROGRAM])
 
-    def facts(
-        self, sources: Sequence[Layout] | None = None, measure_ids: Collection[str] | None = None
-    ) -> DataFrame:
-        parts = []
-        for extract in self.extracts.each(_select(MEASURE_SOURCES, sources, measure_ids)):
-            facts = loaded_facts(extract, measure_ids).select(*FACTS.columns, "topic")
-            if extract.layout is OUTCOMES:
-                facts = facts.join(known_ids(self.extracts), "facility_id", "left_semi")
-            parts.append(facts)
-        return union_all(parts) if parts else self._no_facts().drop("row_no")
+    def measures(self, sources: Sources = None, measure_ids: MeasureIds = None) -> DataFrame:
+        return _only(self._union(measures_of, sources, measure_ids, MEASURES.ddl), measure_ids)
+
+    def facts(self, sources: Sources = None, measure_ids: MeasureIds = None) -> DataFrame:
+        def facts_of(extract: Extract) -> DataFrame:
+            return self._of_hospitals(extract, loaded_facts(extract, measure_ids).drop("row_no", "metric"))
+
+        return self._union(facts_of, sources, measure_ids, f"{FACTS.ddl}, topic string")
+
+    def listed_in(self, source: Layout) -> DataFrame:
+        extract = self.extracts[source]
+        rows = extract.keyed_rows if extract.metrics else extract.rows.limit(0)
+        return self._of_hospitals(extract, rows.select("facility_id").distinct())
 
     def _pivot(self, columns: Mapping[str, str]) -> DataFrame:
         """Resolves repeated rows and pivots in the same aggregation, hence with a single shuffle."""
-        wanted = set(columns.values())
-        extracts = self.extracts.each(_select(MEASURE_SOURCES, None, wanted))
-        cells = union_all([delivered_facts(extract, wanted) for extract in extracts] or [self._no_facts()])
-        first = conditional_aggregates(lambda row: F.min_by("value", row), F.col("row_no"), is_measure(columns))
+        wanted = sorted(set(columns.values()))
+        cells = self._union(partial(delivered_facts, measure_ids=wanted), None, wanted, f"{FACTS.ddl}, row_no bigint")
+        first = conditional_aggregates(partial(F.min_by, "value"), F.col("row_no"), is_measure(columns))
         return cells.where("facility_id IS NOT NULL").groupBy("facility_id").agg(*first)
 
-    def _no_facts(self) -> DataFrame:
-        return empty_table(self.extracts.spark, f"{FACTS.ddl}, topic string, row_no bigint")
+    def _of_hospitals(self, extract: Extract, rows: DataFrame) -> DataFrame:
+        """Without the ids that only the 2011 outcomes know.
+
+        An inner join, because a semi join would be moved below the grouping, where an id may be hot.
+        """
+        if extract.layout is not OUTCOMES:
+            return rows
+        return rows.join(self.hospital_ids.select("facility_id"), "facility_id")
+
+    def _union(
+        self, plan: Callable[[Extract], DataFrame], sources: Sources, measure_ids: MeasureIds, schema: str
+    ) -> DataFrame:
+        extracts = self.extracts.each(self._narrowed(sources, measure_ids))
+        return union_all(map(plan, extracts)) if extracts else empty_table(self.extracts.spark, schema)
+
+
+class UnrepairedStar(DerivedStar):
+    """The star with every fact and flag as delivered: repeated keys and rows without a key stay in."""
+
+    @property
+    def payment_reduction(self) -> DataFrame:
+        return delivered_flags(self.extracts[PENALTY_PROGRAM]).drop("row_no")
+
+    def facts(self, sources: Sources = None, measure_ids: MeasureIds = None) -> DataFrame:
+        facts_of = partial(delivered_facts, measure_ids=measure_ids)
+        return self._union(facts_of, sources, measure_ids, f"{FACTS.ddl}, topic string").drop("row_no", "metric")
 
 
 class PublishedStar(Star):
     """The star as stored in one release of a warehouse."""
 
+    sources = FACT_SOURCES
+
     def __init__(self, warehouse: Warehouse):
         self.warehouse = warehouse
 
@@ -162,25 +204,27 @@ class PublishedStar(Star):
         return self.warehouse.read(HOSPITALS.name)
 
     @property
-    def categories(self) -> DataFrame:
-        return self.hospitals.select("facility_id", "hospital_type", "hospital_ownership")
+    def hospital_ids(self) -> DataFrame:
+        return self.hospitals.select("facility_id", "in_2011_data", "in_2026_data")
 
     @property
-    def measures(self) -> DataFrame:
-        return self.warehouse.read(MEASURES.name)
+    def categories(self) -> DataFrame:
+        return self.hospitals.select(*_CATEGORY_COLUMNS)
 
     @property
     def payment_reduction(self) -> DataFrame:
         return self.warehouse.read(PAYMENT_REDUCTION.name)
 
-    def facts(
-        self, sources: Sequence[Layout] | None = None, measure_ids: Collection[str] | None = None
-    ) -> DataFrame:
-        topics = [layout.topic for layout in _select(FACT_SOURCES, sources, measure_ids)]
-        facts = self.warehouse.read(FACTS.name, topics)
-        if measure_ids is not None:
-            facts = facts.where(F.col("measure_id").isin(list(measure_ids)))
-        return facts.withColumn("topic", topic_of(F.col("measure_id")))
+    def measures(self, sources: Sources = None, measure_ids: MeasureIds = None) -> DataFrame:
+        topics = [layout.topic for layout in self._narrowed(sources, measure_ids)]
+        return _only(self.warehouse.read(MEASURES.name).where(F.col("topic").isin(topics)), measure_ids)
+
+    def facts(self, sources: Sources = None, measure_ids: MeasureIds = None) -> DataFrame:
+        facts = self.warehouse.read(FACTS.name, [layout.topic for layout in self._narrowed(sources, measure_ids)])
+        return _only(facts, measure_ids).withColumn("topic", topic_of(F.col("measure_id")))
+
+    def listed_in(self, source: Layout) -> DataFrame:
+        return self.facts([source]).select("facility_id").distinct()
 
     def _pivot(self, columns: Mapping[str, str]) -> DataFrame:
         facts = self.facts(measure_ids=sorted(set(columns.values())))

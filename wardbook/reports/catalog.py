@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 
 from wardbook.measures import AMI_DEATHS_2011, HEADLINE_IDS
 from wardbook.operators.columns import small_table
-from wardbook.operators.joins import attach
 from wardbook.operators.reshape import melt
-from wardbook.plans.star import Source, open_star
+from wardbook.plans.star import Source, Star, open_star
 from wardbook.reports.standard import compare_ownerships
 from wardbook.sources.layouts import COMPLICATIONS, layout_of
+from wardbook.storage.scratch import materialize
 
 # Name patterns with which reports used to pick out each death rate.
 DEATH_RATE_PATTERNS = {
@@ -31,6 +31,8 @@ RETIRED_IDS = (
 )
 REPORTED_IDS = (AMI_DEATHS_2011, *HEADLINE_IDS, *RETIRED_IDS)
 
+_FEW_MEASURES = 500
+
 
 def name_matches(pattern: str) -> Column:
     """Whether ``measure_name`` fits a pattern in which ``%`` is any text and only ASCII case is ignored."""
@@ -38,17 +40,24 @@ def name_matches(pattern: str) -> Column:
     return F.col("measure_name").rlike(rf"(?is)\A{'.*'.join(literals)}\z")
 
 
+def _values_of(star: Star, picks: DataFrame) -> DataFrame:
+    """The values of at least the picked measures. If those are few, nothing else is read."""
+    ids = [row.measure_id for row in picks.select("measure_id").take(_FEW_MEASURES + 1)]
+    return star.values(set(ids) if len(ids) <= _FEW_MEASURES else None)
+
+
 def search_measures_by_name(
     spark: SparkSession, source: Source, *, patterns: Collection[str] = tuple(DEATH_RATE_PATTERNS.values())
 ) -> DataFrame:
     """The measures that each name pattern would pull into a report, with their counts and means."""
     star = open_star(spark, source)
     variants = [(pattern, name_matches(pattern)) for pattern in dict.fromkeys(patterns)]
-    tested = melt(star.measures, ["measure_id", "measure_name", "topic"], ["name_pattern", "matches"], variants)
-    figures = star.values().groupBy("measure_id").agg(F.count("*").alias("reported"), F.avg("value").alias("mean_value"))
+    tested = melt(star.measures(), ["measure_id", "measure_name", "topic"], ["name_pattern", "matches"], variants)
+    picks = materialize(tested.where("matches"))
+    figures = _values_of(star, picks).groupBy("measure_id")
+    figures = figures.agg(F.count("*").alias("reported"), F.avg("value").alias("mean_value"))
     return (
-        tested.where("matches")
-        .join(figures, "measure_id", "left")
+        picks.join(figures, "measure_id", "left")
         .fillna(0, "reported")
         .select("name_pattern", "measure_id", "measure_name", "topic", "reported", "mean_value")
     )
@@ -68,12 +77,13 @@ def ownership_outcomes_by_name(
     A score's denominator and estimates share its name. They are left out unless ``secondary_metrics``.
     """
     star, layout = open_star(spark, source), layout_of(topic)
-    catalog = star.measures.where(F.col("topic") == topic)
+    catalog = star.measures([layout])
     if layout.primary_metric and not secondary_metrics:
         catalog = catalog.where(F.regexp_count("measure_id", F.lit("__")) == 1)
-    picks = catalog.select("measure_id", *[name_matches(pattern).alias(name) for name, pattern in patterns.items()])
-    facts = attach(star.facts([layout]), picks, ["measure_id"], "left")
-    return compare_ownerships(facts, star.categories, {name: F.col(name) for name in patterns}, min_hospitals)
+    tested = catalog.select("measure_id", *[name_matches(pattern).alias(name) for name, pattern in patterns.items()])
+    picks = materialize(tested.where(F.array_contains(F.array(*patterns), True)))
+    values = _values_of(star, picks).join(picks, "measure_id")
+    return compare_ownerships(star, topic, values, {name: F.col(name) for name in patterns}, min_hospitals)
 
 
 def check_report_bindings(
@@ -85,7 +95,7 @@ def check_report_bindings(
     """
     star = open_star(spark, source)
     named = small_table(spark, [(measure_id,) for measure_id in dict.fromkeys(measures)], "measure_id string")
-    listed = star.measures.where(F.col("measure_id").isin(list(measures))).select("measure_id", "topic")
+    listed = star.measures(measure_ids=measures).select("measure_id", "topic")
     counts = star.facts(measure_ids=measures).groupBy("measure_id")
     counts = counts.agg(F.count("*").alias("facts"), F.count("value").alias("reported"))
     status = F.when(F.col("topic").isNull(), "unknown").when(F.col("reported") == 0, "no_values").otherwise("ok")

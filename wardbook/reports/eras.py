@@ -86,7 +86,7 @@ def survivor_bias(spark: SparkSession, source: Source) -> DataFrame:
     """The 2011 results of the hospitals that are gone by 2026, beside those of the ones that remain."""
     star = open_star(spark, source)
     cohort = F.when(F.col("in_2026_data") == 1, "survived").otherwise("closed").alias("cohort")
-    cohorts = star.hospitals.where("in_2011_data = 1").select("facility_id", cohort)
+    cohorts = star.hospital_ids.where("in_2011_data = 1").select("facility_id", cohort)
     group = ["measure_id", "cohort"]
     facts = star.facts([OUTCOMES]).join(cohorts, "facility_id")
     bins = materialize(facts.groupBy(*group, "value").agg(F.count("*").alias("frequency")))

@@ -42,9 +42,11 @@ def month_end_score_means(spark: SparkSession, data_dir: str, *, source: Source
     revisions = usable_revisions(read_feed(spark, data_dir))
     month = F.trunc(F.col("revised_at").cast("date"), "month").alias("since")
     # A withdrawal has a null value, which drops out of the mean just as the fact does.
-    monthly = materialize(revisions.groupBy(*FACTS.key, month).agg(F.max_by("value", recency()).alias("value")))
+    month_ends = revisions.groupBy(*FACTS.key, month).agg(F.max_by("value", recency()).alias("value"))
+    hospitals = star.hospital_ids.select("facility_id", F.lit(True).alias("is_hospital"))
+    monthly = materialize(month_ends.join(hospitals, "facility_id", "left"))
     loaded = star.values().withColumn("since", F.lit(None).cast("date"))
-    revised = monthly.join(star.hospitals, "facility_id", "left_semi")
+    revised = monthly.where("is_hospital").drop("is_hospital")
 
     # A key has at most one row per calendar month here, however often it was revised.
     until = F.lead("since").over(Window.partitionBy(*FACTS.key).orderBy("since"))

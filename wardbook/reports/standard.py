@@ -10,7 +10,7 @@ from wardbook.functions.labels import look_up
 from wardbook.measures import AMI_DEATHS, AMI_DEATHS_2011, DEATH_RATES, INFECTION_RATIOS, MRSA_RATIO
 from wardbook.operators.league import rank_group_means
 from wardbook.operators.reshape import conditional_aggregates
-from wardbook.plans.star import Source, is_measure, open_star
+from wardbook.plans.star import Source, Star, is_measure, open_star
 from wardbook.reports.distributions import with_tiles
 from wardbook.sources.layouts import COMPLICATIONS, CURRENT_YEAR, FACT_SOURCES, layout_of
 
@@ -81,20 +81,19 @@ def joint_worst_quartile(
 
 
 def compare_ownerships(
-    facts: DataFrame, categories: DataFrame, selectors: Mapping[str, Column], min_hospitals: int
+    star: Star, topic: str, values: DataFrame, selectors: Mapping[str, Column], min_hospitals: int
 ) -> DataFrame:
-    """Per ownership, the hospitals with any of ``facts`` and the mean value of each selection of them.
-
-    Facts are first reduced to a row per hospital, which makes the count exact without a distinct.
-    """
+    """Per ownership, the hospitals listed in a topic and the mean of each selection of their ``values``."""
     value = F.col("value")
-    per_hospital = facts.groupBy("facility_id").agg(
+    per_hospital = values.groupBy("facility_id").agg(
         *conditional_aggregates(F.sum, value, {f"sum_{name}": test for name, test in selectors.items()}),
         *conditional_aggregates(F.count, value, {f"count_{name}": test for name, test in selectors.items()}),
     )
     means = {f"avg_{name}": F.try_divide(F.sum(f"sum_{name}"), F.sum(f"count_{name}")) for name in selectors}
     return (
-        per_hospital.join(categories.where("hospital_ownership IS NOT NULL"), "facility_id")
+        star.listed_in(layout_of(topic))
+        .join(star.categories.where("hospital_ownership IS NOT NULL"), "facility_id")
+        .join(per_hospital, "facility_id", "left")
         .groupBy("hospital_ownership")
         .agg(F.count("*").alias("num_hospitals"), *[rounded(mean, 2).alias(name) for name, mean in means.items()])
         .where(F.col("num_hospitals") >= min_hospitals)
@@ -112,7 +111,7 @@ def ownership_outcomes(
 ) -> DataFrame:
     """Four death rates side by side per ownership. Any fact in the topic, even a null, counts a hospital."""
     star = open_star(spark, source)
-    return compare_ownerships(star.facts([layout_of(topic)]), star.categories, is_measure(measures), min_hospitals)
+    return compare_ownerships(star, topic, star.values(measures.values()), is_measure(measures), min_hospitals)
 
 
 def completeness_by_topic(spark: SparkSession, source: Source) -> DataFrame:

@@ -5,7 +5,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardbook.functions.cells import before_final_parentheses, number
+from wardbook.functions.cells import before_final_parentheses, number, present
 from wardbook.functions.labels import ownership_label
 from wardbook.operators.columns import with_optional
 from wardbook.operators.dedupe import keep_first
@@ -34,9 +34,9 @@ class Archive:
         parsed = rows.where(F.col("topic").isin(*ARCHIVE_METRICS)).select(
             *RECORD_KEY,
             "row_no",
-            before_final_parentheses(F.col("raw_id")).alias("hospital_name"),
-            ownership_label(F.col("hospital_ownership")).alias("hospital_ownership"),
-            *[number(F.col(name)).alias(name) for name in (*_SITE_COLUMNS, *self.extract.metrics)],
+            before_final_parentheses("raw_id").alias("hospital_name"),
+            ownership_label(present("hospital_ownership")).alias("hospital_ownership"),
+            *[number(name).alias(name) for name in (*_SITE_COLUMNS, *self.extract.metrics)],
         )
         return keep_first(parsed, RECORD_KEY, "row_no")
 

@@ -126,8 +126,8 @@ class Downloads:
             records.where("place > 0")
             .withColumn("fields", csv_text.fields(F.col("record")))
             .withColumns({name: _field(F.col(f"{name}_no")) for name in headers})
-            .withColumns({name: present(F.col(name)) for name in headers})
-            .withColumns({"facility_id": padded_id(F.col("raw_id")), "code_slug": slug(F.col("code"))})
+            .withColumns({name: present(name) for name in headers})
+            .withColumns({"facility_id": padded_id("raw_id"), "code_slug": slug("code")})
         )
         lacks_code = F.col("topic").isin([layout.topic for layout in LONG_TOPICS]) & F.col("code_slug").isNull()
         return cells.select(
@@ -193,4 +193,6 @@ def read_extract_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def discover_metric_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns of each sound download that hold measures: all that its topic does not know as metadata."""
-    return Downloads.in_folder(spark, data_dir).sound_files.select("file_id", F.inline("metrics"))
+    files = Downloads.in_folder(spark, data_dir).sound_files
+    # For a plain inline, the optimizer would add a filter that works out the metrics a second time.
+    return files.select("file_id", F.inline_outer("metrics")).where("header_name IS NOT NULL")

@@ -8,8 +8,8 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardbook.functions.cells import WHITE_SPACE, padded_id, slug
-from wardbook.operators.columns import null_missing, quoted, require_columns, union_all, with_optional
+from wardbook.functions.cells import WHITE_SPACE, padded_id, present, slug
+from wardbook.operators.columns import quoted, require_columns, union_all, with_optional
 from wardbook.session import concurrently
 from wardbook.sources.layouts import PLACEHOLDER_HEADER, Layout, header_of
 from wardbook.sources.tables import ROW_NO, read_table
@@ -41,22 +41,19 @@ class Extract:
 
     @cached_property
     def rows(self) -> DataFrame:
-        """Every row, with missing cells as null and with these columns added.
+        """Every row with its cells as written, a null for each absent declared metric, and its key.
 
-        ``raw_id`` and ``raw_code`` are the cells as written; ``facility_id`` and ``code_slug`` are their
-        clean forms. Wide extracts have null codes, and a declared metric that is absent is all null.
+        ``raw_id`` and ``raw_code`` are the key cells, null if missing; ``facility_id`` and ``code_slug``
+        are their clean forms. Wide extracts have null codes.
         """
-        layout = self.layout
-        raw_id = F.col(layout.column(layout.id_header))
-        raw_code = F.col(layout.column(layout.code_header)) if layout.is_long else F.lit(None).cast("string")
-        return with_optional(null_missing(self.raw), self.metrics).withColumns(
-            {
-                "raw_id": raw_id,
-                "facility_id": padded_id(layout.id_text(raw_id) if layout.id_text else raw_id),
-                "raw_code": raw_code,
-                "code_slug": slug(raw_code) if layout.is_long else raw_code,
-            }
-        )
+        layout, no_code = self.layout, F.lit(None).cast("string")
+        raw_code = present(layout.column(layout.code_header)) if layout.is_long else no_code
+        written = {"raw_id": present(layout.column(layout.id_header)), "raw_code": raw_code}
+        clean = {
+            "facility_id": padded_id(layout.id_text("raw_id") if layout.id_text else "raw_id"),
+            "code_slug": slug("raw_code") if layout.is_long else no_code,
+        }
+        return with_optional(self.raw, self.metrics).withColumns(written).withColumns(clean)
 
     @cached_property
     def keyed_rows(self) -> DataFrame:

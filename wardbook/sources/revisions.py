@@ -16,11 +16,11 @@ REVISIONS_SCHEMA = (
 
 
 def _facility_id() -> Column:
-    return padded_id(present(F.col("facility_id")))
+    return padded_id(present("facility_id"))
 
 
 def _code_slug() -> Column:
-    return slug(present(F.col("measure_id")))
+    return slug(present("measure_id"))
 
 
 def _measure_prefix() -> Column:
@@ -54,7 +54,7 @@ def usable_revisions(feed: DataFrame) -> DataFrame:
         _facility_id().alias("facility_id"),
         "topic",
         F.concat(_measure_prefix(), _code_slug()).alias("measure_id"),
-        F.when(~withdrawn, number(F.col("score"))).alias("value"),
+        F.when(~withdrawn, number("score")).alias("value"),
         withdrawn.alias("withdrawn"),
         "revised_at",
         "received_at",

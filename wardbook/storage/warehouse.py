@@ -13,6 +13,7 @@ the parts it touches. Run one writing job per warehouse at a time; readers need
 """
 
 import json
+import threading
 import uuid
 from collections.abc import Iterable
 
@@ -54,6 +55,7 @@ class Warehouse:
         manifest = json.loads(files.read_text(spark, self._manifest(self.release))) if self.release else {}
         self._tables: dict[str, dict] = manifest.get("tables", {})
         self.notes: dict = manifest.get("notes", {})
+        self._changing = threading.Lock()
 
     def __contains__(self, name: str) -> bool:
         return name in self._tables
@@ -86,7 +88,8 @@ class Warehouse:
         """Add or replace one part of a table and return that part as written."""
         folder = self._new_folder(name)
         rows.write.parquet(files.join(self.root, folder))
-        self._register(name, rows, {**self._parts(name), part: folder})
+        with self._changing:
+            self._register(name, rows, {**self._parts(name), part: folder})
         return self.read(name, [part])
 
     def put_parts(
@@ -96,7 +99,6 @@ class Warehouse:
         part_of: Column,
         *,
         replacing: Iterable[str] | None = None,
-        sort_by: Iterable[str] = (),
         regroup: bool = False,
     ) -> DataFrame:
         """Write rows into the parts named by ``part_of`` and return the whole table.
@@ -108,7 +110,7 @@ class Warehouse:
         path = files.join(self.root, folder)
         labelled = rows.withColumn(_PART, part_of)
         arranged = labelled.hint("rebalance", _PART) if regroup else labelled
-        arranged.sortWithinPartitions(_PART, *sort_by).write.partitionBy(_PART).parquet(path)
+        arranged.write.partitionBy(_PART).parquet(path)
         dropped = set(self._parts(name) if replacing is None else replacing)
         parts = {part: kept for part, kept in self._parts(name).items() if part not in dropped}
         for child in files.names_in(self.spark, path):

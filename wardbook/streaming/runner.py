@@ -56,6 +56,8 @@ def run_stream(
     def handle(batch: DataFrame, batch_no: int) -> None:
         batch.persist()
         try:
+            # State is saved only for partitions that are read, and a sink's plan may skip some.
+            batch.write.format("noop").mode("append").save()
             store(batch, batch_no)
         finally:
             batch.unpersist()
