@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 
 from wardbook.operators.joins import attach
 from wardbook.operators.ordering import cumulate, histogram
+from wardbook.registry import job
 from wardbook.sources.downloads import Downloads, is_metric
 from wardbook.storage.scratch import materialize
 
 
+@job
 def extract_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each column appeared in or vanished from a topic's sound downloads.
 

@@ -9,6 +9,7 @@ from wardbook.operators.columns import small_table, union_all, with_optional
 from wardbook.operators.dedupe import keep_first
 from wardbook.operators.joins import attach
 from wardbook.operators.reshape import melt
+from wardbook.registry import job
 from wardbook.sources.extracts import Extracts, stacked_rows
 from wardbook.sources.layouts import ALL_SOURCES, DIRECTORY, LONG_TOPICS, MEASURE_SOURCES, SCORED_TOPICS, TOPICS
 from wardbook.storage.scratch import materialize
@@ -17,6 +18,7 @@ from wardbook.storage.scratch import materialize
 SKETCH_BITS = 14
 
 
+@job
 def source_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact numbers of rows, hospitals, measure codes and metric columns in each extract."""
     extracts = Extracts.in_folder(spark, data_dir).each(ALL_SOURCES)
@@ -37,6 +39,7 @@ def source_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.select("source_table", "row_count", "facilities", *code_counts, "metric_columns")
 
 
+@job
 def numeric_cell_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per metric column, how many cells are numbers, missing, declared gaps or junk that loads as null."""
     extracts = [each for each in Extracts.in_folder(spark, data_dir).each(MEASURE_SOURCES) if each.metrics]
@@ -66,6 +69,7 @@ def numeric_cell_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return small_table(spark, columns, "source_table string, column_name string").join(audit, column, "left").fillna(0)
 
 
+@job
 def facility_id_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """A crosswalk from every raw id that had to be stripped or zero-padded to its clean form."""
     cells = stacked_rows(Extracts.in_folder(spark, data_dir).each(ALL_SOURCES), "raw_id")
@@ -74,6 +78,7 @@ def facility_id_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return repaired.groupBy("source_table", "raw_id", "facility_id").agg(F.count("*").alias("row_count"))
 
 
+@job
 def canonical_ownership(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each spelling of an ownership in the directory, the label it is given and how often it occurs."""
     rows = Extracts.in_folder(spark, data_dir)[DIRECTORY].rows
@@ -82,6 +87,7 @@ def canonical_ownership(spark: SparkSession, data_dir: str) -> DataFrame:
     return spellings.select("raw_ownership", label, "row_count")
 
 
+@job
 def measure_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw codes that collapse into one measure id, and how many hospitals have more than one of them."""
     extracts = Extracts.in_folder(spark, data_dir).each(LONG_TOPICS)
@@ -100,6 +106,7 @@ def measure_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return codes.join(spelled_several_ways(codes, *fact[:2]), fact[:2], "left_semi").select(codes.columns)
 
 
+@job
 def missing_score_footnotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why scores are missing, by the footnote codes that the load discards. A row may carry several."""
     measure = ["topic", "code_slug"]
@@ -122,6 +129,7 @@ def missing_score_footnotes(spark: SparkSession, data_dir: str) -> DataFrame:
     return counted.select(*measure, "footnote_code", "hospitals", (F.col("hospitals") / F.col("gaps")).alias("share"))
 
 
+@job
 def approx_reporting_hospitals(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many hospitals report any number, by state and topic with totals, in one pass.
 

@@ -11,6 +11,7 @@ from wardbook.operators.reshape import melt
 from wardbook.plans.facts import repeated_facts
 from wardbook.plans.infections import infection_counts
 from wardbook.plans.star import Source, open_star
+from wardbook.registry import job
 from wardbook.schema import FACTS
 from wardbook.session import concurrently
 from wardbook.sources.extracts import Extracts
@@ -21,6 +22,7 @@ from wardbook.storage.scratch import materialize
 NORMAL_QUARTILE = 0.6745
 
 
+@job
 def duplicate_fact_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fact keys delivered more than once. ``distinct_values`` of 1 is a harmless repeat; null counts."""
     extracts = Extracts.in_folder(spark, data_dir).each(MEASURE_SOURCES)
@@ -36,6 +38,7 @@ def duplicate_fact_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def infection_ratio_audit(spark: SparkSession, source: Source, *, tolerance: float = 0.001) -> DataFrame:
     """Published infection ratios that do not follow from the case counts published beside them."""
     counts = infection_counts(open_star(spark, source)).dropna()
@@ -44,6 +47,7 @@ def infection_ratio_audit(spark: SparkSession, source: Source, *, tolerance: flo
     return counts.withColumn("computed_ratio", computed).where(F.col("computed_ratio").isNull() | (error > tolerance))
 
 
+@job
 def measure_outliers(spark: SparkSession, source: Source, *, limit: float = 3.5) -> DataFrame:
     """Values far from their measure's median, such as those with a misplaced decimal point.
 
@@ -66,6 +70,7 @@ def measure_outliers(spark: SparkSession, source: Source, *, limit: float = 3.5)
     return scored.where((F.abs("robust_z") > limit - 1e-9) & (F.abs(denoised(F.col("robust_z"))) > limit))
 
 
+@job
 def reporting_gaps(spark: SparkSession, source: Source) -> DataFrame:
     """Per measure, how many hospitals of its era report it, list it without a value or do not list it."""
     star = open_star(spark, source)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from wardbook.functions.cells import letters_and_digits
 from wardbook.operators.reshape import melt
 from wardbook.plans.hospitals import CONTACT_SOURCES, best_contact_records, contact_rows, directory_records
+from wardbook.registry import job
 from wardbook.sources.archive import Archive
 from wardbook.sources.extracts import Extracts
 from wardbook.sources.layouts import COMPLICATIONS, DIRECTORY, INFECTIONS, TOPICS, Layout
@@ -13,6 +14,7 @@ from wardbook.sources.layouts import COMPLICATIONS, DIRECTORY, INFECTIONS, TOPIC
 TRACKED_ATTRIBUTES = ("hospital_name", "address", "city", "state", "phone_number")
 
 
+@job
 def attribute_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every contact detail on which a hospital's 2026 rows disagree, between topics or within one."""
     rows = contact_rows(Extracts.in_folder(spark, data_dir).each(TOPICS))
@@ -38,6 +40,7 @@ def attribute_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return attributes.where("distinct_values > 1")
 
 
+@job
 def hospital_attribute_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hospitals that were renamed, moved or changed phone since 2011, ignoring case and punctuation."""
     directory, *topics = Extracts.in_folder(spark, data_dir).each([DIRECTORY, *TOPICS])
@@ -48,6 +51,7 @@ def hospital_attribute_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return differing.where(letters_and_digits("value_2011") != letters_and_digits("value_2026"))
 
 
+@job
 def archive_ownership_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hospitals whose ownership differs between the two 2022 topic files, once spellings are reconciled."""
 

@@ -4,10 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardbook.operators.ordering import MAX, OrderedGroups
+from wardbook.registry import job
 from wardbook.schema import FACTS
 from wardbook.sources.revisions import read_feed, recency, usable_revisions
 
 
+@job
 def late_revision_audit(spark: SparkSession, data_dir: str, *, late_after_hours: float = 24) -> DataFrame:
     """Per topic and day of arrival, how many corrections came late, early or already outdated."""
     revisions = usable_revisions(read_feed(spark, data_dir)).drop("value", "withdrawn").distinct()

@@ -7,12 +7,12 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-NOISE_PLACES = 9
+LOG_STEPS_PER_UNIT = 50
 
 
-def denoised(value: Column) -> Column:
+def denoised(value: Column, places: int = 9) -> Column:
     """The value without the last digits, which depend on the order in which a sum was taken."""
-    return F.round(value, NOISE_PLACES)
+    return F.round(value, places)
 
 
 def rounded(value: Column, places: int) -> Column:
@@ -25,6 +25,11 @@ def percent(part: Column, whole: Column, places: int = 1) -> Column:
     return rounded(F.try_divide(part * 100.0, whole), places)
 
 
+def log_step(value: Column | str) -> Column:
+    """A value's place on a grid with steps of about 2%, so coarse that exact percentiles of it stay small."""
+    return F.rint(F.asinh(value) * LOG_STEPS_PER_UNIT)
+
+
 def add_up(terms: Iterable[Column]) -> Column:
     return reduce(operator.add, terms)
 

@@ -7,6 +7,7 @@ from wardbook.jobs.merging import insert_bare_hospitals, insert_new
 from wardbook.jobs.publishing import check_written, ledger_name, loaded_warehouse, write_dimension, write_facts
 from wardbook.plans.catalog import measures_of
 from wardbook.plans.quarantine import rejected_archive_rows
+from wardbook.registry import job
 from wardbook.schema import FACTS, HOSPITALS, MEASURES
 from wardbook.session import run_together
 from wardbook.sources.archive import Archive
@@ -14,6 +15,7 @@ from wardbook.sources.layouts import ARCHIVE, DIRECTORY
 from wardbook.storage.warehouse import Warehouse
 
 
+@job
 def load_archive_snapshot(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Replace the year 2022 in the stored facts, without touching other years' files, and return that year.
 
@@ -35,6 +37,7 @@ def load_archive_snapshot(spark: SparkSession, data_dir: str, out_dir: str | Non
     return facts
 
 
+@job
 def backfill_beds_and_location(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Fill the stored hospitals' beds, coordinates and missing ownership from the archive.
 

@@ -7,6 +7,7 @@ from wardbook.jobs.merging import facts_with_origin, insert_bare_hospitals, inse
 from wardbook.jobs.publishing import add_to_quarantine, check_written, ledger_name, loaded_warehouse, write_dimension
 from wardbook.operators.columns import computed_once
 from wardbook.operators.dedupe import keep_first
+from wardbook.registry import job
 from wardbook.schema import CONTACT_COLUMNS, FACTS, FLAG_COLUMNS, HOSPITALS, MEASURES
 from wardbook.session import run_together
 from wardbook.sources.downloads import TRACED_FACT_COLUMNS, Downloads, fact_precedence
@@ -19,6 +20,7 @@ def _quarantine_files(warehouse: Warehouse, downloads: Downloads) -> None:
     add_to_quarantine(warehouse, "files", downloads.rejected_files, ["file_id"])
 
 
+@job
 def validate_extract_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Quarantine the downloads that cannot be loaded, and list every file's status, columns and records.
 
@@ -31,6 +33,7 @@ def validate_extract_files(spark: SparkSession, data_dir: str, out_dir: str | No
     return downloads.statuses
 
 
+@job
 def ingest_extract_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write a drop as ``staged_facts`` that trace back to file and record; quarantine what gives none."""
     downloads, warehouse = Downloads.in_folder(spark, data_dir), Warehouse(spark, out_dir)
@@ -45,6 +48,7 @@ def ingest_extract_files(spark: SparkSession, data_dir: str, out_dir: str | None
     return staged
 
 
+@job
 def refresh_facts_from_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Upsert a drop into the stored facts and return them all, with the ``source_file_id`` of each update.
 
@@ -55,7 +59,9 @@ def refresh_facts_from_files(spark: SparkSession, data_dir: str, out_dir: str |
     precedence = fact_precedence()
     changes = downloads.facts.withColumn("withdrawn", F.lit(False))
     topics, _ = run_together(
-        spark, lambda: merge_facts(warehouse, ORIGIN, changes, precedence), lambda: _quarantine_files(warehouse, downloads)
+        spark,
+        lambda: merge_facts(warehouse, ORIGIN, changes, precedence),
+        lambda: _quarantine_files(warehouse, downloads),
     )
     merged = warehouse.read(ledger_name(FACTS, ORIGIN))
     unlisted = merged.join(warehouse.read(MEASURES.name), "measure_id", "left_anti")
@@ -69,6 +75,33 @@ def refresh_facts_from_files(spark: SparkSession, data_dir: str, out_dir: str |
     return facts_with_origin(warehouse, ORIGIN, F.col("file_id").alias("source_file_id"))
 
 
+def _latest_details(warehouse: Warehouse, downloads: Downloads) -> DataFrame:
+    """Update the ledger of each facility's latest downloaded details, and return it.
+
+    A detail is kept as its ``text`` behind the rank of its record, so the maximum is the one that wins,
+    in whatever order drops are merged.
+    """
+    rank = ["received_at", "file_id", (-F.col("record_no")).alias("earliness")]
+    ranked = [
+        F.when(F.col(name).isNotNull(), F.struct(*rank, F.col(name).alias("text"))).alias(name)
+        for name in CONTACT_COLUMNS
+    ]
+    offers = downloads.records.select(computed_once(F.col("facility_id")).alias("facility_id"), *ranked)
+    ledger = ledger_name(HOSPITALS, ORIGIN)
+    if ledger in warehouse:
+        offers = offers.unionByName(warehouse.read(ledger))
+    facilities = offers.where("facility_id IS NOT NULL").groupBy("facility_id")
+    return warehouse.overwrite(ledger, facilities.agg(*[F.max(name).alias(name) for name in CONTACT_COLUMNS]))
+
+
+def _contact_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    details, earlier = F.struct(*CONTACT_COLUMNS), F.col("earlier")
+    change_kind = F.when(earlier.isNull(), "inserted").when(earlier == details, "unchanged").otherwise("updated")
+    compared = after.join(before.select("facility_id", details.alias("earlier")), "facility_id", "left")
+    return compared.select("facility_id", *CONTACT_COLUMNS, change_kind.alias("change_kind"))
+
+
+@job
 def refresh_hospitals_from_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Upsert the contact details of a drop into the stored hospitals; a gap never replaces a known value.
 
@@ -76,28 +109,12 @@ def refresh_hospitals_from_files(spark: SparkSession, data_dir: str, out_dir: st
     ``change_kind``. A warehouse without hospitals is first loaded from the extracts in ``data_dir``.
     """
     warehouse = loaded_warehouse(spark, data_dir, out_dir, [HOSPITALS])
-    ledger = ledger_name(HOSPITALS, ORIGIN)
-    # Each detail is kept behind the rank of its record, so that the maximum is the one that wins.
-    rank = ["received_at", "file_id", (-F.col("record_no")).alias("earliness")]
-    offers = Downloads.in_folder(spark, data_dir).records.select(
-        computed_once(F.col("facility_id")).alias("facility_id"),
-        *[F.when(F.col(name).isNotNull(), F.struct(*rank, F.col(name).alias("text"))).alias(name) for name in CONTACT_COLUMNS],
-    )
-    if ledger in warehouse:
-        offers = offers.unionByName(warehouse.read(ledger))
-    winners = offers.where("facility_id IS NOT NULL").groupBy("facility_id")
-    latest = warehouse.overwrite(ledger, winners.agg(*[F.max(name).alias(name) for name in CONTACT_COLUMNS]))
-
     before = warehouse.read(HOSPITALS.name)
-    details = latest.select("facility_id", F.struct(*CONTACT_COLUMNS).alias("latest"))
+    latest = _latest_details(warehouse, Downloads.in_folder(spark, data_dir))
+    joined = before.join(latest.select("facility_id", F.struct("*").alias("latest")), "facility_id", "full")
     updates = {name: F.coalesce(f"latest.{name}.text", name) for name in CONTACT_COLUMNS}
     updates["in_2026_data"] = F.when(F.col("latest").isNotNull(), 1).otherwise(F.col("in_2026_data"))
-    merged = before.join(details, "facility_id", "full").withColumns(updates).fillna(0, list(FLAG_COLUMNS))
-    after = write_dimension(warehouse, HOSPITALS, merged)
+    after = write_dimension(warehouse, HOSPITALS, joined.withColumns(updates).fillna(0, list(FLAG_COLUMNS)))
     check_written(warehouse, [HOSPITALS])
     warehouse.publish()
-
-    earlier = before.select("facility_id", F.struct(*CONTACT_COLUMNS).alias("earlier"))
-    change_kind = F.when(F.col("earlier").isNull(), "inserted")
-    change_kind = change_kind.when(F.col("earlier") == F.struct(*CONTACT_COLUMNS), "unchanged").otherwise("updated")
-    return after.join(earlier, "facility_id", "left").select("facility_id", *CONTACT_COLUMNS, change_kind.alias("change_kind"))
+    return _contact_changes(before, after)

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from wardbook.jobs.publishing import loaded_warehouse, publish_tables
 from wardbook.measures import AMI_DEATHS_2011, HEADLINE, TOTAL_HAC_SCORE
-from wardbook.operators.columns import union_all
+from wardbook.operators.columns import small_table, union_all
 from wardbook.operators.reshape import conditional_aggregates
 from wardbook.plans.star import PublishedStar, Source, Star, is_measure, open_star
+from wardbook.registry import job
 from wardbook.reports.restatements import score_versions
 from wardbook.reports.standard import STANDARD_REPORTS
 from wardbook.session import concurrently
@@ -62,6 +63,7 @@ def _warn_of_unknown_measures(star: Star, settings: Mapping[str, Mapping]) -> No
             warnings.warn(f"{report} names {measure_id}, which the catalog lacks.", UnknownMeasureWarning, stacklevel=3)
 
 
+@job
 def run_saved_reports(
     spark: SparkSession,
     source: Source,
@@ -92,6 +94,7 @@ def run_saved_reports(
     return union_all(counts)
 
 
+@job
 def sql_over_published_tables(
     spark: SparkSession,
     source: Source,
@@ -110,6 +113,15 @@ def sql_over_published_tables(
     return spark.sql(files.read_text(spark, sql_file) if sql_file else sql)
 
 
+@job
+def list_tables(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """The tables of a warehouse's latest release, with the folder of each of their parts."""
+    warehouse = Warehouse(spark, warehouse_dir)
+    parts = [(name, *part) for name in warehouse.names for part in warehouse.folders(name).items()]
+    return small_table(spark, parts, "table_name string, part string, folder string")
+
+
+@job
 def hospital_scorecard(
     spark: SparkSession, source: Source, out_dir: str | None = None, *, measures: Mapping[str, str] = SCORECARD_MEASURES
 ) -> DataFrame:
@@ -133,6 +145,7 @@ def hospital_scorecard(
     return publish_tables(spark, out_dir, {"hospital_scorecard": scorecard})[0]
 
 
+@job
 def score_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the history of every revised score, with the period for which each value held."""
     versions = score_versions(usable_revisions(read_feed(spark, data_dir)))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from wardbook.jobs.publishing import check_written, ledgers_of, write_facts
 from wardbook.operators.columns import small_table
 from wardbook.plans.star import PublishedStar, Source, open_star
+from wardbook.registry import job
 from wardbook.schema import FACTS
 from wardbook.sources.layouts import MEASURE_SOURCES, READMISSIONS
 from wardbook.storage.warehouse import Warehouse
@@ -21,6 +22,7 @@ class LoadStopped(RuntimeError):
     """The load gave way to a request to stop. Running it again finishes it."""
 
 
+@job
 def load_facts_by_source(
     spark: SparkSession,
     source: Source,
@@ -62,6 +64,7 @@ def load_facts_by_source(
     return runs.join(counts, "topic", "left").fillna(0).select("topic", "facts", "null_values", "completed_in_run")
 
 
+@job
 def resume_stopped_rebuild(
     spark: SparkSession, source: Source, out_dir: str | None = None, *, stop_during: str = READMISSIONS.topic
 ) -> DataFrame:

@@ -7,6 +7,7 @@ from wardbook.jobs.merging import facts_with_origin, insert_new, merge_facts
 from wardbook.jobs.publishing import add_to_quarantine, check_written, ledger_name, loaded_warehouse
 from wardbook.operators.constraints import orphan_values
 from wardbook.operators.dedupe import newest_first
+from wardbook.registry import job
 from wardbook.schema import FACTS, HOSPITALS, MEASURES
 from wardbook.session import run_together
 from wardbook.sources.layouts import CURRENT_YEAR
@@ -16,6 +17,7 @@ from wardbook.storage.scratch import materialize
 ORIGIN = "revisions"
 
 
+@job
 def upsert_score_revisions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Apply the correction feed to the stored facts and return them all, with each deciding ``revision_id``.
 

@@ -9,10 +9,12 @@ from wardbook.operators.edit_distance import close_texts
 from wardbook.operators.geo import nearest_places
 from wardbook.operators.joins import attach, tiled_join
 from wardbook.plans.star import Source, open_star
+from wardbook.registry import job
 from wardbook.sources.archive import Archive
 from wardbook.storage.scratch import materialize
 
 
+@job
 def link_renumbered_hospitals(spark: SparkSession, source: Source, *, max_edits: int = 3) -> DataFrame:
     """Pairs of a closed and a newly opened hospital in one town whose names are nearly the same."""
     hospitals = open_star(spark, source).hospitals.where("in_2011_data != in_2026_data")
@@ -33,6 +35,7 @@ def link_renumbered_hospitals(spark: SparkSession, source: Source, *, max_edits:
     )
 
 
+@job
 def facility_identity_clusters(spark: SparkSession, source: Source) -> DataFrame:
     """Groups of facility ids that a shared phone or address ties together, directly or through others."""
     site = F.concat(slug("address"), F.lit(" "), slug("zip_code"))
@@ -49,6 +52,7 @@ def facility_identity_clusters(spark: SparkSession, source: Source) -> DataFrame
     )
 
 
+@job
 def nearest_open_hospital(
     spark: SparkSession, data_dir: str, *, source: Source | None = None, max_km: float = 100.0
 ) -> DataFrame:

@@ -1,21 +1,24 @@
 """Which measure of one release continues which of another, for repairing reports after a layout change."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardbook.functions.arithmetic import rounded
+from wardbook.functions.arithmetic import log_step, rounded
 from wardbook.functions.cells import slug
+from wardbook.functions.labels import look_up
 from wardbook.operators.columns import union_all
 from wardbook.operators.correlation import pairwise_moments
 from wardbook.operators.dedupe import keep_first
 from wardbook.operators.joins import attach
-from wardbook.plans.catalog import measures_of
+from wardbook.plans.catalog import is_secondary_metric, measures_of
 from wardbook.plans.star import DerivedStar
-from wardbook.session import concurrently
-from wardbook.sources.archive import Archive
+from wardbook.registry import job
+from wardbook.schema import FACTS
+from wardbook.session import run_together
+from wardbook.sources.archive import MEASURE_TOPICS, Archive
 from wardbook.sources.downloads import Downloads, fact_precedence
 from wardbook.sources.extracts import Extracts
-from wardbook.sources.layouts import ARCHIVE, CURRENT_YEAR
+from wardbook.sources.layouts import CURRENT_YEAR
 from wardbook.storage.scratch import materialize
 
 DOWNLOADS_RELEASE = f"{CURRENT_YEAR}_downloads"
@@ -33,46 +36,57 @@ SYNONYMS = {
     "MRSA": ("HAI_5",),
 }
 
+# What is left of a score if a measure would change topic, or turn from a score into a secondary metric.
+OTHER_TOPIC = 0.85
+OTHER_ROLE = 0.5
+
 _TRIMMED_TAIL = 0.005
-_STEPS_PER_UNIT = 50
 
 
-def _terms(measure_id: Column, measure_name: Column) -> Column:
+def _of_release(rows: DataFrame, release: Column, *columns: Column | str) -> DataFrame:
+    """Rows with their ``release`` and a ``variable`` that sorts by release and then by measure."""
+    return rows.select(F.concat_ws(" ", release, "measure_id").alias("variable"), release.alias("release"), *columns)
+
+
+def _terms() -> Column:
     """The distinct words of a measure's code and name, with synonyms made alike and numbers dropped."""
-    code = F.regexp_replace(measure_id, r"\A(?:.+?__|[A-Z]+[0-9]{4}_)", "")
-    text = slug(F.concat_ws(" ", code, measure_name))
+    code = F.regexp_replace("measure_id", r"\A(?:.+?__|[A-Z]+[0-9]{4}_)", "")
+    text = slug(F.concat_ws(" ", code, "measure_name"))
     for term, others in SYNONYMS.items():
         text = F.regexp_replace(text, rf"(?<![^_])(?:{'|'.join(others)})(?![^_])", term)
     return F.array_distinct(F.regexp_extract_all(text, F.lit("[0-9]*[A-Z][^_]*"), 0))
 
 
-def _releases(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    """The measures and the values of all releases. A ``variable`` sorts by release and then by measure."""
-    extracts = Extracts.in_folder(spark, data_dir)
-    star, archive = DerivedStar(extracts), Archive(extracts[ARCHIVE])
-    downloaded = materialize(
-        keep_first(Downloads.in_folder(spark, data_dir).facts, ["facility_id", "measure_id"], fact_precedence())
+def _measures_and_values(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    star, archive = DerivedStar(Extracts.in_folder(spark, data_dir)), Archive.in_folder(spark, data_dir)
+    year, latest = F.col("file_year").cast("string"), F.lit(DOWNLOADS_RELEASE)
+    yearly_values, yearly_measures, downloaded = run_together(
+        spark,
+        lambda: materialize(_of_release(union_all([star.facts(), archive.facts]), year, "facility_id", "value")),
+        lambda: materialize(union_all([star.measures(), measures_of(archive.extract)])),
+        lambda: materialize(keep_first(Downloads.in_folder(spark, data_dir).facts, FACTS.key, fact_precedence())),
     )
-
-    def of_all_releases(yearly: list[DataFrame], latest: DataFrame, *columns: Column | str) -> DataFrame:
-        parts = [rows.withColumn("release", F.col("file_year").cast("string")) for rows in yearly]
-        rows = union_all([*parts, latest.withColumn("release", F.lit(DOWNLOADS_RELEASE))])
-        return rows.select(F.concat_ws(" ", "release", "measure_id").alias("variable"), "release", *columns)
-
-    names = downloaded.groupBy("measure_id", "measure_name").count()
-    usual_names = keep_first(names, ["measure_id"], [-F.col("count"), "measure_name"])
-    terms = _terms(F.col("measure_id"), F.col("measure_name")).alias("terms")
-    measures = of_all_releases([star.measures(), measures_of(archive.extract)], usual_names, "measure_id", terms)
-    values = of_all_releases([star.facts(), archive.facts], downloaded, "facility_id", "value").dropna()
-    return concurrently(spark, materialize, [measures, values])
+    names = downloaded.groupBy("measure_id", "topic", "measure_name").count()
+    downloaded_measures = keep_first(names, ["measure_id"], [-F.col("count"), "measure_name"])
+    description = (
+        "measure_id",
+        F.coalesce(look_up(F.col("measure_id"), MEASURE_TOPICS), "topic").alias("topic"),
+        is_secondary_metric().alias("is_secondary"),
+        _terms().alias("terms"),
+    )
+    measures = [
+        _of_release(yearly_measures, year, *description), _of_release(downloaded_measures, latest, *description)
+    ]
+    values = yearly_values.unionByName(_of_release(downloaded, latest, "facility_id", "value"))
+    return materialize(union_all(measures)), values.dropna()
 
 
 def _agreement(values: DataFrame, min_hospitals: int) -> DataFrame:
     """Lin's concordance of every two measures from different releases, on values without their far tails.
 
-    Unlike correlation it also asks for the same level, which tells a rate from its own upper estimate.
+    Unlike correlation it also asks for the same level, which tells a rate from a count that goes with it.
     """
-    step = F.rint(F.asinh("value") * _STEPS_PER_UNIT)
+    step = log_step("value")
     fences = values.groupBy("variable").agg(F.percentile(step, [_TRIMMED_TAIL, 1 - _TRIMMED_TAIL]).alias("fences"))
     usual = attach(values, fences, ["variable"]).where(step.between(F.col("fences")[0] - 1, F.col("fences")[1] + 1))
     moments = pairwise_moments(usual.withColumnsRenamed({"facility_id": "entity", "release": "family"}), min_hospitals)
@@ -80,47 +94,50 @@ def _agreement(values: DataFrame, min_hospitals: int) -> DataFrame:
     return moments.select("a", "b", "n", F.try_divide(2 * F.col("products"), discord).alias("concordance"))
 
 
+def _scored_candidates(measures: DataFrame, agreement: DataFrame) -> DataFrame:
+    """The pairs of measures that share hospitals or an id, with their evidence and ``score``."""
+    old = measures.select(F.col("variable").alias("a"), F.struct("*").alias("old"))
+    new = measures.select(F.col("variable").alias("b"), F.struct("*").alias("new"))
+    kept_ids = old.join(new, F.expr("old.measure_id = new.measure_id AND a < b")).select("a", "b")
+
+    def unless_same(attribute: str, factor: float) -> Column:
+        return F.when(F.col(f"old.{attribute}") == F.col(f"new.{attribute}"), 1.0).otherwise(factor)
+
+    shared = F.array_size(F.array_intersect("old.terms", "new.terms"))
+    name_similarity = F.zeroifnull(F.try_divide(shared, F.least(F.array_size("old.terms"), F.array_size("new.terms"))))
+    evidence = (name_similarity + F.greatest("concordance", F.lit(0.0))) / 2
+    score = evidence * unless_same("topic", OTHER_TOPIC) * unless_same("is_secondary", OTHER_ROLE)
+    pairs = agreement.join(kept_ids, ["a", "b"], "full").join(old, "a").join(new, "b")
+    return pairs.select(
+        F.col("old.release").alias("from_release"),
+        F.col("old.measure_id").alias("from_measure_id"),
+        F.col("new.release").alias("to_release"),
+        F.col("new.measure_id").alias("to_measure_id"),
+        F.col("n").alias("hospitals"),
+        rounded(name_similarity, 4).alias("name_similarity"),
+        rounded(F.col("concordance"), 4).alias("concordance"),
+        rounded(score, 4).alias("score"),
+    )
+
+
+@job
 def map_measures_across_releases(
-    spark: SparkSession, data_dir: str, *, min_hospitals: int = 10, min_score: float = 0.35
+    spark: SparkSession, data_dir: str, *, min_hospitals: int = 10, min_score: float = 0.3
 ) -> DataFrame:
     """For each measure and each later release, the measure there that most likely continues it.
 
-    The releases are 2011, 2022, 2026 and the later downloads. A candidate's ``score`` is the mean of
+    The releases are 2011, 2022, 2026 and the later downloads. A candidate's ``score`` rests equally on
     how far the names share their terms and how well the values of the same hospitals agree; a measure
     that kept its id comes first. ``proposed`` marks the links that are the best from both ends.
     """
-    measures, values = _releases(spark, data_dir)
-
-    def end(variable: str, side: str) -> DataFrame:
-        names = {"variable": variable, **{name: f"{side}_{name}" for name in ("release", "measure_id", "terms")}}
-        return measures.withColumnsRenamed(names)
-
-    earlier, later = end("a", "from"), end("b", "to")
-    same_id = F.col("from_measure_id") == F.col("to_measure_id")
-    kept_ids = earlier.join(later, same_id & (F.col("a") < F.col("b"))).select("a", "b")
-    shared_terms = F.array_size(F.array_intersect("from_terms", "to_terms"))
-    name_similarity = F.zeroifnull(F.try_divide(shared_terms, F.least(F.array_size("from_terms"), F.array_size("to_terms"))))
-    candidates = (
-        _agreement(values, min_hospitals)
-        .join(kept_ids, ["a", "b"], "full")
-        .join(earlier, "a")
-        .join(later, "b")
-        .select(
-            "from_release",
-            "from_measure_id",
-            "to_release",
-            "to_measure_id",
-            F.col("n").alias("hospitals"),
-            rounded(name_similarity, 4).alias("name_similarity"),
-            rounded(F.col("concordance"), 4).alias("concordance"),
-            rounded((name_similarity + F.greatest("concordance", F.lit(0.0))) / 2, 4).alias("score"),
-        )
+    measures, values = _measures_and_values(spark, data_dir)
+    candidates = materialize(_scored_candidates(measures, _agreement(values, min_hospitals)))
+    same_id, releases = F.col("from_measure_id") == F.col("to_measure_id"), ["from_release", "to_release"]
+    best_first = [~same_id, -F.col("score"), "from_measure_id", "to_measure_id"]
+    successors = keep_first(candidates, [*releases, "from_measure_id"], best_first)
+    predecessors = candidates.groupBy(*releases, "to_measure_id").agg(
+        F.min_by("from_measure_id", F.struct(*best_first)).alias("predecessor")
     )
-
-    def is_best(own: str, other: str) -> Column:
-        rivals = Window.partitionBy("from_release", "to_release", own)
-        return F.row_number().over(rivals.orderBy(same_id.desc(), F.desc("score"), other)) == 1
-
-    forward, backward = is_best("from_measure_id", "to_measure_id"), is_best("to_measure_id", "from_measure_id")
-    ranked = candidates.withColumns({"best": forward, "proposed": backward & (same_id | (F.col("score") >= min_score))})
-    return ranked.where("best").drop("best")
+    proposed = (F.col("predecessor") == F.col("from_measure_id")) & (same_id | (F.col("score") >= min_score))
+    linked = successors.join(predecessors, [*releases, "to_measure_id"])
+    return linked.select(*candidates.columns, proposed.alias("proposed"))

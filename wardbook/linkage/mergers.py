@@ -18,6 +18,7 @@ from wardbook.operators.joins import attach
 from wardbook.operators.logistic import cross_fit, fold_of, held_out_quality, with_probability
 from wardbook.plans.hospitals import best_contact_records, directory_records
 from wardbook.plans.star import DerivedStar
+from wardbook.registry import job
 from wardbook.session import concurrently
 from wardbook.sources.archive import Archive
 from wardbook.sources.extracts import Extracts
@@ -43,7 +44,9 @@ def _records(contacts: DataFrame, results: DataFrame) -> DataFrame:
 
 
 def _records_2011(extracts: Extracts) -> DataFrame:
-    columns = {f"{new}_{c}": f"{old}_{c}" for new, old in (("cases", "patients"), ("rate", "mortality")) for c in ERA_PAIRS}
+    columns = {}
+    for condition in ERA_PAIRS:
+        columns |= {f"rate_{condition}": f"mortality_{condition}", f"cases_{condition}": f"patients_{condition}"}
     rows = with_optional(extracts[OUTCOMES].keyed_rows, columns.values())
     results = rows.select("facility_id", "row_no", *[number(raw).alias(name) for name, raw in columns.items()])
     return _records(directory_records(extracts[DIRECTORY]), keep_first(results, ["facility_id"], "row_no"))
@@ -69,6 +72,7 @@ def _candidate_pairs(old: DataFrame, new: DataFrame) -> DataFrame:
 
     fixed = F.array(
         clue("phone", "phone"),
+        clue("zip", "state", "zip_code"),
         clue("site", "zip_code", "address"),
         clue("street", "state", "city", "address"),
         clue("name", "state", "name"),
@@ -85,32 +89,36 @@ def _candidate_pairs(old: DataFrame, new: DataFrame) -> DataFrame:
     sole = {f"sole_{side}": F.when(F.count(side) == 1, F.min(side)) for side in ("old_id", "new_id")}
     telling = holders.groupBy("clue").agg(*[value.alias(name) for name, value in sole.items()])
     paired = attach(holders, telling.dropna(how="all", subset=list(sole)), ["clue"])
-    return paired.selectExpr("coalesce(old_id, sole_old_id) AS old_id", "coalesce(new_id, sole_new_id) AS new_id").dropna().distinct()
+    pairs = paired.selectExpr("coalesce(old_id, sole_old_id) AS old_id", "coalesce(new_id, sole_new_id) AS new_id")
+    return pairs.dropna().distinct()
 
 
 def _comparisons() -> dict[str, Column]:
-    """How the ``old`` and the ``new`` record of a pair agree; 0 where either lacks the detail."""
+    """How the ``old`` and the ``new`` record of a pair agree, from -1 to 1; 0 where either lacks the detail."""
 
     def gap(name: str) -> Column:
         return F.abs(F.col(f"old.{name}") - F.col(f"new.{name}"))
 
-    def closeness(difference: Column, half: float) -> Column:
-        return 2 / (1 + difference / half) - 1
+    def closeness(difference: Column, halved_at: float) -> Column:
+        return 1 / (1 + difference / halved_at)
+
+    def spelled_alike(old: Column, new: Column) -> Column:
+        return 1 - F.levenshtein(old, new) / F.greatest(F.length(old), F.length(new))
 
     old_words, new_words = F.split("old.name", "_"), F.split("new.name", "_")
-    longer = F.greatest(F.length("old.name"), F.length("new.name"))
-    comparisons = {
-        "name_spelling": 1 - 2 * F.levenshtein("old.name", "new.name") / longer,
-        "name_words": 2 * F.array_size(F.array_intersect(old_words, new_words)) / F.array_size(F.array_union(old_words, new_words)) - 1,
-        "first_word": 2 * (old_words[0] == new_words[0]).cast("double") - 1,
+    shared_words, all_words = F.array_intersect(old_words, new_words), F.array_union(old_words, new_words)
+    shares = {
+        "name_spelling": spelled_alike(F.col("old.name"), F.col("new.name")),
+        "name_words": F.array_size(shared_words) / F.array_size(all_words),
+        "first_word": spelled_alike(old_words[0], new_words[0]),
         **{
-            f"same_{name}": 2 * (F.col(f"old.{name}") == F.col(f"new.{name}")).cast("double") - 1
+            f"same_{name}": (F.col(f"old.{name}") == F.col(f"new.{name}")).cast("double")
             for name in ("address", "city", "zip_code", "phone")
         },
-        "similar_size": closeness(gap("size"), half=0.5),
-        "similar_results": closeness(mean_of_known([gap(condition) for condition in ERA_PAIRS]), half=0.2),
+        "similar_size": closeness(gap("size"), halved_at=0.5),
+        "similar_results": closeness(mean_of_known([gap(condition) for condition in ERA_PAIRS]), halved_at=0.2),
     }
-    return {name: F.zeroifnull(value) for name, value in comparisons.items()}
+    return {name: F.zeroifnull(2 * share - 1) for name, share in shares.items()}
 
 
 def _with_relation(links: DataFrame) -> DataFrame:
@@ -127,12 +135,14 @@ def _with_period(links: DataFrame, archive: Archive) -> DataFrame:
     """Date each link by whether the archive still lists the closed id, or already lists the opened one."""
     listed = archive.records.select("facility_id").distinct()
     for side in ("old", "new"):
-        links = links.join(listed.selectExpr(f"facility_id AS {side}_id", f"true AS {side}_listed"), f"{side}_id", "left")
+        marks = listed.selectExpr(f"facility_id AS {side}_id", f"true AS {side}_listed")
+        links = links.join(marks, f"{side}_id", "left")
     not_yet = F.col("old_listed").isNotNull() & ~F.col("old_lives_on")
     already = F.col("new_listed").isNotNull() & ~F.col("new_existed")
     return links.withColumn("period", F.when(already & ~not_yet, "2011-2022").when(not_yet & ~already, "2022-2026"))
 
 
+@job
 def resolve_hospital_mergers(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, min_probability: float = 0.5
 ) -> DataFrame:

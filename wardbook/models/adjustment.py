@@ -14,9 +14,11 @@ from wardbook.operators.joins import attach, join_null_safe
 from wardbook.operators.moments import Moments
 from wardbook.operators.reshape import melt
 from wardbook.plans.star import Source, open_star
+from wardbook.registry import job
 from wardbook.storage.scratch import materialize
 
 
+@job
 def mortality_regression(
     spark: SparkSession,
     source: Source,
@@ -47,6 +49,7 @@ def mortality_regression(
     return hospitals.select("facility_id", "actual_rate", expected.alias("expected_rate"))
 
 
+@job
 def adjusted_ownership_effects(
     spark: SparkSession, source: Source, *, measures: Collection[str] = DEATH_RATE_IDS
 ) -> DataFrame:
@@ -56,7 +59,9 @@ def adjusted_ownership_effects(
     """
     factors = {"state": "state", "ownership": "hospital_ownership"}
     values = open_star(spark, source).hospital_values(measures, *factors.values()).dropna()
-    totals = values.groupBy("measure_id", *factors.values()).agg(F.count("*").alias("members"), F.sum("value").alias("total"))
+    totals = values.groupBy("measure_id", *factors.values()).agg(
+        F.count("*").alias("members"), F.sum("value").alias("total")
+    )
     # The measure is part of each level's name, so one solve fits all measures independently.
     levels = {f"{factor}_level": F.to_json(F.struct("measure_id", column)) for factor, column in factors.items()}
     cells = materialize(totals.withColumns(levels))
@@ -74,6 +79,7 @@ def adjusted_ownership_effects(
     return groups.join(effects, "level").drop("level")
 
 
+@job
 def reweight_survivors(spark: SparkSession, source: Source, *, sweeps: int = 20) -> DataFrame:
     """Weights with which the hospitals rated in both eras stand for all of 2011, by state and by type."""
     star = open_star(spark, source)

@@ -9,6 +9,7 @@ from wardbook.measures import HEADLINE
 from wardbook.operators.imputation import estimate_cells
 from wardbook.operators.logistic import FOLDS, fold_of
 from wardbook.plans.star import Source, open_star
+from wardbook.registry import job
 from wardbook.storage.scratch import materialize
 from wardbook.storage.warehouse import Warehouse
 
@@ -16,6 +17,7 @@ ESTIMATES = "models/score_estimates"
 ESTIMATE_ERRORS = "models/score_estimate_errors"
 
 
+@job
 def impute_missing_scores(
     spark: SparkSession, source: Source, out_dir: str | None = None, *, measures: Mapping[str, str] = HEADLINE
 ) -> DataFrame:

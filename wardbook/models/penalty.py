@@ -9,6 +9,7 @@ from wardbook.jobs.publishing import publish_tables
 from wardbook.measures import DEATH_RATES, INFECTION_RATIOS
 from wardbook.operators.logistic import cross_fit, fold_of, held_out_quality, with_probability
 from wardbook.plans.star import Source, Star, open_star
+from wardbook.registry import job
 from wardbook.storage.scratch import materialize
 from wardbook.storage.warehouse import Warehouse
 
@@ -48,6 +49,7 @@ def _described_hospitals(star: Star) -> DataFrame:
     return reporting.select("facility_id", fold_of("facility_id").alias("fold"), *features)
 
 
+@job
 def predict_payment_penalty(spark: SparkSession, source: Source, out_dir: str | None = None) -> DataFrame:
     """Each hospital's ``penalty_risk``, from a logistic model that never saw whether it was penalised.
 
@@ -63,6 +65,7 @@ def predict_payment_penalty(spark: SparkSession, source: Source, out_dir: str |
     return scored.select("facility_id", "label", "penalty_risk")
 
 
+@job
 def score_payment_penalty(spark: SparkSession, source: Source, model_dir: str) -> DataFrame:
     """``penalty_risk`` for the hospitals of another load, by the model saved in the warehouse ``model_dir``."""
     models = Warehouse(spark, model_dir).read(MODEL)

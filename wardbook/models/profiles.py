@@ -14,16 +14,20 @@ from wardbook.operators.kmeans import fit_kmeans
 from wardbook.operators.moments import Moments
 from wardbook.operators.neighbors import nearest_neighbors
 from wardbook.plans.star import Source, open_star
+from wardbook.registry import job
 from wardbook.storage.scratch import materialize
 
 
-def _standardised_profiles(spark: SparkSession, source: Source, measures: Mapping[str, str]) -> tuple[DataFrame, Moments]:
+def _standardised_profiles(
+    spark: SparkSession, source: Source, measures: Mapping[str, str]
+) -> tuple[DataFrame, Moments]:
     """The ``id`` and standardised values of the hospitals that report all the measures."""
     profiles = materialize(open_star(spark, source).profiles(measures, complete=True))
     moments = Moments.of(profiles, list(measures))
     return profiles.withColumns(moments.standardised()).withColumnRenamed("facility_id", "id"), moments
 
 
+@job
 def similar_hospitals(
     spark: SparkSession, source: Source, *, measures: Mapping[str, str] = DEATH_RATES, neighbors: int = 5
 ) -> DataFrame:
@@ -33,6 +37,7 @@ def similar_hospitals(
     return nearest.withColumnsRenamed({"id": "facility_id", "neighbor": "neighbor_id"})
 
 
+@job
 def composite_quality_index(
     spark: SparkSession, source: Source, out_dir: str | None = None, *, measures: Mapping[str, str] = HEADLINE
 ) -> DataFrame:
@@ -49,9 +54,11 @@ def composite_quality_index(
         "measure_id string, mean double, deviation double, weight double, variance_explained double",
     )
     publish_tables(spark, out_dir, {"models/quality_index": model})
-    return points.select(F.col("id").alias("facility_id"), weighted_sum(map(F.col, measures), weights).alias("quality_index"))
+    index = weighted_sum(map(F.col, measures), weights)
+    return points.select(F.col("id").alias("facility_id"), index.alias("quality_index"))
 
 
+@job
 def hospital_peer_clusters(
     spark: SparkSession,
     source: Source,

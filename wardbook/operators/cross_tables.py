@@ -92,7 +92,8 @@ def _solve_with_joins(links: DataFrame) -> DataFrame:
             break
         partners = links.join(state.select(F.col("level").alias("partner"), direction), "partner")
         pull = partners.groupBy("level").agg(F.sum(F.col("members") * direction).alias("pull"))
-        state = materialize(state.join(pull, "level").withColumn("image", diagonal * direction + F.col("pull")).drop("pull"))
+        pulled = state.join(pull, "level").withColumn("image", diagonal * direction + F.col("pull"))
+        state = materialize(pulled.drop("pull"))
         step = error / state.agg(F.sum(direction * image)).first()[0]
         state = state.withColumns({"effect": effect + step * direction, "residual": residual - step * image})
         earlier, error = error, state.agg(F.sum(residual * residual / diagonal)).first()[0]

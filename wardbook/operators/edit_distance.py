@@ -32,13 +32,16 @@ def close_texts(left: DataFrame, right: DataFrame, block: Sequence[str], max_edi
         cost = F.aggregate(picked, F.lit(0).cast("long"), lambda total, chunk: total + chunk["holders"])
         return F.when(F.size(picked) == needed, F.struct(cost.alias("cost"), picked.alias("picked")))
 
-    per_text = rated.groupBy(*block, "text").agg(F.sort_array(F.collect_list(F.struct("holders", *_CHUNK))).alias("chunks"))
+    per_text = rated.groupBy(*block, "text").agg(
+        F.sort_array(F.collect_list(F.struct("holders", *_CHUNK))).alias("chunks")
+    )
     cheapest = F.array_min(F.transform(F.array_distinct("chunks.width"), rarest))["picked"]
     picked = per_text.select(*block, F.col("text").alias("left_text"), F.inline(cheapest))
     candidates = tiled_join(materialize(picked.where("holders > 0").drop("holders")), offered, signature)
+    distance = F.levenshtein("left_text", "right_text", max_edits)
     return (
         candidates.where(F.abs(F.length("left_text") - F.length("right_text")) <= max_edits)
-        .select(*block, "left_text", "right_text", F.levenshtein("left_text", "right_text", max_edits).alias("distance"))
+        .select(*block, "left_text", "right_text", distance.alias("distance"))
         .where("distance >= 0")
         .distinct()
     )

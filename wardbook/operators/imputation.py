@@ -13,7 +13,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from wardbook.functions.arithmetic import add_up, denoised
+from wardbook.functions.arithmetic import LOG_STEPS_PER_UNIT, add_up, denoised, log_step
 from wardbook.operators.columns import small_table
 from wardbook.operators.moments import symmetric
 from wardbook.operators.reshape import melt
@@ -22,7 +22,6 @@ from wardbook.operators.reshape import melt
 MAX_COLUMNS = 10
 
 _TAIL = 0.01
-_STEPS_PER_UNIT = 50
 # A correlation seen on this many rows is halved, and one seen on many more is hardly changed.
 _SCEPTICISM = 10
 _MIN_EIGENVALUE = 0.01
@@ -42,14 +41,24 @@ def estimate_cells(rows: DataFrame, key: str, columns: Sequence[str], folds: int
     counts = rows.agg(*map(F.count, columns)).first()
     regressions = small_table(
         rows.sparkSession,
-        [(fold, *each) for fold in range(folds) for each in _regressions(statistics.get(fold), len(columns)) if counts[each[0]]],
+        [
+            (fold, *each)
+            for fold in range(folds)
+            for each in _regressions(statistics.get(fold), len(columns))
+            if counts[each[0]]
+        ],
         "fold int, column_no int, known int, intercept double, slopes array<double>",
     )
 
     known = add_up(F.col(name).isNotNull().cast("int") * (1 << n) for n, name in enumerate(columns))
     inputs = {f"_input_{n}": F.zeroifnull(clipped[name]) for n, name in enumerate(columns)}
     variants = [(n, F.col(name), F.col("_known").bitwiseAND(~(1 << n))) for n, name in enumerate(columns)]
-    cells = melt(rows.withColumns({"_known": known, **inputs}), [key, "fold", *inputs], ["column_no", "observed", "known"], variants)
+    cells = melt(
+        rows.withColumns({"_known": known, **inputs}),
+        [key, "fold", *inputs],
+        ["column_no", "observed", "known"],
+        variants,
+    )
     estimate = F.col("intercept") + add_up(F.col("slopes")[n] * F.col(name) for n, name in enumerate(inputs))
     # The table of regressions is bounded by the folds and MAX_COLUMNS.
     estimated = cells.join(F.broadcast(regressions), ["fold", "column_no", "known"])
@@ -57,14 +66,11 @@ def estimate_cells(rows: DataFrame, key: str, columns: Sequence[str], folds: int
 
 
 def _clipped(training: DataFrame, columns: Sequence[str], folds: int) -> dict[str, Column]:
-    """Each column held within its fold's fences, which lie half the central range beyond that range.
-
-    The range is found on a logarithmic grid, whose few steps keep the exact percentiles small in memory.
-    """
-    tails = [F.percentile(F.rint(F.asinh(name) * _STEPS_PER_UNIT), [_TAIL, 1 - _TAIL]) for name in columns]
+    """Each column held within its fold's fences, which lie half the central range beyond that range."""
+    tails = [F.percentile(log_step(name), [_TAIL, 1 - _TAIL]) for name in columns]
     fences = np.zeros((folds, len(columns), 2))
     for fold, *steps in training.groupBy("fold").agg(*tails).collect():
-        central = np.sinh((np.array([each or [0, 0] for each in steps]) + [-1, 1]) / _STEPS_PER_UNIT)
+        central = np.sinh((np.array([each or [0, 0] for each in steps]) + [-1, 1]) / LOG_STEPS_PER_UNIT)
         fences[fold] = central + np.diff(central) * [-0.5, 0.5]
 
     def fence(n: int, side: int) -> Column:

@@ -98,7 +98,9 @@ def _summarise(points: DataFrame, axes: Sequence[str], size: int, seed: int) ->
     return drawn[:size, :-3], copies * np.maximum(1.0, threshold / importances)
 
 
-def _fit_locally(points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> tuple[float, np.ndarray]:
+def _fit_locally(
+    points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator
+) -> tuple[float, np.ndarray]:
     """The cost and centres of one weighted k-means run from k-means++ seeds."""
     centres, spread = np.empty((k, points.shape[1])), np.full(len(points), np.inf)
     for chosen in range(k):

@@ -122,7 +122,9 @@ def nearest_neighbors(
         present = present.sort_values("id")
         local = _Search(present[axes].to_numpy(), kept, scale)
         query, point, distance = local.nearest(asking[axes].to_numpy(), asking["bound"].to_numpy())
-        return pd.DataFrame({"id": asking["id"].values[query], "neighbor": present["id"].values[point], "distance": distance})
+        return pd.DataFrame(
+            {"id": asking["id"].values[query], "neighbor": present["id"].values[point], "distance": distance}
+        )
 
     located = ", ".join(["id string", *[f"{axis} double" for axis in axes], "cell long"])
     queries, points = concurrently(

@@ -1,12 +1,19 @@
 """The measure catalog, discovered from the extracts so that a new measure needs no code change."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardbook.functions.cells import present, slug
 from wardbook.operators.dedupe import keep_first
 from wardbook.operators.reshape import melt
 from wardbook.sources.extracts import Extract
+from wardbook.sources.layouts import SCORED_TOPICS
+
+
+def is_secondary_metric() -> Column:
+    """Whether a measure only accompanies a score, as its denominator, estimates or sample do."""
+    is_scored = F.col("topic").isin([layout.topic for layout in SCORED_TOPICS])
+    return is_scored & (F.regexp_count("measure_id", F.lit("__")) > 1)
 
 
 def measures_of(extract: Extract) -> DataFrame:

@@ -10,6 +10,7 @@ from wardbook.operators.columns import text_cells, union_all
 from wardbook.operators.dedupe import keep_first
 from wardbook.operators.joins import attach
 from wardbook.operators.reshape import melt
+from wardbook.registry import job
 from wardbook.schema import FACTS
 from wardbook.sources.extracts import Extract, Extracts
 from wardbook.sources.layouts import OUTCOMES, PENALTY_PROGRAM, READMISSIONS, SCORED_TOPICS, Layout
@@ -96,21 +97,25 @@ def _unpivot(spark: SparkSession, data_dir: str, layouts: Sequence[Layout], *tra
     return union_all(map(delivered_facts, extracts)).select(*trace, *FACTS.columns)
 
 
+@job
 def unpivot_legacy_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Six facts per row of the 2011 outcomes. A rate column that the file lacks gives null facts."""
     return _unpivot(spark, data_dir, [OUTCOMES], "row_no")
 
 
+@job
 def unpivot_scored_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """A fact per row and metric of the scored topics. Any column that is not metadata is a metric."""
     return _unpivot(spark, data_dir, SCORED_TOPICS, "topic", "row_no", "metric")
 
 
+@job
 def unpivot_readmissions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five facts per readmissions row, whose code stands in the measure name column."""
     return _unpivot(spark, data_dir, [READMISSIONS], "row_no", "metric")
 
 
+@job
 def unpivot_penalty_program(spark: SparkSession, data_dir: str) -> DataFrame:
     """A fact per row and numeric column of the penalty program, without footnotes, dates and the flag."""
     return _unpivot(spark, data_dir, [PENALTY_PROGRAM], "row_no")

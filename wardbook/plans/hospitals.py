@@ -9,6 +9,7 @@ from wardbook.functions.cells import tidy, yes_no
 from wardbook.functions.labels import ownership_label
 from wardbook.operators.columns import text_cells, union_all
 from wardbook.operators.dedupe import keep_first, keep_last
+from wardbook.registry import job
 from wardbook.schema import CONTACT_COLUMNS
 from wardbook.sources.extracts import Extract, Extracts
 from wardbook.sources.layouts import CONTACT_HEADERS, DIRECTORY, TOPICS, column_name
@@ -90,11 +91,13 @@ def known_ids(extracts: Extracts) -> DataFrame:
     return ids.where("facility_id IS NOT NULL").groupBy("facility_id").agg(*flags)
 
 
+@job
 def clean_directory(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 2011 directory as one conformed row per hospital."""
     return directory_records(Extracts.in_folder(spark, data_dir)[DIRECTORY])
 
 
+@job
 def most_complete_record(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each hospital's best 2026 contact record, the topic it came from and how many topics offered one."""
     best = best_contact_records(Extracts.in_folder(spark, data_dir).each(TOPICS))

@@ -12,9 +12,11 @@ from wardbook.operators.correlation import pairwise_moments
 from wardbook.operators.ordering import histogram
 from wardbook.operators.reshape import conditional_aggregates
 from wardbook.plans.star import Source, Star, open_star
+from wardbook.registry import job
 from wardbook.storage.scratch import materialize
 
 
+@job
 def measure_correlations(spark: SparkSession, source: Source, *, min_hospitals: int = 20) -> DataFrame:
     """Pearson's correlation of every two measures from different topics, over the hospitals with both."""
     facts = open_star(spark, source).facts().where("value IS NOT NULL")
@@ -35,6 +37,7 @@ def _per_cohort(name: str, aggregate, value: Column) -> list[Column]:
     return conditional_aggregates(aggregate, value, {f"{name}_yes": penalised, f"{name}_no": ~penalised})
 
 
+@job
 def penalty_gap_by_measure(spark: SparkSession, source: Source) -> DataFrame:
     """Welch's t for the difference between penalised and unpenalised hospitals, on every measure."""
     value = F.col("value")
@@ -49,12 +52,14 @@ def penalty_gap_by_measure(spark: SparkSession, source: Source) -> DataFrame:
         )
     )
     error = F.sqrt(F.col("variance_yes") / F.col("n_yes") + F.col("variance_no") / F.col("n_no"))
-    welch_t = F.when(F.col("varies_yes") | F.col("varies_no"), F.try_divide(F.col("mean_yes") - F.col("mean_no"), error))
+    gap = F.col("mean_yes") - F.col("mean_no")
+    welch_t = F.when(F.col("varies_yes") | F.col("varies_no"), F.try_divide(gap, error))
     return cohorts.where("n_yes >= 2 AND n_no >= 2").select(
         "measure_id", "n_yes", "n_no", "mean_yes", "mean_no", welch_t.alias("welch_t")
     )
 
 
+@job
 def penalty_gap_bootstrap(
     spark: SparkSession,
     source: Source,
@@ -74,7 +79,7 @@ def penalty_gap_bootstrap(
     intervals = (
         resampled_means(bins, cohort, replicates, seed)
         .groupBy("measure_id", "replicate")
-        .agg(denoised(F.sum(signed_mean)).alias("gap"))
+        .agg(denoised(F.sum(signed_mean), places=12).alias("gap"))
         .groupBy("measure_id")
         .agg(F.percentile("gap", [0.025, 0.975]).alias("interval"))
     )
@@ -85,7 +90,7 @@ def penalty_gap_bootstrap(
             "measure_id",
             "n_yes",
             "n_no",
-            (F.col("total_yes") / F.col("n_yes") - F.col("total_no") / F.col("n_no")).alias("mean_gap"),
+            denoised(F.expr("total_yes / n_yes - total_no / n_no"), places=12).alias("mean_gap"),
             F.col("interval")[0].alias("ci_low"),
             F.col("interval")[1].alias("ci_high"),
         )

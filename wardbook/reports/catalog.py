@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from wardbook.measures import AMI_DEATHS_2011, HEADLINE_IDS
 from wardbook.operators.columns import small_table
 from wardbook.operators.reshape import melt
+from wardbook.plans.catalog import is_secondary_metric
 from wardbook.plans.star import Source, Star, open_star
+from wardbook.registry import job
 from wardbook.reports.standard import compare_ownerships
 from wardbook.sources.layouts import COMPLICATIONS, layout_of
 from wardbook.storage.scratch import materialize
@@ -46,6 +48,7 @@ def _values_of(star: Star, picks: DataFrame) -> DataFrame:
     return star.values(set(ids) if len(ids) <= _FEW_MEASURES else None)
 
 
+@job
 def search_measures_by_name(
     spark: SparkSession, source: Source, *, patterns: Collection[str] = tuple(DEATH_RATE_PATTERNS.values())
 ) -> DataFrame:
@@ -63,6 +66,7 @@ def search_measures_by_name(
     )
 
 
+@job
 def ownership_outcomes_by_name(
     spark: SparkSession,
     source: Source,
@@ -76,16 +80,17 @@ def ownership_outcomes_by_name(
 
     A score's denominator and estimates share its name. They are left out unless ``secondary_metrics``.
     """
-    star, layout = open_star(spark, source), layout_of(topic)
-    catalog = star.measures([layout])
-    if layout.primary_metric and not secondary_metrics:
-        catalog = catalog.where(F.regexp_count("measure_id", F.lit("__")) == 1)
+    star = open_star(spark, source)
+    catalog = star.measures([layout_of(topic)])
+    if not secondary_metrics:
+        catalog = catalog.where(~is_secondary_metric())
     tested = catalog.select("measure_id", *[name_matches(pattern).alias(name) for name, pattern in patterns.items()])
     picks = materialize(tested.where(F.array_contains(F.array(*patterns), True)))
     values = _values_of(star, picks).join(picks, "measure_id")
     return compare_ownerships(star, topic, values, {name: F.col(name) for name in patterns}, min_hospitals)
 
 
+@job
 def check_report_bindings(
     spark: SparkSession, source: Source, *, measures: Collection[str] = REPORTED_IDS
 ) -> DataFrame:

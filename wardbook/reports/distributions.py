@@ -9,6 +9,7 @@ from wardbook.measures import AMI_DEATHS, HEADLINE_IDS, MRSA_RATIO
 from wardbook.operators.joins import attach
 from wardbook.operators.ordering import cumulate, histogram, tile_of, with_place
 from wardbook.plans.star import Source, open_star
+from wardbook.registry import job
 from wardbook.storage.scratch import materialize
 
 # A sketched quantile is off by at most 1 / SKETCH_ACCURACY of the ranks.
@@ -21,11 +22,13 @@ def with_tiles(values: DataFrame, tiles: int) -> DataFrame:
     return placed.withColumn("tile", tile_of(F.col("place"), F.col("group_size"), tiles)).drop("group_size")
 
 
+@job
 def measure_quartiles(spark: SparkSession, source: Source, *, measures: Collection[str] | None = None) -> DataFrame:
     """Every hospital's exact national place and quartile on every measure; quartile 1 is the highest."""
     return with_tiles(open_star(spark, source).values(measures), 4).withColumnRenamed("tile", "quartile")
 
 
+@job
 def peer_percentiles(spark: SparkSession, source: Source, *, measures: Collection[str] = HEADLINE_IDS) -> DataFrame:
     """Each headline result against those of hospitals of the same type: their mean and the share below it."""
     star = open_star(spark, source)
@@ -42,6 +45,7 @@ def peer_percentiles(spark: SparkSession, source: Source, *, measures: Collectio
     )
 
 
+@job
 def approx_measure_quantiles(spark: SparkSession, source: Source, *, accuracy: int = SKETCH_ACCURACY) -> DataFrame:
     """Every measure's quartile cut points from mergeable sketches, without ordering the facts."""
     summaries = (
@@ -59,6 +63,7 @@ def approx_measure_quantiles(spark: SparkSession, source: Source, *, accuracy: i
     return summaries.select("measure_id", "reported", "min_value", *cuts, "max_value")
 
 
+@job
 def approx_joint_worst_quartile(
     spark: SparkSession,
     source: Source,

@@ -11,6 +11,7 @@ from wardbook.operators.columns import union_all
 from wardbook.operators.ordering import medians
 from wardbook.operators.reshape import conditional_aggregates, melt
 from wardbook.plans.star import Source, is_measure, open_star
+from wardbook.registry import job
 from wardbook.reports.distributions import with_tiles
 from wardbook.sources.archive import Archive
 from wardbook.sources.layouts import OUTCOMES
@@ -29,6 +30,7 @@ def _by_condition(wide: DataFrame, keep: list[str], then: str, now: str) -> Data
     return melt(wide, keep, ["condition_name", then, now], variants).dropna(subset=[then, now])
 
 
+@job
 def snapshot_overlap(spark: SparkSession, source: Source) -> DataFrame:
     """How many hospitals closed, opened or stayed between the eras, per state and in all."""
     then, now = F.col("in_2011_data") == 1, F.col("in_2026_data") == 1
@@ -50,6 +52,7 @@ def snapshot_overlap(spark: SparkSession, source: Source) -> DataFrame:
     return totals.where("grain = 'all' OR hospitals > 0").select("grain", "state", *counted)
 
 
+@job
 def era_change_by_state(spark: SparkSession, source: Source, *, min_hospitals: int = 5) -> DataFrame:
     """Each state's death rates in 2011 and 2026, measured on the same hospitals."""
     hospitals = open_star(spark, source).hospitals_with(_PAIRED_COLUMNS)
@@ -69,6 +72,7 @@ def era_change_by_state(spark: SparkSession, source: Source, *, min_hospitals: i
     )
 
 
+@job
 def quartile_transitions(spark: SparkSession, source: Source) -> DataFrame:
     """How hospitals moved between death-rate quartiles; ranks survive a change in how rates are computed."""
     tiled = with_tiles(open_star(spark, source).values(list(_PAIRED_COLUMNS.values())), 4)
@@ -82,6 +86,7 @@ def quartile_transitions(spark: SparkSession, source: Source) -> DataFrame:
     return moves.withColumn("share", F.col("hospitals") / started_alike)
 
 
+@job
 def survivor_bias(spark: SparkSession, source: Source) -> DataFrame:
     """The 2011 results of the hospitals that are gone by 2026, beside those of the ones that remain."""
     star = open_star(spark, source)
@@ -99,6 +104,7 @@ def survivor_bias(spark: SparkSession, source: Source) -> DataFrame:
     return summary.join(medians(bins.dropna(), group, "median_value"), group, "left")
 
 
+@job
 def mortality_trend_three_eras(spark: SparkSession, data_dir: str, *, source: Source | None = None) -> DataFrame:
     """Each hospital's yearly trend in death rates: the least-squares slope over 2011, 2022 and 2026.
 

@@ -10,8 +10,10 @@ from wardbook.operators.league import rank_group_means
 from wardbook.operators.reshape import melt
 from wardbook.plans.infections import infection_counts
 from wardbook.plans.star import Source, open_star
+from wardbook.registry import job
 
 
+@job
 def state_rankings_all_measures(spark: SparkSession, source: Source, *, min_hospitals: int = 5) -> DataFrame:
     """States ranked against the national mean on every measure at once."""
     star = open_star(spark, source)
@@ -27,6 +29,7 @@ def state_rankings_all_measures(spark: SparkSession, source: Source, *, min_hosp
     )
 
 
+@job
 def worst_in_state(
     spark: SparkSession, source: Source, *, measures: Collection[str] = HEADLINE_IDS, top: int = 5
 ) -> DataFrame:
@@ -41,6 +44,7 @@ def worst_in_state(
     return placed.select("measure_id", "state", "place", "facility_id", "hospital_name", "value")
 
 
+@job
 def county_mortality_rollup(
     spark: SparkSession, source: Source, *, measures: Collection[str] = DEATH_RATE_IDS
 ) -> DataFrame:
@@ -67,6 +71,7 @@ def county_mortality_rollup(
     )
 
 
+@job
 def pooled_infection_ratios(spark: SparkSession, source: Source) -> DataFrame:
     """Each state's infection ratios from summed cases, which also counts hospitals too small for a ratio."""
     star = open_star(spark, source)

@@ -8,6 +8,7 @@ from wardbook.operators.dedupe import keep_last
 from wardbook.operators.joins import attach
 from wardbook.operators.ordering import MAX, MIN, OrderedGroups
 from wardbook.plans.star import Source, open_star
+from wardbook.registry import job
 from wardbook.schema import FACTS
 from wardbook.sources.revisions import read_feed, recency, usable_revisions
 from wardbook.storage.scratch import materialize
@@ -20,7 +21,7 @@ def score_versions(revisions: DataFrame) -> DataFrame:
     """
     timeline = revisions.select(*FACTS.key, "revised_at", "revision_id", "value", "withdrawn")
     instants = keep_last(timeline, [*FACTS.key, "revised_at"], "revision_id")
-    repeats = F.col("previous.withdrawn").eqNullSafe(F.col("withdrawn")) & F.col("previous.value").eqNullSafe(F.col("value"))
+    repeats = F.expr("previous.withdrawn <=> withdrawn AND previous.value <=> value")
     changes = (
         OrderedGroups.of(instants, FACTS.key, ["revised_at"])
         .before("previous", MAX, F.struct("revised_at", "withdrawn", "value"))
@@ -31,6 +32,7 @@ def score_versions(revisions: DataFrame) -> DataFrame:
     return changes.rows.where("NOT withdrawn").select(*FACTS.key, valid_from, "valid_to", "value", "revision_id")
 
 
+@job
 def month_end_score_means(spark: SparkSession, data_dir: str, *, source: Source | None = None) -> DataFrame:
     """Each measure's national mean as it stood at the end of every month in which scores were revised.
 

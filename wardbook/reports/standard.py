@@ -11,6 +11,7 @@ from wardbook.measures import AMI_DEATHS, AMI_DEATHS_2011, DEATH_RATES, INFECTIO
 from wardbook.operators.league import rank_group_means
 from wardbook.operators.reshape import conditional_aggregates
 from wardbook.plans.star import Source, Star, is_measure, open_star
+from wardbook.registry import job
 from wardbook.reports.distributions import with_tiles
 from wardbook.sources.layouts import COMPLICATIONS, CURRENT_YEAR, FACT_SOURCES, layout_of
 
@@ -28,6 +29,7 @@ def rank_states(values: DataFrame, min_hospitals: int, by: str = "state") -> Dat
     ).orderBy("worst_to_best_rank", F.asc_nulls_last(by))
 
 
+@job
 def state_mortality_ranking(
     spark: SparkSession, source: Source, *, measure: str = AMI_DEATHS, by: str = "state", min_hospitals: int = 5
 ) -> DataFrame:
@@ -35,6 +37,7 @@ def state_mortality_ranking(
     return rank_states(open_star(spark, source).hospital_values([measure], by), min_hospitals, by)
 
 
+@job
 def then_vs_now(
     spark: SparkSession,
     source: Source,
@@ -56,6 +59,7 @@ def then_vs_now(
     )
 
 
+@job
 def joint_worst_quartile(
     spark: SparkSession,
     source: Source,
@@ -101,6 +105,7 @@ def compare_ownerships(
     )
 
 
+@job
 def ownership_outcomes(
     spark: SparkSession,
     source: Source,
@@ -114,6 +119,7 @@ def ownership_outcomes(
     return compare_ownerships(star, topic, star.values(measures.values()), is_measure(measures), min_hospitals)
 
 
+@job
 def completeness_by_topic(spark: SparkSession, source: Source) -> DataFrame:
     """How many of each topic's listed cells are reported, and how many are missing."""
     facts = open_star(spark, source).facts()
@@ -126,6 +132,7 @@ def completeness_by_topic(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+@job
 def penalty_vs_infections(
     spark: SparkSession, source: Source, *, measures: Mapping[str, str] = INFECTION_RATIOS, places: int = 3
 ) -> DataFrame:
@@ -140,12 +147,14 @@ def penalty_vs_infections(
     )
 
 
+@job
 def name_conflict_audit(spark: SparkSession, source: Source) -> DataFrame:
     """The hospitals whose name differs between the 2026 topic files."""
     conflicted = open_star(spark, source).hospitals.where("has_name_conflict_2026 = 1")
     return conflicted.select("facility_id", "hospital_name", "state", "has_name_conflict_2026")
 
 
+@job
 def topic_coverage_by_state(
     spark: SparkSession,
     source: Source,

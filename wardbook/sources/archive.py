@@ -16,6 +16,11 @@ from wardbook.sources.layouts import ARCHIVE, ARCHIVE_METRICS
 RECORD_KEY = ["facility_id", "topic"]
 _SITE_COLUMNS = ("beds", "lat", "lon")
 
+_MEASURE_IDS = {name: ARCHIVE.measure_prefix + ARCHIVE.measure_suffix(name) for name in ARCHIVE.declared_metrics}
+
+# The topic file from which each archived measure comes.
+MEASURE_TOPICS = {_MEASURE_IDS[name]: topic for topic, names in ARCHIVE_METRICS.items() for name in names}
+
 
 class Archive:
     """What the archive says about each hospital, taken from its first row in each of the two topics."""
@@ -43,11 +48,7 @@ class Archive:
     @property
     def facts(self) -> DataFrame:
         """A fact per record and rate column of its topic. The year is in the id, so years never collide."""
-        variants = [
-            (topic, ARCHIVE.measure_prefix + ARCHIVE.measure_suffix(name), F.col(name))
-            for topic, names in ARCHIVE_METRICS.items()
-            for name in names
-        ]
+        variants = [(MEASURE_TOPICS[each], each, F.col(name)) for name, each in _MEASURE_IDS.items()]
         cells = melt(self.records, RECORD_KEY, ["filled_by", "measure_id", "value"], variants)
         year = F.lit(ARCHIVE.year).alias("file_year")
         return cells.where("topic = filled_by").select("facility_id", "measure_id", year, "value")

@@ -15,6 +15,7 @@ from wardbook.functions.cells import number, padded_id, present, slug, strip
 from wardbook.functions.labels import look_up
 from wardbook.operators.columns import computed_once
 from wardbook.operators.dedupe import newest_first
+from wardbook.registry import job
 from wardbook.schema import CONTACT_COLUMNS, FACTS
 from wardbook.sources.layouts import CONTACT_HEADERS, CURRENT_YEAR, LONG_TOPICS, TOPICS, Layout
 from wardbook.sources.tables import parquet_path
@@ -185,12 +186,14 @@ def is_metric(header_name: Column) -> Column:
     return _by_topic(lambda layout: layout.is_metric_header(header_name))
 
 
+@job
 def read_extract_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The id, contact details and code on every record of the sound downloads, found by header name."""
     records = Downloads.in_folder(spark, data_dir).records
     return records.select("file_id", "record_no", "topic", "facility_id", *CONTACT_COLUMNS, "code")
 
 
+@job
 def discover_metric_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns of each sound download that hold measures: all that its topic does not know as metadata."""
     files = Downloads.in_folder(spark, data_dir).sound_files

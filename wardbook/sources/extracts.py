@@ -1,6 +1,5 @@
 """The raw extracts, with their columns named alike and their keys worked out."""
 
-import re
 import threading
 from collections.abc import Callable, Iterable, Sequence
 from functools import cached_property
@@ -11,11 +10,13 @@ from pyspark.sql import functions as F
 from wardbook.functions.cells import WHITE_SPACE, padded_id, present, slug
 from wardbook.operators.columns import quoted, require_columns, union_all, with_optional
 from wardbook.session import concurrently
-from wardbook.sources.layouts import PLACEHOLDER_HEADER, Layout, header_of
-from wardbook.sources.tables import ROW_NO, read_table
+from wardbook.sources.layouts import PLACEHOLDER_HEADER, Layout, column_name, header_of
+from wardbook.sources.tables import NAMELESS_COLUMN, ROW_NO, read_table
 
-# Spark's CSV reader names a column without a header _c0, _c1 and so on.
-_NAMELESS = re.compile(rf"_c[0-9]+\Z|{PLACEHOLDER_HEADER}")
+
+def _is_named(header: str) -> bool:
+    is_placeholder = NAMELESS_COLUMN.fullmatch(header) or header.startswith(PLACEHOLDER_HEADER)
+    return bool(column_name(header)) and not is_placeholder
 
 
 class Extract:
@@ -23,11 +24,7 @@ class Extract:
 
     def __init__(self, layout: Layout, table: DataFrame):
         headers = {name: name.strip(WHITE_SPACE) for name in table.columns}
-        columns = {
-            name: layout.column(header)
-            for name, header in headers.items()
-            if layout.column(header) and not _NAMELESS.match(header)
-        }
+        columns = {name: layout.column(header) for name, header in headers.items() if _is_named(header)}
         self.layout = layout
         self.raw = table.selectExpr(*[f"{quoted(old)} AS {quoted(new)}" for old, new in columns.items()])
         require_columns(self.raw, [ROW_NO, *map(layout.column, layout.required_headers)], layout.table)

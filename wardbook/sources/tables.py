@@ -1,13 +1,19 @@
 """Finding an input table in a data folder and reading it as text, in row order."""
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardbook.operators.columns import small_table
 from wardbook.storage import files
 from wardbook.storage.scratch import materialize
 
 ROW_NO = "row_no"
 
+# What Spark's CSV reader calls a column without a header.
+NAMELESS_COLUMN = re.compile("_c[0-9]+")
+
 _MAX_FILE_BYTES = 1 << 42
 _MAX_PARTITION_ROWS = 1 << 33
 
@@ -38,24 +44,29 @@ def read_csv_text(spark: SparkSession, path: str, *, multiline: bool = True) ->
     All files under ``path`` must have the same header. Spark cannot split a file whose fields may hold
     line breaks; deliver a large extract as many files, or pass ``multiline=False`` if it has none.
     """
-    rows = spark.read.csv(
-        path, header=True, enforceSchema=False, escape='"', charToEscapeQuoteEscaping='"', multiLine=multiline
-    )
-    if ROW_NO in rows.columns:
-        return rows.withColumn(ROW_NO, F.col(ROW_NO).cast("long"))
-    return _number_in_file_order(rows)
+    reader = spark.read.options(header=True, escape='"', charToEscapeQuoteEscaping='"', multiLine=multiline)
+    schema = reader.csv(path).schema
+    # Spark can refuse a file whose header differs from the first, but only if all columns have names.
+    by_position = any(map(NAMELESS_COLUMN.fullmatch, schema.names))
+    rows = reader.csv(path, schema=schema, enforceSchema=by_position)
+    if ROW_NO not in schema.names:
+        rows = _number_in_file_order(rows)
+    unnumbered = F.raise_error(f"A row of {path} has no {ROW_NO}.")
+    return rows.withColumn(ROW_NO, F.coalesce(F.col(ROW_NO).cast("long"), unnumbered))
 
 
 def _number_in_file_order(rows: DataFrame) -> DataFrame:
     """Add a ``row_no`` that rises, with gaps, by file name and then by place in the file.
 
     A file split has fewer rows than bytes, so its byte offset plus a row counter keeps the order
-    without a shuffle or a counting pass.
+    without a sort or a counting pass.
     """
-    ranks = rows.sparkSession.range(1).select(
-        F.posexplode(F.split(F.lit("\n".join(sorted(rows.inputFiles()))), "\n")).alias("_rank", "_file")
-    )
+
+    def without_scheme(uri: str) -> Column:
+        return F.regexp_replace(uri, r"\A[^/]*:/+", "")
+
+    listing = small_table(rows.sparkSession, enumerate(sorted(rows.inputFiles())), "_rank bigint, _file string")
     in_file = F.col("_metadata.file_block_start") + F.monotonically_increasing_id() % _MAX_PARTITION_ROWS
-    placed = rows.withColumns({"_file": F.col("_metadata.file_path"), ROW_NO: in_file})
-    numbered = placed.join(ranks, "_file", "left")
-    return numbered.withColumn(ROW_NO, F.col("_rank") * _MAX_FILE_BYTES + F.col(ROW_NO)).drop("_rank", "_file")
+    placed = rows.withColumns({"_file": without_scheme("_metadata.file_path"), ROW_NO: in_file})
+    ranked = placed.join(listing.withColumn("_file", without_scheme("_file")), "_file", "left")
+    return ranked.withColumn(ROW_NO, F.col("_rank") * _MAX_FILE_BYTES + F.col(ROW_NO)).drop("_rank", "_file")

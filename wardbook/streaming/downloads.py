@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardbook.registry import job
 from wardbook.sources.downloads import DOWNLOADS_SCHEMA, DOWNLOADS_TABLE, TRACED_FACT_COLUMNS, Downloads
 from wardbook.storage.warehouse import Warehouse
 from wardbook.streaming.runner import Pace, append_batch, read_arrivals, run_stream
@@ -12,6 +13,7 @@ FILE_LEDGER = "streamed/file_ledger"
 REJECTED_FILES = "quarantine/streamed_files"
 
 
+@job
 def stream_extract_files(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, pace: Pace = Pace()
 ) -> DataFrame:

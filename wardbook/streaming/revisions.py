@@ -15,6 +15,7 @@ from wardbook.measures import AMI_DEATHS, HEADLINE_IDS
 from wardbook.operators.joins import attach
 from wardbook.operators.ordering import cumulate, histogram, value_at
 from wardbook.plans.star import Source, open_star
+from wardbook.registry import job
 from wardbook.reports.standard import rank_states
 from wardbook.schema import FACTS
 from wardbook.sources.revisions import REVISIONS_SCHEMA, REVISIONS_TABLE, recency, unusable_revisions, usable_revisions
@@ -40,6 +41,7 @@ def _each_once(deliveries: DataFrame) -> DataFrame:
     return deliveries.dropDuplicates(["revision_id"])
 
 
+@job
 def stream_clean_revisions(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, pace: Pace = Pace()
 ) -> DataFrame:
@@ -54,6 +56,7 @@ def stream_clean_revisions(
     return warehouse.read(CLEAN_REVISIONS)
 
 
+@job
 def stream_latest_scores(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, pace: Pace = Pace()
 ) -> DataFrame:
@@ -78,6 +81,7 @@ def stream_latest_scores(
     return warehouse.read(LATEST_SCORES)
 
 
+@job
 def stream_daily_completeness(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, pace: Pace = Pace()
 ) -> DataFrame:
@@ -102,6 +106,7 @@ def stream_daily_completeness(
     return warehouse.read(DAILY_COMPLETENESS)
 
 
+@job
 def stream_state_mortality(
     spark: SparkSession,
     data_dir: str,
@@ -119,7 +124,7 @@ def stream_state_mortality(
     warehouse = Warehouse(spark, out_dir)
     if HOSPITAL_RATES not in warehouse:
         star = open_star(spark, source or data_dir)
-        loaded = star.hospitals.select("facility_id", "state").join(star.profiles({"value": measure}), "facility_id", "left")
+        loaded = star.hospitals_with({"value": measure}, how="left").select("facility_id", "state", "value")
         bucket = bucket_of(warehouse, HOSPITAL_RATES, "facility_id", pace.buckets)
         warehouse.put_parts(HOSPITAL_RATES, loaded, bucket, regroup=True)
 
@@ -144,6 +149,7 @@ def _below_worst_quartile(values: DataFrame) -> DataFrame:
     return attach(values, cuts, by).where("value < cut_value").withColumnRenamed("value", "published_value")
 
 
+@job
 def stream_worst_quartile_alerts(
     spark: SparkSession,
     data_dir: str,
@@ -159,13 +165,14 @@ def stream_worst_quartile_alerts(
     """
     warehouse = Warehouse(spark, out_dir)
     if WATCHED_SCORES not in warehouse:
-        warehouse.overwrite(WATCHED_SCORES, _below_worst_quartile(open_star(spark, source or data_dir).values(measures)))
+        published = open_star(spark, source or data_dir).values(measures)
+        warehouse.overwrite(WATCHED_SCORES, _below_worst_quartile(published))
     crossings = (
         usable_revisions(_read_feed(spark, data_dir, pace))
         .where(F.col("measure_id").isin(list(measures)))
         .join(warehouse.read(WATCHED_SCORES), list(FACTS.key))
         .where("value >= cut_value")
-        .select("revision_id", *FACTS.key, "published_value", F.col("value").alias("new_value"), "cut_value", "revised_at")
+        .selectExpr("revision_id", *FACTS.key, "published_value", "value AS new_value", "cut_value", "revised_at")
     )
 
     def store(alerts: DataFrame, batch_no: int) -> None:
