@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from wardbook.functions.cells import GAP_TOKENS, number, padded_id, present, slug, strip
 from wardbook.functions.labels import ownership_label
-from wardbook.operators.columns import small_table, union_all, with_optional
+from wardbook.operators.columns import small_table, text_cells, union_all, with_optional
 from wardbook.operators.dedupe import keep_first
 from wardbook.operators.joins import attach
 from wardbook.operators.reshape import melt
 from wardbook.registry import job
-from wardbook.sources.extracts import Extracts, stacked_rows
+from wardbook.sources.extracts import Extract, Extracts, stacked_rows
 from wardbook.sources.layouts import ALL_SOURCES, DIRECTORY, LONG_TOPICS, MEASURE_SOURCES, SCORED_TOPICS, TOPICS
 from wardbook.storage.scratch import materialize
 
@@ -81,7 +81,7 @@ def facility_id_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def canonical_ownership(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each spelling of an ownership in the directory, the label it is given and how often it occurs."""
-    rows = Extracts.in_folder(spark, data_dir)[DIRECTORY].rows
+    rows = Extracts.in_folder(spark, data_dir)[DIRECTORY].raw
     spellings = rows.groupBy(present("hospital_ownership").alias("raw_ownership")).agg(F.count("*").alias("row_count"))
     label = ownership_label("raw_ownership").alias("hospital_ownership")
     return spellings.select("raw_ownership", label, "row_count")
@@ -136,16 +136,18 @@ def approx_reporting_hospitals(spark: SparkSession, data_dir: str) -> DataFrame:
     The sketch keeps the smallest hashes, so its estimate depends only on the set of ids and not on
     the order or repetition of rows. Totals merge the sketches instead of reading the rows again.
     """
-    rows = union_all(
-        with_optional(extract.rows, ["state"])
-        .where(F.coalesce(F.lit(None), *[number(name) for name in extract.metrics]).isNotNull())
-        .select(present("state").alias("state"), F.lit(extract.layout.topic).alias("topic"), "facility_id")
-        for extract in Extracts.in_folder(spark, data_dir).each(TOPICS)
-    )
+
+    def reporters(extract: Extract) -> DataFrame:
+        numbers = F.array([number(name) for name in extract.metrics])
+        reporter = F.when(F.array_max(numbers).isNotNull(), F.col("facility_id")).alias("reporter")
+        topic = F.lit(extract.layout.topic).alias("topic")
+        return extract.rows.select(*text_cells(extract.raw, "state"), topic, reporter)
+
     sketches = (
-        rows.where("facility_id IS NOT NULL")
+        union_all(map(reporters, Extracts.in_folder(spark, data_dir).each(TOPICS)))
         .groupBy("state", "topic")
-        .agg(F.count("*").alias("rows"), F.theta_sketch_agg("facility_id", SKETCH_BITS).alias("ids"))
+        .agg(F.count("reporter").alias("rows"), F.theta_sketch_agg("reporter", SKETCH_BITS).alias("ids"))
+        .where("rows > 0")
     )
     grain = F.lit(["state_topic", "state", "topic", "all"])[F.grouping_id().cast("int")]
     totals = sketches.cube("state", "topic").agg(

@@ -25,12 +25,12 @@ WHITE_SPACE = (
 
 ID_WIDTH = 6
 
-_NUMBER = r"(?U)\A\s*+([+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?)\s*+\z"
+_NUMBER = r"(?U)\A\s*+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\s*+\z"
 _FINAL_PARENTHESES = r"\(([^()]*+)\)\z"
 _PUNCTUATION = "[^A-Za-z0-9]+"
 
 # Nearly all cells arrive clean, and recognising a clean cell is several times cheaper than cleaning it.
-_CLEAN_NUMBER = r"\A-?[0-9]{1,99}+(?:\.[0-9]*+)?+\z"
+_CLEAN_NUMBER = r"\A-?[0-9]++\.?+[0-9]*+\z"
 _CLEAN_SLUG = r"\A[A-Z0-9]++(?:_[A-Z0-9]++)*+\z"
 
 
@@ -105,9 +105,8 @@ def number(cell: Column) -> Column:
 
     A plain cast would also accept ``1d``, ``0x1p3``, ``NaN`` and ``inf``, so the shape is checked first.
     """
-    parsed = F.regexp_extract(cell, _NUMBER, 1).try_cast("double")
-    clean = F.when(cell.rlike(_CLEAN_NUMBER), cell.try_cast("double"))
-    return clean.when(cell.rlike(_NUMBER) & (F.abs(parsed) < math.inf), parsed)
+    parsed = F.when(cell.rlike(_CLEAN_NUMBER), cell).when(cell.rlike(_NUMBER), strip(cell)).try_cast("double")
+    return F.nullif(F.nullif(parsed, F.lit(math.inf)), F.lit(-math.inf))
 
 
 @cell_rule

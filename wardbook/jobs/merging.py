@@ -50,7 +50,7 @@ def insert_new(warehouse: Warehouse, table: Table, rows: DataFrame) -> None:
     """Append the rows whose key a stored dimension lacks. Columns that they do not have are null."""
     stored = warehouse.read(table.name)
     new = union_all([stored.limit(0), rows.join(stored, list(table.key), "left_anti")])
-    warehouse.put_part(table.name, f"added-{warehouse.release + 1}", table.conform(new))
+    warehouse.append(table.name, table.conform(new))
 
 
 def insert_bare_hospitals(warehouse: Warehouse, facts: DataFrame, *, in_2026_data: bool) -> None:

@@ -77,12 +77,12 @@ def ledgers_of(warehouse: Warehouse, table: Table) -> list[str]:
     return [name for name in warehouse.names if name.startswith(ledger_name(table, ""))]
 
 
-def add_to_quarantine(warehouse: Warehouse, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+def add_to_quarantine(warehouse: Warehouse, name: str, rows: DataFrame, key: Sequence[str]) -> None:
     """Keep ``rows`` beside what earlier deliveries left in quarantine, without doubling any key."""
     name = f"quarantine/{name}"
     if name in warehouse:
-        rows = warehouse.read(name).join(rows, list(key), "left_anti").unionByName(rows)
-    return warehouse.overwrite(name, rows)
+        rows = rows.join(warehouse.read(name), list(key), "left_anti")
+    warehouse.append(name, rows)
 
 
 def publish_tables(spark: SparkSession, out_dir: str | None, tables: dict[str, DataFrame]) -> list[DataFrame]:

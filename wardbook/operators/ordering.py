@@ -8,7 +8,7 @@ worked on alone and then corrected by a small summary of the slices that come be
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wardbook.operators.joins import attach, join_null_safe
@@ -96,24 +96,30 @@ class OrderedGroups:
         return self._scan(name, fold, value, None, F.desc)
 
     def _scan(self, name: str, fold: Fold, value: Column, total: str | None, direction) -> "OrderedGroups":
+        """Fold within each run, which is a group's rows in one slice, and merge in the group's other runs."""
         frames = {name: _EARLIER, **({total: _EVERYWHERE} if total else {})}
         run = [*self.by, _SLICE]
-        runs = self.sliced.groupBy(*run).agg(fold.aggregate(value).alias("_run"))
-        across = Window.partitionBy(*self.by).orderBy(direction(_SLICE))
-        carried = runs.select(
-            *run,
-            F.count("*").over(across.rowsBetween(*_EVERYWHERE)).alias("_runs"),
-            *[fold.aggregate("_run").over(across.rowsBetween(*f)).alias(f"_{n}") for n, f in frames.items()],
-        )
-        # Only a slice's first and last group can reach beyond it: at most two rows per partition.
-        carried = F.broadcast(carried.where("_runs > 1").drop("_runs"))
-        within = Window.partitionBy(*run).orderBy(*map(direction, self.order))
-        local = {n: fold.aggregate(value).over(within.rowsBetween(*f)) for n, f in frames.items()}
-        joined = join_null_safe(self.sliced.withColumns(local), carried, run, "left")
-        merged = {name: fold.merge(F.col(f"_{name}"), F.col(name))}
+        within_run = Window.partitionBy(*run).orderBy(*map(direction, self.order))
+        across_runs = Window.partitionBy(*self.by).orderBy(direction(_SLICE))
+
+        def folds(of: Column, window: WindowSpec, prefix: str = "") -> dict[str, Column]:
+            return {prefix + key: fold.aggregate(of).over(window.rowsBetween(*frame)) for key, frame in frames.items()}
+
+        outer_runs = self._outermost_runs().groupBy(*run).agg(fold.aggregate(value).alias("_run"))
+        carried = outer_runs.withColumns(folds(F.col("_run"), across_runs, "_carried_")).drop("_run")
+        # At most two runs per partition.
+        rows = join_null_safe(self.sliced.withColumns(folds(value, within_run)), F.broadcast(carried), run, "left")
+        rows = rows.withColumn(name, fold.merge(F.col(f"_carried_{name}"), F.col(name)))
         if total:
-            merged[total] = F.coalesce(f"_{total}", total)
-        return replace(self, sliced=joined.withColumns(merged).drop(*[f"_{n}" for n in frames]))
+            rows = rows.withColumn(total, F.coalesce(f"_carried_{total}", total))
+        return replace(self, sliced=rows.select(*self.sliced.columns, *frames))
+
+    def _outermost_runs(self) -> DataFrame:
+        """The rows of each slice's first and last group, the only ones that can reach beyond it."""
+        group = F.struct(*self.by)
+        # One row per partition.
+        ends = F.broadcast(self.sliced.groupBy(_SLICE).agg(F.min(group).alias("_first"), F.max(group).alias("_last")))
+        return self.sliced.join(ends, _SLICE).where((group == F.col("_first")) | (group == F.col("_last")))
 
 
 def histogram(rows: DataFrame, by: Sequence[str], value: str = "value") -> DataFrame:

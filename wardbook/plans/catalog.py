@@ -45,5 +45,5 @@ def _first_labels(extract: Extract) -> DataFrame:
     has_names = layout.label_header and layout.column(layout.label_header) in extract.raw.columns
     label = F.coalesce(*([present(layout.column(layout.label_header))] if has_names else []), "raw_code")
     # The rows are hashed down to their few spellings first, so only those are cleaned and sorted.
-    spellings = extract.rows.groupBy("raw_code", label.alias("label")).agg(F.min("row_no").alias("row_no"))
+    spellings = extract.cells.groupBy("raw_code", label.alias("label")).agg(F.min("row_no").alias("row_no"))
     return keep_first(spellings.withColumn("code_slug", slug("raw_code")).dropna(), ["code_slug"], "row_no")

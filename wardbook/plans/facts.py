@@ -31,7 +31,7 @@ def loaded_facts(extract: Extract, measure_ids: Collection[str] | None = None) -
     Repeats are resolved before melting, so the shuffle carries a row per source row and not per cell.
     """
     rows, metrics = _narrow(extract, extract.rows, measure_ids)
-    # Naming row_no holds this filter above the grouping; below it, every key would be cleaned twice.
+    # Naming row_no holds this filter above the grouping; below it, every code would be cleaned twice.
     first = keep_first(rows, extract.key, "row_no").dropna(subset=[*extract.key, "row_no"])
     return _melt_metrics(extract, first, metrics, measure_ids)
 

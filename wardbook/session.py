@@ -17,6 +17,13 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a hot join key even where that costs the next step one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The streams remember every revision, which is too much state for the executors' heaps.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # The JVM does not compile longer methods, and a very wide extract would generate them.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # A load compiles more stages than the default cache of 100 generated classes holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column expression slows down plan building.

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardbook.functions.cells import WHITE_SPACE, padded_id, present, slug
-from wardbook.operators.columns import quoted, require_columns, union_all, with_optional
+from wardbook.operators.columns import computed_once, quoted, require_columns, union_all, with_optional
 from wardbook.session import concurrently
 from wardbook.sources.layouts import PLACEHOLDER_HEADER, Layout, column_name, header_of
 from wardbook.sources.tables import NAMELESS_COLUMN, ROW_NO, read_table
@@ -43,14 +43,17 @@ class Extract:
         ``raw_id`` and ``raw_code`` are the key cells, null if missing; ``facility_id`` and ``code_slug``
         are their clean forms. Wide extracts have null codes.
         """
+        id_text = self.layout.id_text("raw_id") if self.layout.id_text else "raw_id"
+        return self.cells.withColumn("facility_id", computed_once(padded_id(id_text)))
+
+    @cached_property
+    def cells(self) -> DataFrame:
+        """``rows`` without the clean ``facility_id``, which the optimizer cannot prune where it is unused."""
         layout, no_code = self.layout, F.lit(None).cast("string")
         raw_code = present(layout.column(layout.code_header)) if layout.is_long else no_code
         written = {"raw_id": present(layout.column(layout.id_header)), "raw_code": raw_code}
-        clean = {
-            "facility_id": padded_id(layout.id_text("raw_id") if layout.id_text else "raw_id"),
-            "code_slug": slug("raw_code") if layout.is_long else no_code,
-        }
-        return with_optional(self.raw, self.metrics).withColumns(written).withColumns(clean)
+        rows = with_optional(self.raw, self.metrics).withColumns(written)
+        return rows.withColumn("code_slug", slug("raw_code") if layout.is_long else no_code)
 
     @cached_property
     def keyed_rows(self) -> DataFrame:
@@ -91,7 +94,7 @@ class Extracts:
 def stacked_rows(extracts: Iterable[Extract], *columns: str) -> DataFrame:
     """Some columns of all rows of several extracts, with their ``source_table`` and ``topic``."""
     return union_all(
-        extract.rows.select(
+        (extract.rows if "facility_id" in columns else extract.cells).select(
             F.lit(extract.layout.table).alias("source_table"), F.lit(extract.layout.topic).alias("topic"), *columns
         )
         for extract in extracts

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from wardbook.functions.cells import number, padded_id, present, slug
 from wardbook.functions.labels import look_up
+from wardbook.operators.columns import computed_once
 from wardbook.sources.layouts import SCORED_TOPICS
 from wardbook.sources.tables import parquet_path
 
@@ -15,25 +16,21 @@ REVISIONS_SCHEMA = (
 )
 
 
-def _facility_id() -> Column:
-    return padded_id(present("facility_id"))
-
-
-def _code_slug() -> Column:
-    return slug(present("measure_id"))
-
-
-def _measure_prefix() -> Column:
-    return look_up(F.col("topic"), {layout.topic: layout.measure_prefix for layout in SCORED_TOPICS})
-
-
-def _defect() -> Column:
-    """Why a raw revision cannot be used; null if it can."""
-    return (
-        F.when(_facility_id().isNull(), "no_id")
-        .when(_code_slug().isNull(), "no_code")
+def _judged(feed: DataFrame) -> DataFrame:
+    """The deliveries with their ``clean_id``, their ``clean_measure_id`` and any ``reason`` to refuse them."""
+    prefix = look_up(F.col("topic"), {layout.topic: layout.measure_prefix for layout in SCORED_TOPICS})
+    keys = F.struct(padded_id("raw_id").alias("clean_id"), slug("raw_code").alias("code_slug"))
+    reason = (
+        F.when(F.col("clean_id").isNull(), "no_id")
+        .when(F.col("code_slug").isNull(), "no_code")
         .when(F.col("revised_at").isNull(), "no_revised_at")
-        .when(_measure_prefix().isNull(), "unknown_topic")
+        .when(prefix.isNull(), "unknown_topic")
+    )
+    return (
+        feed.withColumns({"raw_id": present("facility_id"), "raw_code": present("measure_id")})
+        .withColumn("keys", computed_once(keys))
+        .select("*", "keys.*")
+        .withColumns({"clean_measure_id": F.concat(prefix, "code_slug"), "reason": reason})
     )
 
 
@@ -49,11 +46,11 @@ def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 def usable_revisions(feed: DataFrame) -> DataFrame:
     """The usable deliveries with clean keys and numeric values. A revision sent twice is still there twice."""
     withdrawn = F.coalesce("withdrawn", F.lit(False))
-    return feed.where(_defect().isNull()).select(
+    return _judged(feed).where("reason IS NULL").select(
         "revision_id",
-        _facility_id().alias("facility_id"),
+        F.col("clean_id").alias("facility_id"),
         "topic",
-        F.concat(_measure_prefix(), _code_slug()).alias("measure_id"),
+        F.col("clean_measure_id").alias("measure_id"),
         F.when(~withdrawn, number("score")).alias("value"),
         withdrawn.alias("withdrawn"),
         "revised_at",
@@ -63,10 +60,10 @@ def usable_revisions(feed: DataFrame) -> DataFrame:
 
 def unusable_revisions(feed: DataFrame) -> DataFrame:
     """The other deliveries, as they arrived, each with its ``reason``."""
-    return feed.withColumn("reason", _defect()).where("reason IS NOT NULL")
+    return _judged(feed).where("reason IS NOT NULL").select(*feed.columns, "reason")
 
 
 def revisions_of(feed: DataFrame, facilities: DataFrame) -> DataFrame:
     """The usable deliveries, as they arrived, that concern the given facilities."""
-    ids = facilities.select(F.col("facility_id").alias("_padded_id"))
-    return feed.where(_defect().isNull()).join(ids, _facility_id() == F.col("_padded_id"), "left_semi")
+    ids = facilities.selectExpr("facility_id AS clean_id")
+    return _judged(feed).where("reason IS NULL").join(ids, "clean_id", "left_semi").select(feed.columns)

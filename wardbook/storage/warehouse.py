@@ -92,6 +92,10 @@ class Warehouse:
             self._register(name, rows, {**self._parts(name), part: folder})
         return self.read(name, [part])
 
+    def append(self, name: str, rows: DataFrame) -> DataFrame:
+        """Add rows to a table as a part of their own and return them as written."""
+        return self.put_part(name, uuid.uuid4().hex, rows)
+
     def put_parts(
         self,
         name: str,

@@ -2,7 +2,7 @@
 
 None of them sets a watermark, because a correction counts however late it arrives and a copy must be
 recognised however late it is sent again. Their state therefore grows by one small entry per revision;
-on a cluster, keep it in the RocksDB state store.
+``start_spark`` keeps it in the RocksDB state store, off the heap.
 """
 
 from collections.abc import Collection

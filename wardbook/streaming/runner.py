@@ -25,12 +25,12 @@ class Pace:
     """How a stream takes its input.
 
     Without an ``interval`` such as ``"1 minute"``, it works off the files that have arrived and ends.
-    ``buckets`` is the number of parts of a newly created upserted table; use more for a larger one.
+    ``buckets`` is the number of parts of a newly created upserted table, by default one per core.
     """
 
-    files_per_batch: int = 1000
+    files_per_batch: int = 200
     interval: str | None = None
-    buckets: int = 8
+    buckets: int | None = None
 
 
 def read_arrivals(spark: SparkSession, data_dir: str, table: str, schema: str, pace: Pace) -> DataFrame:
@@ -92,7 +92,12 @@ def append_batch(warehouse: Warehouse, table: str, rows: DataFrame, batch_no: in
 
 
 def upsert_batch(
-    warehouse: Warehouse, table: str, changes: DataFrame, key: Sequence[str], buckets: int, deleted: str | None = None
+    warehouse: Warehouse,
+    table: str,
+    changes: DataFrame,
+    key: Sequence[str],
+    buckets: int | None,
+    deleted: str | None = None,
 ) -> DataFrame:
     """Replace the stored rows of the changed keys, or delete those marked in the column ``deleted``.
 
@@ -107,7 +112,8 @@ def upsert_batch(
     return warehouse.put_parts(table, rows, bucket, replacing=touched, regroup=True)
 
 
-def bucket_of(warehouse: Warehouse, table: str, column: str, buckets: int) -> Column:
+def bucket_of(warehouse: Warehouse, table: str, column: str, buckets: int | None) -> Column:
     """The part of an upserted table for a row. The number of buckets stays what it was at first."""
-    buckets = warehouse.notes.setdefault("buckets", {}).setdefault(table, buckets)
+    wanted = buckets or warehouse.spark.sparkContext.defaultParallelism
+    buckets = warehouse.notes.setdefault("buckets", {}).setdefault(table, wanted)
     return F.pmod(F.xxhash64(column), F.lit(buckets)).cast("string")
