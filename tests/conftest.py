@@ -5,7 +5,7 @@ import pytest
 
 from tests.messy import messy_tables
 from tests.samples import write_tables
-from wardbook.session import start_spark
+from wardbook.session import setting, start_spark
 
 
 @pytest.fixture(scope="session")
@@ -26,15 +26,11 @@ def spark():
 @pytest.fixture
 def many_partitions(spark):
     """Plans as on large data: small shuffles stay spread over tasks, and no table is broadcast unasked."""
-    settings = {
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-    }
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name in settings:
-        spark.conf.unset(name)
+    with (
+        setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"),
+        setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"),
+    ):
+        yield
 
 
 @pytest.fixture(scope="session")

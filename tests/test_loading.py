@@ -91,7 +91,7 @@ def test_a_strict_load_publishes_clean_input_and_refuses_the_rest(spark, tables,
 
 def test_a_dimension_is_not_replaced_if_stored_facts_would_lose_their_parent(spark, tables, out_dir):
     load.build_measure_facts(spark, tables(infections_2026=[scored("1", "A", 1)]), out_dir)
-    with pytest.raises(ConstraintError, match="not in hospitals"):
+    with pytest.raises(ConstraintError, match="hospital_measures fail foreign_key.*000001"):
         load.build_hospital_dimension(spark, tables(directory_2011=[listing("2")]), out_dir)
     assert HOSPITALS.name not in Warehouse(spark, out_dir)
 

@@ -11,6 +11,7 @@ from wardbook.operators.columns import LayoutError
 from wardbook.plans.catalog import measures_of
 from wardbook.plans.facts import unpivot_legacy_outcomes, unpivot_penalty_program, unpivot_scored_topics
 from wardbook.plans.hospitals import clean_directory
+from wardbook.session import setting
 from wardbook.sources.downloads import Downloads, discover_metric_columns, read_extract_records
 from wardbook.sources.extracts import Extracts
 from wardbook.sources.layouts import COMPLICATIONS, SCORED_TOPICS
@@ -81,11 +82,8 @@ def test_new_columns_become_measures_and_metadata_does_not(spark, tmp_path):
 def test_rows_are_numbered_by_file_name_and_place_across_splits(spark, tmp_path, multiline):
     for name, numbers in {"a 1.csv": range(40), "b%.csv": range(40, 3000), "c.csv": range(3000, 3300)}.items():
         (tmp_path / name).write_text("n\n" + "".join(f"{n:05d}\n" for n in numbers))
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "2000")
-    try:
+    with setting(spark, "spark.sql.files.maxPartitionBytes", "2000"):
         rows = rows_of(read_csv_text(spark, str(tmp_path), multiline=multiline), "row_no", "n")
-    finally:
-        spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert [n for _, n in rows] == [f"{n:05d}" for n in range(3300)]
     assert len({row_no for row_no, _ in rows} - {None}) == 3300
 

@@ -73,10 +73,10 @@ def test_a_cluster_must_name_its_shared_folder():
 @pytest.mark.parametrize(
     ("extra", "message", "counts"),
     [
-        ([("h", "m", 2026, 2.0)] * 2, "1 keys are repeated", (0, 0, 2)),
-        ([(None, "m", 2026, 2.0)] * 2, "2 rows lack a required value", (0, 2, 0)),
-        ([("x", "m", 2026, 2.0)], "facility_id are not in hospitals", (1, 0, 0)),
-        ([("x", "y", None, 2.0)], "measure_id are not in measures", (1, 1, 0)),
+        ([("h", "m", 2026, 2.0)] * 2, "3 rows of hospital_measures fail primary_key", (0, 0, 2)),
+        ([(None, "m", 2026, 2.0)] * 2, "2 rows of hospital_measures fail not_null", (0, 2, 0)),
+        ([("x", "m", 2026, 2.0)], '1 rows .* fail foreign_key, such as {"facility_id":"x"}', (1, 0, 0)),
+        ([("x", "y", None, 2.0)], "2 rows .* fail foreign_key.*; 1 rows .* fail not_null", (1, 1, 0)),
     ],
 )
 def test_each_kind_of_violation_is_caught(spark, extra, message, counts):

@@ -1,12 +1,15 @@
-"""How the layout of the downloads changes over time."""
+"""How the downloads differ from each other and from what is loaded."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardbook.operators.joins import attach
 from wardbook.operators.ordering import cumulate, histogram
+from wardbook.plans.star import Source, open_star
 from wardbook.registry import job
-from wardbook.sources.downloads import Downloads, is_metric
+from wardbook.schema import FACTS
+from wardbook.sources.downloads import Downloads, fact_precedence, is_metric
+from wardbook.sources.layouts import TOPICS
 from wardbook.storage.scratch import materialize
 
 
@@ -32,3 +35,25 @@ def extract_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
             F.min(F.col("group_size") - F.col("below") - F.col("frequency")).alias("files_since"),
         )
     )
+
+
+@job
+def preview_download_changes(spark: SparkSession, data_dir: str, *, source: Source | None = None) -> DataFrame:
+    """Per measure, how the facts in a drop differ from the loaded ones, before anything is merged.
+
+    Many ``blanked`` values or a large ``mean_shift`` point to a broken or rescaled column. The drop comes
+    from ``data_dir``, and the loaded facts from ``source`` if it is given.
+    """
+    facts = Downloads.in_folder(spark, data_dir).facts
+    offered = facts.groupBy(*FACTS.key).agg(F.min_by("value", F.struct(*fact_precedence())).alias("offered"))
+    compared = offered.join(open_star(spark, source or data_dir).facts(TOPICS), list(FACTS.key), "left")
+    old, new, is_listed = F.col("value"), F.col("offered"), F.col("file_year").isNotNull()
+    outcomes = {
+        "inserted": ~is_listed,
+        "confirmed": is_listed & old.eqNullSafe(new),
+        "changed": old != new,
+        "filled": is_listed & old.isNull() & new.isNotNull(),
+        "blanked": old.isNotNull() & new.isNull(),
+    }
+    counts = [F.count_if(test).alias(name) for name, test in outcomes.items()]
+    return compared.groupBy("measure_id").agg(*counts, F.avg(new - old).alias("mean_shift"))

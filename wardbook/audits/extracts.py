@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardbook.functions.cells import GAP_TOKENS, number, padded_id, present, slug, strip
+from wardbook.functions.cells import GAP_TOKENS, calendar_date, number, padded_id, present, slug, strip
 from wardbook.functions.labels import ownership_label
 from wardbook.operators.columns import small_table, text_cells, union_all, with_optional
 from wardbook.operators.dedupe import keep_first
@@ -129,6 +129,24 @@ def missing_score_footnotes(spark: SparkSession, data_dir: str) -> DataFrame:
     return counted.select(*measure, "footnote_code", "hospitals", (F.col("hospitals") / F.col("gaps")).alias("share"))
 
 
+@job
+def reporting_period_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The periods over which each code was measured, with the share of its rows that each covers.
+
+    The load discards the dates, so a hospital measured over an odd period is compared as if it were not.
+    """
+    code, period = ["topic", "code_slug"], ["start_date", "end_date"]
+    rows = union_all(
+        extract.cells.select(F.lit(extract.layout.topic).alias("topic"), "raw_code", *text_cells(extract.raw, *period))
+        for extract in Extracts.in_folder(spark, data_dir).each(LONG_TOPICS)
+    )
+    spellings = rows.groupBy(rows.columns).count()
+    cleaned = spellings.withColumns({"code_slug": slug("raw_code"), **{name: calendar_date(name) for name in period}})
+    periods = materialize(cleaned.groupBy(*code, *period).agg(F.sum("count").alias("row_count")))
+    totals = periods.groupBy(*code).agg(F.sum("row_count").alias("all_rows"))
+    return periods.join(totals, code).selectExpr(*periods.columns, "row_count / all_rows AS share")
+
+
 @job
 def approx_reporting_hospitals(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many hospitals report any number, by state and topic with totals, in one pass.

@@ -1,21 +1,23 @@
 """Facts that are repeated, inconsistent, implausible or absent."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardbook.functions.arithmetic import denoised
+from wardbook.measures import TOTAL_HAC_SCORE
 from wardbook.operators.columns import union_all
 from wardbook.operators.joins import attach
 from wardbook.operators.ordering import histogram, medians
-from wardbook.operators.reshape import melt
+from wardbook.operators.reshape import conditional_aggregates, melt
 from wardbook.plans.facts import repeated_facts
 from wardbook.plans.infections import infection_counts
 from wardbook.plans.star import Source, open_star
 from wardbook.registry import job
+from wardbook.reports.distributions import with_upper_quartile_cut
 from wardbook.schema import FACTS
 from wardbook.session import concurrently
 from wardbook.sources.extracts import Extracts
-from wardbook.sources.layouts import MEASURE_SOURCES
+from wardbook.sources.layouts import COMPLICATIONS, MEASURE_SOURCES
 from wardbook.storage.scratch import materialize
 
 # The upper quartile of the normal distribution, which puts a robust z on the scale of an ordinary one.
@@ -47,6 +49,41 @@ def infection_ratio_audit(spark: SparkSession, source: Source, *, tolerance: flo
     return counts.withColumn("computed_ratio", computed).where(F.col("computed_ratio").isNull() | (error > tolerance))
 
 
+@job
+def estimate_bounds_audit(spark: SparkSession, source: Source) -> DataFrame:
+    """Scores that lie outside the lower and higher estimate published beside them.
+
+    ``likely_score`` is the score with its decimal point moved by up to three places, if that makes it fit.
+    """
+    role = F.split_part("measure_id", F.lit("__"), F.lit(3))
+    roles = {"score": role == "", **{name: role == name.upper() for name in ("lower_estimate", "higher_estimate")}}
+    scores = (
+        open_star(spark, source)
+        .facts([COMPLICATIONS])
+        .groupBy("facility_id", F.substring_index("measure_id", "__", 2).alias("measure_id"))
+        .agg(*conditional_aggregates(F.max, F.col("value"), roles))
+    )
+
+    def fits(score: Column) -> Column:
+        return score.between(F.col("lower_estimate"), F.col("higher_estimate"))
+
+    moved = [denoised(F.col("score") * 10.0**places) for places in (-1, 1, -2, 2, -3, 3)]
+    likely_score = F.coalesce(*[F.when(fits(score), score) for score in moved])
+    return scores.where(~fits(F.col("score"))).withColumn("likely_score", likely_score)
+
+
+@job
+def penalty_flag_audit(spark: SparkSession, source: Source, *, measure: str = TOTAL_HAC_SCORE) -> DataFrame:
+    """Hospitals whose penalty flag contradicts the rule that the worst quarter by total score is penalised.
+
+    ``cut_value`` is the lowest score in that quarter; a hospital exactly on it may go either way.
+    """
+    star = open_star(spark, source)
+    scores = with_upper_quartile_cut(star.values([measure])).join(star.payment_reduction, "facility_id")
+    contradicts = "payment_reduction = 'Yes' AND value < cut_value OR payment_reduction = 'No' AND value > cut_value"
+    return scores.where(contradicts).selectExpr("facility_id", "payment_reduction", "value AS total_score", "cut_value")
+
+
 @job
 def measure_outliers(spark: SparkSession, source: Source, *, limit: float = 3.5) -> DataFrame:
     """Values far from their measure's median, such as those with a misplaced decimal point.

@@ -134,6 +134,13 @@ def phone_digits(text: Column) -> Column:
     return non_empty(F.regexp_extract(digits, r"\A(?!(.)\1{9})[0-9]{10}\z", 0))
 
 
+@cell_rule
+def calendar_date(cell: Column) -> Column:
+    """A date written as MM/DD/YYYY or as YYYY-MM-DD; null for anything else."""
+    iso = F.regexp_replace(strip(cell), r"\A([0-9]{2})/([0-9]{2})/([0-9]{4})\z", "$3-$1-$2")
+    return F.regexp_extract(iso, r"\A[1-9][0-9]{3}-[0-9]{2}-[0-9]{2}\z", 0).try_cast("date")
+
+
 @cell_rule
 def yes_no(cell: Column) -> Column:
     """1 for exactly ``Yes``, 0 for exactly ``No``, otherwise null."""

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from wardbook.operators.columns import union_all
 from wardbook.operators.reshape import melt
 from wardbook.schema import Table
+from wardbook.session import concurrently
 from wardbook.storage.scratch import materialize
 
 
@@ -22,39 +23,52 @@ def lacks_required(table: Table) -> Column:
     return F.expr(" OR ".join(f"{name} IS NULL" for name in (*table.key, *table.required)))
 
 
+def _row_count() -> Column:
+    return F.count("*").alias("row_count")
+
+
 def repeated_keys(table: Table, rows: DataFrame) -> DataFrame:
-    """The complete keys that occur more than once, with their number of ``copies``."""
-    counted = rows.dropna(subset=list(table.key)).groupBy(*table.key).agg(F.count("*").alias("copies"))
-    return counted.where("copies > 1")
+    """The complete keys that occur more than once, with their ``row_count``."""
+    return rows.dropna(subset=list(table.key)).groupBy(*table.key).agg(_row_count()).where("row_count > 1")
 
 
 def orphan_values(rows: DataFrame, parent: DataFrame, column: str) -> DataFrame:
-    """The distinct non-null values of ``column`` that ``parent`` lacks."""
-    values = rows.select(column).dropna().distinct()
-    # Not an anti join, which the optimizer would move below the grouping, where a value may be hot.
+    """The distinct non-null values of ``column`` that ``parent`` lacks, with their ``row_count``."""
+    values = rows.dropna(subset=column).groupBy(column).agg(_row_count())
+    # Not an anti join, which the optimizer may move below the grouping, where a value can be hot.
     known = parent.select(column, F.lit(True).alias("_known"))
-    return values.join(known, column, "left").where("_known IS NULL").select(column)
+    return values.join(known, column, "left").where("_known IS NULL").drop("_known")
+
+
+def offending_keys(table: Table, frames: Mapping[str, DataFrame]) -> DataFrame:
+    """The key values that break a constraint, each with the ``check_name`` and its ``row_count``.
+
+    ``frames`` holds the table and its parents by name; a parent that it lacks is not checked. A broken
+    foreign key shows only the column that has no parent.
+    """
+    rows = frames[table.name]
+    findings = [
+        ("not_null", rows.where(lacks_required(table)).groupBy(*table.key).agg(_row_count())),
+        ("primary_key", repeated_keys(table, rows)),
+    ]
+    for column, parent in table.parents.items():
+        if parent in frames:
+            findings.append(("foreign_key", orphan_values(rows, frames[parent], column)))
+    name = F.lit(table.name).alias("table_name")
+    return union_all(keys.select(name, F.lit(check).alias("check_name"), "*") for check, keys in findings)
 
 
 def require_valid(tables: Iterable[Table], frames: Mapping[str, DataFrame]) -> None:
-    """Raise ``ConstraintError`` if any table breaks a constraint. ``frames`` also holds the parents."""
-    findings = []
-    for table in tables:
-        rows = frames[table.name]
-        breaches = {
-            "rows lack a required value": rows.where(lacks_required(table)),
-            "keys are repeated": repeated_keys(table, rows),
-        }
-        for column, parent in table.parents.items():
-            if parent in frames:
-                breaches[f"values of {column} are not in {parent}"] = orphan_values(rows, frames[parent], column)
-        findings += [
-            found.select(F.lit(table.name).alias("table"), F.lit(problem).alias("problem"))
-            for problem, found in breaches.items()
-        ]
-    counts = union_all(findings).groupBy("table", "problem").count().collect()
-    if counts:
-        raise ConstraintError("; ".join(f"{table}: {n} {problem}" for table, problem, n in sorted(counts)))
+    """Raise ``ConstraintError``, with a count and an example per check, if a table has ``offending_keys``."""
+
+    def problems(table: Table) -> list[str]:
+        checks = offending_keys(table, frames).groupBy("check_name")
+        found = checks.agg(F.sum("row_count"), F.min(F.to_json(F.struct(*table.key)))).collect()
+        return [f"{rows} rows of {table.name} fail {check}, such as {key}" for check, rows, key in sorted(found)]
+
+    spark = next(iter(frames.values())).sparkSession
+    if found := [problem for of_table in concurrently(spark, problems, tables) for problem in of_table]:
+        raise ConstraintError("; ".join(found))
 
 
 def violating_rows(table: Table, frames: Mapping[str, DataFrame]) -> DataFrame:
@@ -63,13 +77,13 @@ def violating_rows(table: Table, frames: Mapping[str, DataFrame]) -> DataFrame:
     marked = rows.join(materialize(repeated_keys(table, rows)), list(table.key), "left")
     orphaned = [F.lit(False)]
     for column, parent in table.parents.items():
-        orphans = orphan_values(rows, frames[parent], column).withColumn(f"_no_{parent}", F.lit(True))
+        orphans = orphan_values(rows, frames[parent], column).withColumnRenamed("row_count", f"_no_{parent}")
         marked = marked.join(materialize(orphans), column, "left")
         orphaned.append(F.col(f"_no_{parent}").isNotNull())
     flagged = marked.select(
         *rows.columns,
         lacks_required(table).alias("not_null"),
-        F.col("copies").isNotNull().alias("primary_key"),
+        F.col("row_count").isNotNull().alias("primary_key"),
         reduce(operator.or_, orphaned).alias("foreign_key"),
     )
     return flagged.where("not_null OR primary_key OR foreign_key")

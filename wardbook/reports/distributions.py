@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wardbook.measures import AMI_DEATHS, HEADLINE_IDS, MRSA_RATIO
 from wardbook.operators.joins import attach
-from wardbook.operators.ordering import cumulate, histogram, tile_of, with_place
+from wardbook.operators.ordering import cumulate, histogram, tile_of, value_at, with_place
 from wardbook.plans.star import Source, open_star
 from wardbook.registry import job
 from wardbook.storage.scratch import materialize
@@ -22,6 +22,14 @@ def with_tiles(values: DataFrame, tiles: int) -> DataFrame:
     return placed.withColumn("tile", tile_of(F.col("place"), F.col("group_size"), tiles)).drop("group_size")
 
 
+def with_upper_quartile_cut(values: DataFrame) -> DataFrame:
+    """Add each measure's exact ``cut_value``: the lowest value in its highest quartile."""
+    values, by = materialize(values), ["measure_id"]
+    cut_place = F.col("group_size") + 1 - F.ceil(F.col("group_size") / 4)
+    cuts = cumulate(histogram(values, by), by).groupBy(*by).agg(value_at(cut_place).alias("cut_value"))
+    return attach(values, cuts, by)
+
+
 @job
 def measure_quartiles(spark: SparkSession, source: Source, *, measures: Collection[str] | None = None) -> DataFrame:
     """Every hospital's exact national place and quartile on every measure; quartile 1 is the highest."""

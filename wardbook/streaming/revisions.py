@@ -12,14 +12,12 @@ from pyspark.sql import functions as F
 
 from wardbook.functions.arithmetic import percent
 from wardbook.measures import AMI_DEATHS, HEADLINE_IDS
-from wardbook.operators.joins import attach
-from wardbook.operators.ordering import cumulate, histogram, value_at
 from wardbook.plans.star import Source, open_star
 from wardbook.registry import job
+from wardbook.reports.distributions import with_upper_quartile_cut
 from wardbook.reports.standard import rank_states
 from wardbook.schema import FACTS
 from wardbook.sources.revisions import REVISIONS_SCHEMA, REVISIONS_TABLE, recency, unusable_revisions, usable_revisions
-from wardbook.storage.scratch import materialize
 from wardbook.storage.warehouse import Warehouse
 from wardbook.streaming.runner import Pace, append_batch, bucket_of, read_arrivals, run_stream, upsert_batch
 
@@ -75,7 +73,7 @@ def stream_latest_scores(
     )
 
     def store(changed: DataFrame, batch_no: int) -> None:
-        upsert_batch(warehouse, LATEST_SCORES, changed, FACTS.key, pace.buckets, deleted="withdrawn")
+        upsert_batch(warehouse, LATEST_SCORES, changed, FACTS.key, pace.partitions_on(spark), deleted="withdrawn")
 
     run_stream(warehouse, "latest_scores", scores, store, pace)
     return warehouse.read(LATEST_SCORES)
@@ -125,7 +123,7 @@ def stream_state_mortality(
     if HOSPITAL_RATES not in warehouse:
         star = open_star(spark, source or data_dir)
         loaded = star.hospitals_with({"value": measure}, how="left").select("facility_id", "state", "value")
-        bucket = bucket_of(warehouse, HOSPITAL_RATES, "facility_id", pace.buckets)
+        bucket = bucket_of(warehouse, HOSPITAL_RATES, "facility_id", pace.partitions_on(spark))
         warehouse.put_parts(HOSPITAL_RATES, loaded, bucket, regroup=True)
 
     # The latest value is the same however often a revision is delivered, and null after a withdrawal.
@@ -134,21 +132,13 @@ def stream_state_mortality(
 
     def store(changed: DataFrame, batch_no: int) -> None:
         known = warehouse.read(HOSPITAL_RATES).drop("value").join(changed, "facility_id")
-        rates = upsert_batch(warehouse, HOSPITAL_RATES, known, ["facility_id"], pace.buckets)
+        rates = upsert_batch(warehouse, HOSPITAL_RATES, known, ["facility_id"], pace.partitions_on(spark))
         warehouse.overwrite(STATE_RANKING, rank_states(rates.withColumn("measure_id", F.lit(measure)), min_hospitals))
 
     run_stream(warehouse, "state_mortality", latest, store, pace)
     return warehouse.read(STATE_RANKING).orderBy("worst_to_best_rank", F.asc_nulls_last("state"))
 
 
-def _below_worst_quartile(values: DataFrame) -> DataFrame:
-    """The values under their measure's ``cut_value``, the lowest value in its highest quartile."""
-    values, by = materialize(values), ["measure_id"]
-    cut_place = F.col("group_size") + 1 - F.ceil(F.col("group_size") / 4)
-    cuts = cumulate(histogram(values, by), by).groupBy(*by).agg(value_at(cut_place).alias("cut_value"))
-    return attach(values, cuts, by).where("value < cut_value").withColumnRenamed("value", "published_value")
-
-
 @job
 def stream_worst_quartile_alerts(
     spark: SparkSession,
@@ -165,8 +155,9 @@ def stream_worst_quartile_alerts(
     """
     warehouse = Warehouse(spark, out_dir)
     if WATCHED_SCORES not in warehouse:
-        published = open_star(spark, source or data_dir).values(measures)
-        warehouse.overwrite(WATCHED_SCORES, _below_worst_quartile(published))
+        published = with_upper_quartile_cut(open_star(spark, source or data_dir).values(measures))
+        below_the_cut = published.where("value < cut_value").withColumnRenamed("value", "published_value")
+        warehouse.overwrite(WATCHED_SCORES, below_the_cut)
     crossings = (
         usable_revisions(_read_feed(spark, data_dir, pace))
         .where(F.col("measure_id").isin(list(measures)))

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardbook.operators.columns import empty_table
+from wardbook.session import setting
 from wardbook.sources.tables import parquet_path
 from wardbook.storage import files
 from wardbook.storage.warehouse import Warehouse
@@ -25,12 +26,16 @@ class Pace:
     """How a stream takes its input.
 
     Without an ``interval`` such as ``"1 minute"``, it works off the files that have arrived and ends.
-    ``buckets`` is the number of parts of a newly created upserted table, by default one per core.
+    ``partitions``, by default one per core, is how many ways its state and its upserted table are split.
+    That is fixed on the first run, so set it for the size that the feed will grow to.
     """
 
     files_per_batch: int = 200
     interval: str | None = None
-    buckets: int | None = None
+    partitions: int | None = None
+
+    def partitions_on(self, spark: SparkSession) -> int:
+        return self.partitions or spark.sparkContext.defaultParallelism
 
 
 def read_arrivals(spark: SparkSession, data_dir: str, table: str, schema: str, pace: Pace) -> DataFrame:
@@ -66,7 +71,9 @@ def run_stream(
 
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     writer = rows.writeStream.outputMode("update").foreachBatch(handle).trigger(**trigger)
-    query = writer.start(checkpointLocation=files.join(warehouse.root, checkpoint))
+    # A stream copies the session's settings as it starts.
+    with setting(warehouse.spark, "spark.sql.shuffle.partitions", str(pace.partitions_on(warehouse.spark))):
+        query = writer.start(checkpointLocation=files.join(warehouse.root, checkpoint))
     try:
         query.awaitTermination()
     finally:
@@ -96,7 +103,7 @@ def upsert_batch(
     table: str,
     changes: DataFrame,
     key: Sequence[str],
-    buckets: int | None,
+    buckets: int,
     deleted: str | None = None,
 ) -> DataFrame:
     """Replace the stored rows of the changed keys, or delete those marked in the column ``deleted``.
@@ -112,8 +119,7 @@ def upsert_batch(
     return warehouse.put_parts(table, rows, bucket, replacing=touched, regroup=True)
 
 
-def bucket_of(warehouse: Warehouse, table: str, column: str, buckets: int | None) -> Column:
+def bucket_of(warehouse: Warehouse, table: str, column: str, buckets: int) -> Column:
     """The part of an upserted table for a row. The number of buckets stays what it was at first."""
-    wanted = buckets or warehouse.spark.sparkContext.defaultParallelism
-    buckets = warehouse.notes.setdefault("buckets", {}).setdefault(table, wanted)
+    buckets = warehouse.notes.setdefault("buckets", {}).setdefault(table, buckets)
     return F.pmod(F.xxhash64(column), F.lit(buckets)).cast("string")
