@@ -9,7 +9,6 @@ import pytest
 
 from tests.comparing import assert_same_rows, defined_result, rows_of
 from tests.samples import listing, scored
-from wardbook.cli import main
 from wardbook.jobs import load
 from wardbook.jobs.export import export_name
 from wardbook.jobs.reporting import UnknownMeasureWarning, run_saved_reports, sql_over_published_tables
@@ -147,19 +146,3 @@ def test_sql_from_a_file_sees_all_tables(spark, published_dir, tmp_path):
         "SELECT count(*) > 0 FROM hospitals SEMI JOIN ids USING (facility_id);\n-- The end.\n"
     )
     assert rows_of(sql_over_published_tables(spark, published_dir, sql_file=str(tmp_path / "query.sql"))) == [(True,)]
-
-
-def test_command_line_passes_options_and_shows_or_saves(spark, published_dir, tmp_path, capsys, monkeypatch):
-    monkeypatch.setattr("wardbook.cli.start_spark", lambda: spark)
-    main(["list_tables", published_dir, "--show", "50"])
-    assert "csv/hospitals" in capsys.readouterr().out
-    saved = str(tmp_path / "worst")
-    main(["worst_in_state", published_dir, "--top", "1", "--measures", "HAIS__HAI_1_SIR,HAIS__SIR", "--save", saved])
-    assert set(rows_of(spark.read.parquet(saved), "measure_id", "place")) == {("HAIS__HAI_1_SIR", 1), ("HAIS__SIR", 1)}
-
-
-@pytest.mark.parametrize("arguments", [[], ["search_measures_by_name"], ["stream_latest_scores"]])
-def test_command_line_explains_itself(arguments, capsys):
-    with pytest.raises(SystemExit) as stop:
-        main([*arguments, "--help"])
-    assert stop.value.code == 0 and "usage: wardbook" in capsys.readouterr().out

@@ -4,38 +4,51 @@ import argparse
 import dataclasses
 import inspect
 import json
-import re
-from collections.abc import Callable, Sequence
+import typing
+from collections.abc import Callable, Collection, Mapping, Sequence
 
+from pyspark.errors import AnalysisException
+
+from wardbook.operators.columns import LayoutError
+from wardbook.operators.constraints import ConstraintError
 from wardbook.registry import Job, all_jobs
 from wardbook.session import start_spark
 
+# What is wrong with the input or the request, as opposed to the program, needs no traceback.
+_USER_ERRORS = (AnalysisException, ConstraintError, FileExistsError, FileNotFoundError, LayoutError)
+
 
-def _option_type(parameter: inspect.Parameter) -> Callable[[str], object]:
-    """Texts and folders are taken as they are, lists are split at commas, and all else is JSON."""
-    default = parameter.default
-    if re.search(r"Collection|Sequence", str(parameter.annotation)):
-        return lambda text: text.split(",")
-    if default is None or default is parameter.empty or isinstance(default, str):
-        return str
-    if dataclasses.is_dataclass(default):
-        return lambda text: dataclasses.replace(default, **json.loads(text))
-    return json.loads
+def _reading_of(parameter: inspect.Parameter) -> tuple[str, Callable[[str], object]] | None:
+    """How a parameter is written as an option, and the function that reads it; None if it cannot be."""
+    annotation = parameter.annotation
+    kinds = {typing.get_origin(kind) or kind for kind in (annotation, *typing.get_args(annotation))}
+    if Callable in kinds:
+        return None
+    if dataclasses.is_dataclass(annotation):
+        return "JSON", lambda text: annotation(**json.loads(text))
+    if kinds & {Mapping, bool}:
+        return "JSON", json.loads
+    if kinds & {Collection, Sequence}:
+        return "A,B,...", lambda text: text.split(",")
+    return ("NUMBER", annotation) if annotation in (int, float) else ("TEXT", str)
 
 
 def _add_command(commands, name: str, run: Job) -> None:
     description = inspect.getdoc(run)
     command = commands.add_parser(name, help=description.splitlines()[0].replace("%", "%%"), description=description)
-    command.add_argument("folder", help="the input tables or, for jobs that read the star schema, a warehouse")
-    for parameter in list(inspect.signature(run).parameters.values())[2:]:
-        required = parameter.default is parameter.empty
-        command.add_argument(
-            f"--{parameter.name.replace('_', '-')}",
-            type=_option_type(parameter),
-            required=required,
-            default=argparse.SUPPRESS,
-            help=None if required else f"default: {parameter.default}".replace("%", "%%"),
-        )
+    _, folder, *parameters = inspect.signature(run).parameters.values()
+    command.add_argument("folder", metavar=folder.name.upper())
+    for parameter in parameters:
+        if reading := _reading_of(parameter):
+            required = parameter.default is parameter.empty
+            command.add_argument(
+                f"--{parameter.name.replace('_', '-')}",
+                metavar=reading[0],
+                type=reading[1],
+                required=required,
+                default=argparse.SUPPRESS,
+                help=None if required else f"default: {parameter.default}".replace("%", "%%"),
+            )
     command.add_argument("--show", type=int, default=20, metavar="ROWS", help="result rows to print (default: 20)")
     command.add_argument("--save", metavar="FOLDER", help="write the whole result to a new Parquet folder instead")
 
@@ -49,8 +62,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
     options = vars(parser.parse_args(arguments))
     name, folder, show, save = (options.pop(key) for key in ("job", "folder", "show", "save"))
-    result = jobs[name](start_spark(), folder, **options)
-    if save:
-        result.write.parquet(save)
-    else:
-        result.show(show, truncate=False)
+    try:
+        result = jobs[name](start_spark(), folder, **options)
+        if save:
+            result.write.parquet(save)
+        else:
+            result.show(show, truncate=False)
+    except _USER_ERRORS as error:
+        parser.exit(1, f"wardbook {name}: {error}\n")

@@ -41,8 +41,8 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def create_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small file that appears whole or not at all. An existing file is never replaced."""
+def create_text(spark: SparkSession, path: str, text: str) -> bool:
+    """Create a small file that appears whole or not at all. False if it exists already."""
     file_system, location = _open(spark, path)
     draft = location.suffix(f".{uuid.uuid4().hex}.draft")
     stream = file_system.create(draft, False)
@@ -50,8 +50,7 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         stream.write(text.encode())
     finally:
         stream.close()
-    if file_system.exists(location) or not file_system.rename(draft, location):
-        raise FileExistsError(path)
+    return not file_system.exists(location) and file_system.rename(draft, location)
 
 
 def create_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:

@@ -139,7 +139,8 @@ class Warehouse:
     def publish(self) -> None:
         """Make all writes visible at once. Fails if another job has published in the meantime."""
         manifest = json.dumps({"tables": self._tables, "notes": self.notes}, sort_keys=True)
-        files.create_text(self.spark, self._manifest(self.release + 1), manifest)
+        if not files.create_text(self.spark, self._manifest(self.release + 1), manifest):
+            raise FileExistsError(f"Another job has published to {self.root} in the meantime; run this one again.")
         self.release += 1
 
     def _entry(self, name: str) -> dict:
