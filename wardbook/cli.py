@@ -21,9 +21,9 @@ _USER_ERRORS = (AnalysisException, ConstraintError, FileExistsError, FileNotFoun
 def _reading_of(parameter: inspect.Parameter) -> tuple[str, Callable[[str], object]] | None:
     """How a parameter is written as an option, and the function that reads it; None if it cannot be."""
     annotation = parameter.annotation
-    kinds = {typing.get_origin(kind) or kind for kind in (annotation, *typing.get_args(annotation))}
-    if Callable in kinds:
+    if typing.get_origin(annotation) is Callable:
         return None
+    kinds = {typing.get_origin(kind) or kind for kind in (annotation, *typing.get_args(annotation))}
     if dataclasses.is_dataclass(annotation):
         return "JSON", lambda text: annotation(**json.loads(text))
     if kinds & {Mapping, bool}:
