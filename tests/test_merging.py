@@ -118,6 +118,12 @@ def test_loading_the_archive_replaces_only_its_year(spark, tables, out_dir):
     assert reasons == [(2, "repeated_key"), (3, "unknown_topic"), (4, "no_id")]
 
 
+def test_nothing_is_merged_into_a_warehouse_that_holds_only_the_archive(spark, empty_dir, out_dir):
+    load_archive_snapshot(spark, empty_dir, out_dir)
+    with pytest.raises(FileNotFoundError, match="holds only the archive"):
+        upsert_score_revisions(spark, empty_dir, out_dir)
+
+
 def test_a_second_backfill_changes_nothing_and_other_columns_stay(spark, messy_dir, out_dir):
     backfill_beds_and_location(spark, messy_dir, out_dir)
     expected = defined_result("backfill_beds_and_location", messy_dir)

@@ -1,5 +1,6 @@
 """Reading extracts and downloads. The damaged files are made up for the test."""
 
+import csv
 import random
 from pathlib import Path
 
@@ -12,10 +13,10 @@ from wardbook.plans.catalog import measures_of
 from wardbook.plans.facts import unpivot_legacy_outcomes, unpivot_penalty_program, unpivot_scored_topics
 from wardbook.plans.hospitals import clean_directory
 from wardbook.session import setting
+from wardbook.sources.csv_files import WHOLE_FILE_BYTES, read_csv_text
 from wardbook.sources.downloads import Downloads, discover_metric_columns, read_extract_records
 from wardbook.sources.extracts import Extracts
 from wardbook.sources.layouts import COMPLICATIONS, SCORED_TOPICS
-from wardbook.sources.tables import read_csv_text
 
 
 def csv_folder(folder: Path, **texts: str) -> str:
@@ -78,14 +79,42 @@ def test_new_columns_become_measures_and_metadata_does_not(spark, tmp_path):
     ]
 
 
-@pytest.mark.parametrize("multiline", [True, False])
-def test_rows_are_numbered_by_file_name_and_place_across_splits(spark, tmp_path, multiline):
-    for name, numbers in {"a 1.csv": range(40), "b%.csv": range(40, 3000), "c.csv": range(3000, 3300)}.items():
-        (tmp_path / name).write_text("n\n" + "".join(f"{n:05d}\n" for n in numbers))
-    with setting(spark, "spark.sql.files.maxPartitionBytes", "2000"):
-        rows = rows_of(read_csv_text(spark, str(tmp_path), multiline=multiline), "row_no", "n")
-    assert [n for _, n in rows] == [f"{n:05d}" for n in range(3300)]
-    assert len({row_no for row_no, _ in rows} - {None}) == 3300
+@pytest.fixture(params=[0, WHOLE_FILE_BYTES], ids=["in splits", "whole files"])
+def read_csv(spark, request):
+    """Reads CSV in one of the two ways, with splits so small that records reach across them."""
+    with setting(spark, "spark.sql.files.maxPartitionBytes", "1500"):
+        yield lambda path: read_csv_text(spark, str(path), whole_file_bytes=request.param)
+
+
+@pytest.mark.parametrize("ending", ["\n", "\r\n"])
+def test_csv_rows_come_back_whole_and_in_order(tmp_path, read_csv, ending):
+    chance = random.Random(0)
+    texts = ["007", " a ", "a,b", 'the "x"', "x\\", "a\nb", '\n\n","\n', '"\n', "a\rb", "#", None, "long\n" * 30]
+    rows = [(chance.choice(texts), str(n), chance.choice(texts)) for n in range(700)] + [("x", "700", "y\n" * 2000)]
+    for name, part in {"a 1.csv": rows[:9], "b%.csv": rows[9:600], "c.csv": [], "d.csv": rows[600:]}.items():
+        with open(tmp_path / name, "w", newline="", encoding="utf-8-sig") as file:
+            csv.writer(file, lineterminator=ending).writerows([["City/Town", "n", "a.b"], [], *part])
+    found = rows_of(read_csv(tmp_path), "row_no", "City/Town", "n", "`a.b`")
+    assert [row[1:] for row in found] == rows
+    assert len({row[0] for row in found}) == len(rows)
+
+
+@pytest.mark.filterwarnings("ignore:.*stray quotes")
+@pytest.mark.parametrize("strays", [['5" pipe'], ['5"', '6"']])
+def test_stray_quotes_swallow_no_rows(tmp_path, read_csv, strays):
+    (tmp_path / "a.csv").write_text("a,b\n" + "".join(f"1,{stray}\n2,x\n" for stray in strays) + '3,"y\nz"')
+    expected = [text for stray in strays for text in (stray, "x")] + ["y\nz"]
+    assert [text for _, text in rows_of(read_csv(tmp_path), "row_no", "b")] == expected
+
+
+def test_files_with_different_headers_are_refused(tmp_path, read_csv):
+    with pytest.raises(Exception, match="header"):
+        read_csv(csv_folder(tmp_path, one="a,b\n1,2\n", two="b,a\n2,1\n")).collect()
+
+
+def test_a_row_without_its_number_is_refused(tmp_path, read_csv):
+    with pytest.raises(Exception, match="has no row_no"):
+        read_csv(csv_folder(tmp_path, one="row_no,a\n1,x\n,y\n")).collect()
 
 
 def parse_letter_by_letter(text: str) -> list[list[str]] | None:

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import rows_of
+from wardbook.jobs.housekeeping import list_unused_folders
 from wardbook.operators.columns import small_table
 from wardbook.operators.constraints import ConstraintError, count_violations, require_valid, violating_rows
 from wardbook.schema import FACTS
@@ -44,6 +45,17 @@ def test_only_the_named_parts_are_replaced(spark, out_dir):
     assert warehouse.folders("numbers")["0"] == untouched
 
 
+def test_unused_folders_are_those_that_no_table_reads(spark, out_dir):
+    warehouse = Warehouse(spark, out_dir)
+    warehouse.overwrite("reports/numbers", spark.range(1))
+    superseded = list(warehouse.folders("reports/numbers").values())
+    warehouse.overwrite("reports/numbers", spark.range(2))
+    warehouse.put_parts("halves", spark.range(2), F.col("id"))
+    warehouse.put_parts("halves", spark.range(1), F.col("id"), replacing=["0"])
+    warehouse.publish()
+    assert [row.folder for row in list_unused_folders(spark, out_dir).collect()] == superseded
+
+
 def test_csv_keeps_awkward_texts_and_every_digit(spark, out_dir):
     # Made-up texts that CSV writers and readers tend to mangle.
     texts = [

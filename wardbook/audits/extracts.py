@@ -46,7 +46,7 @@ def numeric_cell_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     column = ["source_table", "column_name"]
     cells = union_all(
         melt(
-            extract.rows,
+            extract.cells,
             [F.lit(extract.layout.table).alias("source_table")],
             ["column_name", "cell"],
             [(name, F.col(name)) for name in extract.metrics],
@@ -89,21 +89,25 @@ def canonical_ownership(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def measure_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw codes that collapse into one measure id, and how many hospitals have more than one of them."""
-    extracts = Extracts.in_folder(spark, data_dir).each(LONG_TOPICS)
-    rows = stacked_rows(extracts, "raw_code", "code_slug", "facility_id").where("code_slug IS NOT NULL")
-    uses = materialize(rows.groupBy("topic", "code_slug", "raw_code", "facility_id").count())
-
-    def spelled_several_ways(rows: DataFrame, *key: str) -> DataFrame:
-        return rows.groupBy(*key).agg((F.count("*") > 1).alias("clashes")).where("clashes")
+    """Raw codes that collapse into one measure id, and how many hospitals have more than one of them.
 
-    fact = ["topic", "code_slug", "facility_id"]
-    codes = materialize(
-        attach(uses, spelled_several_ways(uses.dropna(), *fact), fact, "left")
-        .groupBy("topic", "raw_code", "code_slug")
-        .agg(F.sum("count").alias("row_count"), F.count("clashes").alias("clashing_facilities"))
-    )
-    return codes.join(spelled_several_ways(codes, *fact[:2]), fact[:2], "left_semi").select(codes.columns)
+    Every clash involves a spelling other than the usual one, so only those rows' keys are looked into.
+    """
+    extracts = Extracts.in_folder(spark, data_dir).each(LONG_TOPICS)
+    spelling, code = ["topic", "raw_code"], ["topic", "code_slug"]
+    counts = stacked_rows(extracts, "raw_code").groupBy(spelling).agg(F.count("*").alias("row_count"))
+    spellings = materialize(counts.withColumn("code_slug", slug("raw_code")))
+    usual = spellings.groupBy(code).agg(F.max_by("raw_code", "row_count").alias("usual"), F.count("*").alias("ways"))
+    colliding = materialize(spellings.join(usual.where("ways > 1"), code))
+
+    uses = stacked_rows(extracts, "raw_code", "facility_id").join(colliding, spelling).dropna()
+    key = [*code, "facility_id"]
+    suspects = uses.where("raw_code != usual").select(key).distinct()
+    suspect_uses = materialize(attach(uses, suspects, key).select(*key, "raw_code").distinct())
+    clashes = suspect_uses.join(suspect_uses.groupBy(key).count().where("count > 1"), key)
+    clashing = clashes.groupBy(spelling).agg(F.count("*").alias("clashing_facilities"))
+    report = colliding.join(clashing, spelling, "left").fillna(0)
+    return report.select(*spelling, "code_slug", "row_count", "clashing_facilities")
 
 
 @job

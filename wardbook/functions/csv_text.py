@@ -25,6 +25,10 @@ def has_no_record(text: Column) -> Column:
     return text.isNull() | text.rlike(r"\A(?:\r?\n)*+\z")
 
 
+def has_odd_quotes(line: Column) -> Column:
+    return (F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))) % 2 == 1
+
+
 def is_well_formed(text: Column, max_fields: Column) -> Column:
     """Whether all quoting is sound and no record has more than ``max_fields`` fields."""
     pattern = F.format_string(rf"\A(?:{_FIELD}(?:,{_FIELD}){{0,%d}}+(?:\r?\n|\z))*+\z", max_fields - 1)

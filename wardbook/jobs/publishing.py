@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from wardbook.operators.constraints import require_valid
 from wardbook.plans.star import Source, Star, open_star
 from wardbook.schema import FACTS, STAR_TABLES, Table
-from wardbook.session import concurrently, run_together
+from wardbook.session import concurrently
+from wardbook.sources.layouts import ARCHIVE, Layout
 from wardbook.storage.warehouse import Warehouse
 
 
@@ -28,16 +29,18 @@ def write_facts(warehouse: Warehouse, topic: str, rows: DataFrame, table_name: s
 
 def write_star(warehouse: Warehouse, star: Star, tables: Sequence[Table] = STAR_TABLES) -> None:
     """Replace whole star tables. What had been merged into them is gone, and so are the ledgers of that."""
-    steps = [
-        lambda table=table: write_dimension(warehouse, table, star.table(table))
-        for table in tables
-        if table is not FACTS
-    ]
-    if FACTS in tables:
-        steps += [lambda each=each: write_facts(warehouse, each.topic, star.facts([each])) for each in star.sources]
-    for table in tables:
+
+    def write(table: Table) -> None:
         warehouse.withdraw(table.name, *ledgers_of(warehouse, table))
-    run_together(warehouse.spark, *steps)
+        if table is FACTS:
+            concurrently(warehouse.spark, write_topic, star.sources)
+        else:
+            write_dimension(warehouse, table, star.table(table))
+
+    def write_topic(source: Layout) -> None:
+        write_facts(warehouse, source.topic, star.facts([source]))
+
+    concurrently(warehouse.spark, write, tables)
 
 
 def check_written(
@@ -60,6 +63,8 @@ def loaded_warehouse(
 ) -> Warehouse:
     """The warehouse at ``out_dir``, after loading from ``source`` those of ``tables`` that it lacks."""
     warehouse = Warehouse(spark, out_dir)
+    if FACTS.name in warehouse and list(warehouse.folders(FACTS.name)) == [ARCHIVE.topic]:
+        raise FileNotFoundError(f"{warehouse.root} holds only the archive; rebuild it, then load the archive again.")
     if missing := [table for table in tables if table.name not in warehouse]:
         write_star(warehouse, open_star(spark, source), missing)
         check_written(warehouse, missing)

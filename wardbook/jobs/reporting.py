@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wardbook.jobs.publishing import loaded_warehouse, publish_tables
 from wardbook.measures import AMI_DEATHS_2011, HEADLINE, TOTAL_HAC_SCORE
-from wardbook.operators.columns import small_table, union_all
+from wardbook.operators.columns import union_all
 from wardbook.operators.reshape import conditional_aggregates
 from wardbook.plans.star import PublishedStar, Source, Star, is_measure, open_star
 from wardbook.registry import job
@@ -75,7 +75,8 @@ def run_saved_reports(
     """Run the standard reports, or the named ones, on one published load and overwrite ``reports/<name>``.
 
     ``parameters`` overrides the defaults per report, as in ``{"then_vs_now": {"top": 50}}``. The results
-    go to ``out_dir``, which may be the warehouse that they read. Returns each written result's row count.
+    go to ``out_dir``, which may be the warehouse that they read. If ``source`` holds raw extracts, they
+    are loaded there first, unless it has a load already. Returns each written result's row count.
     """
     parameters = parameters or {}
     if unknown := sorted({*names, *parameters} - set(STANDARD_REPORTS)):
@@ -105,7 +106,8 @@ def sql_over_published_tables(
 ) -> DataFrame:
     """Answer Spark SQL, given as text or in a file, over the published tables under their own names.
 
-    A ``/`` in a table's name becomes ``_``, as in ``quarantine_source_rows``.
+    A ``/`` in a table's name becomes ``_``, as in ``quarantine_source_rows``. If ``source`` holds raw
+    extracts, they are first loaded into ``out_dir``, unless that has a load already.
     """
     warehouse = _published(spark, source, out_dir).warehouse
     for name in warehouse.names:
@@ -113,14 +115,6 @@ def sql_over_published_tables(
     return spark.sql(files.read_text(spark, sql_file) if sql_file else sql)
 
 
-@job
-def list_tables(spark: SparkSession, warehouse_dir: str) -> DataFrame:
-    """The tables of a warehouse's latest release, with the folder of each of their parts."""
-    warehouse = Warehouse(spark, warehouse_dir)
-    parts = [(name, *part) for name in warehouse.names for part in warehouse.folders(name).items()]
-    return small_table(spark, parts, "table_name string, part string, folder string")
-
-
 @job
 def hospital_scorecard(
     spark: SparkSession, source: Source, out_dir: str | None = None, *, measures: Mapping[str, str] = SCORECARD_MEASURES

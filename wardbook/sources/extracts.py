@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 from wardbook.functions.cells import WHITE_SPACE, padded_id, present, slug
 from wardbook.operators.columns import computed_once, quoted, require_columns, union_all, with_optional
 from wardbook.session import concurrently
+from wardbook.sources.csv_files import ROW_NO, has_no_header
 from wardbook.sources.layouts import PLACEHOLDER_HEADER, Layout, column_name, header_of
-from wardbook.sources.tables import NAMELESS_COLUMN, ROW_NO, read_table
+from wardbook.sources.tables import read_table
 
 
 def _is_named(header: str) -> bool:
-    is_placeholder = NAMELESS_COLUMN.fullmatch(header) or header.startswith(PLACEHOLDER_HEADER)
+    is_placeholder = has_no_header(header) or header.startswith(PLACEHOLDER_HEADER)
     return bool(column_name(header)) and not is_placeholder
 
 
@@ -76,8 +77,8 @@ class Extracts:
         self._opening = threading.Lock()
 
     @classmethod
-    def in_folder(cls, spark: SparkSession, data_dir: str, *, multiline: bool = True) -> "Extracts":
-        return cls(spark, lambda table: read_table(spark, data_dir, table, multiline=multiline))
+    def in_folder(cls, spark: SparkSession, data_dir: str) -> "Extracts":
+        return cls(spark, lambda table: read_table(spark, data_dir, table))
 
     def __getitem__(self, layout: Layout) -> Extract:
         return self.each([layout])[0]

@@ -1,72 +1,24 @@
-"""Finding an input table in a data folder and reading it as text, in row order."""
+"""Finding an input table in a data folder."""
 
-import re
+from pyspark.sql import DataFrame, SparkSession
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from wardbook.operators.columns import small_table
+from wardbook.sources.csv_files import read_csv_text
 from wardbook.storage import files
 from wardbook.storage.scratch import materialize
 
-ROW_NO = "row_no"
-
-# What Spark's CSV reader calls a column without a header.
-NAMELESS_COLUMN = re.compile("_c[0-9]+")
-
-_MAX_FILE_BYTES = 1 << 42
-_MAX_PARTITION_ROWS = 1 << 33
-
 
 def parquet_path(data_dir: str, table: str) -> str:
     return files.join(data_dir, f"{table}.parquet")
 
 
-def read_table(spark: SparkSession, data_dir: str, table: str, *, multiline: bool = True) -> DataFrame:
-    """``<table>.parquet`` if the folder has it, otherwise ``<table>.csv``; each a file or a folder."""
+def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """``<table>.parquet`` if the folder has it, otherwise ``<table>.csv``; each a file or a folder.
+
+    Jobs scan a table several times and few columns at a time, so CSV is parsed once, into scratch Parquet.
+    """
     parquet, csv = parquet_path(data_dir, table), files.join(data_dir, f"{table}.csv")
     if files.exists(spark, parquet):
         return spark.read.parquet(parquet)
     if files.exists(spark, csv):
-        return read_csv_text(spark, csv, multiline=multiline)
+        return materialize(read_csv_text(spark, csv))
     raise FileNotFoundError(f"Found neither {parquet} nor {csv}.")
-
-
-def read_table_staged(spark: SparkSession, data_dir: str, table: str, *, multiline: bool = True) -> DataFrame:
-    """``read_table`` for jobs that scan a table many times: CSV is parsed once, into scratch Parquet."""
-    rows = read_table(spark, data_dir, table, multiline=multiline)
-    return rows if files.exists(spark, parquet_path(data_dir, table)) else materialize(rows)
-
-
-def read_csv_text(spark: SparkSession, path: str, *, multiline: bool = True) -> DataFrame:
-    """Headed CSV with every cell as text, so that leading zeros survive, and ``row_no`` as its order.
-
-    All files under ``path`` must have the same header. Spark cannot split a file whose fields may hold
-    line breaks; deliver a large extract as many files, or pass ``multiline=False`` if it has none.
-    """
-    reader = spark.read.options(header=True, escape='"', charToEscapeQuoteEscaping='"', multiLine=multiline)
-    schema = reader.csv(path).schema
-    # Spark can refuse a file whose header differs from the first, but only if all columns have names.
-    by_position = any(map(NAMELESS_COLUMN.fullmatch, schema.names))
-    rows = reader.csv(path, schema=schema, enforceSchema=by_position)
-    if ROW_NO not in schema.names:
-        rows = _number_in_file_order(rows)
-    unnumbered = F.raise_error(f"A row of {path} has no {ROW_NO}.")
-    return rows.withColumn(ROW_NO, F.coalesce(F.col(ROW_NO).cast("long"), unnumbered))
-
-
-def _number_in_file_order(rows: DataFrame) -> DataFrame:
-    """Add a ``row_no`` that rises, with gaps, by file name and then by place in the file.
-
-    A file split has fewer rows than bytes, so its byte offset plus a row counter keeps the order
-    without a sort or a counting pass.
-    """
-
-    def without_scheme(uri: str) -> Column:
-        return F.regexp_replace(uri, r"\A[^/]*:/+", "")
-
-    listing = small_table(rows.sparkSession, enumerate(sorted(rows.inputFiles())), "_rank bigint, _file string")
-    in_file = F.col("_metadata.file_block_start") + F.monotonically_increasing_id() % _MAX_PARTITION_ROWS
-    placed = rows.withColumns({"_file": without_scheme("_metadata.file_path"), ROW_NO: in_file})
-    ranked = placed.join(listing.withColumn("_file", without_scheme("_file")), "_file", "left")
-    return ranked.withColumn(ROW_NO, F.col("_rank") * _MAX_FILE_BYTES + F.col(ROW_NO)).drop("_rank", "_file")

@@ -24,12 +24,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
-def names_in(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names of a folder's entries; none if it does not exist."""
+def folders_in(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names of a folder's subfolders; none if it does not exist."""
     file_system, location = _open(spark, folder)
     if not file_system.exists(location):
         return []
-    return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
+    return sorted(entry.getPath().getName() for entry in file_system.listStatus(location) if entry.isDirectory())
 
 
 def read_text(spark: SparkSession, path: str) -> str:

@@ -1,6 +1,8 @@
 """Intermediate tables on storage that outlives any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -37,3 +39,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     path = files.join(scratch_folder(spark), "rows")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` on the executors for the length of a block. Their lineage stays, so a loss is recomputed."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()

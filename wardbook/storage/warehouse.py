@@ -4,8 +4,8 @@ Plain Parquet has no transactions, so nothing is rewritten in place. Every write
 and a small numbered manifest, the *release*, says which folders make up each table::
 
     _releases/00000002.json
-    hospitals/5f0c.../
-    hospital_measures/9a41.../part=HAIs/
+    hospitals/00000001-5f0c.../
+    hospital_measures/00000002-9a41.../
 
 A job writes, checks what it wrote and then publishes. One that fails or is stopped before that leaves
 only folders that no release names. A table can be held in named parts, so that a merge rewrites just
@@ -13,6 +13,7 @@ the parts it touches. Run one writing job per warehouse at a time; readers need
 """
 
 import json
+import re
 import threading
 import uuid
 from collections.abc import Iterable
@@ -27,6 +28,7 @@ from wardbook.storage.scratch import scratch_folder
 _RELEASES = "_releases"
 _PART = "part"
 _WHOLE = "all"
+_WRITTEN_FOLDER = re.compile("[0-9]{8}-[0-9a-f]{12}")
 
 # With these options every non-empty text and every double reads back exactly as it was written.
 CSV_OPTIONS = {
@@ -117,7 +119,7 @@ class Warehouse:
         arranged.write.partitionBy(_PART).parquet(path)
         dropped = set(self._parts(name) if replacing is None else replacing)
         parts = {part: kept for part, kept in self._parts(name).items() if part not in dropped}
-        for child in files.names_in(self.spark, path):
+        for child in files.folders_in(self.spark, path):
             if child.startswith(f"{_PART}="):
                 parts[child.removeprefix(f"{_PART}=")] = files.join(folder, child)
         self._register(name, rows, parts)
@@ -143,6 +145,18 @@ class Warehouse:
             raise FileExistsError(f"Another job has published to {self.root} in the meantime; run this one again.")
         self.release += 1
 
+    def unused_folders(self, below: str | None = None) -> list[str]:
+        """The written folders in which none of the tables has a part."""
+        in_use = [folder for name in self.names for folder in self.folders(name).values()]
+        unused = []
+        for name in files.folders_in(self.spark, below or self.root):
+            path = files.join(below or self.root, name)
+            if _WRITTEN_FOLDER.fullmatch(name):
+                unused += [] if any(folder.startswith(path) for folder in in_use) else [path]
+            elif not name.startswith("_"):
+                unused += self.unused_folders(path)
+        return unused
+
     def _entry(self, name: str) -> dict:
         if name not in self:
             raise LookupError(f"The warehouse at {self.root} has no table {name!r}.")

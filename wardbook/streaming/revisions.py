@@ -18,6 +18,7 @@ from wardbook.reports.distributions import with_upper_quartile_cut
 from wardbook.reports.standard import rank_states
 from wardbook.schema import FACTS
 from wardbook.sources.revisions import REVISIONS_SCHEMA, REVISIONS_TABLE, recency, unusable_revisions, usable_revisions
+from wardbook.storage.scratch import cached
 from wardbook.storage.warehouse import Warehouse
 from wardbook.streaming.runner import Pace, append_batch, bucket_of, read_arrivals, run_stream, upsert_batch
 
@@ -131,8 +132,8 @@ def stream_state_mortality(
     latest = revisions.groupBy("facility_id").agg(F.max_by("value", recency()).alias("value"))
 
     def store(changed: DataFrame, batch_no: int) -> None:
-        known = warehouse.read(HOSPITAL_RATES).drop("value").join(changed, "facility_id")
-        rates = upsert_batch(warehouse, HOSPITAL_RATES, known, ["facility_id"], pace.partitions_on(spark))
+        with cached(warehouse.read(HOSPITAL_RATES).drop("value").join(changed, "facility_id")) as known:
+            rates = upsert_batch(warehouse, HOSPITAL_RATES, known, ["facility_id"], pace.partitions_on(spark))
         warehouse.overwrite(STATE_RANKING, rank_states(rates.withColumn("measure_id", F.lit(measure)), min_hospitals))
 
     run_stream(warehouse, "state_mortality", latest, store, pace)

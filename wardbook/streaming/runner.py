@@ -16,6 +16,7 @@ from wardbook.operators.columns import empty_table
 from wardbook.session import setting
 from wardbook.sources.tables import parquet_path
 from wardbook.storage import files
+from wardbook.storage.scratch import cached
 from wardbook.storage.warehouse import Warehouse
 
 PARTS_PER_MERGE = 16
@@ -59,13 +60,10 @@ def run_stream(
     checkpoint = checkpoints.get(name, f"_checkpoints/{name}-{uuid.uuid4().hex}")
 
     def handle(batch: DataFrame, batch_no: int) -> None:
-        batch.persist()
-        try:
+        with cached(batch):
             # State is saved only for partitions that are read, and a sink's plan may skip some.
             batch.write.format("noop").mode("append").save()
             store(batch, batch_no)
-        finally:
-            batch.unpersist()
         checkpoints[name] = checkpoint
         warehouse.publish()
 
