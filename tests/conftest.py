@@ -13,8 +13,8 @@ def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
-        # On tiny tables, the JVM's optimising compiler and large memory pages cost more than they save.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        # Tuning for one JVM that compiles thousands of plans and runs them on tiny tables.
+        "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.buffer.pageSize": "2m",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",

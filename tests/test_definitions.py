@@ -1,5 +1,7 @@
 """Every job with a SQL definition returns exactly what that definition says."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.comparing import assert_same_rows, defined_result
@@ -9,10 +11,22 @@ from wardbook.registry import all_jobs
 JOBS = {name: run for name, run in all_jobs().items() if name in defined_names()}
 
 
-@pytest.mark.parametrize("folder", ["data_dir", "messy_dir"])
+@pytest.fixture(scope="module", params=["data_dir", "messy_dir"])
+def results(spark, request):
+    """The actual and the expected result of each selected job. Small jobs mostly wait, so a few run at once."""
+    folder = request.getfixturevalue(request.param)
+    selected = [item.callspec.params["name"] for item in request.session.items if item.module is request.module]
+
+    def both(name: str) -> tuple:
+        return JOBS[name](spark, folder).toArrow(), defined_result(name, folder)
+
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(both, name) for name in dict.fromkeys(selected)}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", JOBS)
-def test_job_matches_its_definition(spark, request, name, folder):
-    folder = request.getfixturevalue(folder)
-    expected = defined_result(name, folder)
+def test_job_matches_its_definition(results, name):
+    actual, expected = results[name].result()
     assert expected.num_rows, "An empty result would prove nothing."
-    assert_same_rows(JOBS[name](spark, folder), expected)
+    assert_same_rows(actual, expected)
