@@ -10,6 +10,7 @@ from wardbook.operators.bootstrap import resampled_means
 from wardbook.operators.columns import small_table
 from wardbook.operators.cross_tables import rake, ridge_effects
 from wardbook.operators.kmeans import fit_kmeans
+from wardbook.operators.logistic import adapt_to_base_rates
 from wardbook.operators.moments import Moments
 
 BINS = "team string, value double, frequency bigint"
@@ -68,3 +69,14 @@ def test_kmeans_finds_a_tiny_remote_cluster_that_its_summary_could_miss(spark):
     fit = fit_kmeans(points, "xy", 3, summary_points=100)
     assert sorted(fit.sizes) == [2, 2000, 2000]
     assert (fit_kmeans(points.repartition(7), "xy", 3, summary_points=100).means == fit.means).all()
+
+
+def test_probabilities_adapt_to_each_kinds_own_base_rate(spark):
+    chance = np.random.default_rng(0)
+    # The scores of the two labels are normal around -1 and 1, and the model saw both equally often.
+    rows = [
+        (is_rare, 1 / (1 + math.exp(-2 * chance.normal(1 if chance.random() < share else -1))))
+        for is_rare, share in [(True, 0.05), (False, 0.7)] * 3000
+    ]
+    adapted = adapt_to_base_rates(small_table(spark, rows, "is_rare boolean, risk double"), "risk", ["is_rare"], 0.5)
+    assert dict(rows_of(adapted.groupBy("is_rare").avg())) == pytest.approx({True: 0.05, False: 0.7}, abs=0.025)

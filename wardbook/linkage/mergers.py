@@ -15,7 +15,7 @@ from wardbook.measures import ERA_PAIRS
 from wardbook.operators.columns import union_all, with_optional
 from wardbook.operators.dedupe import keep_first
 from wardbook.operators.joins import attach
-from wardbook.operators.logistic import cross_fit, fold_of, held_out_quality, with_probability
+from wardbook.operators.logistic import adapt_to_base_rates, cross_fit, fold_of, held_out_quality, with_probability
 from wardbook.plans.hospitals import best_contact_records, directory_records
 from wardbook.plans.star import DerivedStar
 from wardbook.registry import job
@@ -59,12 +59,19 @@ def _records_2026(extracts: Extracts) -> DataFrame:
     return _records(best_contact_records(extracts.each(TOPICS)), DerivedStar(extracts).profiles(columns))
 
 
+def _marked(records: DataFrame, other_era: DataFrame) -> DataFrame:
+    """The records with whether their id is ``in_both_eras``."""
+    others = other_era.select("facility_id", F.lit(True).alias("in_both_eras"))
+    return records.join(others, "facility_id", "left").fillna(False)
+
+
 def _candidate_pairs(old: DataFrame, new: DataFrame) -> DataFrame:
     """The pairs that share a clue which, in at least one era, points to a single hospital.
 
     A merger or a split has one hospital on one side. A clue that many hold in both eras singles out
     nobody, and its holders are paired through their more telling clues. So pairs grow with the hospitals
-    and not with the square of a town's size.
+    and not with the square of a town's size. Clues are also counted among just the ids that closed or
+    opened, so that neighbours who stayed do not hide a successor.
     """
 
     def clue(kind: str, *parts: Column | str) -> Column:
@@ -79,16 +86,18 @@ def _candidate_pairs(old: DataFrame, new: DataFrame) -> DataFrame:
         clue("local name", "state", "city", "name"),
     )
     words = F.transform(F.split("name", "_"), lambda word: clue("word", "state", "city", word))
-    clues = F.explode(F.array_union(fixed, F.coalesce(words, F.array()))).alias("clue")
+    records = union_all(
+        [old.withColumnRenamed("facility_id", "old_id"), new.withColumnRenamed("facility_id", "new_id")]
+    )
+    circles = F.when(F.col("in_both_eras"), F.lit(["all"])).otherwise(F.lit(["all", "changed"]))
     holders = materialize(
-        union_all(
-            records.select(F.col("facility_id").alias(side), clues)
-            for side, records in (("old_id", old), ("new_id", new))
-        ).where("clue IS NOT NULL")
+        records.withColumn("clue", F.explode(F.array_union(fixed, F.coalesce(words, F.array()))))
+        .where("clue IS NOT NULL")
+        .select("old_id", "new_id", "clue", F.explode(circles).alias("circle"))
     )
     sole = {f"sole_{side}": F.when(F.count(side) == 1, F.min(side)) for side in ("old_id", "new_id")}
-    telling = holders.groupBy("clue").agg(*[value.alias(name) for name, value in sole.items()])
-    paired = attach(holders, telling.dropna(how="all", subset=list(sole)), ["clue"])
+    telling = holders.groupBy("clue", "circle").agg(*[value.alias(name) for name, value in sole.items()])
+    paired = attach(holders, telling.dropna(how="all", subset=list(sole)), ["clue", "circle"])
     pairs = paired.selectExpr("coalesce(old_id, sole_old_id) AS old_id", "coalesce(new_id, sole_new_id) AS new_id")
     return pairs.dropna().distinct()
 
@@ -121,6 +130,30 @@ def _comparisons() -> dict[str, Column]:
     return {name: F.zeroifnull(2 * share - 1) for name, share in shares.items()}
 
 
+def _compare(pairs: DataFrame, old: DataFrame, new: DataFrame) -> DataFrame:
+    """Pairs of ids with their comparisons. A pair of ids that both live on has a known ``label``."""
+    label = F.when(F.col("old_lives_on") & F.col("new_existed"), (F.col("old_id") == F.col("new_id")).cast("int"))
+    olds = old.selectExpr("facility_id AS old_id", "struct(*) AS old", "in_both_eras AS old_lives_on")
+    news = new.selectExpr("facility_id AS new_id", "struct(*) AS new", "in_both_eras AS new_existed")
+    joined = pairs.join(olds, "old_id").join(news, "new_id")
+    return joined.withColumns({**_comparisons(), "label": label, "fold": fold_of("old_id")}).drop("old", "new")
+
+
+def _training_examples(labelled: DataFrame, old: DataFrame, new: DataFrame) -> DataFrame:
+    """The labelled pairs, plus two cases that are rare among them and common where an id changes.
+
+    A new id often comes with a move, so each pair is shown again with another address and phone. And most
+    hospitals that open in a town are unrelated to one that closed, so strangers are shown as neighbours.
+    """
+    survivors = old.where("in_both_eras")
+    lots = survivors.groupBy(F.pmod(F.hash("facility_id"), F.lit(survivors.count() // 2 + 1)))
+    strangers = lots.agg(F.min("facility_id").alias("old_id"), F.max("facility_id").alias("new_id"))
+    unrelated = _compare(strangers.where("old_id != new_id").select("old_id", "new_id"), old, new)
+    moved = labelled.withColumns(dict.fromkeys(["same_address", "same_phone"], F.lit(-1.0)))
+    neighbours = unrelated.withColumns(dict.fromkeys(["same_city", "same_zip_code"], F.lit(1.0)))
+    return union_all([labelled, moved, neighbours])
+
+
 def _with_relation(links: DataFrame) -> DataFrame:
     """Name each link by how many links its ends have; an id that lives on is its own heir as well."""
     heirs = links.groupBy("old_id").agg(F.count("*").alias("heirs"))
@@ -152,27 +185,17 @@ def resolve_hospital_mergers(
     """
     extracts = Extracts.in_folder(spark, data_dir)
     old, new = concurrently(spark, lambda records: materialize(records(extracts)), [_records_2011, _records_2026])
-
-    def side(records: DataFrame, other_era: DataFrame, name: str, in_both_eras: str) -> DataFrame:
-        marked = records.join(other_era.select("facility_id", F.lit(True).alias("twice")), "facility_id", "left")
-        return marked.select(
-            F.col("facility_id").alias(f"{name}_id"),
-            F.struct(*records.columns).alias(name),
-            F.col("twice").isNotNull().alias(in_both_eras),
-        )
-
-    comparisons = _comparisons()
-    label = F.when(F.col("old_lives_on") & F.col("new_existed"), (F.col("old_id") == F.col("new_id")).cast("int"))
-    pairs = materialize(
-        _candidate_pairs(old, new)
-        .join(side(old, new, "old", "old_lives_on"), "old_id")
-        .join(side(new, old, "new", "new_existed"), "new_id")
-        .withColumns({**comparisons, "label": label, "fold": fold_of("old_id")})
-        .drop("old", "new")
-    )
-    models = cross_fit(pairs, list(comparisons))
+    old, new = _marked(old, new), _marked(new, old)
+    pairs = materialize(_compare(_candidate_pairs(old, new), old, new))
+    examples = materialize(_training_examples(pairs.where("label IS NOT NULL"), old, new))
+    models = cross_fit(examples, list(_comparisons()))
     scored = with_probability(pairs, models, "probability")
-    links = materialize(scored.where(F.col("label").isNull() & (F.col("probability") >= min_probability)))
+
+    # Most examples are matches, but few pairs of a closed hospital and a living neighbour are.
+    learned_share = examples.selectExpr("(count_if(label = 1) + 1) / (count(*) + 2)").first()[0]
+    kinds = ["old_lives_on", "new_existed"]
+    judged = adapt_to_base_rates(scored.where("label IS NULL"), "probability", kinds, learned_share)
+    links = materialize(judged.where(F.col("probability") > min_probability))
     successions = _with_period(_with_relation(links), Archive(extracts[ARCHIVE])).selectExpr(
         "old_id AS old_facility_id", "new_id AS new_facility_id", "relation", "probability", "period"
     )

@@ -1,5 +1,6 @@
 """Cross-fitted logistic regression: every row is scored by a model that never saw its label."""
 
+import math
 from collections.abc import Sequence
 
 import numpy as np
@@ -17,6 +18,7 @@ FOLDS = 5
 # Later digits of a coefficient depend on the order in which tasks finish.
 _COEFFICIENT_PLACES = 6
 _RISK_BINS = 2000
+_ADAPTING_STEPS = 200
 
 
 def fold_of(key: str, folds: int = FOLDS) -> Column:
@@ -56,6 +58,28 @@ def with_probability(rows: DataFrame, models: DataFrame, name: str) -> DataFrame
     return rows.join(weights, "fold").withColumn(name, 1 / (1 + F.exp(-margin))).drop("_model")
 
 
+def adapt_to_base_rates(scored: DataFrame, probability: str, flags: Sequence[str], learned_share: float) -> DataFrame:
+    """Correct the probabilities of rows among which label 1 is rarer or commoner than it was in training.
+
+    The share of label 1 is estimated from the probabilities themselves, for each combination of the
+    boolean ``flags``, by expectation maximisation (Saerens, Latinne and Decaestecker, 2002).
+    """
+    bounded = F.greatest(F.least(probability, F.lit(1 - 1e-12)), F.lit(1e-12))
+    evidence = F.log(bounded / (1 - bounded)) - math.log(learned_share / (1 - learned_share))
+    kind = add_up(F.col(flag).cast("int") * (1 << n) for n, flag in enumerate(flags))
+    bins = np.array(sorted(scored.groupBy(kind, F.round(evidence, 1)).count().collect()), dtype=float).reshape(-1, 3)
+
+    def log_odds_among(of_kind: np.ndarray) -> float:
+        log_odds, (_, evidences, rows) = 0.0, of_kind.T
+        for _ in range(_ADAPTING_STEPS):
+            ones = rows @ (1 / (1 + np.exp(-evidences - log_odds)))
+            log_odds = math.log((ones + 1) / (rows.sum() - ones + 1))
+        return log_odds
+
+    priors = F.lit([log_odds_among(bins[bins[:, 0] == each]) for each in range(1 << len(flags))])
+    return scored.withColumn(probability, 1 / (1 + F.exp(-evidence - priors[kind])))
+
+
 def held_out_quality(scored: DataFrame, probability: str) -> DataFrame:
     """One row on how well the probabilities fit the labels. Precision and recall are those at 0.5."""
     risk, label = F.col(probability), F.col("label")
