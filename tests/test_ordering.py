@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.comparing import assert_same_rows, rows_of
 from wardbook.operators.columns import small_table
 from wardbook.operators.dedupe import keep_first, keep_last, later_copies
-from wardbook.operators.joins import attach, tiled_join
+from wardbook.operators.joins import attach, lookup_join, tiled_join
 from wardbook.operators.ordering import MAX, MIN, SUM, OrderedGroups, histogram, medians, tile_of, with_place
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
@@ -83,6 +83,20 @@ def test_attach_matches_null_groups(rows):
     )
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_salted_lookup_gives_the_rows_of_a_plain_join(spark, rows, how):
+    teams = small_table(spark, [("hot", 1), ("a", 2), ("unused", 3)], "team string, floor int")
+    assert_same_rows(
+        lookup_join(rows.select("team", "id"), teams, ["team"], how), rows.drop("value").join(teams, "team", how)
+    )
+
+
+def test_equal_rows_of_a_hot_key_are_looked_up_by_many_tasks(spark):
+    keys = spark.range(0, 9000, numPartitions=24).selectExpr("if(id % 3 = 0, 0, id) AS key")
+    tasks = lookup_join(keys, spark.range(9000).toDF("key"), ["key"]).withColumn("task", F.spark_partition_id())
+    assert max(rows_of(tasks.where("key = 0").groupBy("task").count(), "count")) <= (1500,)
+
+
 def test_tiled_join_meets_every_pair_once_and_spreads_the_hot_key(rows):
     left, right = rows.select("team", "id"), rows.where("id < 200").selectExpr("team", "id AS other")
     tiled = tiled_join(left, right, ["team"], tile_rows=40)

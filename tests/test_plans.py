@@ -25,8 +25,11 @@ def plan(capsys):
 
 @pytest.mark.usefixtures("many_partitions")
 @pytest.mark.parametrize("name", STANDARD_REPORTS)
-def test_standard_reports_stay_in_the_jvm_and_force_no_broadcast(spark, tiny_dir, plan, name):
-    assert not re.search("Python|Pandas|Arrow|Cartesian|Broadcast", plan(STANDARD_REPORTS[name](spark, tiny_dir)))
+def test_standard_reports_stay_in_the_jvm_and_broadcast_no_table_unchecked(spark, tiny_dir, plan, name):
+    explained = plan(STANDARD_REPORTS[name](spark, tiny_dir))
+    assert not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", explained)
+    # All that may be broadcast is the list of hot buckets, which is shorter than the number of partitions.
+    assert all("_salts" in columns for columns in re.findall(r"\) BroadcastExchange\n(.*)", explained))
 
 
 def test_a_report_reads_only_the_columns_it_needs(spark, tiny_dir, plan):

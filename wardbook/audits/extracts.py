@@ -7,7 +7,7 @@ from wardbook.functions.cells import GAP_TOKENS, calendar_date, number, padded_i
 from wardbook.functions.labels import ownership_label
 from wardbook.operators.columns import small_table, text_cells, union_all, with_optional
 from wardbook.operators.dedupe import keep_first
-from wardbook.operators.joins import attach
+from wardbook.operators.joins import attach, lookup_join
 from wardbook.operators.reshape import melt
 from wardbook.registry import job
 from wardbook.sources.extracts import Extract, Extracts, stacked_rows
@@ -100,7 +100,7 @@ def measure_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     usual = spellings.groupBy(code).agg(F.max_by("raw_code", "row_count").alias("usual"), F.count("*").alias("ways"))
     colliding = materialize(spellings.join(usual.where("ways > 1"), code))
 
-    uses = stacked_rows(extracts, "raw_code", "facility_id").join(colliding, spelling).dropna()
+    uses = lookup_join(stacked_rows(extracts, "raw_code", "facility_id"), colliding, spelling).dropna()
     key = [*code, "facility_id"]
     suspects = uses.where("raw_code != usual").select(key).distinct()
     suspect_uses = materialize(attach(uses, suspects, key).select(*key, "raw_code").distinct())

@@ -7,6 +7,7 @@ from wardbook.jobs.merging import facts_with_origin, insert_bare_hospitals, inse
 from wardbook.jobs.publishing import add_to_quarantine, check_written, ledger_name, loaded_warehouse, write_dimension
 from wardbook.operators.columns import computed_once
 from wardbook.operators.dedupe import keep_first
+from wardbook.operators.joins import lookup_join
 from wardbook.registry import job
 from wardbook.schema import CONTACT_COLUMNS, FACTS, FLAG_COLUMNS, HOSPITALS, MEASURES
 from wardbook.session import run_together
@@ -63,8 +64,8 @@ def refresh_facts_from_files(spark: SparkSession, data_dir: str, out_dir: str |
         lambda: merge_facts(warehouse, ORIGIN, changes, precedence),
         lambda: _quarantine_files(warehouse, downloads),
     )
-    merged = warehouse.read(ledger_name(FACTS, ORIGIN))
-    unlisted = merged.join(warehouse.read(MEASURES.name), "measure_id", "left_anti")
+    merged = warehouse.read(ledger_name(FACTS, ORIGIN), topics)
+    unlisted = lookup_join(merged, warehouse.read(MEASURES.name), MEASURES.key, "left_anti")
     run_together(
         spark,
         lambda: insert_new(warehouse, MEASURES, keep_first(unlisted, MEASURES.key, precedence)),

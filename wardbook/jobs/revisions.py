@@ -7,6 +7,7 @@ from wardbook.jobs.merging import facts_with_origin, insert_new, merge_facts
 from wardbook.jobs.publishing import add_to_quarantine, check_written, ledger_name, loaded_warehouse
 from wardbook.operators.constraints import orphan_values
 from wardbook.operators.dedupe import newest_first
+from wardbook.operators.joins import lookup_join
 from wardbook.registry import job
 from wardbook.schema import FACTS, HOSPITALS, MEASURES
 from wardbook.session import run_together
@@ -26,9 +27,9 @@ def upsert_score_revisions(spark: SparkSession, data_dir: str, out_dir: str | No
     measure enters the catalog under its code. An empty warehouse is first loaded from ``data_dir``.
     """
     warehouse, feed = loaded_warehouse(spark, data_dir, out_dir), read_feed(spark, data_dir)
-    revisions = usable_revisions(feed)
+    revisions = usable_revisions(feed).withColumn("file_year", F.lit(CURRENT_YEAR))
     strangers = materialize(orphan_values(revisions, warehouse.read(HOSPITALS.name), "facility_id"))
-    changes = revisions.join(strangers, "facility_id", "left_anti").withColumn("file_year", F.lit(CURRENT_YEAR))
+    changes = lookup_join(revisions, strangers, ["facility_id"], "left_anti")
     unplaceable = revisions_of(feed, strangers).withColumn("reason", F.lit("unknown_facility"))
     rejected = unusable_revisions(feed).unionByName(unplaceable).distinct()
     topics, _ = run_together(

@@ -14,7 +14,7 @@ from wardbook.jobs.publishing import publish_tables
 from wardbook.measures import ERA_PAIRS
 from wardbook.operators.columns import union_all, with_optional
 from wardbook.operators.dedupe import keep_first
-from wardbook.operators.joins import attach
+from wardbook.operators.joins import attach, lookup_join
 from wardbook.operators.logistic import adapt_to_base_rates, cross_fit, fold_of, held_out_quality, with_probability
 from wardbook.plans.hospitals import best_contact_records, directory_records
 from wardbook.plans.star import DerivedStar
@@ -62,7 +62,7 @@ def _records_2026(extracts: Extracts) -> DataFrame:
 def _marked(records: DataFrame, other_era: DataFrame) -> DataFrame:
     """The records with whether their id is ``in_both_eras``."""
     others = other_era.select("facility_id", F.lit(True).alias("in_both_eras"))
-    return records.join(others, "facility_id", "left").fillna(False)
+    return materialize(records.join(others, "facility_id", "left").fillna(False))
 
 
 def _candidate_pairs(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -135,7 +135,7 @@ def _compare(pairs: DataFrame, old: DataFrame, new: DataFrame) -> DataFrame:
     label = F.when(F.col("old_lives_on") & F.col("new_existed"), (F.col("old_id") == F.col("new_id")).cast("int"))
     olds = old.selectExpr("facility_id AS old_id", "struct(*) AS old", "in_both_eras AS old_lives_on")
     news = new.selectExpr("facility_id AS new_id", "struct(*) AS new", "in_both_eras AS new_existed")
-    joined = pairs.join(olds, "old_id").join(news, "new_id")
+    joined = lookup_join(lookup_join(pairs, olds, ["old_id"]), news, ["new_id"])
     return joined.withColumns({**_comparisons(), "label": label, "fold": fold_of("old_id")}).drop("old", "new")
 
 

@@ -6,6 +6,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardbook.operators.joins import lookup_join
 from wardbook.storage.scratch import materialize
 
 EDGES_PER_TASK = 200_000
@@ -24,12 +25,13 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
         leaders = materialize(_choose_leaders(edges, len(passes)))
         passes.append(leaders)
         for end in ("a", "b"):
-            edges = edges.join(leaders.withColumnRenamed("node", end), end).drop(end).withColumnRenamed("leader", end)
+            led = lookup_join(edges, leaders.withColumnRenamed("node", end), [end])
+            edges = led.drop(end).withColumnRenamed("leader", end)
         edges = _simplified(edges)
 
     labels = materialize(edges.repartition(1).mapInPandas(_union_find, "node string, component string"))
     for leaders in reversed(passes):
-        followed = leaders.join(labels.withColumnRenamed("node", "leader"), "leader", "left")
+        followed = lookup_join(leaders, labels.withColumnRenamed("node", "leader"), ["leader"], "left")
         labels = materialize(followed.select("node", F.coalesce("component", "leader").alias("component")))
     return labels
 

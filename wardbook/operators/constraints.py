@@ -1,14 +1,13 @@
 """Primary keys, foreign keys and required columns, checked by Spark jobs because Parquet enforces none."""
 
-import operator
 from collections.abc import Iterable, Mapping
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardbook.operators.columns import union_all
-from wardbook.operators.reshape import melt
+from wardbook.operators.joins import attach, lookup_join
+from wardbook.operators.reshape import conditional_aggregates, melt
 from wardbook.schema import Table
 from wardbook.session import concurrently
 from wardbook.storage.scratch import materialize
@@ -72,31 +71,28 @@ def require_valid(tables: Iterable[Table], frames: Mapping[str, DataFrame]) -> N
 
 
 def violating_rows(table: Table, frames: Mapping[str, DataFrame]) -> DataFrame:
-    """The rows that break a constraint, flagged in ``not_null``, ``primary_key`` and ``foreign_key``."""
+    """The rows that break a constraint, once for each ``check_name`` that they fail."""
     rows = frames[table.name]
-    marked = rows.join(materialize(repeated_keys(table, rows)), list(table.key), "left")
-    orphaned = [F.lit(False)]
+    findings = [
+        ("not_null", rows.where(lacks_required(table))),
+        ("primary_key", attach(rows, repeated_keys(table, rows), table.key, "left_semi")),
+    ]
+    orphans = {}
     for column, parent in table.parents.items():
-        orphans = orphan_values(rows, frames[parent], column).withColumnRenamed("row_count", f"_no_{parent}")
-        marked = marked.join(materialize(orphans), column, "left")
-        orphaned.append(F.col(f"_no_{parent}").isNotNull())
-    flagged = marked.select(
-        *rows.columns,
-        lacks_required(table).alias("not_null"),
-        F.col("row_count").isNotNull().alias("primary_key"),
-        reduce(operator.or_, orphaned).alias("foreign_key"),
-    )
-    return flagged.where("not_null OR primary_key OR foreign_key")
+        unknown = materialize(orphan_values(rows, frames[parent], column))
+        orphaned = lookup_join(rows, unknown, [column], "left_semi")
+        for listed_under, values in orphans.items():
+            orphaned = lookup_join(orphaned, values, [listed_under], "left_anti")
+        orphans[column] = unknown
+        findings.append(("foreign_key", orphaned))
+    return union_all(found.withColumn("check_name", F.lit(check)) for check, found in findings)
 
 
 def count_violations(table: Table, violating: DataFrame) -> DataFrame:
     """Violations per check among ``violating_rows``. One row of each repeated key is not counted."""
-    per_key = violating.groupBy(*table.key).agg(
-        F.count_if("not_null").alias("not_null"),
-        F.greatest(F.count_if("primary_key") - 1, F.lit(0)).alias("primary_key"),
-        F.count_if("foreign_key").alias("foreign_key"),
-    )
-    checks = ("not_null", "primary_key", "foreign_key")
-    totals = per_key.agg(*[F.coalesce(F.sum(check), F.lit(0)).alias(check) for check in checks])
+    allowed = (F.col("check_name") == "primary_key").cast("int")
+    per_key = violating.groupBy("check_name", *table.key).agg((F.count("*") - allowed).alias("violations"))
+    checks = {check: F.col("check_name") == check for check in ("not_null", "primary_key", "foreign_key")}
+    totals = per_key.agg(*conditional_aggregates(F.sum, F.col("violations"), checks)).fillna(0)
     name = F.lit(table.name).alias("table_name")
     return melt(totals, [name], ["check_name", "violations"], [(check, F.col(check)) for check in checks])

@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardbook.operators.joins import shuffle_partitions
+from wardbook.operators.joins import lookup_join, shuffle_partitions
 from wardbook.storage.scratch import materialize
 
 BLOCK_ENTITIES = 4096
@@ -43,7 +43,7 @@ def pairwise_moments(
     entities, variables = cells.agg(F.approx_count_distinct("entity"), F.approx_count_distinct("variable")).first()
     if variables > block_variables:
         common = materialize(cells.groupBy("variable").count().where(F.col("count") >= min_entities))
-        cells, variables = cells.join(common, "variable", "left_semi"), common.count()
+        cells, variables = lookup_join(cells, common, ["variable"], "left_semi"), common.count()
     partitions = shuffle_partitions(cells)
     blocks = max(math.ceil(entities / block_entities), min(partitions, entities // 1024), 1)
     bands = max(math.ceil(variables / block_variables), 1)

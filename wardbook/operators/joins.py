@@ -1,14 +1,18 @@
 """Joins that stay balanced when one key holds much of the data."""
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardbook.operators.columns import small_table
 from wardbook.storage.scratch import materialize
 
 TILE_ROWS = 500
 
+_BUCKETS_PER_TASK = 16
+
 
 def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """An equi-join on columns of the same name in which null matches null."""
@@ -18,12 +22,44 @@ def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: st
 
 
 def attach(rows: DataFrame, summary: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-    """Give each row its group's row of ``summary``, without gathering any group in one task.
+    """``lookup_join`` with a computed ``summary`` of the groups, written out first so that its size is known."""
+    return lookup_join(rows, materialize(summary), on, how)
+
 
-    The summary is written out first, so it is broadcast only if its measured size allows. A larger one
-    takes a plain shuffle join, the shape in which adaptive execution splits hot keys.
+def lookup_join(rows: DataFrame, stored: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """Match each row, null-safely, with its key's row in a stored table, without gathering a key in one task.
+
+    The table is broadcast if its size is within the session's threshold. Otherwise a counting pass finds
+    the hash buckets that hold more than one task's share of ``rows``; their rows are salted, and their
+    part of the table is repeated per salt. Adaptive execution alone would not do: it leaves a hot key
+    whole in a chain of joins, before an aggregate and in a stream.
     """
-    return join_null_safe(rows, materialize(summary), on, how)
+    if _fits_broadcast(stored):
+        return join_null_safe(rows, F.broadcast(stored), on, how)
+
+    partitions = shuffle_partitions(rows)
+    bucket = F.pmod(F.xxhash64(*on), F.lit(_BUCKETS_PER_TASK * partitions))
+    loads = dict(rows.groupBy(bucket).count().collect())
+    share = sum(loads.values()) / partitions
+    salts = [(each, math.ceil(2 * load / share)) for each, load in loads.items() if load > share]
+    if not salts:
+        return join_null_safe(rows, stored, on, how)
+    # Fewer buckets than there are partitions can hold more than a partition's share.
+    hot = F.broadcast(small_table(rows.sparkSession, salts, "_bucket bigint, _salts int"))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        counted = side.join(hot, bucket == F.col("_bucket"), "left").fillna(1, "_salts")
+        return counted.withColumn("_salt", salt).drop("_bucket", "_salts")
+
+    # The input partition tells even equal rows apart, and is the same when a task is run again.
+    spread = salted(rows, F.spark_partition_id() % F.col("_salts"))
+    repeated = salted(stored, F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)))
+    return join_null_safe(spread, repeated, [*on, "_salt"], how).drop("_salt")
+
+
+def _fits_broadcast(stored: DataFrame) -> bool:
+    size_of_files = stored._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return size_of_files <= stored.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str], tile_rows: int = TILE_ROWS) -> DataFrame:
@@ -47,7 +83,7 @@ def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str], tile_rows:
     partitions = shuffle_partitions(left)
 
     def spread(rows: DataFrame, own: str, other: str) -> DataFrame:
-        salted = rows.join(hot, list(on), "left").fillna(1, ["_left_stripes", "_right_stripes"])
+        salted = lookup_join(rows, hot, on, "left").fillna(1, ["_left_stripes", "_right_stripes"])
         return salted.select(
             *rows.columns,
             F.pmod(F.xxhash64(*rows.columns), f"_{own}_stripes").alias(f"_{own}_stripe"),

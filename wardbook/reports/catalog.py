@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from wardbook.measures import AMI_DEATHS_2011, HEADLINE_IDS
 from wardbook.operators.columns import small_table
+from wardbook.operators.joins import lookup_join
 from wardbook.operators.reshape import melt
 from wardbook.plans.catalog import is_secondary_metric
 from wardbook.plans.star import Source, Star, open_star
@@ -86,7 +87,7 @@ def ownership_outcomes_by_name(
         catalog = catalog.where(~is_secondary_metric())
     tested = catalog.select("measure_id", *[name_matches(pattern).alias(name) for name, pattern in patterns.items()])
     picks = materialize(tested.where(F.array_contains(F.array(*patterns), True)))
-    values = _values_of(star, picks).join(picks, "measure_id")
+    values = lookup_join(_values_of(star, picks), picks, ["measure_id"])
     return compare_ownerships(star, topic, values, {name: F.col(name) for name in patterns}, min_hospitals)
 
 

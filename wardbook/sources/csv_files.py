@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 
 from wardbook.functions import csv_text
 from wardbook.operators.columns import LayoutError
+from wardbook.operators.joins import attach, lookup_join
 from wardbook.operators.ordering import with_place
 from wardbook.storage.scratch import materialize
 
@@ -44,7 +45,7 @@ def read_csv_text(spark: SparkSession, path: str, whole_file_bytes: int = WHOLE_
         row_no = F.coalesce(F.col(ROW_NO).try_cast("long"), F.raise_error(f"A row of {path} has no {ROW_NO}."))
     else:
         files = with_place(listing.select("_file", F.lit(path).alias("path")), ["path"], ["_file"])
-        rows = rows.join(materialize(files.selectExpr("_file", "place AS _file_no")), "_file")
+        rows = attach(rows, files.selectExpr("_file", "place AS _file_no"), ["_file"])
         row_no = (F.col("_file_no") - 1) * _MAX_ROWS_PER_FILE + F.col("_place")
     return rows.withColumn(ROW_NO, row_no).drop("_file", "_file_no", "_place")
 
@@ -112,5 +113,5 @@ def _parse_records(records: DataFrame, schema: StructType) -> DataFrame:
     headers = materialize(firsts)
     if headers.select("_hash").distinct().count() > 1:
         raise LayoutError("The files of one extract have different headers.")
-    body = records.join(headers, "_file").where("_place > _header")
+    body = lookup_join(records, headers, ["_file"]).where("_place > _header")
     return body.withColumn("cells", F.from_csv("line", schema.toDDL(), _DIALECT)).select("cells.*", "_file", "_place")

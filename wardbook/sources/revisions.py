@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from wardbook.functions.cells import number, padded_id, present, slug
 from wardbook.functions.labels import look_up
 from wardbook.operators.columns import computed_once
+from wardbook.operators.joins import lookup_join
 from wardbook.sources.layouts import SCORED_TOPICS
 from wardbook.sources.tables import parquet_path
 
@@ -64,6 +65,6 @@ def unusable_revisions(feed: DataFrame) -> DataFrame:
 
 
 def revisions_of(feed: DataFrame, facilities: DataFrame) -> DataFrame:
-    """The usable deliveries, as they arrived, that concern the given facilities."""
+    """The usable deliveries, as they arrived, that concern the facilities in a stored table."""
     ids = facilities.selectExpr("facility_id AS clean_id")
-    return _judged(feed).where("reason IS NULL").join(ids, "clean_id", "left_semi").select(feed.columns)
+    return lookup_join(_judged(feed).where("reason IS NULL"), ids, ["clean_id"], "left_semi").select(feed.columns)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from wardbook.functions.arithmetic import percent
 from wardbook.measures import AMI_DEATHS, HEADLINE_IDS
+from wardbook.operators.joins import lookup_join
 from wardbook.plans.star import Source, open_star
 from wardbook.registry import job
 from wardbook.reports.distributions import with_upper_quartile_cut
@@ -159,16 +160,13 @@ def stream_worst_quartile_alerts(
         published = with_upper_quartile_cut(open_star(spark, source or data_dir).values(measures))
         below_the_cut = published.where("value < cut_value").withColumnRenamed("value", "published_value")
         warehouse.overwrite(WATCHED_SCORES, below_the_cut)
-    crossings = (
-        usable_revisions(_read_feed(spark, data_dir, pace))
-        .where(F.col("measure_id").isin(list(measures)))
-        .join(warehouse.read(WATCHED_SCORES), list(FACTS.key))
-        .where("value >= cut_value")
-        .selectExpr("revision_id", *FACTS.key, "published_value", "value AS new_value", "cut_value", "revised_at")
-    )
+    revisions = usable_revisions(_read_feed(spark, data_dir, pace)).withColumnRenamed("value", "new_value")
+    relevant = revisions.where(F.col("measure_id").isin(list(measures)) & F.col("new_value").isNotNull())
 
-    def store(alerts: DataFrame, batch_no: int) -> None:
+    def store(arrivals: DataFrame, batch_no: int) -> None:
+        crossings = lookup_join(arrivals, warehouse.read(WATCHED_SCORES), FACTS.key).where("new_value >= cut_value")
+        alerts = crossings.select("revision_id", *FACTS.key, "published_value", "new_value", "cut_value", "revised_at")
         append_batch(warehouse, ALERTS, alerts, batch_no)
 
-    run_stream(warehouse, "worst_quartile_alerts", _each_once(crossings), store, pace)
+    run_stream(warehouse, "worst_quartile_alerts", _each_once(relevant), store, pace)
     return warehouse.read(ALERTS)
