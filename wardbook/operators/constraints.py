@@ -81,6 +81,7 @@ def violating_rows(table: Table, frames: Mapping[str, DataFrame]) -> DataFrame:
     for column, parent in table.parents.items():
         unknown = materialize(orphan_values(rows, frames[parent], column))
         orphaned = lookup_join(rows, unknown, [column], "left_semi")
+        # A row that lacks several parents is listed once.
         for listed_under, values in orphans.items():
             orphaned = lookup_join(orphaned, values, [listed_under], "left_anti")
         orphans[column] = unknown

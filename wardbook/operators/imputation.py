@@ -37,28 +37,15 @@ def estimate_cells(rows: DataFrame, key: str, columns: Sequence[str], folds: int
     other_folds = F.array_remove(F.lit(list(range(folds))), F.col("fold"))
     training = rows.select(F.explode(other_folds).alias("fold"), *columns)
     clipped = _clipped(training, columns, folds)
-    statistics = {row.fold: row for row in _statistics(training.withColumns(clipped), columns).collect()}
-    counts = rows.agg(*map(F.count, columns)).first()
-    regressions = small_table(
-        rows.sparkSession,
-        [
-            (fold, *each)
-            for fold in range(folds)
-            for each in _regressions(statistics.get(fold), len(columns))
-            if counts[each[0]]
-        ],
-        "fold int, column_no int, known int, intercept double, slopes array<double>",
-    )
+    with_values = [n for n, count in enumerate(rows.agg(*map(F.count, columns)).first()) if count]
+    regressions = _fit(training.withColumns(clipped), columns, folds).where(F.col("column_no").isin(with_values))
 
+    # A cell's regression is chosen by which other cells of its row are known, held as a bit per column.
     known = add_up(F.col(name).isNotNull().cast("int") * (1 << n) for n, name in enumerate(columns))
     inputs = {f"_input_{n}": F.zeroifnull(clipped[name]) for n, name in enumerate(columns)}
+    described = rows.withColumns({"_known": known, **inputs})
     variants = [(n, F.col(name), F.col("_known").bitwiseAND(~(1 << n))) for n, name in enumerate(columns)]
-    cells = melt(
-        rows.withColumns({"_known": known, **inputs}),
-        [key, "fold", *inputs],
-        ["column_no", "observed", "known"],
-        variants,
-    )
+    cells = melt(described, [key, "fold", *inputs], ["column_no", "observed", "known"], variants)
     estimate = F.col("intercept") + add_up(F.col("slopes")[n] * F.col(name) for n, name in enumerate(inputs))
     # The table of regressions is bounded by the folds and MAX_COLUMNS.
     estimated = cells.join(F.broadcast(regressions), ["fold", "column_no", "known"])
@@ -82,6 +69,15 @@ def _clipped(training: DataFrame, columns: Sequence[str], folds: int) -> dict[st
     }
 
 
+def _fit(training: DataFrame, columns: Sequence[str], folds: int) -> DataFrame:
+    statistics = {row.fold: row for row in _statistics(training, columns).collect()}
+    return small_table(
+        training.sparkSession,
+        [(fold, *each) for fold in range(folds) for each in _regressions(statistics.get(fold), len(columns))],
+        "fold int, column_no int, known int, intercept double, slopes array<double>",
+    )
+
+
 def _statistics(training: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per fold, the means, and the covariance of every two columns over the rows that have both."""
     pairs = list(combinations_with_replacement(columns, 2))

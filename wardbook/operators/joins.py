@@ -58,8 +58,8 @@ def lookup_join(rows: DataFrame, stored: DataFrame, on: Sequence[str], how: str
 
 
 def _fits_broadcast(stored: DataFrame) -> bool:
-    size_of_files = stored._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return size_of_files <= stored.sparkSession._jconf.autoBroadcastJoinThreshold()
+    estimated_size = stored._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return estimated_size <= stored.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str], tile_rows: int = TILE_ROWS) -> DataFrame:

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from wardbook.operators.columns import union_all
 from wardbook.operators.dedupe import keep_last
-from wardbook.operators.joins import attach
 from wardbook.operators.ordering import MAX, MIN, OrderedGroups
 from wardbook.plans.star import Source, open_star
 from wardbook.registry import job
@@ -32,6 +31,14 @@ def score_versions(revisions: DataFrame) -> DataFrame:
     return changes.rows.where("NOT withdrawn").select(*FACTS.key, valid_from, "valid_to", "value", "revision_id")
 
 
+def _with_spans(loaded: DataFrame, revised: DataFrame) -> DataFrame:
+    """Loaded and month-end values with the month ``since`` which, and ``until`` which, each held; null is open."""
+    # A key has at most one row per calendar month here, however often it was revised.
+    until = F.lead("since").over(Window.partitionBy(*FACTS.key).orderBy("since"))
+    first_revised = materialize(revised.groupBy(*FACTS.key).agg(F.min("since").alias("until")))
+    return union_all([revised.withColumn("until", until), loaded.join(first_revised, list(FACTS.key), "left")])
+
+
 @job
 def month_end_score_means(spark: SparkSession, data_dir: str, *, source: Source | None = None) -> DataFrame:
     """Each measure's national mean as it stood at the end of every month in which scores were revised.
@@ -47,15 +54,9 @@ def month_end_score_means(spark: SparkSession, data_dir: str, *, source: Source
     month_ends = revisions.groupBy(*FACTS.key, month).agg(F.max_by("value", recency()).alias("value"))
     hospitals = star.hospital_ids.select("facility_id", F.lit(True).alias("is_hospital"))
     monthly = materialize(month_ends.join(hospitals, "facility_id", "left"))
-    loaded = star.values().withColumn("since", F.lit(None).cast("date"))
-    revised = monthly.where("is_hospital").drop("is_hospital")
-
-    # A key has at most one row per calendar month here, however often it was revised.
-    until = F.lead("since").over(Window.partitionBy(*FACTS.key).orderBy("since"))
-    first_revised = revised.groupBy(*FACTS.key).agg(F.min("since").alias("until"))
-    held = union_all([revised.withColumn("until", until), attach(loaded, first_revised, FACTS.key, "left")])
     spans = (
-        held.where("value IS NOT NULL")
+        _with_spans(star.values(), monthly.where("is_hospital"))
+        .where("value IS NOT NULL")
         .groupBy("measure_id", "since", "until")
         .agg(F.count("*").alias("values"), F.sum("value").alias("total"))
     )

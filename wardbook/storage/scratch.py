@@ -31,9 +31,8 @@ def scratch_folder(spark: SparkSession) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, into a scratch table, and return that table.
 
-    This cuts the lineage in a way that survives lost executors. It also tells the planner the real
-    size, so the table is broadcast to a join only if it is under the session's broadcast threshold,
-    and is otherwise joined by a shuffle whose hot keys adaptive execution can split.
+    This cuts the lineage in a way that survives lost executors. Unlike a checkpoint, the table can be read
+    column by column, and its real size is known to the joins that might broadcast it.
     """
     spark = rows.sparkSession
     path = files.join(scratch_folder(spark), "rows")

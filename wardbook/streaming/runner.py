@@ -5,6 +5,7 @@ rows. The sinks here give the same tables when a batch is offered again, and all
 published in one release. So a stream can be stopped anywhere and resumed by running it again.
 """
 
+import threading
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -21,6 +22,8 @@ from wardbook.storage.warehouse import Warehouse
 
 PARTS_PER_MERGE = 16
 
+_STARTING = threading.Lock()
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -70,7 +73,7 @@ def run_stream(
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     writer = rows.writeStream.outputMode("update").foreachBatch(handle).trigger(**trigger)
     # A stream copies the session's settings as it starts.
-    with setting(warehouse.spark, "spark.sql.shuffle.partitions", str(pace.partitions_on(warehouse.spark))):
+    with _STARTING, setting(warehouse.spark, "spark.sql.shuffle.partitions", str(pace.partitions_on(warehouse.spark))):
         query = writer.start(checkpointLocation=files.join(warehouse.root, checkpoint))
     try:
         query.awaitTermination()
