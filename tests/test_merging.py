@@ -7,7 +7,12 @@ from tests.messy import messy_tables
 from tests.samples import day, download, listing, revision, scored
 from wardbook.jobs import revisions
 from wardbook.jobs.archive import backfill_beds_and_location, load_archive_snapshot
-from wardbook.jobs.downloads import ingest_extract_files, refresh_facts_from_files, refresh_hospitals_from_files
+from wardbook.jobs.downloads import (
+    ingest_extract_files,
+    refresh_facts_from_files,
+    refresh_hospitals_from_files,
+    validate_extract_files,
+)
 from wardbook.jobs.publishing import check_written, loaded_warehouse
 from wardbook.jobs.reporting import score_history
 from wardbook.jobs.revisions import upsert_score_revisions
@@ -86,6 +91,7 @@ def test_bad_files_and_records_are_quarantined_once(spark, tables, out_dir):
     folder = tables(
         extract_files=[download(1, "Facility ID,Measure ID,Score\n1,A,2\n,A,3\n1,--,4"), download(2, '"cut off')]
     )
+    validate_extract_files(spark, folder, out_dir)
     for _ in range(2):
         assert rows_of(ingest_extract_files(spark, folder, out_dir)) == [
             (1, 1, "Score", "000001", "HAIS__A", 2026, 2.0)

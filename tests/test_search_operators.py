@@ -2,10 +2,13 @@
 
 import math
 import random
+import subprocess
+import sys
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from tests.comparing import rows_of
@@ -13,8 +16,8 @@ from wardbook.operators.columns import small_table
 from wardbook.operators.components import connected_components
 from wardbook.operators.correlation import pairwise_moments
 from wardbook.operators.edit_distance import close_texts
-from wardbook.operators.geo import nearest_places
-from wardbook.operators.neighbors import nearest_neighbors
+from wardbook.operators.geo import GREAT_CIRCLE, nearest_places
+from wardbook.operators.neighbors import Cells, nearest_neighbors
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
 
@@ -116,3 +119,9 @@ def test_pairwise_moments_match_those_of_each_pair_alone(spark, blocks):
         assert row.correlation == (
             None if both.nunique().min() == 1 else pytest.approx(both.corr().iat[0, 1], abs=1e-8)
         )
+
+
+def test_task_code_loads_where_the_package_is_not_installed(tmp_path):
+    load = "import pickle, sys; sys.modules['wardbook'] = None; pickle.load(sys.stdin.buffer)"
+    shipped = cloudpickle.dumps([Cells(np.eye(3), 1), GREAT_CIRCLE])
+    subprocess.run([sys.executable, "-c", load], input=shipped, cwd=tmp_path, check=True, timeout=60)

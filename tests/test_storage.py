@@ -82,6 +82,13 @@ def test_a_cluster_must_name_its_shared_folder():
     assert shared_folder(named) == "hdfs:///scratch"
 
 
+def test_a_local_session_gets_a_folder_of_its_own(tmp_path, monkeypatch):
+    monkeypatch.setattr("tempfile.tempdir", str(tmp_path))
+    folders = [None]
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: folders[-1], setCheckpointDir=folders.append)
+    assert Path(shared_folder(SimpleNamespace(conf={}, sparkContext=context))).parent == tmp_path
+
+
 @pytest.mark.parametrize(
     ("extra", "message", "counts"),
     [

@@ -12,13 +12,14 @@ from wardbook.registry import job
 from wardbook.schema import CONTACT_COLUMNS, FACTS, FLAG_COLUMNS, HOSPITALS, MEASURES
 from wardbook.session import run_together
 from wardbook.sources.downloads import TRACED_FACT_COLUMNS, Downloads, fact_precedence
+from wardbook.storage.scratch import materialize
 from wardbook.storage.warehouse import Warehouse
 
 ORIGIN = "downloads"
 
 
-def _quarantine_files(warehouse: Warehouse, downloads: Downloads) -> None:
-    add_to_quarantine(warehouse, "files", downloads.rejected_files, ["file_id"])
+def _quarantine_files(warehouse: Warehouse, rejected: DataFrame) -> None:
+    add_to_quarantine(warehouse, "files", rejected, ["file_id"])
 
 
 @job
@@ -26,12 +27,15 @@ def validate_extract_files(spark: SparkSession, data_dir: str, out_dir: str | No
     """Quarantine the downloads that cannot be loaded, and list every file's status, columns and records.
 
     The status is the first that applies of ``unknown_topic``, ``empty``, ``malformed`` (bad quoting, an
-    overlong record or a repeated header name), ``missing_column`` and ``ok``.
+    overlong record or a repeated header name), ``missing_column`` and ``ok``. The list is kept as
+    ``staged_files``.
     """
     downloads, warehouse = Downloads.in_folder(spark, data_dir), Warehouse(spark, out_dir)
-    _quarantine_files(warehouse, downloads)
+    statuses = warehouse.overwrite("staged_files", downloads.statuses)
+    refused = statuses.where("status != 'ok'").select("file_id", "status")
+    _quarantine_files(warehouse, downloads.files.join(materialize(refused), "file_id"))
     warehouse.publish()
-    return downloads.statuses
+    return statuses
 
 
 @job
@@ -42,7 +46,7 @@ def ingest_extract_files(spark: SparkSession, data_dir: str, out_dir: str | None
     staged, *_ = run_together(
         spark,
         lambda: warehouse.overwrite("staged_facts", facts),
-        lambda: _quarantine_files(warehouse, downloads),
+        lambda: _quarantine_files(warehouse, downloads.rejected_files),
         lambda: add_to_quarantine(warehouse, "records", downloads.rejected_records, ["file_id", "record_no"]),
     )
     warehouse.publish()
@@ -62,7 +66,7 @@ def refresh_facts_from_files(spark: SparkSession, data_dir: str, out_dir: str |
     topics, _ = run_together(
         spark,
         lambda: merge_facts(warehouse, ORIGIN, changes, precedence),
-        lambda: _quarantine_files(warehouse, downloads),
+        lambda: _quarantine_files(warehouse, downloads.rejected_files),
     )
     merged = warehouse.read(ledger_name(FACTS, ORIGIN), topics)
     unlisted = lookup_join(merged, warehouse.read(MEASURES.name), MEASURES.key, "left_anti")

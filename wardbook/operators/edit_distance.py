@@ -22,33 +22,59 @@ _CHUNKS_PER_TEXT = 16
 
 def close_texts(left: DataFrame, right: DataFrame, block: Sequence[str], max_edits: int) -> DataFrame:
     """The distinct ``left_text``, ``right_text`` and ``distance`` per block, from two tables of ``text``."""
-    needed, signature = max_edits + 1, [*block, *_CHUNK]
-    offered = materialize(_chunks(right, block, max_edits, slack=max_edits).withColumnRenamed("text", "right_text"))
+    left, right = (_distinct_texts(texts, block) for texts in (left, right))
+    signature = [*block, *_CHUNK]
+    offered = materialize(_chunks(right, max_edits, slack=max_edits))
     holders = offered.groupBy(*signature).agg(F.count("*").alias("holders"))
-    rated = attach(_chunks(left, block, max_edits, slack=0), holders, signature, "left").fillna(0, "holders")
+    rated = attach(_chunks(left, max_edits, slack=0), holders, signature, "left").fillna(0, "holders")
+    picked = materialize(_rarest_chunks(rated, left.columns, max_edits + 1))
 
-    def rarest(width: Column) -> Column:
-        picked = F.slice(F.filter("chunks", lambda chunk: chunk["width"] == width), 1, needed)
-        cost = F.aggregate(picked, F.lit(0).cast("long"), lambda total, chunk: total + chunk["holders"])
-        return F.when(F.size(picked) == needed, F.struct(cost.alias("cost"), picked.alias("picked")))
+    def of_side(chunks: DataFrame, side: str) -> DataFrame:
+        return chunks.withColumnsRenamed({name: f"{side}_{name}" for name in ("text", "letters", "pairs")})
 
-    per_text = rated.groupBy(*block, "text").agg(
-        F.sort_array(F.collect_list(F.struct("holders", *_CHUNK))).alias("chunks")
+    # An edit swaps at most one letter and two letter pairs, which rules out most candidates at a glance.
+    could_match = (
+        f"bit_count(left_letters ^ right_letters) <= {2 * max_edits} "
+        f"AND bit_count(left_pairs ^ right_pairs) <= {4 * max_edits}"
     )
-    cheapest = F.array_min(F.transform(F.array_distinct("chunks.width"), rarest))["picked"]
-    picked = per_text.select(*block, F.col("text").alias("left_text"), F.inline(cheapest))
-    candidates = tiled_join(materialize(picked.where("holders > 0").drop("holders")), offered, signature)
-    distance = F.levenshtein("left_text", "right_text", max_edits)
     return (
-        candidates.where(F.abs(F.length("left_text") - F.length("right_text")) <= max_edits)
-        .select(*block, "left_text", "right_text", distance.alias("distance"))
+        tiled_join(of_side(picked, "left"), of_side(offered, "right"), signature)
+        .where(could_match)
+        .withColumn("distance", F.levenshtein("left_text", "right_text", max_edits))
         .where("distance >= 0")
+        .select(*block, "left_text", "right_text", "distance")
         .distinct()
     )
 
 
-def _chunks(texts: DataFrame, block: Sequence[str], max_edits: int, slack: int) -> DataFrame:
-    """What each distinct text holds at, or up to ``slack`` places from, the ``start`` of each chunk.
+def _distinct_texts(texts: DataFrame, block: Sequence[str]) -> DataFrame:
+    """Each text once per block, with a bit toggled for each of its ``letters`` and letter ``pairs``."""
+
+    def toggled(size: int) -> Column:
+        toggle = f"(bits, place) -> bits ^ shiftleft(1L, hash(substr(text, place, {size})))"
+        return F.expr(f"aggregate(sequence(1, length(text) + 1), 0L, {toggle})")
+
+    # A fixed count keeps adaptive execution from merging partitions that are about to be cut into chunks.
+    distinct = texts.select(*block, "text").dropna().distinct().repartition(shuffle_partitions(texts), *block, "text")
+    return distinct.withColumns({"letters": toggled(1), "pairs": toggled(2)})
+
+
+def _rarest_chunks(rated: DataFrame, text_columns: Sequence[str], count: int) -> DataFrame:
+    """Per text, the ``count`` chunks of one width that have the fewest ``holders``, if they have any."""
+
+    def rarest(width: Column) -> Column:
+        picked = F.slice(F.filter("chunks", lambda chunk: chunk["width"] == width), 1, count)
+        cost = F.aggregate(picked, F.lit(0).cast("long"), lambda total, chunk: total + chunk["holders"])
+        return F.when(F.size(picked) == count, F.struct(cost.alias("cost"), picked.alias("picked")))
+
+    chunks = F.sort_array(F.collect_list(F.struct("holders", *_CHUNK))).alias("chunks")
+    cheapest = F.array_min(F.transform(F.array_distinct("chunks.width"), rarest))["picked"]
+    picked = rated.groupBy(*text_columns).agg(chunks).select(*text_columns, F.inline(cheapest))
+    return picked.where("holders > 0").drop("holders")
+
+
+def _chunks(texts: DataFrame, max_edits: int, slack: int) -> DataFrame:
+    """What each text holds at, or up to ``slack`` places from, the ``start`` of each chunk.
 
     Chunks come in a narrow and a double width, for all lengths within ``slack`` of the text's own.
     """
@@ -64,11 +90,7 @@ def _chunks(texts: DataFrame, block: Sequence[str], max_edits: int, slack: int)
     last_start = F.greatest(F.length(padded) + slack - width + 1, F.lit(1))
     shifted = [F.substr(padded, F.greatest(start + shift, F.lit(1)), width) for shift in range(-slack, slack + 1)]
     return (
-        texts.select(*block, "text")
-        .dropna()
-        .distinct()
-        .repartition(shuffle_partitions(texts), "text")
-        .withColumn("width", F.explode(F.array_distinct(F.array(widths))))
+        texts.withColumn("width", F.explode(F.array_distinct(F.array(widths))))
         .withColumn("start", F.explode(F.sequence(F.lit(1), last_start, width)))
         .withColumn("chunk", F.explode(F.array_distinct(F.array(shifted))))
     )
