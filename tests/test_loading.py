@@ -108,6 +108,14 @@ def test_a_stopped_load_resumes_without_redoing_or_showing_anything(spark, messy
     assert_same_rows(Warehouse(spark, out_dir).read(FACTS.name), defined_result("build_measure_facts", messy_dir))
 
 
+def test_a_stopped_load_is_not_finished_from_another_input(spark, tables, out_dir):
+    with pytest.raises(LoadStopped):
+        first = tables(complications_2026=[scored("1", "A", 1)])
+        load_facts_by_source(spark, first, out_dir, stop_requested=lambda topic: topic == "HAIs")
+    load_facts_by_source(spark, tables(infections_2026=[scored("2", "B", 2)]), out_dir)
+    assert stored_facts(spark, out_dir) == [("000002", "HAIS__B", 2.0)]
+
+
 def test_saved_reports_hold_exactly_the_reports(spark, messy_dir, published_dir, out_dir):
     run_saved_reports(spark, published_dir, out_dir)
     for name in STANDARD_REPORTS:

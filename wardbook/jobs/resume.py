@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from wardbook.jobs.publishing import check_written, ledgers_of, write_facts
 from wardbook.operators.columns import small_table
-from wardbook.plans.star import PublishedStar, Source, open_star
+from wardbook.plans.star import PublishedStar, Source, Star, open_star
 from wardbook.registry import job
 from wardbook.schema import FACTS
 from wardbook.sources.layouts import MEASURE_SOURCES, READMISSIONS
@@ -22,6 +22,15 @@ class LoadStopped(RuntimeError):
     """The load gave way to a request to stop. Running it again finishes it."""
 
 
+def _begin_run(warehouse: Warehouse, input_dir: str | None) -> dict:
+    """The progress record of the unfinished load, or a new one if there is none from the same input."""
+    if _UNFINISHED not in warehouse or warehouse.notes[_PROGRESS]["input_dir"] != input_dir:
+        warehouse.withdraw(_UNFINISHED)
+        warehouse.notes[_PROGRESS] = {"input_dir": input_dir, "runs": 0, "completed_in_run": {}}
+    warehouse.notes[_PROGRESS]["runs"] += 1
+    return warehouse.notes[_PROGRESS]
+
+
 @job
 def load_facts_by_source(
     spark: SparkSession,
@@ -38,10 +47,7 @@ def load_facts_by_source(
     and lets a scheduler end the run at a deadline. Returns each topic's counts and the run that did it.
     """
     star, warehouse = open_star(spark, source), Warehouse(spark, out_dir)
-    if _UNFINISHED not in warehouse:
-        warehouse.notes[_PROGRESS] = {"runs": 0, "completed_in_run": {}}
-    progress = warehouse.notes[_PROGRESS]
-    progress["runs"] += 1
+    progress = _begin_run(warehouse, None if isinstance(source, Star) else str(source))
     completed = progress["completed_in_run"]
 
     for layout in MEASURE_SOURCES:
@@ -69,7 +75,7 @@ def resume_stopped_rebuild(
     spark: SparkSession, source: Source, out_dir: str | None = None, *, stop_during: str = READMISSIONS.topic
 ) -> DataFrame:
     """A recovery drill: stop a fact load during one topic, then let a second run finish it from disk."""
-    star, root = open_star(spark, source), Warehouse(spark, out_dir).root
+    root = Warehouse(spark, out_dir).root
     with suppress(LoadStopped):
-        load_facts_by_source(spark, star, root, stop_requested=lambda topic: topic == stop_during)
-    return load_facts_by_source(spark, star, root)
+        load_facts_by_source(spark, source, root, stop_requested=lambda topic: topic == stop_during)
+    return load_facts_by_source(spark, source, root)
