@@ -48,17 +48,21 @@ def test_close_texts_misses_no_pair_at_any_length(spark, max_edits):
     assert rows_of(close_texts(left, right, ["town"], max_edits)) == rows_of(expected)
 
 
-@pytest.mark.parametrize("edges_per_task", [0, 40, 10_000])
-def test_components_of_a_chain_a_star_and_a_ring(spark, edges_per_task):
+def test_components_of_a_chain_a_star_and_a_ring(spark):
     chain = [f"c{n}" for n in range(150)]
     star, ring = [f"s{n}" for n in range(80)], ["r0", "r1", "r2"]
     edges = [*zip(chain, chain[1:]), *[(leaf, "s0") for leaf in star] * 2, *zip(ring, ring[1:] + ring[:1]), ("x", "x")]
-    found = connected_components(small_table(spark, edges, "a string, b string"), edges_per_task)
+    found = connected_components(small_table(spark, edges, "a string, b string"))
     groups = found.groupBy("component").agg(F.sort_array(F.collect_list("node"))).collect()
     assert sorted(nodes for _, nodes in groups) == sorted(map(sorted, [chain, star, ring]))
     assert all(component in nodes for component, nodes in groups)
 
 
+def test_a_graph_of_loops_has_no_components(spark):
+    found = connected_components(small_table(spark, [(1, 1), (None, 2)], "a long, b long"))
+    assert found.dtypes == [("node", "bigint"), ("component", "bigint")] and found.isEmpty()
+
+
 @pytest.mark.parametrize(("count", "cell_points"), [(1, 50), (4, 50), (1500, 50), (1500, 5000)])
 def test_nearest_neighbors_of_clumped_and_repeated_points(spark, count, cell_points):
     chance = np.random.default_rng(3)

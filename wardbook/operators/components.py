@@ -1,35 +1,30 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, 2020)."""
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardbook.operators.joins import lookup_join
 from wardbook.storage.scratch import materialize
 
-EDGES_PER_TASK = 200_000
-
 
-def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
-    """Each linked ``node`` with its ``component``, named by one of its nodes. Edges join texts ``a``, ``b``.
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Each linked ``node`` with its ``component``, named by one of its nodes. Edges join ``a`` and ``b``.
 
-    In every pass each node joins the neighbour, or itself, with the lowest hash. That shrinks the graph
-    by a constant factor whatever its shape, so even a long chain takes logarithmically many passes, of
-    falling cost. Once at most ``edges_per_task`` edges are left, one task finishes them off.
+    In every pass each node joins the neighbour, or itself, that ranks first, until no edge is left. Random
+    ranks shrink the graph by a constant factor whatever its shape, so even a long chain takes logarithmically
+    many passes, of falling cost. A ranking serves two passes, which is enough to fold up a star of any size.
     """
     passes = []
     edges = _simplified(edges)
-    while edges.count() > edges_per_task:
-        leaders = materialize(_choose_leaders(edges, len(passes)))
+    while not edges.isEmpty():
+        leaders = materialize(_choose_leaders(edges, ranking=len(passes) // 2))
         passes.append(leaders)
         for end in ("a", "b"):
             led = lookup_join(edges, leaders.withColumnRenamed("node", end), [end])
             edges = led.drop(end).withColumnRenamed("leader", end)
         edges = _simplified(edges)
 
-    labels = materialize(edges.repartition(1).mapInPandas(_union_find, "node string, component string"))
+    labels = (passes.pop() if passes else edges).toDF("node", "component")
     for leaders in reversed(passes):
         followed = lookup_join(leaders, labels.withColumnRenamed("node", "leader"), ["leader"], "left")
         labels = materialize(followed.select("node", F.coalesce("component", "leader").alias("component")))
@@ -41,25 +36,12 @@ def _simplified(edges: DataFrame) -> DataFrame:
     return materialize(edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
 
 
-def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
+def _choose_leaders(edges: DataFrame, ranking: int) -> DataFrame:
+    """The first ranking is the nodes' own order, as callers tend to link every node to the lowest of a group."""
+
     def ranked(end: str) -> Column:
-        return F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("node"))
+        rank = F.xxhash64(F.lit(ranking), end) if ranking else F.lit(0)
+        return F.struct(rank.alias("rank"), F.col(end).alias("node"))
 
     ends = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(ranked("a"), ranked("b")).alias("best"))
     return ends.groupBy("node").agg(F.min("best")["node"].alias("leader"))
-
-
-def _union_find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    parent: dict[str, str] = {}
-
-    def root(node: str) -> str:
-        while parent.setdefault(node, node) != node:
-            parent[node] = parent[parent[node]]
-            node = parent[node]
-        return node
-
-    for batch in batches:
-        for a, b in zip(batch["a"], batch["b"], strict=True):
-            parent[root(b)] = root(a)
-    if parent:
-        yield pd.DataFrame({"node": list(parent), "component": [root(node) for node in parent]})
