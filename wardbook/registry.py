@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 
 Job = Callable[..., DataFrame]
 
+_PACKAGES_WITH_JOBS = ("audits", "jobs", "linkage", "models", "plans", "reports", "sources", "streaming")
 _JOBS: dict[str, Job] = {}
 
 
@@ -19,7 +20,8 @@ def job(function: Job) -> Job:
 
 
 def all_jobs() -> dict[str, Job]:
-    """Every entry point of the package by name, grouped by module."""
-    for module in pkgutil.walk_packages([str(Path(__file__).parent)], f"{__package__}."):
-        importlib.import_module(module.name)
+    """Every job on hospital data by name, grouped by module."""
+    for package in _PACKAGES_WITH_JOBS:
+        for module in pkgutil.iter_modules([str(Path(__file__).parent / package)], f"{__package__}.{package}."):
+            importlib.import_module(module.name)
     return dict(sorted(_JOBS.items(), key=lambda entry: entry[1].__module__))
