@@ -1,8 +1,11 @@
-"""How many shingles of each set no other set holds, counted over the whole corpus.
+"""How many shingles of each set no other document holds, counted over the whole corpus.
 
-This is the only step of the Jaccard join that moves every shingle, so they travel in packed blocks, each once
-per batch however many texts hold it, and cut to 32 bits within their bucket. Two shingles that then look alike
-only make a count too low, which costs a comparison and loses no link.
+This is the only step of the Jaccard join that moves every shingle, so they travel in packed blocks. A batch of
+texts sends each bucket its claims: each shingle once, cut to 32 bits, with the number that its holder has in the
+batch. The bucket answers the batch with a count per holder, and the batch's roster turns the numbers into sets.
+
+Copies in different batches, and shingles that look alike in 32 bits, contest each other's claims. That only makes
+a count too low, which costs a closer look and loses no link.
 """
 
 import math
@@ -11,59 +14,94 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from wardbook.llm.arrays import Ragged, bounded_batches, run_starts
 from wardbook.llm.shingles import fingerprints, shingle_sets
 from wardbook.operators.joins import shuffle_partitions
 
-BUCKET_SHINGLES = 1 << 21
+BUCKET_SHINGLES = 3 << 20
 
 _SHARED = -1
+_CLAIMS = "bucket int, batch long, roster binary, holders binary, shingles binary"
+_ANSWERS = "batch long, roster binary, holders binary, counts binary"
 
 
 def count_private_shingles(texts: DataFrame, width: int, total_shingles: int) -> DataFrame:
-    """For each ``owner``, the low half of a set's fingerprint, the number of its ``private`` shingles, if any."""
+    """For each ``owner``, the low half of a set's fingerprint, a lower bound on its ``private`` shingles, if any."""
     tasks = shuffle_partitions(texts)
     buckets = tasks * max(math.ceil(total_shingles / BUCKET_SHINGLES / tasks), 1)
 
     def claim(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in bounded_batches(batches):
-            sets = shingle_sets(batch["text"], width)
-            owners, numbers = np.unique(fingerprints(sets)[:, 0], return_inverse=True)
-            joined = Ragged.of_rows(sets)
-            shingles, holders = _sole_owners([(joined.values, np.repeat(numbers, joined.lengths))])
-            bucket = (shingles >> 32) % buckets
-            # Runs of one owner compress well.
-            order = np.argsort(bucket * (len(owners) + 1) + holders)
-            bounds = np.append(run_starts(bucket[order]), len(order))
-            blocks = {"shingles": shingles.astype(np.uint32), "owners": np.append(owners, _SHARED)[holders]}
-            packed = {name: Ragged(each[order], bounds).to_binary().cast(pa.binary()) for name, each in blocks.items()}
-            yield pa.record_batch({"bucket": bucket[order[bounds[:-1]]].astype(np.int32), **packed})
-
-    def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        claims = []
-        for batch in batches:
-            shingles, owners = (Ragged.of_bytes(batch[name]).values for name in ("shingles", "owners"))
-            claims.append((shingles.view(np.uint32), owners.view(np.int64)))
-            if sum(len(shingles) for shingles, _ in claims) > 2 * BUCKET_SHINGLES:
-                claims = [_sole_owners(claims)]
-        _, owners = _sole_owners(claims)
-        owners, counts = np.unique(owners[owners != _SHARED], return_counts=True)
-        yield pa.record_batch({"owner": owners, "private": counts})
-
-    blocks = texts.select("text").mapInArrow(claim, "bucket int, shingles binary, owners binary")
-    settled = blocks.repartitionById(tasks, "bucket").groupBy("bucket").applyInArrow(settle, "owner long, private long")
-    return settled.groupBy("owner").agg(F.sum("private").alias("private"))
-
-
-def _sole_owners(claims: Iterable[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-    """From shingles and their owners, each distinct shingle and its one owner, or ``_SHARED``."""
-    shingles, owners = map(np.concatenate, zip(*claims, strict=True))
+        return (_claims(shingle_sets(batch["text"], width), buckets) for batch in bounded_batches(batches))
+
+    claims = texts.select("text").mapInArrow(claim, _CLAIMS).repartitionById(tasks, "bucket")
+    answers = claims.groupBy("bucket").applyInArrow(_answer, _ANSWERS)
+    return answers.groupBy("batch").applyInArrow(_add_up, "owner long, private long")
+
+
+def _claims(sets: list[np.ndarray], buckets: int) -> pa.RecordBatch:
+    """A batch's block for each bucket. It is named by its content, so a task that is run again names it alike."""
+    roster, numbers = np.unique(fingerprints(sets)[:, 0], return_inverse=True)
+    name, joined = int(fingerprints([roster])[0, 0]), Ragged.of_rows(sets)
+    shingles, holders = _sole_holders([(joined.values, np.repeat(numbers, joined.lengths))])
+    bucket = (shingles >> 32) % buckets
+    # Runs of one holder compress well.
+    order = np.argsort(bucket * (len(roster) + 1) + holders)
+    starts = run_starts(bucket[order])
+    # Any one block can carry the roster; varying which keeps the buckets even.
+    rosters = [roster.tobytes() if block == name % len(starts) else None for block in range(len(starts))]
+    return pa.record_batch(
+        {
+            "bucket": bucket[order[starts]].astype(np.int32),
+            "batch": np.full(len(starts), name),
+            "roster": pa.array(rosters, pa.binary()),
+            "holders": _blocks(holders[order], starts),
+            "shingles": _blocks(shingles[order], starts),
+        }
+    )
+
+
+def _answer(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Settle one bucket's claims, and answer each block. A holder is told from others by its block's place."""
+    senders, claims, received = [], [], 0
+    for some in blocks:
+        holders, shingles = (_unpacked(some[name]) for name in ("holders", "shingles"))
+        places = np.repeat(received + np.arange(len(some)), holders.lengths)
+        claims.append((shingles.values, places << 32 | holders.values))
+        senders.append(some.select(["batch", "roster"]).take(np.arange(len(some))))
+        received += len(some)
+        if sum(len(shingles) for shingles, _ in claims) > 2 * BUCKET_SHINGLES:
+            claims = [_sole_holders(claims)]
+    _, holders = _sole_holders(claims)
+    holders, counts = np.unique(holders[holders != _SHARED], return_counts=True)
+    starts = np.searchsorted(holders >> 32, np.arange(received))
+    answers = pa.concat_batches(senders).append_column("holders", _blocks(holders, starts))
+    yield answers.append_column("counts", _blocks(counts, starts))
+
+
+def _add_up(answers: pa.Table) -> pa.Table:
+    roster = Ragged.of_bytes(answers["roster"].combine_chunks().drop_null()[:1]).values.view(np.int64)
+    holders, counts = (_unpacked(answers[name].combine_chunks()).values for name in ("holders", "counts"))
+    private = np.bincount(holders, counts, len(roster))[: len(roster)].astype(np.int64)
+    return pa.table({"owner": roster[private > 0], "private": private[private > 0]})
+
+
+def _sole_holders(claims: Iterable[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """From shingles and their holders, each distinct shingle and its one holder, or ``_SHARED``."""
+    shingles, holders = map(np.concatenate, zip(*claims, strict=True))
     order = np.argsort(shingles)
-    shingles, owners = shingles[order], owners[order]
+    shingles, holders = shingles[order], holders[order]
     starts = run_starts(shingles)
-    contested = np.flatnonzero((shingles[1:] == shingles[:-1]) & (owners[1:] != owners[:-1]))
-    sole = owners[starts]
+    contested = np.flatnonzero((shingles[1:] == shingles[:-1]) & (holders[1:] != holders[:-1]))
+    sole = holders[starts]
     sole[np.searchsorted(starts, contested, "right") - 1] = _SHARED
     return shingles[starts], sole
+
+
+def _blocks(numbers: np.ndarray, starts: np.ndarray) -> pa.Array:
+    """The low 32 bits of the numbers, as one cell from each start to the next."""
+    return Ragged(numbers.astype(np.int32), np.append(starts, len(numbers))).to_binary().cast(pa.binary())
+
+
+def _unpacked(blocks: pa.Array) -> Ragged:
+    return Ragged.of_bytes(blocks).view(np.int32)
