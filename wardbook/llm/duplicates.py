@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from wardbook.llm.tables import stored
 from wardbook.operators.components import connected_components
-from wardbook.operators.joins import lookup_join
 
 LINKS = "node long, root long, links long"
 
@@ -22,12 +21,11 @@ def row_key(row_id: Column, content: Column) -> Column:
     return F.struct(row_id.isNull().alias("lacks_id"), row_id.alias("id"), F.xxhash64(row_id, content).alias("hash"))
 
 
-def nodes_of(members: DataFrame, *shared: str) -> DataFrame:
-    """A stored row per fingerprint: a ``node`` number, its ``copies``, their lowest ``key`` and ``shared`` columns."""
+def nodes_of(members: DataFrame, **aggregates: Column) -> DataFrame:
+    """A stored row per fingerprint: a ``node`` number, its ``copies``, their lowest ``key`` and the ``aggregates``."""
     copies = members.where(F.col("fingerprint").isNotNull()).groupBy("fingerprint")
-    nodes = copies.agg(
-        F.count("*").alias("copies"), F.min("key").alias("key"), *[F.first(name).alias(name) for name in shared]
-    )
+    aggregates |= {"copies": F.count("*"), "key": F.min("key")}
+    nodes = copies.agg(*[aggregate.alias(name) for name, aggregate in aggregates.items()])
     # A task that is run again gets the same fingerprints, and by sorting them gives them the same numbers.
     return stored(nodes.sortWithinPartitions("fingerprint").withColumn("node", F.monotonically_increasing_id()))
 
@@ -62,6 +60,7 @@ def with_components(members: DataFrame, nodes: DataFrame, links: DataFrame) -> D
     component = F.coalesce("component", "node").alias("component")
     linked = stored(joined.select("fingerprint", "key", n_links, component).where("n_links > 0"))
     leaders = stored(linked.groupBy("component").agg(F.min("key").alias("leader")))
-    led = stored(lookup_join(linked, leaders, ["component"]).select("fingerprint", "n_links", "leader"))
-    labelled = lookup_join(members, led, ["fingerprint"], "left")
+    # Both joins have freshly shuffled sides, so adaptive execution splits a huge component or group of copies.
+    led = linked.join(leaders, "component").select("fingerprint", "n_links", "leader")
+    labelled = members.join(led, "fingerprint", "left")
     return labelled.withColumns({"n_links": F.zeroifnull("n_links"), "leader": F.coalesce("leader", "key")})

@@ -107,7 +107,7 @@ def embedding_components(
         F.when(has_direction, fingerprint).alias("fingerprint"),
         vector.alias("vector"),
     )
-    nodes = nodes_of(members, "vector")
+    nodes = nodes_of(members, vector=F.first("vector"))
     plan = CollisionPlan.calibrate(min_cosine, recall, projections, nodes.count() / cell_rows, seed)
 
     tiles = _tiled(nodes, plan, stripe_rows=2 * cell_rows).repartition(shuffle_partitions(nodes), *_TILE)
@@ -154,7 +154,9 @@ def _tiled(nodes: DataFrame, plan: CollisionPlan, stripe_rows: int) -> DataFrame
             cells[lengths == length] = np.column_stack([plan.cells(units, each) for each in range(plan.cuttings)])
         return lists_of(cells)
 
-    located = stored(nodes.select("node", "copies", "vector", F.size("vector").alias("length"), cells_of("vector").alias("cells")))
+    located = stored(
+        nodes.select("node", "copies", "vector", F.size("vector").alias("length"), cells_of("vector").alias("cells"))
+    )
     placed = located.select("node", "copies", "vector", "length", F.posexplode("cells").alias("cutting", "cell"))
     sizes = placed.groupBy(*_CELL).agg(F.ceil(F.count("*") / stripe_rows).alias("stripes"))
     striped = lookup_join(placed, stored(sizes.where("stripes > 1")), _CELL, "left").fillna(1, "stripes")

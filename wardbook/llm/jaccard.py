@@ -11,7 +11,8 @@ more than it overlaps the union, so a group is opened only for the documents who
    passage that a third of the corpus quotes brings none together.
 5. Where two groups meet, each member is bounded against the other union, and those that qualify are compared.
 
-The grouping only decides the cost. The links are exact, up to collisions of 64-bit hashes.
+The grouping only decides the cost. The links are exact, up to collisions of 64-bit hashes. Counts are combined
+before each shuffle and stored before they are joined back, so that adaptive execution can split a hot key.
 """
 
 from collections.abc import Iterator
@@ -28,12 +29,12 @@ from wardbook.llm.private_shingles import count_private_shingles
 from wardbook.llm.shingles import fingerprints, shingle_sets
 from wardbook.llm.tables import id_of, quotient, stored, text_of, whole_row
 from wardbook.llm.token_groups import GROUP, TokenGroup
-from wardbook.operators.joins import lookup_join, shuffle_partitions, tiled_join
+from wardbook.operators.joins import lookup_join, tiled_join
 
 SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
 GROUP_MEMBERS = 512
-GROUP_SHINGLES = 1 << 20
+GROUP_BYTES = 8 << 20
 
 _SKETCH_SHINGLES = 12
 _FLAT_KEY = ["key_id", "key_hash"]
@@ -91,15 +92,17 @@ def _labelled(
     if width < 1 or not 0 < min_similarity <= 1:
         raise ValueError("A shingle needs at least one word, and min_similarity must be above 0 and at most 1.")
     threshold = Fraction(min_similarity).limit_denominator(1_000_000)
-    texts = docs.select(row_key(id_of(id_column), text_of(text_column)).alias("key"), text_of(text_column).alias("text"))
+    texts = docs.select(
+        row_key(id_of(id_column), text_of(text_column)).alias("key"), text_of(text_column).alias("text")
+    )
     members = stored(_summaries(texts, width))
-    nodes = nodes_of(members, "n_shingles", "sketch")
+    nodes = nodes_of(members, n_shingles=F.first("n_shingles"), sketch=F.first("sketch"), bytes=F.max("bytes"))
 
     contenders = stored(_contenders(texts, nodes, width, threshold))
     groups = stored(_token_groups(texts, _grouped(contenders, group_members), width))
     outward = stored(_outward_parts(groups, threshold))
     links = _links_within(groups, threshold).union(_links_between(outward, threshold))
-    return with_components(members.drop("sketch"), nodes, links)
+    return with_components(members.drop("sketch", "bytes"), nodes, links)
 
 
 def _summaries(texts: DataFrame, width: int) -> DataFrame:
@@ -113,6 +116,7 @@ def _summaries(texts: DataFrame, width: int) -> DataFrame:
             yield pa.record_batch(
                 {
                     "key": batch["key"],
+                    "bytes": Ragged.of_bytes(batch["text"]).lengths,
                     "n_shingles": sizes,
                     "fingerprint": pa.StructArray.from_arrays(halves, ["low", "high"], mask=pa.array(sizes == 0)),
                     "sketch": Ragged.of_rows([each[:_SKETCH_SHINGLES] for each in sets]).to_lists(),
@@ -120,7 +124,7 @@ def _summaries(texts: DataFrame, width: int) -> DataFrame:
             )
 
     key = texts.schema["key"].dataType.simpleString()
-    fields = f"key {key}, n_shingles long, fingerprint struct<low: long, high: long>, sketch array<long>"
+    fields = f"key {key}, bytes long, n_shingles long, fingerprint struct<low: long, high: long>, sketch array<long>"
     return texts.mapInArrow(summarize, fields)
 
 
@@ -138,39 +142,41 @@ def _reaches(part: Column, whole: Column, threshold: Fraction) -> Column:
 
 
 def _grouped(contenders: DataFrame, group_members: int) -> DataFrame:
-    """The contenders, each with a ``group`` of about ``group_members`` and ``GROUP_SHINGLES`` at most.
+    """The contenders, each with a ``group`` of about ``group_members`` and ``GROUP_BYTES`` of text at most.
 
     A node's anchor is the lowest hash in its sketch that is about as frequent as the sketch's median. That is
     neither one of its own edits nor a line that everybody quotes, so near copies tend to agree on it.
     """
-    sketched = contenders.select("node", F.explode("sketch").alias("shingle"))
-    frequencies = stored(sketched.groupBy("shingle").agg(F.count("*").alias("frequency")))
-    weighed = lookup_join(sketched, frequencies, ["shingle"]).groupBy("node")
+    node = ["node", "key", "copies", "bytes"]
+    sketched = contenders.select(*node, F.explode("sketch").alias("shingle"))
+    repeated = stored(sketched.groupBy("shingle").agg(F.count("*").alias("frequency")).where("frequency > 1"))
+    weighed = sketched.join(repeated, "shingle", "left").fillna(1, "frequency").groupBy(*node)
     ranked = weighed.agg(F.sort_array(F.collect_list(F.struct("frequency", "shingle"))).alias("ranked"))
     median = F.get("ranked", quotient(F.size("ranked"), 2).cast("int"))["frequency"]
     typical = F.filter("ranked", lambda each: (2 * each["frequency"] > median) & (each["frequency"] <= 2 * median))
-    anchors = ranked.select("node", F.array_min(typical["shingle"]).alias("anchor"))
-    anchored = stored(contenders.drop("sketch").join(anchors, "node"))
+    anchored = stored(ranked.select(*node, F.array_min(typical["shingle"]).alias("anchor")))
 
-    load = F.greatest(F.count("*") / group_members, F.sum("n_shingles") / GROUP_SHINGLES)
+    load = F.greatest(F.count("*") / group_members, F.sum("bytes") / GROUP_BYTES)
     crowded = stored(anchored.groupBy("anchor").agg(F.ceil(load).alias("parts")).where("parts > 1"))
     split = lookup_join(anchored, crowded, ["anchor"], "left").fillna(1, "parts")
-    return split.withColumn("group", F.xxhash64("anchor", F.pmod("fingerprint.high", "parts")))
+    return split.withColumn("group", F.xxhash64("anchor", F.pmod("key.hash", "parts")))
 
 
 def _token_groups(texts: DataFrame, grouped: DataFrame, width: int) -> DataFrame:
     """Each ``group`` with its ``members``, a ``TokenGroup`` made from one text per node."""
 
-    def build(rows: pa.Table) -> pa.Table:
-        sets = [each for batch in bounded_batches(rows.to_batches()) for each in shingle_sets(batch["text"], width)]
-        members = TokenGroup.of_sets(rows["node"].to_numpy(), rows["copies"].to_numpy(), sets)
-        return pa.table({"group": rows["group"][:1], "members": members.to_cell()})
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+        for batch in batches:
+            for group, listed in zip(batch["group"].to_pylist(), batch["listed"], strict=True):
+                nodes, copies, own_texts = listed.values.flatten()
+                members = TokenGroup.of_sets(nodes.to_numpy(), copies.to_numpy(), shingle_sets(own_texts, width))
+                yield pa.table({"group": [group], "members": members.to_cell()})
 
-    wanted = stored(grouped.select(*_flat(F.col("key")), "group", "node", "copies"))
+    wanted = grouped.select(*_flat(F.col("key")), "group", "node", "copies")
     # Hashing the few wanted keys spares a sort of all texts.
     found = texts.select(*_flat(F.col("key")), "text").join(wanted.hint("shuffle_hash"), _FLAT_KEY)
-    once = found.groupBy("group", "node", "copies").agg(F.first("text").alias("text"))
-    return _spread(once, "group").groupBy("group").applyInArrow(build, f"group long, members {GROUP}")
+    listed = found.groupBy("group").agg(F.collect_set(F.struct("node", "copies", "text")).alias("listed"))
+    return listed.mapInArrow(lambda batches: gathered(build(batches)), f"group long, members {GROUP}")
 
 
 def _outward_parts(groups: DataFrame, threshold: Fraction) -> DataFrame:
@@ -190,8 +196,9 @@ def _outward_parts(groups: DataFrame, threshold: Fraction) -> DataFrame:
 
     matrix = groups.select("group", F.posexplode("members.union").alias("column", "shingle"))
     contested = stored(matrix.groupBy("shingle").agg(F.count("*").alias("holders")).where("holders > 1"))
-    entries = lookup_join(matrix, contested, ["shingle"])
-    shared = _spread(entries, "group").groupBy("group").agg(F.collect_list(F.struct("column", "holders")).alias("shared"))
+    shared = matrix.join(contested, "shingle").groupBy("group").agg(
+        F.collect_list(F.struct("column", "holders")).alias("shared")
+    )
     fields = f"group long, members {GROUP}, probes array<long>, smallest long, largest long"
     return groups.join(shared, "group").mapInArrow(lambda batches: gathered(reduce(batches)), fields)
 
@@ -219,12 +226,8 @@ def _links_between(outward: DataFrame, threshold: Fraction) -> DataFrame:
         & _reaches(F.col("left_largest"), F.col("right_smallest"), threshold)
         & _reaches(F.col("right_largest"), F.col("left_smallest"), threshold)
     )
-    pairs = stored(meetings.select("left", "right").distinct())
+    pairs = meetings.select("left", "right").distinct()
     for name in ("left", "right"):
-        pairs = lookup_join(pairs, outward.select(*side(name, "members")), [name])
-    return pairs.mapInArrow(compare, LINKS)
-
-
-def _spread(rows: DataFrame, key: str) -> DataFrame:
-    """``rows`` in a fixed number of partitions, which adaptive execution will not merge for being few in bytes."""
-    return rows.repartition(shuffle_partitions(rows), key)
+        pairs = pairs.join(outward.select(*side(name, "members")), name)
+    # Pairs of a group that meets many others have been gathered by the join, and are dealt out again.
+    return pairs.hint("rebalance", "left", "right").mapInArrow(compare, LINKS)
