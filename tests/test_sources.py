@@ -13,7 +13,7 @@ from wardbook.plans.catalog import measures_of
 from wardbook.plans.facts import unpivot_legacy_outcomes, unpivot_penalty_program, unpivot_scored_topics
 from wardbook.plans.hospitals import clean_directory
 from wardbook.session import setting
-from wardbook.sources.csv_files import WHOLE_FILE_BYTES, read_csv_text
+from wardbook.sources.csv_files import read_csv_text
 from wardbook.sources.downloads import Downloads, discover_metric_columns, read_extract_records
 from wardbook.sources.extracts import Extracts
 from wardbook.sources.layouts import COMPLICATIONS, SCORED_TOPICS
@@ -79,17 +79,18 @@ def test_new_columns_become_measures_and_metadata_does_not(spark, tmp_path):
     ]
 
 
-@pytest.fixture(params=[0, WHOLE_FILE_BYTES], ids=["in splits", "whole files"])
-def read_csv(spark, request):
-    """Reads CSV in one of the two ways, with splits so small that records reach across them."""
+@pytest.fixture
+def read_csv(spark):
+    """Reads CSV with splits so small that records reach across them."""
     with setting(spark, "spark.sql.files.maxPartitionBytes", "1500"):
-        yield lambda path: read_csv_text(spark, str(path), whole_file_bytes=request.param)
+        yield lambda path, **options: read_csv_text(spark, str(path), **options)
 
 
 @pytest.mark.parametrize("ending", ["\n", "\r\n"])
 def test_csv_rows_come_back_whole_and_in_order(tmp_path, read_csv, ending):
     chance = random.Random(0)
     texts = ["007", " a ", "a,b", 'the "x"', "x\\", "a\nb", '\n\n","\n', '"\n', "a\rb", "#", None, "long\n" * 30]
+    texts += ["x\r\ny", "\r\n", "z\r"]
     rows = [(chance.choice(texts), str(n), chance.choice(texts)) for n in range(700)] + [("x", "700", "y\n" * 2000)]
     for name, part in {"a 1.csv": rows[:9], "b%.csv": rows[9:600], "c.csv": [], "d.csv": rows[600:]}.items():
         with open(tmp_path / name, "w", newline="", encoding="utf-8-sig") as file:
@@ -99,7 +100,16 @@ def test_csv_rows_come_back_whole_and_in_order(tmp_path, read_csv, ending):
     assert len({row[0] for row in found}) == len(rows)
 
 
-@pytest.mark.filterwarnings("ignore:.*stray quotes")
+def test_single_line_records_are_read_in_splits_to_the_same_rows(tmp_path, read_csv):
+    lines = "".join(f'{n},"a, ""b"""' + ("\n", "\r\n")[n % 2] for n in range(1, 1000))
+    folder = csv_folder(tmp_path, one=f"\ufeffn,text\r\n{lines}", two="n,text\n\n1,")
+    whole = rows_of(read_csv(folder))
+    assert rows_of(read_csv(folder, single_line=True)) == whole and len(whole) == 1000
+    assert all(int(n) == record_no for n, *_, record_no in whole)
+    with pytest.raises(LayoutError, match="line by line"):
+        read_csv(csv_folder(tmp_path, three='n,text\n1,"a\nb"'), single_line=True)
+
+
 @pytest.mark.parametrize("strays", [['5" pipe'], ['5"', '6"']])
 def test_stray_quotes_swallow_no_rows(tmp_path, read_csv, strays):
     (tmp_path / "a.csv").write_text("a,b\n" + "".join(f"1,{stray}\n2,x\n" for stray in strays) + '3,"y\nz"')
@@ -107,9 +117,25 @@ def test_stray_quotes_swallow_no_rows(tmp_path, read_csv, strays):
     assert [text for _, text in rows_of(read_csv(tmp_path), "row_no", "b")] == expected
 
 
-def test_files_with_different_headers_are_refused(tmp_path, read_csv):
-    with pytest.raises(Exception, match="header"):
-        read_csv(csv_folder(tmp_path, one="a,b\n1,2\n", two="b,a\n2,1\n")).collect()
+@pytest.mark.parametrize(
+    ("texts", "message"),
+    [
+        (["a,b\n1,2\n", "b,a\n2,1\n"], "another header"),
+        ([",a,b\n0,1,2\n", ",b,a\n0,2,1\n"], "another header"),
+        (["a,b\r1,2\r3,4\r"], "lone CR"),
+        (["a,b\n1,2,3\n"], "more fields"),
+        (["a, a\n1,2\n"], "more than once"),
+        ([""], "no header"),
+    ],
+)
+def test_files_that_cannot_be_read_faithfully_are_refused(tmp_path, read_csv, texts, message):
+    with pytest.raises(LayoutError, match=message):
+        read_csv(csv_folder(tmp_path, **{f"file{n}": text for n, text in enumerate(texts)}))
+
+
+def test_headers_are_compared_by_name_and_not_by_spelling(tmp_path, read_csv):
+    folder = csv_folder(tmp_path, one="a,b\n1,2\n", two='"a"," b"\r\n3,4\r\n')
+    assert rows_of(read_csv(folder), "a", "b", "csv_record_no") == [("1", "2", 1), ("3", "4", 1)]
 
 
 def test_a_row_without_its_number_is_refused(tmp_path, read_csv):

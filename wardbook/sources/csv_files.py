@@ -1,117 +1,122 @@
-"""Reading headed CSV files as text, in row order, however large they are.
+"""Reading headed CSV files as text, in row order, with Spark's own reader.
 
-Addresses hold line breaks, and Spark gives each file that may have those to a single task. A large file
-is therefore read as plain lines, which any number of tasks can share. Only a line with an odd number of
-quotes opens or closes a record of several lines, so those few lines are paired up in order, and the
-lines of each pair are joined again before the records are parsed.
+Fields may stand in double quotes and then hold commas, doubled quotes and line breaks, which are kept as they
+are. Records end in LF or CRLF. What cannot be read faithfully is an error.
 """
 
-import warnings
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from wardbook.functions import csv_text
+from wardbook.functions.cells import WHITE_SPACE, strip
+from wardbook.functions.csv_text import has_odd_quotes
 from wardbook.operators.columns import LayoutError
-from wardbook.operators.joins import attach, lookup_join
-from wardbook.operators.ordering import with_place
+from wardbook.storage import files
 from wardbook.storage.scratch import materialize
 
 ROW_NO = "row_no"
+# Where a row stands in a delivery that has no row numbers: its file, and its place among the records, from 1.
+TRACE_COLUMNS = ("csv_file", "csv_record_no")
 
-# Files up to this size are read whole, one per task.
-WHOLE_FILE_BYTES = 256 << 20
+_QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
 
-_DIALECT = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
-_MAX_ROWS_PER_FILE = 1 << 42
-_MAX_ROWS_PER_TASK = 1 << 33
 
-
-def read_csv_text(spark: SparkSession, path: str, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
+def read_csv_text(spark: SparkSession, path: str, single_line: bool = False) -> DataFrame:
     """A file, or a folder of files with the same header, with every cell as text so that zeros survive.
 
-    Unless the files have a ``row_no`` column, one is added that rises by file name and place in the file.
+    The text is parsed once, into a scratch table, since jobs scan a table several times and few columns at a
+    time. Columns without a header are left out. Unless the files have a ``row_no`` column, they get one that
+    rises by file name and place in the file, and the ``TRACE_COLUMNS``.
+
+    Any line break might lie in a field, so each file is parsed by one task. If its records are known to be
+    ``single_line``, which is checked, any number of tasks share a file.
     """
-    schema = spark.read.options(header=True, multiLine=True, **_DIALECT).csv(path).schema
-    listing = spark.read.format("binaryFile").load(path).select(_file(), "length")
-    rows = None
-    if not listing.where(F.col("length") > whole_file_bytes).isEmpty():
-        rows = _read_in_splits(spark, path, schema)
-    if rows is None:
-        rows = _read_whole_files(spark, path, schema)
-
-    if ROW_NO in schema.names:
-        row_no = F.coalesce(F.col(ROW_NO).try_cast("long"), F.raise_error(f"A row of {path} has no {ROW_NO}."))
-    else:
-        files = with_place(listing.select("_file", F.lit(path).alias("path")), ["path"], ["_file"])
-        rows = attach(rows, files.selectExpr("_file", "place AS _file_no"), ["_file"])
-        row_no = (F.col("_file_no") - 1) * _MAX_ROWS_PER_FILE + F.col("_place")
-    return rows.withColumn(ROW_NO, row_no).drop("_file", "_file_no", "_place")
-
-
-def has_no_header(column: str) -> bool:
-    """Whether a name is one that Spark makes up for a CSV column without a header, such as ``_c0``."""
-    return column.startswith("_c") and column[2:].isdigit()
-
-
-def _file() -> Column:
-    return F.col("_metadata.file_path").alias("_file")
-
-
-def _read_whole_files(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    # Spark can refuse a file whose header differs from the first, but only if all columns have names.
-    by_position = any(map(has_no_header, schema.names))
-    rows = spark.read.options(header=True, multiLine=True, enforceSchema=by_position, **_DIALECT).csv(path, schema)
-    return rows.select("*", _file(), (F.monotonically_increasing_id() % _MAX_ROWS_PER_TASK + 1).alias("_place"))
-
-
-def _read_in_splits(spark: SparkSession, path: str, schema: StructType) -> DataFrame | None:
-    """The rows, read line by line; None if stray quotes make it impossible to tell where records end."""
-    lines = _numbered_lines(spark, path)
-    marks = with_place(lines.where(csv_text.has_odd_quotes(F.col("line"))), ["_file"], ["_place"])
-    line, opens = F.col("line"), F.col("place") % 2 == 1
-    mended = F.when(opens, F.concat(line, F.lit('"'))).otherwise(F.concat(F.lit('"'), line, F.lit("\n")))
-    if not marks.where((F.col("group_size") % 2 == 1) | ~csv_text.is_well_formed(mended, F.lit(len(schema)))).isEmpty():
-        warnings.warn(f"{path} has stray quotes, so each of its files is read by one task.", stacklevel=3)
+    if not files.exists(spark, path):
+        raise FileNotFoundError(f"{path} does not exist.")
+    ending = _required_ending(spark, path, single_line)
+    # Naming a separator keeps the parser from rewriting quoted line breaks.
+    options = {**_QUOTING, "multiLine": not single_line, "lineSep": ending or "\n"}
+    header = _header(spark, path, options)
+    records = materialize(_records(spark, path, options, header, ends_may_vary=ending is None))
+    splits = _checked_splits(records)
+
+    cells = [F.col(f"cell_{n}").alias(name) for n, name in enumerate(header) if name not in ("", ROW_NO)]
+    if ROW_NO in header:
+        row_no = F.col(f"cell_{header.index(ROW_NO)}").try_cast("long")
+        numbered = F.coalesce(row_no, F.raise_error(f"A row of {path} has no {ROW_NO}."))
+        return records.where("NOT is_header").select(*cells, numbered.alias(ROW_NO))
+    place = F.col("serial") - F.col("first_serial")
+    traced = records.join(splits, ["csv_file", "split"]).withColumn("csv_record_no", F.col("before_in_file") + place)
+    return traced.where("csv_record_no > 0").select(*cells, (F.col("before") + place).alias(ROW_NO), *TRACE_COLUMNS)
+
+
+def _required_ending(spark: SparkSession, path: str, single_line: bool) -> str | None:
+    """How all records must end, if they must end alike.
+
+    As a rule, records can be split at LF and a CR that is left at the end of a cell dropped. But if a quoted cell
+    ends in a CR of its own, the two could not be told apart, and records are taken to end as the header does.
+    """
+    lines, line = spark.read.text(path, lineSep="\n"), F.col("value")
+    is_broken = has_odd_quotes(line) if single_line else F.lit(False)
+    quoted_returns, broken = lines.agg(F.count_if(line.contains('\r"')), F.count_if(is_broken)).first()
+    if broken:
+        raise LayoutError(f"{path} has a line break in a field or a stray quote, so it cannot be read line by line.")
+    if not quoted_returns:
         return None
-
-    spans = marks.groupBy("_file", F.ceil(F.col("place") / 2)).agg(
-        F.min("_place").alias("_start"), F.max("_place").alias("_end")
-    )
-    pieces = materialize(spans.select("_file", "_start", F.explode(F.sequence("_start", "_end")).alias("_place")))
-    rejoined = (
-        lines.join(pieces, ["_file", "_place"])
-        .groupBy("_file", F.col("_start").alias("_place"))
-        .agg(F.array_join(F.sort_array(F.collect_list(F.struct("_place", "line")))["line"], "\n").alias("line"))
-    )
-    records = lines.join(pieces, ["_file", "_place"], "left_anti").unionByName(rejoined)
-    return _parse_records(records.withColumn("line", F.rtrim("line", F.lit("\r"))).where("line != ''"), schema)
-
-
-def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Every ``line`` with its ``_file`` and its ``_place`` there, from 0."""
-    lines = materialize(
-        spark.read.text(path, lineSep="\n").select(
-            _file(),
-            F.col("_metadata.file_block_start").alias("split"),
-            F.monotonically_increasing_id().alias("serial"),
-            F.col("value").alias("line"),
+    return "\r\n" if lines.first().value.endswith("\r") else "\n"
+
+
+def _header(spark: SparkSession, path: str, options: dict) -> list[str]:
+    """The stripped names in the first record of one of the files."""
+    first = spark.read.options(**options).csv(path).first()
+    if not first:
+        raise LayoutError(f"{path} has no header.")
+    names = [(cell or "").strip(WHITE_SPACE) for cell in first]
+    if any("\r" in name.replace("\r\n", "") for name in names):
+        raise LayoutError(f"The records of {path} end in a lone CR; only LF and CRLF can be read.")
+    if repeated := sorted({name for name in names if name and names.count(name) > 1}):
+        raise LayoutError(f"The header of {path} has the columns {repeated} more than once.")
+    return names
+
+
+def _records(spark: SparkSession, path: str, options: dict, header: Sequence[str], ends_may_vary: bool) -> DataFrame:
+    """All records, headers included, with their cells by position and any ``surplus`` field."""
+    columns = [f"cell_{n}" for n in range(len(header))]
+    parsed = spark.read.options(**options).csv(path, ", ".join(f"{name} string" for name in (*columns, "surplus")))
+    if ends_may_vary:
+        filled = parsed.where(~F.col("cell_0").eqNullSafe("\r"))
+        parsed = filled.selectExpr(
+            *[rf"nullif(trim(TRAILING '\r' FROM {name}), '') AS {name}" for name in parsed.columns]
         )
+    names = F.transform(F.array(*columns), lambda cell: F.coalesce(strip(cell), F.lit("")))
+    # The first cell alone tells nearly every record from a header.
+    is_header = (F.coalesce(strip("cell_0"), F.lit("")) == header[0]) & (names == F.lit(list(header)))
+    return parsed.select(
+        "*",
+        is_header.alias("is_header"),
+        F.col("_metadata.file_path").alias("csv_file"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("serial"),
     )
-    splits = lines.groupBy("_file", "split").agg(F.min("serial").alias("first"), F.count("*").alias("size"))
-    earlier = F.sum("size").over(Window.partitionBy("_file").orderBy("split")) - F.col("size")
-    offsets = materialize(splits.select("_file", "split", (earlier - F.col("first")).alias("offset")))
-    return lines.join(offsets, ["_file", "split"]).selectExpr("_file", "serial + offset AS _place", "line")
 
 
-def _parse_records(records: DataFrame, schema: StructType) -> DataFrame:
-    """The cells of all records after each file's first, which must be the same header everywhere."""
-    firsts = records.groupBy("_file").agg(
-        F.min("_place").alias("_header"), F.min_by(F.xxhash64("line"), "_place").alias("_hash")
+def _checked_splits(records: DataFrame) -> DataFrame:
+    """For each piece of a file that a task has read, how many records come before it in its file and in all."""
+    splits = records.groupBy("csv_file", "split").agg(
+        F.min("serial").alias("first_serial"),
+        F.count("*").alias("records"),
+        F.min_by("is_header", "serial").alias("opens_with_header"),
+        F.count("surplus").alias("overlong"),
     )
-    headers = materialize(firsts)
-    if headers.select("_hash").distinct().count() > 1:
-        raise LayoutError("The files of one extract have different headers.")
-    body = lookup_join(records, headers, ["_file"]).where("_place > _header")
-    return body.withColumn("cells", F.from_csv("line", schema.toDDL(), _DIALECT)).select("cells.*", "_file", "_place")
+
+    def earlier(window) -> Column:
+        return F.sum("records").over(window) - F.col("records")
+
+    # The windows see one row per split.
+    in_file, in_all = Window.partitionBy("csv_file").orderBy("split"), Window.orderBy("csv_file", "split")
+    splits = materialize(splits.withColumns({"before_in_file": earlier(in_file), "before": earlier(in_all)}))
+    if odd := splits.where("before_in_file = 0 AND NOT opens_with_header OR overlong > 0").first():
+        fault = "a record with more fields than the header" if odd.overlong else "another header than the other files"
+        raise LayoutError(f"{odd.csv_file} has {fault}.")
+    return splits

@@ -1,7 +1,8 @@
 """The raw extracts, with their columns named alike and their keys worked out."""
 
+import re
 import threading
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,13 +11,14 @@ from pyspark.sql import functions as F
 from wardbook.functions.cells import WHITE_SPACE, padded_id, present, slug
 from wardbook.operators.columns import computed_once, quoted, require_columns, union_all, with_optional
 from wardbook.session import concurrently
-from wardbook.sources.csv_files import ROW_NO, has_no_header
+from wardbook.sources.csv_files import ROW_NO, TRACE_COLUMNS, read_csv_text
 from wardbook.sources.layouts import PLACEHOLDER_HEADER, Layout, column_name, header_of
 from wardbook.sources.tables import read_table
 
 
 def _is_named(header: str) -> bool:
-    is_placeholder = has_no_header(header) or header.startswith(PLACEHOLDER_HEADER)
+    """False for a blank header, and for the names that spreadsheets and Spark make up for one."""
+    is_placeholder = re.fullmatch("_c[0-9]+", header) or header.startswith(PLACEHOLDER_HEADER)
     return bool(column_name(header)) and not is_placeholder
 
 
@@ -29,7 +31,9 @@ class Extract:
         self.layout = layout
         self.raw = table.selectExpr(*[f"{quoted(old)} AS {quoted(new)}" for old, new in columns.items()])
         require_columns(self.raw, [ROW_NO, *map(layout.column, layout.required_headers)], layout.table)
-        self.metrics = layout.metric_columns([name for name in columns.values() if name != ROW_NO])
+        self.metrics = layout.metric_columns(
+            [name for name in columns.values() if name not in (ROW_NO, *TRACE_COLUMNS)]
+        )
         self._published_headers = {new: headers[old] for old, new in columns.items() if headers[old] != new}
 
     @property
@@ -80,6 +84,11 @@ class Extracts:
     def in_folder(cls, spark: SparkSession, data_dir: str) -> "Extracts":
         return cls(spark, lambda table: read_table(spark, data_dir, table))
 
+    @classmethod
+    def in_files(cls, spark: SparkSession, paths: Mapping[str, str], single_line: Collection[str] = ()) -> "Extracts":
+        """Extracts as CSV files at the ``paths`` of their tables; those in ``single_line`` are read in splits."""
+        return cls(spark, lambda table: read_csv_text(spark, paths[table], table in single_line))
+
     def __getitem__(self, layout: Layout) -> Extract:
         return self.each([layout])[0]
 

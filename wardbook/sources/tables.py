@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardbook.sources.csv_files import read_csv_text
 from wardbook.storage import files
-from wardbook.storage.scratch import materialize
 
 
 def parquet_path(data_dir: str, table: str) -> str:
@@ -12,13 +11,10 @@ def parquet_path(data_dir: str, table: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """``<table>.parquet`` if the folder has it, otherwise ``<table>.csv``; each a file or a folder.
-
-    Jobs scan a table several times and few columns at a time, so CSV is parsed once, into scratch Parquet.
-    """
+    """``<table>.parquet`` if the folder has it, otherwise ``<table>.csv``; each a file or a folder."""
     parquet, csv = parquet_path(data_dir, table), files.join(data_dir, f"{table}.csv")
     if files.exists(spark, parquet):
         return spark.read.parquet(parquet)
     if files.exists(spark, csv):
-        return materialize(read_csv_text(spark, csv))
+        return read_csv_text(spark, csv)
     raise FileNotFoundError(f"Found neither {parquet} nor {csv}.")
