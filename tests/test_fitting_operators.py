@@ -5,13 +5,14 @@ import math
 import numpy as np
 import pytest
 
-from tests.comparing import assert_same_rows, rows_of
+from tests.comparing import rows_of
 from wardbook.operators.bootstrap import resampled_means
 from wardbook.operators.columns import small_table
 from wardbook.operators.cross_tables import rake, ridge_effects
 from wardbook.operators.kmeans import fit_kmeans
 from wardbook.operators.logistic import adapt_to_base_rates
 from wardbook.operators.moments import Moments
+from wardbook.operators.sums import addends, totals
 
 BINS = "team string, value double, frequency bigint"
 
@@ -29,26 +30,28 @@ def test_resamples_keep_their_size_and_follow_the_binomial_law(spark, chunk_plac
         assert np.bincount(drawn, minlength=6) / 6000 == pytest.approx(law, abs=0.02)
 
 
-def test_raking_with_joins_gives_the_same_weights_as_in_one_task(spark):
+def test_raking_scales_rows_and_columns_in_turn(spark):
     cells = small_table(
         spark,
         [("a", "x", 3, 10, 12), ("a", None, 1, 10, 8), (None, "x", 2, 10, 12), (None, None, 5, 10, 8)],
         "state string, kind string, members bigint, state_total bigint, kind_total bigint",
     )
     margins = {"state": "state_total", "kind": "kind_total"}
-    raked = rake(cells, margins, sweeps=2)
-    assert_same_rows(rake(cells, margins, sweeps=2, cells_per_task=0), raked)
-    assert sum(row.weight * row.members for row in raked.collect() if row.kind == "x") == pytest.approx(12)
+    members, weights = np.array([[5, 2], [1, 3]]), np.ones((2, 2))
+    for _ in range(7):
+        weights *= 10 / (weights * members).sum(axis=1, keepdims=True)
+        weights *= [8, 12] / (weights * members).sum(axis=0)
+    assert [row[-1] for row in rows_of(rake(cells, margins, sweeps=7))] == pytest.approx(weights.ravel(), rel=1e-12)
 
 
-@pytest.mark.parametrize("cells_per_task", [0, 100])
-def test_ridge_effects_solve_the_normal_equations(spark, cells_per_task):
+@pytest.mark.parametrize("factors", [["state", "kind"], ["kind", "state"]])
+def test_ridge_effects_solve_the_normal_equations(spark, factors):
     cells = [("a", "x", 4000, 900.0), ("a", "y", 1, -2.0), ("b", "x", 2, -1.0), ("b", "y", 3000, -897.0)]
     design = np.array([[level in cell[:2] for level in "abxy"] for cell in cells], dtype=float)
     members, excess = np.array([cell[2:] for cell in cells]).T
     expected = np.linalg.solve(design.T * members @ design + np.eye(4), design.T @ excess)
     table = small_table(spark, cells, "state string, kind string, members bigint, excess double")
-    effects = rows_of(ridge_effects(table, ["state", "kind"], cells_per_task))
+    effects = rows_of(ridge_effects(table, factors))
     assert [effect for _, effect in effects] == pytest.approx(expected, abs=1e-11)
 
 
@@ -62,13 +65,13 @@ def test_regression_copes_with_constant_and_collinear_inputs(spark):
     assert slopes[2] == 0 and 0.99 < explained < 1
 
 
-def test_kmeans_finds_a_tiny_remote_cluster_that_its_summary_could_miss(spark):
+def test_kmeans_finds_a_tiny_remote_cluster_however_the_points_are_partitioned(spark):
     chance = np.random.default_rng(0)
     spots = np.concatenate([chance.normal(centre, 0.2, (size, 2)) for centre, size in ((-1, 2000), (1, 2000), (40, 2))])
     points = small_table(spark, [(f"{n:04d}", *spot) for n, spot in enumerate(spots)], "id string, x double, y double")
-    fit = fit_kmeans(points, "xy", 3, summary_points=100)
+    fit = fit_kmeans(points, "xy", 3)
     assert sorted(fit.sizes) == [2, 2000, 2000]
-    assert (fit_kmeans(points.repartition(7), "xy", 3, summary_points=100).means == fit.means).all()
+    assert (fit_kmeans(points.repartition(7), "xy", 3).means == fit.means).all()
 
 
 def test_probabilities_adapt_to_each_kinds_own_base_rate(spark):
@@ -80,3 +83,15 @@ def test_probabilities_adapt_to_each_kinds_own_base_rate(spark):
     ]
     adapted = adapt_to_base_rates(small_table(spark, rows, "is_rare boolean, risk double"), "risk", ["is_rare"], 0.5)
     assert dict(rows_of(adapted.groupBy("is_rare").avg())) == pytest.approx({True: 0.05, False: 0.7}, abs=0.025)
+
+
+def test_exact_sums_survive_any_order_and_a_huge_value_taken_out_again(spark):
+    values = [
+        *np.random.default_rng(0).normal(size=1000) * 10.0 ** np.arange(-5, 5).repeat(100), 0.0, 5e-324, 2 - 2e-16
+    ]
+    rows = small_table(spark, [("a", value) for value in [*values, None]], "team string, value double")
+    huge = small_table(spark, [("a", 1.7e308), ("b", 1.0)], "team string, value double")
+    [(_, total, members)] = plain = rows_of(totals(addends(rows, ["team"], "value"), ["team"]))
+    assert (total, members) == (pytest.approx(math.fsum(values), rel=1e-14), len(values))
+    parts = addends(rows.union(huge).repartition(7), ["team"], "value").union(addends(huge, ["team"], "value", -1))
+    assert rows_of(totals(parts, ["team"])) == plain

@@ -1,101 +1,77 @@
-"""Iterative fits on a cross table, such as states by hospital types.
+"""Fits on a cross table, such as states by hospital types.
 
-Spark reduces the rows to the table's cells first, so the iterations never touch the rows. A table of
-ordinary size is then iterated within one task. A larger one is iterated with joins, to the same result.
+Spark reduces the rows to the table's cells first, so the fitting never touches the rows.
 """
 
 from collections.abc import Mapping, Sequence
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardbook.operators.columns import union_all
-from wardbook.operators.joins import attach
+from wardbook.operators.columns import small_table
 from wardbook.storage.scratch import materialize
 
-CELLS_PER_TASK = 500_000
+# The normal equations that are left for the smaller factor take 32 MB at this size.
+MAX_COUPLED_LEVELS = 2048
 
-# Conjugate gradients stop once the squared residual has fallen to this share of what it was.
-_CONVERGED = 1e-28
-_MAX_STEPS = 10_000
+_SWEEPS_PER_JOB = 5
 
 
-def rake(cells: DataFrame, margins: Mapping[str, str], sweeps: int, cells_per_task: int = CELLS_PER_TASK) -> DataFrame:
+def rake(cells: DataFrame, margins: Mapping[str, str], sweeps: int) -> DataFrame:
     """Add a ``weight`` per member to cells of ``members``, by iterative proportional fitting.
 
     ``margins`` maps each grouping column to the column with its group's target total. Starting from 1,
-    every sweep scales the weights to meet each margin in turn.
+    every sweep scales the weights to meet each margin in turn. A window sees one row or column of the table.
     """
-
-    def sweep_in_one_task(table: pd.DataFrame) -> pd.DataFrame:
-        weight, members = table["weight"].to_numpy(), table["members"].to_numpy()
-        groups = {column: pd.factorize(table[column], use_na_sentinel=False)[0] for column in margins}
-        for column, target in list(margins.items()) * sweeps:
-            weight = weight * table[target].to_numpy() / np.bincount(groups[column], weight * members)[groups[column]]
-        return table.assign(weight=weight)
-
-    cells = materialize(cells.withColumn("weight", F.lit(1.0)))
-    if cells.count() <= cells_per_task:
-        return cells.groupBy().applyInPandas(sweep_in_one_task, cells.schema)
-    for column, target in list(margins.items()) * sweeps:
-        totals = cells.groupBy(column).agg(F.sum(F.col("weight") * F.col("members")).alias("_total"))
-        scaled = attach(cells, totals, [column]).withColumn("weight", F.col("weight") * F.col(target) / F.col("_total"))
-        cells = materialize(scaled.drop("_total"))
+    cells = cells.withColumn("weight", F.lit(1.0))
+    for sweep in range(sweeps):
+        if sweep % _SWEEPS_PER_JOB == 0:
+            cells = materialize(cells)
+        for column, target in margins.items():
+            reached = F.sum(F.col("weight") * F.col("members")).over(Window.partitionBy(column))
+            cells = cells.withColumn("weight", F.col("weight") * F.col(target) / reached)
     return cells
 
 
-def ridge_effects(cells: DataFrame, factors: Sequence[str], cells_per_task: int = CELLS_PER_TASK) -> DataFrame:
+def ridge_effects(cells: DataFrame, factors: Sequence[str]) -> DataFrame:
     """The ``effect`` of each ``level`` of two additive factors, by least squares plus the squared effects.
 
     A cell has a level of each of the two ``factors``, as text that is unique across both, its number of
     ``members`` and the ``excess`` by which their values add up to more than the baseline.
+
+    Given one factor's effects, each level of the other has its own in closed form. So Spark eliminates the
+    factor with more levels, however many, and sums what remains of the normal equations. These are solved
+    directly, with no iteration that could stop short.
     """
-    cells = materialize(cells)
-    # The normal equations: (members + 1) * effect + the partners' effects, once per member = excess.
-    links = union_all(
-        cells.select(F.col(own).alias("level"), F.col(other).alias("partner"), "members", "excess")
-        for own, other in (factors, reversed(factors))
+    levels = dict(zip(factors, cells.agg(*map(F.count_distinct, factors)).first(), strict=True))
+    coupled, eliminated = sorted(factors, key=levels.get)
+    if levels[coupled] > MAX_COUPLED_LEVELS:
+        raise ValueError(f"One of the factors must have at most {MAX_COUPLED_LEVELS} levels, but they have {levels}.")
+    cells = cells.select(F.col(coupled).alias("level"), F.col(eliminated).alias("group"), "members", "excess")
+
+    solved = small_table(cells.sparkSession, _solve(_reduced_equations(cells)), "level string, effect double")
+    unexplained = F.sum(F.col("excess") - F.col("members") * F.col("effect")) / (F.sum("members") + 1)
+    return solved.union(cells.join(F.broadcast(solved), "level").groupBy("group").agg(unexplained))
+
+
+def _reduced_equations(cells: DataFrame) -> DataFrame:
+    """The Schur complement, without the penalty: an ``entry`` per two levels, and a ``target`` on the diagonal."""
+    groups = cells.groupBy("group").agg(
+        (F.sum("members") + 1).alias("diagonal"),
+        F.sum("excess").alias("excess"),
+        F.collect_list(F.struct("level", "members", "excess")).alias("cells"),
+    )
+    paired = groups.withColumn("a", F.explode("cells")).withColumn("b", F.explode("cells"))
+    return paired.groupBy(F.col("a.level").alias("row"), F.col("b.level").alias("column")).agg(
+        F.expr("sum(if(a.level = b.level, a.members, 0) - a.members / diagonal * b.members) AS entry"),
+        F.expr("sum(if(a.level = b.level, a.excess - a.members / diagonal * excess, 0)) AS target"),
     )
-    if cells.count() <= cells_per_task:
-        return links.groupBy().applyInPandas(_solve_in_one_task, "level string, effect double")
-    return _solve_with_joins(links)
-
-
-def _solve_in_one_task(links: pd.DataFrame) -> pd.DataFrame:
-    """Conjugate gradients, preconditioned with the diagonal."""
-    level, names = pd.factorize(links["level"], sort=True)
-    partner, members = names.get_indexer(links["partner"]), links["members"].to_numpy()
-    diagonal, residual = np.bincount(level, members) + 1, np.bincount(level, links["excess"])
-    effect, direction = np.zeros(len(names)), residual / diagonal
-    error = start = residual @ direction
-    for _ in range(_MAX_STEPS):
-        if not error > _CONVERGED * start:
-            break
-        image = diagonal * direction + np.bincount(level, members * direction[partner])
-        step = error / (direction @ image)
-        effect, residual = effect + step * direction, residual - step * image
-        earlier, error = error, residual @ (residual / diagonal)
-        direction = residual / diagonal + error / earlier * direction
-    return pd.DataFrame({"level": names, "effect": effect})
-
-
-def _solve_with_joins(links: DataFrame) -> DataFrame:
-    """The same steps with the vectors held as columns of a table."""
-    effect, residual, diagonal, direction, image = map(F.col, ("effect", "residual", "diagonal", "direction", "image"))
-    levels = links.groupBy("level").agg((F.sum("members") + 1).alias("diagonal"), F.sum("excess").alias("residual"))
-    state = materialize(levels.withColumns({"effect": F.lit(0.0), "direction": residual / diagonal}))
-    error = start = state.agg(F.sum(residual * direction)).first()[0]
-    for _ in range(_MAX_STEPS):
-        if not error > _CONVERGED * start:
-            break
-        partners = links.join(state.select(F.col("level").alias("partner"), direction), "partner")
-        pull = partners.groupBy("level").agg(F.sum(F.col("members") * direction).alias("pull"))
-        pulled = state.join(pull, "level").withColumn("image", diagonal * direction + F.col("pull"))
-        state = materialize(pulled.drop("pull"))
-        step = error / state.agg(F.sum(direction * image)).first()[0]
-        state = state.withColumns({"effect": effect + step * direction, "residual": residual - step * image})
-        earlier, error = error, state.agg(F.sum(residual * residual / diagonal)).first()[0]
-        state = state.withColumn("direction", residual / diagonal + error / earlier * direction)
-    return state.select("level", "effect")
+
+
+def _solve(equations: DataFrame) -> list[tuple[str, float]]:
+    row, column, entry, target = (each.to_numpy() for each in equations.toArrow().columns)
+    names = np.unique(row)
+    row, column, matrix = np.searchsorted(names, row), np.searchsorted(names, column), np.eye(len(names))
+    matrix[row, column] += entry
+    return list(zip(names, np.linalg.solve(matrix, np.bincount(row, target)).tolist(), strict=True))

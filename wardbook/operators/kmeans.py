@@ -1,10 +1,11 @@
 """K-means whose result does not depend on how the rows are partitioned.
 
-MLlib seeds from a sample that changes with the partitioning, and each restart costs it a full fit. Here
-the restarts run on a small weighted summary of the points (a lightweight coreset: Bachem, Lucic and
-Krause, 2018), and Spark then refines the best of them on all points.
+MLlib seeds from a sample that changes with the partitioning, and each restart costs it a full fit. Here all
+restarts share their passes over all points: first for k-means++ seeds, drawn by hashes of the ids, and then for
+Lloyd's steps, until none gains much any more. The best is then refined by itself. Only centres are collected.
 """
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -12,10 +13,10 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SUMMARY_POINTS = 4096
+RESTARTS = 16
 
-_RESTARTS = 20
 _MAX_PASSES = 100
+_SETTLED_GAIN = 0.005
 _SETTLED_SHARE = 0.01
 
 
@@ -37,17 +38,17 @@ class Clustering:
         return F.sqrt(_squared_distances(self.axes, self.means)[cluster])
 
 
-def fit_kmeans(
-    points: DataFrame, axes: Sequence[str], k: int, seed: int = 0, summary_points: int = SUMMARY_POINTS
-) -> Clustering:
+def fit_kmeans(points: DataFrame, axes: Sequence[str], k: int, seed: int = 0, restarts: int = RESTARTS) -> Clustering:
     """Up to ``k`` non-empty clusters of a non-empty table of ``id`` and standardised ``axes``.
 
     Refinement ends when at most 1% of the points are nearer to another cluster's mean than to their own.
     """
-    sample, weights = _summarise(points, axes, summary_points, seed)
-    random = np.random.default_rng(seed)
-    restarts = [_fit_locally(sample, weights, min(k, len(sample)), random) for _ in range(_RESTARTS)]
-    centres = min(restarts, key=lambda fit: fit[0])[1]
+    candidates, costs = _seeds(points, axes, k, seed, restarts), np.inf
+    for _ in range(_MAX_PASSES):
+        earlier, (costs, candidates) = costs, _improve(points, axes, candidates)
+        if (earlier - costs <= _SETTLED_GAIN * costs).all():
+            break
+    centres = candidates[costs.argmin()]
     current, _ = _assign(points, axes, centres, centres)
     for _ in range(_MAX_PASSES):
         refined, moved = _assign(points, axes, current.means, current.centres)
@@ -86,36 +87,44 @@ def _assign(points: DataFrame, axes: Sequence[str], centres: np.ndarray, earlier
     return Clustering(axes, centres[filled], np.array(means), sizes, lowest_ids), sum(moved)
 
 
-def _summarise(points: DataFrame, axes: Sequence[str], size: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
-    """At most ``size`` distinct points with weights that stand for all; remote points are favoured."""
-    spots = points.groupBy(*axes).agg(F.count("*").alias("copies"), F.min(F.xxhash64(F.lit(seed), "id")).alias("hash"))
-    importance = F.col("copies") * (1 + _squared_distances(axes, np.zeros((1, len(axes))))[0] / len(axes))
-    uniform = (F.pmod("hash", F.lit(1 << 40)) + 1) / (1 << 40)
-    ranked = spots.select(*axes, "copies", importance, (importance / uniform).alias("priority"))
-    drawn = np.array(ranked.orderBy(F.desc("priority")).limit(size + 1).collect())
-    threshold = drawn[size, -1] if len(drawn) > size else 0.0
-    copies, importances = drawn[:size, -3], drawn[:size, -2]
-    return drawn[:size, :-3], copies * np.maximum(1.0, threshold / importances)
-
-
-def _fit_locally(
-    points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator
-) -> tuple[float, np.ndarray]:
-    """The cost and centres of one weighted k-means run from k-means++ seeds."""
-    centres, spread = np.empty((k, points.shape[1])), np.full(len(points), np.inf)
-    for chosen in range(k):
-        odds = weights * spread if chosen else weights
-        centres[chosen] = points[random.choice(len(points), p=odds / odds.sum())]
-        spread = np.minimum(spread, ((points - centres[chosen]) ** 2).sum(axis=1))
-
-    cost, norms = np.inf, (points**2).sum(axis=1)
-    for _ in range(_MAX_PASSES):
-        distances = norms + (centres**2).sum(axis=1)[:, None] - 2 * centres @ points.T
-        members = (distances.argmin(axis=0) == np.arange(k)[:, None]) * weights
-        earlier, cost = cost, float((members * distances).sum())
-        if not members.any(axis=1).all():
-            return np.inf, centres
-        if earlier - cost <= 1e-4 * abs(cost):
+def _per_restart(points: DataFrame, axes: Sequence[str], candidates: np.ndarray) -> DataFrame:
+    """Each point once per ``restart``, with its squared ``distances`` to that restart's centres.
+
+    The centres are data and not part of the expression, so all passes run the same generated code.
+    """
+
+    def squared(centre: int) -> str:
+        gaps = [f"({axis} - centres[{centre}][{n}])" for n, axis in enumerate(axes)]
+        return " + ".join(f"{gap} * {gap}" for gap in gaps)
+
+    listed = F.from_json(F.lit(json.dumps(candidates.tolist())), "array<array<array<double>>>")
+    distances = F.expr(f"array({', '.join(map(squared, range(candidates.shape[1])))})").cast("array<double>")
+    repeated = points.select("id", *axes, F.posexplode(listed).alias("restart", "centres"))
+    return repeated.withColumn("distances", distances)
+
+
+def _seeds(points: DataFrame, axes: Sequence[str], k: int, seed: int, restarts: int) -> np.ndarray:
+    """Up to ``k`` distinct points per restart. Each is drawn with odds of its squared distance to the earlier ones.
+
+    The draw is a race: every point waits for an exponential time at that rate, and the first one wins.
+    """
+    seeds = np.empty((restarts, 0, len(axes)))
+    for step in range(k):
+        odds = F.coalesce(F.array_min("distances"), F.lit(1.0))
+        uniform = (F.pmod(F.xxhash64(F.lit(seed), F.lit(step), "restart", "id"), F.lit(1 << 52)) + 0.5) / (1 << 52)
+        racing = _per_restart(points, axes, seeds).where(odds > 0).withColumn("wait", -F.log(uniform) / odds)
+        winners = racing.groupBy("restart").agg(*[F.min_by(axis, "wait") for axis in axes]).collect()
+        if len(winners) < restarts:
             break
-        centres = members @ points / members.sum(axis=1)[:, None]
-    return cost, centres
+        seeds = np.concatenate([seeds, np.array(sorted(winners))[:, None, 1:]], axis=1)
+    return seeds
+
+
+def _improve(points: DataFrame, axes: Sequence[str], candidates: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One of Lloyd's steps for all restarts: the mean squared distance before it, and the centres after it."""
+    nearest = F.array_min("distances")
+    clusters = _per_restart(points, axes, candidates).groupBy("restart", F.array_position("distances", nearest) - 1)
+    found = np.array(clusters.agg(F.count("*"), F.sum(nearest), *[F.round(F.avg(axis), 10) for axis in axes]).collect())
+    (restart, cluster), moved = found[:, :2].astype(int).T, candidates.copy()
+    moved[restart, cluster] = found[:, 4:]
+    return np.round(np.bincount(restart, found[:, 3]) / np.bincount(restart, found[:, 2]), 9), moved

@@ -11,6 +11,7 @@ from wardbook.operators.bootstrap import resampled_means
 from wardbook.operators.correlation import pairwise_moments
 from wardbook.operators.ordering import histogram
 from wardbook.operators.reshape import conditional_aggregates
+from wardbook.operators.sums import addends, totals
 from wardbook.plans.star import Source, Star, open_star
 from wardbook.registry import job
 from wardbook.storage.scratch import materialize
@@ -71,9 +72,10 @@ def penalty_gap_bootstrap(
     """The infection gap between penalised and unpenalised hospitals, with a 95% bootstrap interval."""
     cohort = ["measure_id", "penalised"]
     bins = materialize(histogram(_cohort_values(open_star(spark, source), measures), cohort))
-    observed = bins.groupBy("measure_id").agg(
-        *_per_cohort("n", F.sum, F.col("frequency")),
-        *_per_cohort("total", F.sum, F.col("frequency") * F.col("value")),
+    observed = (
+        totals(addends(bins, cohort, "value", F.col("frequency")), cohort)
+        .groupBy("measure_id")
+        .agg(*_per_cohort("n", F.max, F.col("members")), *_per_cohort("total", F.max, F.col("total")))
     )
     signed_mean = F.when(F.col("penalised"), F.col("mean")).otherwise(-F.col("mean"))
     intervals = (
@@ -90,7 +92,7 @@ def penalty_gap_bootstrap(
             "measure_id",
             "n_yes",
             "n_no",
-            denoised(F.expr("total_yes / n_yes - total_no / n_no"), places=12).alias("mean_gap"),
+            F.expr("total_yes / n_yes - total_no / n_no").alias("mean_gap"),
             F.col("interval")[0].alias("ci_low"),
             F.col("interval")[1].alias("ci_high"),
         )
