@@ -1,12 +1,15 @@
 """Planted successions and renamed measures are found again."""
 
 import random
+from itertools import combinations
 
-from tests.comparing import rows_of
-from tests.samples import listing, scored
+import pytest
+
+from tests.comparing import defined_result, rows_of
+from tests.samples import download, listing, scored
 from wardbook import measures
 from wardbook.linkage.hospitals import facility_identity_clusters, link_renumbered_hospitals
-from wardbook.linkage.measures import map_measures_across_releases
+from wardbook.linkage.measures import CROSSWALK, map_measures_across_releases
 from wardbook.linkage.mergers import MODEL_QUALITY, resolve_hospital_mergers
 from wardbook.storage.warehouse import Warehouse
 
@@ -45,6 +48,9 @@ def test_planted_successions_are_found_and_named(spark, tables, out_dir):
     old += [in_2011("annexe", sites[7] | {"name": sites[7]["name"] + " EAST"})]
     new += [in_2026("moved2", sites[200] | {"address": "9 Oak St"}), in_2026("opened", sites[205])]
     new += [in_2026(f"child{n}", sites[202] | {"name": f"{sites[202]['name']} {n}"}) for n in (1, 2)]
+    units = [sites[208] | {"cases": cases} for cases in ("30", "1900")]
+    old += [in_2011(f"unit_{n}", unit) for n, unit in zip("ab", units, strict=True)]
+    new += [in_2026(f"unit_{n}", unit) for n, unit in zip("dc", units, strict=True)]
     archive = [{"topic": "HAIs", "hospital": f"Name ({facility_id})"} for facility_id in ("moved2", "parent")]
     folder = tables(directory_2011=old, outcomes_2011=old, complications_2026=new, archive_2022=archive)
 
@@ -53,6 +59,8 @@ def test_planted_successions_are_found_and_named(spark, tables, out_dir):
         ("moved1", "moved2", "became", "2011-2022"),
         ("parent", "child1", "split_into", "2022-2026"),
         ("parent", "child2", "split_into", "2022-2026"),
+        ("unit_a", "unit_d", "became", None),
+        ("unit_b", "unit_c", "became", None),
     ]
 
 
@@ -73,16 +81,49 @@ def test_a_phone_that_thousands_share_makes_one_cluster(spark, tables):
     assert rows_of(sizes.count()) == [("000001", 10_000, 10_000)]
 
 
-def test_measures_are_followed_through_two_changes_of_layout(spark, data_dir):
-    proposals = map_measures_across_releases(spark, data_dir).where("proposed").collect()
-    into = {(row.from_measure_id, row.to_release): row.to_measure_id for row in proposals}
-    known = {
-        **dict(measures.ERA_PAIRS.values()),
-        measures.AMI_DEATHS_2022: measures.AMI_DEATHS,
-        "ARCHIVE2022_MORT_30_STK": measures.STROKE_DEATHS,
-        **{f"ARCHIVE2022_{name.upper()}": measure_id for name, measure_id in measures.INFECTION_RATIOS.items()},
+@pytest.mark.parametrize("sample", ["tiny_dir", "data_dir"])
+def test_each_family_of_measures_is_linked_throughout_and_with_nothing_else(spark, request, sample):
+    folder = request.getfixturevalue(sample)
+    links = {
+        ((row[0], row[1]), (row[2], row[3])): row[4:] for row in map_measures_across_releases(spark, folder).collect()
+    }
+    families = {
+        each: [("2026", each), ("downloads", each)] for each in (*measures.HEADLINE_IDS, measures.PNEUMONIA_DEATHS)
     }
-    assert {old: into.get((old, "2026")) for old in known} == known
-    assert into[measures.HF_DEATHS_2011, "2022"] == measures.HF_DEATHS_2022
-    assert into[measures.MRSA_RATIO, "2026_downloads"] == measures.MRSA_RATIO
-    assert (measures.PNEUMONIA_DEATHS_2011, "2022") not in into
+    for name, each in measures.HEADLINE.items():
+        code = name.upper() if name in measures.INFECTION_RATIOS else each.partition("__")[2]
+        families[each].append(("2022", f"ARCHIVE2022_{code}"))
+    for then, now in measures.ERA_PAIRS.values():
+        families[now].append(("2011", then))
+    for family in families.values():
+        assert {link for link in links if set(link) & set(family)} == set(combinations(sorted(family), 2))
+
+    assert len({(old, new[0]) for old, new in links}) == len({(old[0], new) for old, new in links}) == len(links)
+    for (_, old), (_, new) in links:
+        if old.startswith("LEGACY2011_READMISSION"):
+            condition = {"ATTACK": "AMI", "FAILURE": "HF", "PNEUMONIA": "PNEU"}[old.rpartition("_")[2]]
+            assert f"_{condition}__" in new and new.endswith("READMISSION_RATE")
+    facts = defined_result("build_measure_facts", folder).drop_null().to_pylist()
+    then, now = (
+        {row["facility_id"] for row in facts if row["measure_id"] == each} for each in measures.ERA_PAIRS["pneumonia"]
+    )
+    shared, score = links[("2011", measures.PNEUMONIA_DEATHS_2011), ("2026", measures.PNEUMONIA_DEATHS)]
+    assert shared == len(then & now) and 0.3 < score < 1
+
+
+def test_codes_that_were_renamed_beyond_recognition_are_found_by_their_values(spark, tables, out_dir):
+    chance = random.Random(0)
+    scores = {(n, code): chance.uniform(0, 3) for n in range(100) for code in "ABC"}
+    renamed = {"A": "Z_9", "B": "Y_4"}
+    records = [
+        f"{n},{renamed[code]},{score + chance.gauss(0, 0.2)}" for (n, code), score in scores.items() if code in renamed
+    ]
+    unrelated = [f"{n},X_1,{chance.uniform(0, 3)}" for n in range(100)]
+    folder = tables(
+        infections_2026=[scored(str(n), code, score) for (n, code), score in scores.items()],
+        extract_files=[download(1, "\n".join(["Facility ID,Measure ID,Score", *records, *unrelated]))],
+    )
+    map_measures_across_releases(spark, folder, out_dir)
+    assert rows_of(Warehouse(spark, out_dir).read(CROSSWALK).drop("link_score")) == [
+        ("2026", f"HAIS__{old}", "downloads", f"HAIS__{new}", 100) for old, new in renamed.items()
+    ]

@@ -1,15 +1,20 @@
-"""Which measure of one release continues which of another, for repairing reports after a layout change."""
+"""Which measure of one release continues which of another, for repairing reports after a layout change.
 
-from pyspark.sql import Column, DataFrame, SparkSession
+Measures are gathered in chains that hold at most one of each release, and every two members of a chain are
+linked. So links are one-to-one and transitive by construction, and cannot contradict each other.
+"""
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardbook.functions.arithmetic import log_step, rounded
 from wardbook.functions.cells import slug
 from wardbook.functions.labels import look_up
-from wardbook.operators.columns import union_all
+from wardbook.jobs.publishing import publish_tables
+from wardbook.operators.columns import empty_table, union_all
 from wardbook.operators.correlation import pairwise_moments
 from wardbook.operators.dedupe import keep_first
-from wardbook.operators.joins import attach
+from wardbook.operators.joins import attach, lookup_join
 from wardbook.plans.catalog import is_secondary_metric, measures_of
 from wardbook.plans.star import DerivedStar
 from wardbook.registry import job
@@ -18,28 +23,36 @@ from wardbook.session import run_together
 from wardbook.sources.archive import MEASURE_TOPICS, Archive
 from wardbook.sources.downloads import Downloads, fact_precedence
 from wardbook.sources.extracts import Extracts
-from wardbook.sources.layouts import CURRENT_YEAR
+from wardbook.sources.layouts import ARCHIVE, CURRENT_YEAR, OUTCOMES
 from wardbook.storage.scratch import materialize
 
-DOWNLOADS_RELEASE = f"{CURRENT_YEAR}_downloads"
-
-# Clinical terms, each with the other words and codes under which releases have published it.
-SYNONYMS = {
-    "MORTALITY": ("MORT", "DEATH", "DEATHS"),
-    "READMISSION": ("READM", "READMISSIONS"),
-    "AMI": ("HEART_ATTACK",),
-    "HF": ("HEART_FAILURE",),
-    "PNEUMONIA": ("PN", "PNEU"),
-    "STROKE": ("STK",),
-    "CLABSI": ("HAI_1",),
-    "CAUTI": ("HAI_2",),
-    "MRSA": ("HAI_5",),
+CROSSWALK = "measure_crosswalk"
+# Oldest first, which is also how they sort as text.
+RELEASES = (str(OUTCOMES.year), str(ARCHIVE.year), str(CURRENT_YEAR), "downloads")
+
+# What a name can say about a measure: clinical terms, each with its other words and the publisher's codes.
+GLOSSARY = {
+    "condition": {
+        "AMI": ("HEART_ATTACK",),
+        "CAUTI": ("HAI_2",),
+        "CDI": (),
+        "CLABSI": ("HAI_1",),
+        "COPD": (),
+        "HF": ("HEART_FAILURE",),
+        "JOINT": ("HIP", "KNEE"),
+        "MRSA": ("HAI_5",),
+        "PNEUMONIA": ("PN", "PNEU"),
+        "SSI": (),
+        "STROKE": ("STK",),
+    },
+    "outcome": {"MORTALITY": ("MORT", "DEATH", "DEATHS"), "READMISSION": ("READM", "READMISSIONS")},
+    "unit": {"DAYS": (), "NUMBER": ("CASES",), "RATE": ("RATES",), "RATIO": ("SIR",)},
 }
 
-# What is left of a score if a measure would change topic, or turn from a score into a secondary metric.
-OTHER_TOPIC = 0.85
-OTHER_ROLE = 0.5
+# A concordance among this many hospitals counts half.
+HALF_TRUSTED_HOSPITALS = 15
 
+_FEWEST_HOSPITALS = 3
 _TRIMMED_TAIL = 0.005
 
 
@@ -52,15 +65,16 @@ def _terms() -> Column:
     """The distinct words of a measure's code and name, with synonyms made alike and numbers dropped."""
     code = F.regexp_replace("measure_id", r"\A(?:.+?__|[A-Z]+[0-9]{4}_)", "")
     text = slug(F.concat_ws(" ", code, "measure_name"))
-    for term, others in SYNONYMS.items():
+    for term, others in (entry for terms in GLOSSARY.values() for entry in terms.items() if entry[1]):
         text = F.regexp_replace(text, rf"(?<![^_])(?:{'|'.join(others)})(?![^_])", term)
     return F.array_distinct(F.regexp_extract_all(text, F.lit("[0-9]*[A-Z][^_]*"), 0))
 
 
 def _measures_and_values(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Each release's measures that have any fact, and the facts that have a value."""
     star, archive = DerivedStar(Extracts.in_folder(spark, data_dir)), Archive.in_folder(spark, data_dir)
-    year, latest = F.col("file_year").cast("string"), F.lit(DOWNLOADS_RELEASE)
-    yearly_values, yearly_measures, downloaded = run_together(
+    year, latest = F.col("file_year").cast("string"), F.lit(RELEASES[-1])
+    yearly_facts, yearly_measures, downloaded = run_together(
         spark,
         lambda: materialize(_of_release(union_all([star.facts(), archive.facts]), year, "facility_id", "value")),
         lambda: materialize(union_all([star.measures(), measures_of(archive.extract)])),
@@ -74,70 +88,130 @@ def _measures_and_values(spark: SparkSession, data_dir: str) -> tuple[DataFrame,
         is_secondary_metric().alias("is_secondary"),
         _terms().alias("terms"),
     )
-    measures = [
-        _of_release(yearly_measures, year, *description), _of_release(downloaded_measures, latest, *description)
-    ]
-    values = yearly_values.unionByName(_of_release(downloaded, latest, "facility_id", "value"))
-    return materialize(union_all(measures)), values.dropna()
+    facts = yearly_facts.unionByName(_of_release(downloaded, latest, "facility_id", "value"))
+    measures = (
+        _of_release(yearly_measures, year, *description)
+        .union(_of_release(downloaded_measures, latest, *description))
+        .join(facts.select("variable").distinct(), "variable")
+        .withColumns({facet: F.array_intersect(F.lit(list(terms)), "terms") for facet, terms in GLOSSARY.items()})
+    )
+    return materialize(measures), facts.dropna()
 
 
-def _agreement(values: DataFrame, min_hospitals: int) -> DataFrame:
+def _agreement(values: DataFrame) -> DataFrame:
     """Lin's concordance of every two measures from different releases, on values without their far tails.
 
-    Unlike correlation it also asks for the same level, which tells a rate from a count that goes with it.
+    Unlike correlation it also asks for the same level, which tells a rate from a count that goes with it. It is
+    shrunk towards 0 where few hospitals have both values.
     """
     step = log_step("value")
     fences = values.groupBy("variable").agg(F.percentile(step, [_TRIMMED_TAIL, 1 - _TRIMMED_TAIL]).alias("fences"))
     usual = attach(values, fences, ["variable"]).where(step.between(F.col("fences")[0] - 1, F.col("fences")[1] + 1))
-    moments = pairwise_moments(usual.withColumnsRenamed({"facility_id": "entity", "release": "family"}), min_hospitals)
+    moments = pairwise_moments(
+        usual.withColumnsRenamed({"facility_id": "entity", "release": "family"}), _FEWEST_HOSPITALS
+    )
     discord = F.col("squares_a") + F.col("squares_b") + F.col("n") * (F.col("mean_a") - F.col("mean_b")) ** 2
-    return moments.select("a", "b", "n", F.try_divide(2 * F.col("products"), discord).alias("concordance"))
+    trust = F.col("n") / (F.col("n") + HALF_TRUSTED_HOSPITALS)
+    return moments.select("a", "b", (trust * F.try_divide(2 * F.col("products"), discord)).alias("concordance"))
 
 
 def _scored_candidates(measures: DataFrame, agreement: DataFrame) -> DataFrame:
-    """The pairs of measures that share hospitals or an id, with their evidence and ``score``."""
+    """The pairs of an earlier measure ``a`` and a later ``b`` that nothing rules out, each with a ``score``.
+
+    A pair needs the same id, the same condition or some common hospitals. It is ruled out if it would change
+    topic or role, or if the names disagree on something that both state.
+    """
     old = measures.select(F.col("variable").alias("a"), F.struct("*").alias("old"))
     new = measures.select(F.col("variable").alias("b"), F.struct("*").alias("new"))
-    kept_ids = old.join(new, F.expr("old.measure_id = new.measure_id AND a < b")).select("a", "b")
-
-    def unless_same(attribute: str, factor: float) -> Column:
-        return F.when(F.col(f"old.{attribute}") == F.col(f"new.{attribute}"), 1.0).otherwise(factor)
-
-    shared = F.array_size(F.array_intersect("old.terms", "new.terms"))
-    name_similarity = F.zeroifnull(F.try_divide(shared, F.least(F.array_size("old.terms"), F.array_size("new.terms"))))
-    evidence = (name_similarity + F.greatest("concordance", F.lit(0.0))) / 2
-    score = evidence * unless_same("topic", OTHER_TOPIC) * unless_same("is_secondary", OTHER_ROLE)
-    pairs = agreement.join(kept_ids, ["a", "b"], "full").join(old, "a").join(new, "b")
-    return pairs.select(
-        F.col("old.release").alias("from_release"),
-        F.col("old.measure_id").alias("from_measure_id"),
-        F.col("new.release").alias("to_release"),
-        F.col("new.measure_id").alias("to_measure_id"),
-        F.col("n").alias("hospitals"),
-        rounded(name_similarity, 4).alias("name_similarity"),
-        rounded(F.col("concordance"), 4).alias("concordance"),
-        rounded(score, 4).alias("score"),
+
+    def same(attribute: str) -> Column:
+        return F.col(f"old.{attribute}") == F.col(f"new.{attribute}")
+
+    def fits(facet: str) -> Column:
+        return F.arrays_overlap(f"old.{facet}", f"new.{facet}") | (F.size(f"old.{facet}") * F.size(f"new.{facet}") == 0)
+
+    same_subject = same("condition") & same("outcome") & (F.size("old.condition") > 0)
+    named_alike = union_all(
+        old.join(new, test).where("old.release < new.release") for test in (same("measure_id"), same_subject)
+    )
+    pairs = agreement.join(named_alike.select("a", "b").distinct(), ["a", "b"], "full").join(old, "a").join(new, "b")
+
+    # The 2011 file mixes what later became several topics, so there the outcome must stand in for the topic.
+    keeps_topic = F.when(F.col("old.topic") == OUTCOMES.topic, same("outcome")).otherwise(same("topic"))
+    is_possible = keeps_topic & same("is_secondary") & fits("condition") & fits("outcome") & fits("unit")
+    shared_terms = F.try_divide(
+        F.size(F.array_intersect("old.terms", "new.terms")), F.size(F.array_union("old.terms", "new.terms"))
+    )
+    by_name = F.when(same_subject, 0.8 + 0.2 * shared_terms).otherwise(F.zeroifnull(shared_terms))
+    evidence = (by_name + F.greatest("concordance", F.lit(0.0))) / 2
+    score = F.when(same("measure_id"), 1.0).otherwise(F.least(rounded(evidence, 4), F.lit(0.9999)))
+    return pairs.where(same("measure_id") | is_possible).select("old.release", "a", "b", score.alias("score"))
+
+
+def _chains(measures: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Each ``variable`` with its ``chain`` and the ``score`` with which it joined that.
+
+    Going back release by release, a measure joins the chain that it fits best if it is also the best for that
+    chain, and otherwise starts its own. A kept id, which alone scores 1, settles both of its ends first.
+    """
+    of_measure, of_chain = Window.partitionBy("variable"), Window.partitionBy("chain")
+    chains = empty_table(measures.sparkSession, "variable string, chain string, score double")
+    for release in reversed(RELEASES):
+        members = chains.selectExpr("variable AS b", "chain")
+        fits = candidates.where(F.col("release") == release).join(members, "b")
+        fits = fits.groupBy(F.col("a").alias("variable"), "chain").agg(F.max("score").alias("score"))
+        rival = F.greatest(F.max("score").over(of_measure), F.max("score").over(of_chain))
+        free = fits.withColumn("rival", rival).where("score = 1 OR rival < 1")
+        places = [
+            F.row_number().over(end.orderBy(F.desc("score"), "variable", "chain")) for end in (of_chain, of_measure)
+        ]
+        joined = free.withColumn("place", F.greatest(*places)).where("place = 1")
+        arrivals = measures.where(F.col("release") == release).join(joined, "variable", "left")
+        chains = materialize(chains.union(arrivals.select("variable", F.coalesce("chain", "variable"), "score")))
+    return chains
+
+
+def _links(measures: DataFrame, chains: DataFrame, values: DataFrame) -> DataFrame:
+    """Every two members of a chain. A link is as sure as the weakest step from its earlier end to its later."""
+    bit = look_up(F.col("release"), {release: 1 << n for n, release in enumerate(RELEASES)})
+    member = F.struct("release", "measure_id", "score", bit.alias("bit"))
+    listed = measures.join(chains, "variable").groupBy("chain").agg(
+        F.sort_array(F.collect_list(member)).alias("members")
+    )
+    # How many hospitals have values in exactly each set of a chain's releases.
+    patterns = lookup_join(values, chains, ["variable"]).groupBy("chain", "facility_id").agg(
+        F.bit_or(bit).alias("bits")
+    )
+    counted = patterns.groupBy("chain", "bits").count().groupBy("chain").agg(
+        F.collect_list(F.struct("bits", "count")).alias("counts")
+    )
+    return (
+        listed.join(counted, "chain", "left")
+        .select("*", F.posexplode("members").alias("first", "old"))
+        .select("*", F.posexplode("members").alias("last", "new"))
+        .where("first < last")
+        .selectExpr(
+            "old.release AS from_release",
+            "old.measure_id AS from_measure_id",
+            "new.release AS to_release",
+            "new.measure_id AS to_measure_id",
+            "zeroifnull(aggregate(counts, 0L, (n, each) -> n + if(bit_count(each.bits & (old.bit | new.bit)) = 2, "
+            "each.count, 0))) AS shared_hospitals",
+            "array_min(slice(members.score, first + 1, last - first)) AS link_score",
+        )
     )
 
 
 @job
 def map_measures_across_releases(
-    spark: SparkSession, data_dir: str, *, min_hospitals: int = 10, min_score: float = 0.3
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, min_score: float = 0.3
 ) -> DataFrame:
-    """For each measure and each later release, the measure there that most likely continues it.
+    """Write ``measure_crosswalk``: a link from each measure to what continues it in each later release.
 
-    The releases are 2011, 2022, 2026 and the later downloads. A candidate's ``score`` rests equally on
-    how far the names share their terms and how well the values of the same hospitals agree; a measure
-    that kept its id comes first. ``proposed`` marks the links that are the best from both ends.
+    The releases are 2011, 2022, 2026 and the later downloads. A measure that keeps its id continues itself, with
+    a ``link_score`` of 1. Other scores rest equally on how alike the names are and on how well the values of the
+    same hospitals agree, so a code may be renamed freely. ``shared_hospitals`` have a value at both ends.
     """
     measures, values = _measures_and_values(spark, data_dir)
-    candidates = materialize(_scored_candidates(measures, _agreement(values, min_hospitals)))
-    same_id, releases = F.col("from_measure_id") == F.col("to_measure_id"), ["from_release", "to_release"]
-    best_first = [~same_id, -F.col("score"), "from_measure_id", "to_measure_id"]
-    successors = keep_first(candidates, [*releases, "from_measure_id"], best_first)
-    predecessors = candidates.groupBy(*releases, "to_measure_id").agg(
-        F.min_by("from_measure_id", F.struct(*best_first)).alias("predecessor")
-    )
-    proposed = (F.col("predecessor") == F.col("from_measure_id")) & (same_id | (F.col("score") >= min_score))
-    linked = successors.join(predecessors, [*releases, "to_measure_id"])
-    return linked.select(*candidates.columns, proposed.alias("proposed"))
+    candidates = materialize(_scored_candidates(measures, _agreement(values)).where(F.col("score") >= min_score))
+    return publish_tables(spark, out_dir, {CROSSWALK: _links(measures, _chains(measures, candidates), values)})[0]

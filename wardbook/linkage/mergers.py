@@ -8,14 +8,15 @@ learned from these pairs then judges the pairs in which an id closed or opened.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardbook.functions.arithmetic import mean_of_known
+from wardbook.functions.arithmetic import add_up, mean_of_known
 from wardbook.functions.cells import number, padded_id, phone_digits, slug
 from wardbook.jobs.publishing import publish_tables
 from wardbook.measures import ERA_PAIRS
 from wardbook.operators.columns import union_all, with_optional
 from wardbook.operators.dedupe import keep_first
-from wardbook.operators.joins import attach, lookup_join
+from wardbook.operators.joins import lookup_join
 from wardbook.operators.logistic import adapt_to_base_rates, cross_fit, fold_of, held_out_quality, with_probability
+from wardbook.operators.ordering import MAX, MIN, OrderedGroups
 from wardbook.plans.hospitals import best_contact_records, directory_records
 from wardbook.plans.star import DerivedStar
 from wardbook.registry import job
@@ -66,12 +67,12 @@ def _marked(records: DataFrame, other_era: DataFrame) -> DataFrame:
 
 
 def _candidate_pairs(old: DataFrame, new: DataFrame) -> DataFrame:
-    """The pairs that share a clue which, in at least one era, points to a single hospital.
+    """Each holder of a clue with the holders from the other era that are next to it in size and results.
 
-    A merger or a split has one hospital on one side. A clue that many hold in both eras singles out
-    nobody, and its holders are paired through their more telling clues. So pairs grow with the hospitals
-    and not with the square of a town's size. Clues are also counted among just the ids that closed or
-    opened, so that neighbours who stayed do not hide a successor.
+    Where a clue points to a single hospital in one era, as after a merger or before a split, that one is so
+    paired with all holders in the other. Where several hold it in both, such as the units of one site, each
+    meets the likeliest. So pairs grow with the hospitals and not with the square of a town's size. Clues are
+    also followed among just the ids that closed or opened, so that neighbours who stayed do not hide a successor.
     """
 
     def clue(kind: str, *parts: Column | str) -> Column:
@@ -90,16 +91,20 @@ def _candidate_pairs(old: DataFrame, new: DataFrame) -> DataFrame:
         [old.withColumnRenamed("facility_id", "old_id"), new.withColumnRenamed("facility_id", "new_id")]
     )
     circles = F.when(F.col("in_both_eras"), F.lit(["all"])).otherwise(F.lit(["all", "changed"]))
+    results = mean_of_known([F.col(condition) for condition in ERA_PAIRS])
+    place = F.struct("size", results.alias("results"), F.coalesce("old_id", "new_id").alias("id"), "old_id", "new_id")
     holders = materialize(
         records.withColumn("clue", F.explode(F.array_union(fixed, F.coalesce(words, F.array()))))
         .where("clue IS NOT NULL")
-        .select("old_id", "new_id", "clue", F.explode(circles).alias("circle"))
+        .select(place.alias("place"), "clue", F.explode(circles).alias("circle"))
     )
-    sole = {f"sole_{side}": F.when(F.count(side) == 1, F.min(side)) for side in ("old_id", "new_id")}
-    telling = holders.groupBy("clue", "circle").agg(*[value.alias(name) for name, value in sole.items()])
-    paired = attach(holders, telling.dropna(how="all", subset=list(sole)), ["clue", "circle"])
-    pairs = paired.selectExpr("coalesce(old_id, sole_old_id) AS old_id", "coalesce(new_id, sole_new_id) AS new_id")
-    return pairs.dropna().distinct()
+    ordered = OrderedGroups.of(holders, ["clue", "circle"], ["place"])
+    pairs = []
+    for own, other in (("old_id", "new_id"), ("new_id", "old_id")):
+        from_other_era = F.when(F.col("place")[other].isNotNull(), F.col("place"))
+        for scanned in (ordered.before("next", MAX, from_other_era), ordered.after("next", MIN, from_other_era)):
+            pairs.append(scanned.rows.select(f"place.{own}", f"next.{other}"))
+    return materialize(union_all(pairs).dropna().distinct())
 
 
 def _comparisons() -> dict[str, Column]:
@@ -154,6 +159,14 @@ def _training_examples(labelled: DataFrame, old: DataFrame, new: DataFrame) -> D
     return union_all([labelled, moved, neighbours])
 
 
+def _without_crossings(links: DataFrame) -> DataFrame:
+    """The links without those whose two ends each have a closer one, as between different units of one site."""
+    links = links.withColumn("likeness", add_up(map(F.col, _comparisons())))
+    closest = [links.groupBy(end).agg(F.max("likeness").alias(f"closest_to_{end}")) for end in ("old_id", "new_id")]
+    compared = links.join(closest[0], "old_id").join(closest[1], "new_id")
+    return materialize(compared.where("likeness IN (closest_to_old_id, closest_to_new_id)"))
+
+
 def _with_relation(links: DataFrame) -> DataFrame:
     """Name each link by how many links its ends have; an id that lives on is its own heir as well."""
     heirs = links.groupBy("old_id").agg(F.count("*").alias("heirs"))
@@ -195,7 +208,7 @@ def resolve_hospital_mergers(
     learned_share = examples.selectExpr("(count_if(label = 1) + 1) / (count(*) + 2)").first()[0]
     kinds = ["old_lives_on", "new_existed"]
     judged = adapt_to_base_rates(scored.where("label IS NULL"), "probability", kinds, learned_share)
-    links = materialize(judged.where(F.col("probability") > min_probability))
+    links = _without_crossings(materialize(judged.where(F.col("probability") > min_probability)))
     successions = _with_period(_with_relation(links), Archive(extracts[ARCHIVE])).selectExpr(
         "old_id AS old_facility_id", "new_id AS new_facility_id", "relation", "probability", "period"
     )
