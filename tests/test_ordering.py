@@ -11,6 +11,8 @@ from wardbook.operators.columns import small_table
 from wardbook.operators.dedupe import keep_first, keep_last, later_copies
 from wardbook.operators.joins import attach, lookup_join, tiled_join
 from wardbook.operators.ordering import MAX, MIN, SUM, OrderedGroups, histogram, medians, tile_of, with_place
+from wardbook.session import setting
+from wardbook.storage.scratch import materialize
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
 
@@ -97,6 +99,20 @@ def test_equal_rows_of_a_hot_key_are_looked_up_by_many_tasks(spark):
     assert max(rows_of(tasks.where("key = 0").groupBy("task").count(), "count")) <= (1500,)
 
 
+def test_a_hot_key_that_is_gathered_in_one_partition_is_looked_up_by_many_tasks(spark):
+    keys = spark.range(9000).selectExpr("if(id % 3 = 0, 0, id) AS key", "id").repartition(8, "key")
+    tasks = lookup_join(keys, spark.range(9000).toDF("key"), ["key"]).withColumn("task", F.spark_partition_id())
+    assert tasks.where("key = 0").select("task").distinct().count() > 2
+
+
+def test_a_table_that_packs_well_is_not_taken_to_be_small(spark, capsys):
+    wordy = materialize(spark.range(0, 200, numPartitions=1).withColumn("text", F.lit("x" * 1000)))
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "100k"):
+        for table, is_small in ((wordy, False), (wordy.select("id"), True)):
+            lookup_join(spark.range(10), table, ["id"]).explain(extended=True)
+            assert ("strategy=broadcast" in capsys.readouterr().out) == is_small
+
+
 def test_tiled_join_meets_every_pair_once_and_spreads_the_hot_key(rows):
     left, right = rows.select("team", "id"), rows.where("id < 200").selectExpr("team", "id AS other")
     tiled = tiled_join(left, right, ["team"], tile_rows=40)

@@ -15,7 +15,7 @@ from tests.comparing import rows_of
 from wardbook.operators.columns import small_table
 from wardbook.operators.components import connected_components
 from wardbook.operators.correlation import pairwise_moments
-from wardbook.operators.edit_distance import close_texts
+from wardbook.operators.edit_distance import candidate_texts, close_texts
 from wardbook.operators.geo import GREAT_CIRCLE, nearest_places
 from wardbook.operators.neighbors import Cells, nearest_neighbors
 
@@ -48,6 +48,15 @@ def test_close_texts_misses_no_pair_at_any_length(spark, max_edits):
     assert rows_of(close_texts(left, right, ["town"], max_edits)) == rows_of(expected)
 
 
+def test_a_town_full_of_look_alike_names_gives_few_candidates_per_name(spark):
+    chance = random.Random(0)
+    names = [
+        ("hot", f"SAINT_{''.join(chance.choices('BCDFGHKLMNPRSTAEIOU', k=9))}_GENERAL_HOSPITAL") for _ in range(6000)
+    ]
+    left, right = (small_table(spark, half, "town string, text string") for half in (names[:3000], names[3000:]))
+    assert candidate_texts(left, right, ["town"], 3).count() < 20 * 3000
+
+
 def test_components_of_a_chain_a_star_and_a_ring(spark):
     chain = [f"c{n}" for n in range(150)]
     star, ring = [f"s{n}" for n in range(80)], ["r0", "r1", "r2"]

@@ -40,10 +40,9 @@ def pairwise_moments(
     and the ``correlation``, which is null if either variable is constant over the common entities.
     """
     cells = materialize(cells.select("entity", "family", "variable", "value"))
-    entities, variables = cells.agg(F.approx_count_distinct("entity"), F.approx_count_distinct("variable")).first()
-    if variables > block_variables:
-        common = materialize(cells.groupBy("variable").count().where(F.col("count") >= min_entities))
-        cells, variables = lookup_join(cells, common, ["variable"], "left_semi"), common.count()
+    entities = cells.agg(F.approx_count_distinct("entity")).first()[0]
+    common = materialize(cells.groupBy("variable").count().where(F.col("count") >= min_entities))
+    cells, variables = lookup_join(cells, common, ["variable"], "left_semi"), common.count()
     partitions = shuffle_partitions(cells)
     blocks = max(math.ceil(entities / block_entities), min(partitions, entities // 1024), 1)
     bands = max(math.ceil(variables / block_variables), 1)

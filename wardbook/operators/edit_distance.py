@@ -22,6 +22,13 @@ _CHUNKS_PER_TEXT = 16
 
 def close_texts(left: DataFrame, right: DataFrame, block: Sequence[str], max_edits: int) -> DataFrame:
     """The distinct ``left_text``, ``right_text`` and ``distance`` per block, from two tables of ``text``."""
+    distance = F.levenshtein("left_text", "right_text", max_edits)
+    compared = candidate_texts(left, right, block, max_edits).withColumn("distance", distance)
+    return compared.where("distance >= 0").distinct()
+
+
+def candidate_texts(left: DataFrame, right: DataFrame, block: Sequence[str], max_edits: int) -> DataFrame:
+    """The pairs of texts whose distance must be computed, once for each picked chunk that they share."""
     left, right = (_distinct_texts(texts, block) for texts in (left, right))
     signature = [*block, *_CHUNK]
     offered = materialize(_chunks(right, max_edits, slack=max_edits))
@@ -37,14 +44,8 @@ def close_texts(left: DataFrame, right: DataFrame, block: Sequence[str], max_edi
         f"bit_count(left_letters ^ right_letters) <= {2 * max_edits} "
         f"AND bit_count(left_pairs ^ right_pairs) <= {4 * max_edits}"
     )
-    return (
-        tiled_join(of_side(picked, "left"), of_side(offered, "right"), signature)
-        .where(could_match)
-        .withColumn("distance", F.levenshtein("left_text", "right_text", max_edits))
-        .where("distance >= 0")
-        .select(*block, "left_text", "right_text", "distance")
-        .distinct()
-    )
+    pairs = tiled_join(of_side(picked, "left"), of_side(offered, "right"), signature)
+    return pairs.where(could_match).select(*block, "left_text", "right_text")
 
 
 def _distinct_texts(texts: DataFrame, block: Sequence[str]) -> DataFrame:

@@ -1,12 +1,14 @@
 """Joins that stay balanced when one key holds much of the data."""
 
 import math
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardbook.operators.columns import small_table
+from wardbook.functions.arithmetic import add_up
+from wardbook.operators.columns import quoted, small_table
 from wardbook.storage.scratch import materialize
 
 TILE_ROWS = 500
@@ -51,15 +53,26 @@ def lookup_join(rows: DataFrame, stored: DataFrame, on: Sequence[str], how: str
         counted = side.join(hot, bucket == F.col("_bucket"), "left").fillna(1, "_salts")
         return counted.withColumn("_salt", salt).drop("_bucket", "_salts")
 
-    # The input partition tells even equal rows apart, and is the same when a task is run again.
-    spread = salted(rows, F.spark_partition_id() % F.col("_salts"))
+    # A row's content spreads a key that is gathered in one partition, and its partition spreads equal rows. Both
+    # are the same when a task is run again, which the last digits of a computed double need not be.
+    steady = [quoted(name) for name, kind in rows.dtypes if not re.search("double|float|map<", kind)]
+    spread = salted(rows, F.pmod(F.xxhash64(*steady) % F.col("_salts") + F.spark_partition_id(), "_salts"))
     repeated = salted(stored, F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)))
     return join_null_safe(spread, repeated, [*on, "_salt"], how).drop("_salt")
 
 
 def _fits_broadcast(stored: DataFrame) -> bool:
-    estimated_size = stored._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return estimated_size <= stored.sparkSession._jconf.autoBroadcastJoinThreshold()
+    """Whether a table is within the session's threshold by its measured size, not by that of its packed files."""
+    threshold = stored.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").lower()
+    amount, unit = re.match(r"\s*(-?[0-9]+)([kmgtp]?)", threshold).groups()
+    allowed = int(amount) << 10 * "bkmgtp".index(unit)
+
+    def width(name: str, kind: str) -> Column:
+        text = F.to_json(quoted(name)) if "<" in kind else quoted(name) if kind in ("string", "binary") else F.lit("")
+        return 8 + F.zeroifnull(F.octet_length(text)).cast("long")
+
+    size = F.zeroifnull(F.sum(add_up(width(name, kind) for name, kind in stored.dtypes)))
+    return allowed >= 0 and stored.agg(size).first()[0] <= allowed
 
 
 def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str], tile_rows: int = TILE_ROWS) -> DataFrame:

@@ -74,13 +74,11 @@ class OrderedGroups:
     sliced: DataFrame
     by: Sequence[str]
     order: Sequence[str]
-    is_one_slice: bool
 
     @classmethod
     def of(cls, rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> "OrderedGroups":
         sliced = materialize(rows.repartitionByRange(*by, *order).withColumn(_SLICE, F.spark_partition_id()))
-        # Each slice is a file of its own, and adaptive execution merges the slices of a small table.
-        return cls(sliced, by, order, is_one_slice=len(sliced.inputFiles()) <= 1)
+        return cls(sliced, by, order)
 
     @property
     def rows(self) -> DataFrame:
@@ -108,9 +106,6 @@ class OrderedGroups:
             return {prefix + key: fold.aggregate(of).over(window.rowsBetween(*frame)) for key, frame in frames.items()}
 
         rows = self.sliced.withColumns(folds(value, within_run))
-        if self.is_one_slice:
-            return replace(self, sliced=rows.withColumn(name, fold.merge(F.lit(None), F.col(name))))
-
         outer_runs = self._outermost_runs().groupBy(*run).agg(fold.aggregate(value).alias("_run"))
         carried = outer_runs.withColumns(folds(F.col("_run"), across_runs, "_carried_")).drop("_run")
         # At most two runs per partition.

@@ -11,7 +11,7 @@ from wardbook.operators.columns import small_table
 from wardbook.operators.joins import lookup_join
 from wardbook.operators.reshape import melt
 from wardbook.plans.catalog import is_secondary_metric
-from wardbook.plans.star import Source, Star, open_star
+from wardbook.plans.star import Source, open_star
 from wardbook.registry import job
 from wardbook.reports.standard import compare_ownerships
 from wardbook.sources.layouts import COMPLICATIONS, layout_of
@@ -34,8 +34,6 @@ RETIRED_IDS = (
 )
 REPORTED_IDS = (AMI_DEATHS_2011, *HEADLINE_IDS, *RETIRED_IDS)
 
-_FEW_MEASURES = 500
-
 
 def name_matches(pattern: str) -> Column:
     """Whether ``measure_name`` fits a pattern in which ``%`` is any text and only ASCII case is ignored."""
@@ -43,12 +41,6 @@ def name_matches(pattern: str) -> Column:
     return F.col("measure_name").rlike(rf"(?is)\A{'.*'.join(literals)}\z")
 
 
-def _values_of(star: Star, picks: DataFrame) -> DataFrame:
-    """The values of at least the picked measures. If those are few, nothing else is read."""
-    ids = [row.measure_id for row in picks.select("measure_id").take(_FEW_MEASURES + 1)]
-    return star.values(set(ids) if len(ids) <= _FEW_MEASURES else None)
-
-
 @job
 def search_measures_by_name(
     spark: SparkSession, source: Source, *, patterns: Collection[str] = tuple(DEATH_RATE_PATTERNS.values())
@@ -58,7 +50,7 @@ def search_measures_by_name(
     variants = [(pattern, name_matches(pattern)) for pattern in dict.fromkeys(patterns)]
     tested = melt(star.measures(), ["measure_id", "measure_name", "topic"], ["name_pattern", "matches"], variants)
     picks = materialize(tested.where("matches"))
-    figures = _values_of(star, picks).groupBy("measure_id")
+    figures = lookup_join(star.values(), picks.select("measure_id"), ["measure_id"], "left_semi").groupBy("measure_id")
     figures = figures.agg(F.count("*").alias("reported"), F.avg("value").alias("mean_value"))
     return (
         picks.join(figures, "measure_id", "left")
@@ -87,7 +79,7 @@ def ownership_outcomes_by_name(
         catalog = catalog.where(~is_secondary_metric())
     tested = catalog.select("measure_id", *[name_matches(pattern).alias(name) for name, pattern in patterns.items()])
     picks = materialize(tested.where(F.array_contains(F.array(*patterns), True)))
-    values = lookup_join(_values_of(star, picks), picks, ["measure_id"])
+    values = lookup_join(star.facts([layout_of(topic)]), picks, ["measure_id"])
     return compare_ownerships(star, topic, values, {name: F.col(name) for name in patterns}, min_hospitals)
 
 
