@@ -42,3 +42,8 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     """The rows as tuples, in a fixed order with nulls first."""
     rows = (result.select(*columns) if columns else result).collect()
     return sorted(map(tuple, rows), key=lambda row: [(cell is not None, cell) for cell in row])
+
+
+def stored_bytes(folder: str) -> int:
+    """The size of all table files ever written to a warehouse."""
+    return sum(path.stat().st_size for path in Path(folder).rglob("*.parquet"))

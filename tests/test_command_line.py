@@ -1,5 +1,7 @@
 """Options reach the jobs in the types they expect, and mistakes get a plain message."""
 
+from pathlib import Path
+
 import pytest
 
 from tests.comparing import rows_of
@@ -28,7 +30,7 @@ def test_mappings_are_given_as_json_and_the_result_is_shown(spark, tiny_dir, out
 
 def test_a_streams_pace_is_given_as_json(spark, tiny_dir, out_dir):
     main(["stream_latest_scores", tiny_dir, "--out-dir", out_dir, "--pace", '{"partitions": 3}'])
-    assert len(Warehouse(spark, out_dir).folders("streamed/latest_scores")) == 3
+    assert {path.parent.name for path in Path(out_dir).glob("_checkpoints/*/state/0/*/*.changelog")} == {"0", "1", "2"}
 
 
 def test_a_wrong_folder_is_reported_in_one_line(tmp_path, capsys):

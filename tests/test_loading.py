@@ -11,13 +11,14 @@ from tests.comparing import assert_same_rows, defined_result, rows_of
 from tests.samples import listing, scored
 from wardbook.jobs import load
 from wardbook.jobs.export import export_name
+from wardbook.jobs.publishing import loaded_warehouse
 from wardbook.jobs.reporting import UnknownMeasureWarning, run_saved_reports, sql_over_published_tables
 from wardbook.jobs.resume import LoadStopped, load_facts_by_source
 from wardbook.operators.constraints import ConstraintError
 from wardbook.registry import all_jobs
 from wardbook.reports.standard import STANDARD_REPORTS
 from wardbook.schema import FACTS, HOSPITALS, MEASURES, PAYMENT_REDUCTION
-from wardbook.sources.layouts import ALL_SOURCES
+from wardbook.sources.layouts import ALL_SOURCES, PUBLISHED_FILES
 from wardbook.storage.warehouse import Warehouse
 
 DEFINITIONS = {
@@ -88,11 +89,45 @@ def test_a_strict_load_publishes_clean_input_and_refuses_the_rest(spark, tables,
     assert Warehouse(spark, out_dir).read(f"violations/{FACTS.name}").count() == 8
 
 
-def test_a_dimension_is_not_replaced_if_stored_facts_would_lose_their_parent(spark, tables, out_dir):
-    load.build_measure_facts(spark, tables(infections_2026=[scored("1", "A", 1)]), out_dir)
-    with pytest.raises(ConstraintError, match="hospital_measures fail foreign_key.*000001"):
-        load.build_hospital_dimension(spark, tables(directory_2011=[listing("2")]), out_dir)
-    assert HOSPITALS.name not in Warehouse(spark, out_dir)
+@pytest.mark.parametrize("build", [load.build_hospital_dimension, load.build_measure_facts, load_facts_by_source])
+def test_tables_that_no_longer_fit_are_replaced_in_the_same_release(spark, tables, out_dir, build):
+    loaded_warehouse(spark, tables(infections_2026=[scored("1", "A", 1)]), out_dir, [HOSPITALS, FACTS])
+    build(spark, tables(infections_2026=[scored("2", "A", 2)]), out_dir)
+    warehouse = Warehouse(spark, out_dir)
+    assert stored_facts(spark, out_dir) == [("000002", "HAIS__A", 2.0)] and MEASURES.name not in warehouse
+    assert rows_of(warehouse.read(HOSPITALS.name), "facility_id") == [("000002",)]
+
+
+def test_a_table_that_breaks_its_own_key_is_not_published(spark, tables, out_dir, monkeypatch):
+    monkeypatch.setattr(load, "LoadingStar", load.UnrepairedStar)
+    with pytest.raises(ConstraintError, match="hospital_measures fail primary_key.*000001"):
+        load.build_measure_facts(spark, tables(infections_2026=[scored("1", "A", 1)] * 2), out_dir)
+    assert FACTS.name not in Warehouse(spark, out_dir)
+
+
+def test_a_delivery_loads_under_its_own_names_and_the_next_one_overwrites_its_exports(spark, tmp_path, out_dir):
+    for layout in ALL_SOURCES:
+        (tmp_path / PUBLISHED_FILES[layout.table]).write_text(",".join(reversed(layout.required_headers)))
+    first = b'Score, Facility ID ,Measure ID,Facility Name\r\n1,1,A,"Elm\r\nEast"\r\n2,01,a,Elm\r\n3,2,A,Oak\r\n'
+    (tmp_path / PUBLISHED_FILES["infections_2026"]).write_bytes(first)
+    assert rows_of(load.load_published_delivery(spark, str(tmp_path), out_dir)) == [
+        ("000001", "HAIS__A", 2026, 1.0, "A", "Elm\r\nEast", None, None),
+        ("000002", "HAIS__A", 2026, 3.0, "A", "Oak", None, None),
+    ]
+    [rejected] = Warehouse(spark, out_dir).read(load.REJECTED_ROWS).collect()
+    assert (rejected.reason, rejected.csv_record_no) == ("repeated_key", 2)
+    assert rejected.csv_file.endswith(PUBLISHED_FILES["infections_2026"])
+
+    def exported() -> list[tuple]:
+        return rows_of(spark.read.csv(f"{out_dir}/csv/hospitals", header=True, multiLine=True), "facility_id")
+
+    june = {"infections_2026": str(tmp_path / "june.csv")}
+    with pytest.raises(FileNotFoundError, match="june.csv"):
+        load.load_published_delivery(spark, str(tmp_path), out_dir, paths=june)
+    assert exported() == [("000001",), ("000002",)]
+    (tmp_path / "june.csv").write_text("Facility ID,Measure ID,Score\n3,B,4\n")
+    load.load_published_delivery(spark, str(tmp_path), out_dir, paths=june, single_line=["infections_2026"])
+    assert exported() == [("000003",)]
 
 
 def test_a_stopped_load_resumes_without_redoing_or_showing_anything(spark, messy_dir, out_dir):
@@ -127,8 +162,7 @@ def test_a_report_on_an_unknown_measure_warns_and_is_written_empty(spark, publis
     with pytest.warns(UnknownMeasureWarning, match="then_vs_now names HAIS__MRSA_SIR"):
         counts = run_saved_reports(spark, published_dir, out_dir, names=["then_vs_now"], parameters=stale)
     assert rows_of(counts) == [("then_vs_now", 0)]
-    [folder] = Warehouse(spark, out_dir).folders("reports/then_vs_now").values()
-    assert "change_in_rate" in spark.read.parquet(folder).columns
+    assert "change_in_rate" in spark.read.parquet(f"{out_dir}/reports/then_vs_now").columns
     with pytest.raises(LookupError, match="Unknown reports"):
         run_saved_reports(spark, published_dir, names=["now_vs_then"])
 

@@ -2,10 +2,10 @@
 
 import pytest
 
-from tests.comparing import assert_same_rows, defined_result, rows_of
+from tests.comparing import assert_same_rows, defined_result, rows_of, stored_bytes
 from tests.messy import messy_tables
 from tests.samples import day, download, listing, revision, scored
-from wardbook.jobs import revisions
+from wardbook.jobs import merging
 from wardbook.jobs.archive import backfill_beds_and_location, load_archive_snapshot
 from wardbook.jobs.downloads import (
     ingest_extract_files,
@@ -32,7 +32,7 @@ def test_overlapping_batches_in_no_order_give_the_same_as_one(spark, tables, out
     whole = messy_tables(seed=8)
     third = len(whole[feed]) // 3
     for batch in (whole[feed][third:], whole[feed][: 2 * third]):
-        merged = merge(spark, tables(**{**whole, feed: batch}), out_dir).drop("change_kind")
+        merged = merge(spark, tables(**{**whole, feed: batch}), out_dir)
     assert_same_rows(merged, defined_result(merge.__name__, tables(**whole)).select(merged.columns))
     check_written(Warehouse(spark, out_dir))
 
@@ -59,12 +59,58 @@ def test_a_late_older_revision_does_not_revive_a_withdrawn_fact(spark, tables, o
     def lost_cluster(*_):
         raise ConnectionError
 
-    monkeypatch.setattr(revisions, "check_written", lost_cluster)
+    monkeypatch.setattr(merging, "check_changed", lost_cluster)
     with pytest.raises(ConnectionError):
         upsert_score_revisions(spark, tables(score_revisions=[revision(9, "1", 99, 9)]), out_dir)
     assert_same_rows(Warehouse(spark, out_dir).read(FACTS.name), merged.drop("revision_id"))
 
 
+@pytest.mark.parametrize("order", ["revisions downloads revisions", "downloads revisions downloads"])
+def test_every_value_names_the_change_that_wrote_it_in_any_order_of_the_feeds(spark, tables, out_dir, order):
+    page = "Facility ID,Measure ID,Score,Facility Name\n" + "".join(
+        f"{n},A,2{n},New {n}\n" for n in range(1, 6)
+    ) + ",A,1,"
+    infection = {"topic": "HAIs", "measure_id": "A"}
+    folder = tables(
+        directory_2011=[listing("4")],
+        infections_2026=[scored(str(n), "A", 10) for n in (1, 2, 3, 9)],
+        extract_files=[download(7, page, received=5)],
+        score_revisions=[
+            revision(1, "1", 31, 4, **infection),
+            revision(2, "2", 32, 4, **infection, withdrawn=True),
+            revision(3, "3", 33, 5, **infection),
+            revision(4, "4", 34, 6, **infection, withdrawn=True),
+            revision(5, "5", 35, 6, **infection),
+            revision(6, "6", 36, 6, **infection),
+        ],
+    )
+    for feed in order.split():
+        last = {
+            "revisions": upsert_score_revisions, "downloads": refresh_facts_from_files
+        }[feed](spark, folder, out_dir)
+    ids = {"revisions": [None, None, 3, 5, None], "downloads": [7, 7, None, None, None]}[feed]
+    assert [row[3:] for row in rows_of(last)] == list(zip([21.0, 22.0, 33.0, 35.0, 10.0], ids, strict=True))
+
+    warehouse = Warehouse(spark, out_dir)
+    check_written(warehouse)
+    hospitals = rows_of(warehouse.read(HOSPITALS.name), "facility_id", "hospital_name", "in_2011_data", "in_2026_data")
+    assert hospitals[3:5] == [("000004", "New 4", 1, 1), ("000005", "New 5", 0, 1)]
+    assert rows_of(warehouse.read("quarantine/revisions"), "revision_id") == [(6,)]
+    assert rows_of(warehouse.read("quarantine/records"), "record_no", "reason") == [(6, "no_id")]
+
+
+def test_a_few_changes_to_a_large_table_write_a_small_share_of_it(spark, tables, out_dir):
+    loaded = [scored(str(n // 10), f"A{n % 10}", n / 7, facility_name=f"Name {n}") for n in range(200_000)]
+    loaded_warehouse(spark, tables(infections_2026=loaded), out_dir)
+    before = stored_bytes(out_dir)
+    page = "Facility ID,Measure ID,Score,Facility Name\n" + "".join(f"{n}00,A1,5,Renamed\n" for n in range(20))
+    feed = [revision(n, f"{n}77", 5, 1, topic="HAIs", measure_id="A2") for n in range(20)]
+    folder = tables(extract_files=[download(1, page)], score_revisions=feed)
+    merged = merging.merge_downloads_and_revisions(spark, folder, out_dir)
+    assert rows_of(merged.groupBy("origin").count()) == [("download", 20), ("load", 199_960), ("revision", 20)]
+    assert stored_bytes(out_dir) < 1.02 * before
+
+
 def test_downloaded_details_never_replace_a_value_with_a_gap(spark, tables, out_dir):
     header = "Facility ID,Measure ID,Facility Name,State\n"
     folder = tables(
@@ -73,12 +119,12 @@ def test_downloaded_details_never_replace_a_value_with_a_gap(spark, tables, out_
             download(1, header + "1,A,New,N/A\n1,A,Second,\n3,A,,", received=2), download(2, header + "1,A,Stale,AA")
         ],
     )
-    assert rows_of(refresh_hospitals_from_files(spark, folder, out_dir), "facility_id", "change_kind") == [
-        ("000001", "updated"),
-        ("000002", "unchanged"),
-        ("000003", "inserted"),
-    ]
-    assert set(rows_of(refresh_hospitals_from_files(spark, folder, out_dir), "change_kind")) == {("unchanged",)}
+    stored = []
+    for _ in range(2):
+        changes = rows_of(refresh_hospitals_from_files(spark, folder, out_dir), "facility_id", "change_kind")
+        assert changes == [("000001", "updated"), ("000002", "unchanged"), ("000003", "inserted")]
+        stored.append(Warehouse(spark, out_dir).folders(HOSPITALS.name))
+    assert stored[0] == stored[1]
     columns = ("facility_id", "hospital_name", "city", "state", "hospital_type", "in_2011_data", "in_2026_data")
     assert rows_of(Warehouse(spark, out_dir).read(HOSPITALS.name), *columns) == [
         ("000001", "New", "Avon", "AA", "Acute", 1, 1),

@@ -1,13 +1,13 @@
 """Releases, scratch tables and constraints."""
 
+import random
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.comparing import rows_of
-from wardbook.jobs.housekeeping import list_unused_folders
+from wardbook.jobs.housekeeping import compact_tables, list_unused_folders
 from wardbook.operators.columns import small_table
 from wardbook.operators.constraints import ConstraintError, count_violations, require_valid, violating_rows
 from wardbook.schema import FACTS
@@ -38,24 +38,57 @@ def test_the_latest_release_is_found_and_a_stale_writer_is_refused(spark, out_di
 
 
 def test_only_the_named_parts_are_replaced(spark, out_dir):
-    warehouse, part = Warehouse(spark, out_dir), F.col("id") % 3
-    warehouse.put_parts("numbers", spark.range(6), part)
+    warehouse = Warehouse(spark, out_dir)
+    for part in range(3):
+        warehouse.put_part("numbers", str(part), spark.range(part, 6, 3))
     untouched = warehouse.folders("numbers")["0"]
-    assert rows_of(warehouse.put_parts("numbers", spark.range(7, 8), part, replacing=["1", "2"])) == [(0,), (3,), (7,)]
+    warehouse.put_part("numbers", "1", spark.range(7, 8), replacing=["2"])
+    assert rows_of(warehouse.read("numbers")) == [(0,), (3,), (7,)]
     assert warehouse.folders("numbers")["0"] == untouched
 
 
+def test_upserts_act_like_updates_of_a_dictionary_in_few_layers(spark, out_dir):
+    chance, warehouse, expected = random.Random(0), Warehouse(spark, out_dir), dict.fromkeys(range(100), -1)
+    warehouse.overwrite("pairs", small_table(spark, expected.items(), "key int, value int"))
+    for turn, size in enumerate([90, 5, 1, 0, 1, 4, 1, 2]):
+        changes = [(key, turn, chance.random() < 0.4) for key in chance.sample(range(min(8 * size, 120)), size)]
+        warehouse.upsert("pairs", small_table(spark, changes, "key int, value int, deleted boolean"), ["key"])
+        warehouse.publish()
+        expected |= {key: None if deleted else value for key, value, deleted in changes}
+        if turn == 4:
+            compact_tables(spark, out_dir)
+        warehouse = Warehouse(spark, out_dir)
+        assert rows_of(warehouse.read("pairs")) == sorted(pair for pair in expected.items() if pair[1] is not None)
+        read_from = {path.rpartition("/")[0] for path in warehouse.read("pairs").inputFiles()}
+        assert len(read_from) <= (1 if turn == 4 else 4)
+
+
 def test_unused_folders_are_those_that_no_table_reads(spark, out_dir):
     warehouse = Warehouse(spark, out_dir)
-    warehouse.overwrite("reports/numbers", spark.range(1))
-    superseded = list(warehouse.folders("reports/numbers").values())
-    warehouse.overwrite("reports/numbers", spark.range(2))
-    warehouse.put_parts("halves", spark.range(2), F.col("id"))
-    warehouse.put_parts("halves", spark.range(1), F.col("id"), replacing=["0"])
+    warehouse.overwrite("models/numbers", spark.range(1))
+    superseded = list(warehouse.folders("models/numbers").values())
+    warehouse.overwrite("models/numbers", spark.range(2))
+    warehouse.upsert("models/numbers", spark.range(2, 4), ["id"])
+    warehouse.export("reports/numbers", spark.range(1))
     warehouse.publish()
     assert [row.folder for row in list_unused_folders(spark, out_dir).collect()] == superseded
 
 
+@pytest.mark.parametrize("file_format", ["csv", "parquet"])
+def test_an_export_is_overwritten_at_its_fixed_path_on_publishing(spark, out_dir, file_format):
+    def exported() -> list[tuple]:
+        return rows_of(spark.read.load(f"{out_dir}/numbers", file_format, "id long", header=True))
+
+    warehouse, foreign = Warehouse(spark, out_dir), Path(out_dir, "numbers", "_notes.txt")
+    warehouse.export("numbers", spark.range(6, numPartitions=3), file_format)
+    warehouse.publish()
+    foreign.write_text("not part of the export")
+    warehouse.export("numbers", spark.range(7, 8, numPartitions=1), file_format)
+    assert len(exported()) == 6
+    warehouse.publish()
+    assert exported() == [(7,)] and foreign.exists()
+
+
 def test_csv_keeps_awkward_texts_and_every_digit(spark, out_dir):
     # Made-up texts that CSV writers and readers tend to mangle.
     texts = [
@@ -66,7 +99,10 @@ def test_csv_keeps_awkward_texts_and_every_digit(spark, out_dir):
         [(text, n / 7 * 10.0 ** (n * 9), text) for n, text in enumerate(texts, -7)],
         "a string, x double, b string",
     )
-    assert rows_of(Warehouse(spark, out_dir).overwrite("texts", rows, "csv")) == rows_of(rows)
+    warehouse = Warehouse(spark, out_dir)
+    warehouse.export("texts", rows, "csv")
+    warehouse.publish()
+    assert rows_of(warehouse.read("texts")) == rows_of(rows)
 
 
 def test_scratch_tables_lie_in_the_shared_folder(spark):

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.comparing import assert_same_rows, defined_result, rows_of
+from tests.comparing import assert_same_rows, defined_result, rows_of, stored_bytes
 from tests.messy import messy_tables
 from tests.samples import day, deliver, revision, scored
 from wardbook.storage.warehouse import Warehouse
@@ -81,10 +81,28 @@ def test_a_state_that_falls_below_the_minimum_leaves_the_ranking(spark, tables,
         landing = deliver(tmp_path, "score_revisions", [arrival, revision(9, "77", 50, 1)])
         return rows_of(revisions.stream_state_mortality(spark, landing, out_dir, source=loaded))
 
+    assert after(revision(0, "0", "1e300", 0))[0][1] == pytest.approx(2e299)
     assert after(revision(1, "0", 15, 1)) == [("AA", 11.0, 5, 11.0, 0.0, 1)]
     assert after(revision(2, "1", 10, 2, withdrawn=True)) == []
 
 
+@pytest.mark.parametrize("stream", [revisions.stream_latest_scores, revisions.stream_state_mortality])
+def test_a_small_batch_writes_a_small_share_of_a_large_table(spark, tables, tmp_path, out_dir, stream):
+    hospitals, options = range(40_000), {}
+    if stream in FROM_LOADED_FACTS:
+        options["source"] = tables(complications_2026=[scored(str(n), "MORT_30_AMI", n / 7) for n in hospitals])
+    stream(
+        spark,
+        deliver(tmp_path, "score_revisions", [revision(n, str(n), n / 3, 1) for n in hospitals]),
+        out_dir,
+        **options,
+    )
+    before = stored_bytes(out_dir)
+    few = [revision(-n, str(n), 5, 2) for n in hospitals[1::2000]]
+    stream(spark, deliver(tmp_path, "score_revisions", few), out_dir, **options)
+    assert before < stored_bytes(out_dir) < 1.05 * before
+
+
 def test_a_stream_can_start_before_any_file_and_starts_over_after_a_full_refresh(spark, tmp_path, out_dir):
     (tmp_path / "score_revisions.parquet").mkdir()
     assert revisions.stream_clean_revisions(spark, str(tmp_path), out_dir).count() == 0

@@ -3,12 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardbook.jobs.merging import insert_bare_hospitals, insert_new
-from wardbook.jobs.publishing import check_written, ledger_name, loaded_warehouse, write_dimension, write_facts
+from wardbook.jobs.publishing import (
+    check_written,
+    insert_new,
+    ledger_name,
+    loaded_warehouse,
+    withdraw_exports,
+    write_dimension,
+    write_facts,
+)
 from wardbook.plans.catalog import measures_of
 from wardbook.plans.quarantine import rejected_archive_rows
+from wardbook.plans.star import PublishedStar
 from wardbook.registry import job
-from wardbook.schema import FACTS, HOSPITALS, MEASURES
+from wardbook.schema import FACTS, FLAG_COLUMNS, HOSPITALS, MEASURES
 from wardbook.session import run_together
 from wardbook.sources.archive import Archive
 from wardbook.sources.layouts import ARCHIVE, DIRECTORY
@@ -20,7 +28,7 @@ def load_archive_snapshot(spark: SparkSession, data_dir: str, out_dir: str | Non
     """Replace the year 2022 in the stored facts, without touching other years' files, and return that year.
 
     Rows that cannot be used are quarantined. If the warehouse has hospitals and measures, those that
-    only the archive knows are added to them.
+    only the archive knows are added to them; such hospitals are in neither era, and other jobs pass them over.
     """
     archive, warehouse = Archive.in_folder(spark, data_dir), Warehouse(spark, out_dir)
     facts, _ = run_together(
@@ -29,10 +37,12 @@ def load_archive_snapshot(spark: SparkSession, data_dir: str, out_dir: str | Non
         lambda: warehouse.overwrite("quarantine/archive_rows", rejected_archive_rows(archive)),
     )
     if HOSPITALS.name in warehouse:
-        insert_bare_hospitals(warehouse, facts, in_2026_data=False)
+        in_no_era = dict.fromkeys(FLAG_COLUMNS, F.lit(0))
+        insert_new(warehouse, HOSPITALS, facts.select("facility_id").distinct().withColumns(in_no_era))
     if MEASURES.name in warehouse:
         insert_new(warehouse, MEASURES, measures_of(archive.extract))
-    check_written(warehouse, [HOSPITALS, MEASURES, FACTS], topics=[ARCHIVE.topic])
+    check_written(warehouse, [FACTS], topics=[ARCHIVE.topic])
+    withdraw_exports(warehouse)
     warehouse.publish()
     return facts
 
@@ -45,7 +55,7 @@ def backfill_beds_and_location(spark: SparkSession, data_dir: str, out_dir: str
     ownership comes. A warehouse without hospitals is first loaded from the extracts in ``data_dir``.
     """
     warehouse = loaded_warehouse(spark, data_dir, out_dir, [HOSPITALS])
-    ledger, hospitals = ledger_name(HOSPITALS, "archive"), warehouse.read(HOSPITALS.name)
+    ledger, hospitals = ledger_name(HOSPITALS, "archive"), PublishedStar(warehouse).hospitals
     own = F.col("hospital_ownership")
     if ledger in warehouse:
         # An ownership that an earlier backfill filled in is not the hospital's own.
@@ -63,7 +73,8 @@ def backfill_beds_and_location(spark: SparkSession, data_dir: str, out_dir: str
         .drop("own"),
     )
     other_columns = warehouse.read(HOSPITALS.name).drop(*filled.columns[1:])
-    write_dimension(warehouse, HOSPITALS, other_columns.join(filled, "facility_id"))
+    write_dimension(warehouse, HOSPITALS, other_columns.join(filled, "facility_id", "left"))
     check_written(warehouse, [HOSPITALS])
+    withdraw_exports(warehouse)
     warehouse.publish()
     return filled

@@ -1,26 +1,17 @@
 """Checking, staging and merging drops of downloaded CSV files. A bad file never fails a run."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from wardbook.jobs.merging import facts_with_origin, insert_bare_hospitals, insert_new, merge_facts
-from wardbook.jobs.publishing import add_to_quarantine, check_written, ledger_name, loaded_warehouse, write_dimension
-from wardbook.operators.columns import computed_once
-from wardbook.operators.dedupe import keep_first
-from wardbook.operators.joins import lookup_join
+from wardbook.jobs.contacts import contact_changes, merge_contacts
+from wardbook.jobs.merging import DOWNLOAD, id_from, merge_feeds, quarantine_downloads
+from wardbook.jobs.publishing import add_to_quarantine, loaded_warehouse, withdraw_exports
 from wardbook.registry import job
-from wardbook.schema import CONTACT_COLUMNS, FACTS, FLAG_COLUMNS, HOSPITALS, MEASURES
+from wardbook.schema import FACTS, HOSPITALS
 from wardbook.session import run_together
-from wardbook.sources.downloads import TRACED_FACT_COLUMNS, Downloads, fact_precedence
+from wardbook.sources.downloads import TRACED_FACT_COLUMNS, Downloads
 from wardbook.storage.scratch import materialize
 from wardbook.storage.warehouse import Warehouse
 
-ORIGIN = "downloads"
-
-
-def _quarantine_files(warehouse: Warehouse, rejected: DataFrame) -> None:
-    add_to_quarantine(warehouse, "files", rejected, ["file_id"])
-
 
 @job
 def validate_extract_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -33,7 +24,7 @@ def validate_extract_files(spark: SparkSession, data_dir: str, out_dir: str | No
     downloads, warehouse = Downloads.in_folder(spark, data_dir), Warehouse(spark, out_dir)
     statuses = warehouse.overwrite("staged_files", downloads.statuses)
     refused = statuses.where("status != 'ok'").select("file_id", "status")
-    _quarantine_files(warehouse, downloads.files.join(materialize(refused), "file_id"))
+    add_to_quarantine(warehouse, "files", downloads.files.join(materialize(refused), "file_id"), ["file_id"])
     warehouse.publish()
     return statuses
 
@@ -43,11 +34,8 @@ def ingest_extract_files(spark: SparkSession, data_dir: str, out_dir: str | None
     """Write a drop as ``staged_facts`` that trace back to file and record; quarantine what gives none."""
     downloads, warehouse = Downloads.in_folder(spark, data_dir), Warehouse(spark, out_dir)
     facts = downloads.facts.select(*TRACED_FACT_COLUMNS)
-    staged, *_ = run_together(
-        spark,
-        lambda: warehouse.overwrite("staged_facts", facts),
-        lambda: _quarantine_files(warehouse, downloads.rejected_files),
-        lambda: add_to_quarantine(warehouse, "records", downloads.rejected_records, ["file_id", "record_no"]),
+    staged, _ = run_together(
+        spark, lambda: warehouse.overwrite("staged_facts", facts), lambda: quarantine_downloads(warehouse, downloads)
     )
     warehouse.publish()
     return staged
@@ -55,55 +43,14 @@ def ingest_extract_files(spark: SparkSession, data_dir: str, out_dir: str | None
 
 @job
 def refresh_facts_from_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Upsert a drop into the stored facts and return them all, with the ``source_file_id`` of each update.
-
-    The latest file wins, even with a null value. New hospitals and measures are added so that every
-    fact keeps its parents. An empty warehouse is first loaded from the extracts in ``data_dir``.
-    """
-    warehouse, downloads = loaded_warehouse(spark, data_dir, out_dir), Downloads.in_folder(spark, data_dir)
-    precedence = fact_precedence()
-    changes = downloads.facts.withColumn("withdrawn", F.lit(False))
-    topics, _ = run_together(
-        spark,
-        lambda: merge_facts(warehouse, ORIGIN, changes, precedence),
-        lambda: _quarantine_files(warehouse, downloads.rejected_files),
-    )
-    merged = warehouse.read(ledger_name(FACTS, ORIGIN), topics)
-    unlisted = lookup_join(merged, warehouse.read(MEASURES.name), MEASURES.key, "left_anti")
-    run_together(
-        spark,
-        lambda: insert_new(warehouse, MEASURES, keep_first(unlisted, MEASURES.key, precedence)),
-        lambda: insert_bare_hospitals(warehouse, merged, in_2026_data=True),
-    )
-    check_written(warehouse, [HOSPITALS, MEASURES, FACTS], topics)
-    warehouse.publish()
-    return facts_with_origin(warehouse, ORIGIN, F.col("file_id").alias("source_file_id"))
-
+    """Upsert a drop into the stored facts and return them all, with the ``source_file_id`` that wrote each.
 
-def _latest_details(warehouse: Warehouse, downloads: Downloads) -> DataFrame:
-    """Update the ledger of each facility's latest downloaded details, and return it.
-
-    A detail is kept as its ``text`` behind the rank of its record, so the maximum is the one that wins,
-    in whatever order drops are merged.
+    The latest file wins, even with a null value, unless a later correction has been merged. New hospitals and
+    measures are added so that every fact keeps its parents, and contact details are brought up to date. An
+    empty warehouse is first loaded from the extracts in ``data_dir``.
     """
-    rank = ["received_at", "file_id", (-F.col("record_no")).alias("earliness")]
-    ranked = [
-        F.when(F.col(name).isNotNull(), F.struct(*rank, F.col(name).alias("text"))).alias(name)
-        for name in CONTACT_COLUMNS
-    ]
-    offers = downloads.records.select(computed_once(F.col("facility_id")).alias("facility_id"), *ranked)
-    ledger = ledger_name(HOSPITALS, ORIGIN)
-    if ledger in warehouse:
-        offers = offers.unionByName(warehouse.read(ledger))
-    facilities = offers.where("facility_id IS NOT NULL").groupBy("facility_id")
-    return warehouse.overwrite(ledger, facilities.agg(*[F.max(name).alias(name) for name in CONTACT_COLUMNS]))
-
-
-def _contact_changes(before: DataFrame, after: DataFrame) -> DataFrame:
-    details, earlier = F.struct(*CONTACT_COLUMNS), F.col("earlier")
-    change_kind = F.when(earlier.isNull(), "inserted").when(earlier == details, "unchanged").otherwise("updated")
-    compared = after.join(before.select("facility_id", details.alias("earlier")), "facility_id", "left")
-    return compared.select("facility_id", *CONTACT_COLUMNS, change_kind.alias("change_kind"))
+    facts = merge_feeds(loaded_warehouse(spark, data_dir, out_dir), Downloads.in_folder(spark, data_dir), None)
+    return facts.select(*FACTS.columns, id_from(DOWNLOAD).alias("source_file_id"))
 
 
 @job
@@ -111,15 +58,10 @@ def refresh_hospitals_from_files(spark: SparkSession, data_dir: str, out_dir: st
     """Upsert the contact details of a drop into the stored hospitals; a gap never replaces a known value.
 
     Each detail separately takes its latest downloaded value. Returns all hospitals' details with their
-    ``change_kind``. A warehouse without hospitals is first loaded from the extracts in ``data_dir``.
+    ``change_kind`` since the load. A warehouse without hospitals is first loaded from the extracts in ``data_dir``.
     """
     warehouse = loaded_warehouse(spark, data_dir, out_dir, [HOSPITALS])
-    before = warehouse.read(HOSPITALS.name)
-    latest = _latest_details(warehouse, Downloads.in_folder(spark, data_dir))
-    joined = before.join(latest.select("facility_id", F.struct("*").alias("latest")), "facility_id", "full")
-    updates = {name: F.coalesce(f"latest.{name}.text", name) for name in CONTACT_COLUMNS}
-    updates["in_2026_data"] = F.when(F.col("latest").isNotNull(), 1).otherwise(F.col("in_2026_data"))
-    after = write_dimension(warehouse, HOSPITALS, joined.withColumns(updates).fillna(0, list(FLAG_COLUMNS)))
-    check_written(warehouse, [HOSPITALS])
+    merge_contacts(warehouse, Downloads.in_folder(spark, data_dir))
+    withdraw_exports(warehouse)
     warehouse.publish()
-    return _contact_changes(before, after)
+    return contact_changes(warehouse)

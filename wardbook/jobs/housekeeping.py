@@ -1,15 +1,17 @@
-"""What lies in a warehouse's folder."""
+"""What lies in a warehouse's folder, and keeping it quick to read."""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wardbook.jobs.publishing import measure_by_measure
 from wardbook.operators.columns import small_table
 from wardbook.registry import job
+from wardbook.schema import FACTS
 from wardbook.storage.warehouse import Warehouse
 
 
 @job
 def list_tables(spark: SparkSession, warehouse_dir: str) -> DataFrame:
-    """The tables of a warehouse's latest release, with the folder of each of their parts."""
+    """The tables of a warehouse's latest release, with the folder of each of their parts and layers of changes."""
     warehouse = Warehouse(spark, warehouse_dir)
     parts = [(name, *part) for name in warehouse.names for part in warehouse.folders(name).items()]
     return small_table(spark, parts, "table_name string, part string, folder string")
@@ -20,3 +22,16 @@ def list_unused_folders(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     """The table folders left by earlier releases and failed jobs, which may be removed while no job runs."""
     folders = Warehouse(spark, warehouse_dir).unused_folders()
     return small_table(spark, [(folder,) for folder in folders], "folder string")
+
+
+@job
+def compact_tables(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """Work the changes that merges have left into the tables' own files, and return ``list_tables``.
+
+    No row changes. Run it when so much has been merged that reports slow down.
+    """
+    warehouse = Warehouse(spark, warehouse_dir)
+    for name in warehouse.names:
+        warehouse.fold(name, measure_by_measure if name == FACTS.name else lambda rows: rows)
+    warehouse.publish()
+    return list_tables(spark, warehouse_dir)

@@ -1,59 +1,153 @@
-"""Merging changes into the stored star without rebuilding it."""
+"""Merging downloads and corrections into the stored star, under one precedence and without rebuilding it.
 
-from pyspark.sql import Column, DataFrame
+Each changed fact is stored with the change that wrote it, and so is each withdrawal. A new change takes effect
+only if it beats that one, so the feeds may be merged in any order, in any batches and repeatedly.
+"""
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardbook.jobs.publishing import ledger_name, write_facts
-from wardbook.operators.columns import union_all
-from wardbook.operators.dedupe import keep_first
-from wardbook.schema import FACTS, FLAG_COLUMNS, HOSPITALS, Table
-from wardbook.session import concurrently
-from wardbook.storage.warehouse import Warehouse
+from wardbook.jobs.contacts import merge_contacts
+from wardbook.jobs.publishing import add_to_quarantine, check_changed, insert_new, loaded_warehouse, withdraw_exports
+from wardbook.operators.columns import empty_table, union_all
+from wardbook.operators.constraints import orphan_values
+from wardbook.operators.dedupe import keep_first, newest_first
+from wardbook.operators.joins import lookup_join
+from wardbook.plans.star import PublishedStar, topic_of
+from wardbook.registry import job
+from wardbook.schema import FACTS, MEASURES
+from wardbook.session import run_together
+from wardbook.sources.downloads import DOWNLOADS_TABLE, Downloads
+from wardbook.sources.layouts import CURRENT_YEAR, MEASURE_SOURCES
+from wardbook.sources.revisions import REVISIONS_TABLE, read_feed, revisions_of, unusable_revisions, usable_revisions
+from wardbook.sources.tables import parquet_path
+from wardbook.storage import files
+from wardbook.storage.scratch import materialize
+from wardbook.storage.warehouse import DELETED, Warehouse
+
+LOAD, DOWNLOAD, REVISION = "load", "download", "revision"
+
+_REJECTED_REVISIONS = "quarantine/revisions"
+_UNKNOWN_FACILITY = "unknown_facility"
+_CHANGES = (
+    f"{FACTS.ddl}, origin string, origin_id bigint, changed_at timestamp_ntz, "
+    f"record_no bigint, header_name string, measure_name string, {DELETED} boolean"
+)
+
+
+@job
+def merge_downloads_and_revisions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Merge whichever of the two feeds a folder holds, and return all facts with the change that wrote each.
+
+    Of a download and a correction of one fact the later wins, and at equal times the correction. ``origin`` is
+    ``load``, ``download`` or ``revision``. An empty warehouse is first loaded from the extracts in ``data_dir``.
+    """
+    has_downloads, has_revisions = (
+        files.exists(spark, parquet_path(data_dir, t)) for t in (DOWNLOADS_TABLE, REVISIONS_TABLE)
+    )
+    if not has_downloads and not has_revisions:
+        raise FileNotFoundError(f"{data_dir} holds neither {DOWNLOADS_TABLE} nor {REVISIONS_TABLE}.")
+    return merge_feeds(
+        loaded_warehouse(spark, data_dir, out_dir),
+        Downloads.in_folder(spark, data_dir) if has_downloads else None,
+        read_feed(spark, data_dir) if has_revisions else None,
+    )
+
+
+def merge_feeds(warehouse: Warehouse, downloads: Downloads | None, feed: DataFrame | None) -> DataFrame:
+    """Merge, check what changed and publish.
+
+    Returns the facts of both eras with ``origin``, ``origin_id`` and ``changed_at``. No feed changes the archive.
+    """
+    spark = warehouse.spark
+    offers = [empty_table(spark, _CHANGES)]
+    if downloads:
+        run_together(
+            spark, lambda: merge_contacts(warehouse, downloads), lambda: quarantine_downloads(warehouse, downloads)
+        )
+        offers.append(_downloaded_changes(downloads))
+    offers += _revised_changes(warehouse, feed)
+
+    standing = _apply(warehouse, union_all(offers)).where(~F.col(DELETED))
+    unlisted = lookup_join(standing, warehouse.read(MEASURES.name), MEASURES.key, "left_anti")
+    named = keep_first(unlisted, MEASURES.key, ["origin", _precedence()])
+    insert_new(warehouse, MEASURES, named.withColumn("topic", topic_of(F.col("measure_id"))))
+    check_changed(warehouse, FACTS, standing)
+    withdraw_exports(warehouse)
+    warehouse.publish()
 
+    traced = warehouse.read(FACTS.name, [layout.topic for layout in MEASURE_SOURCES], traced=True)
+    facts = union_all([empty_table(spark, _CHANGES), traced]).fillna(LOAD, "origin")
+    return facts.select(*FACTS.columns, "origin", "origin_id", "changed_at")
 
-def merge_facts(warehouse: Warehouse, origin: str, changes: DataFrame, precedence: list[Column | str]) -> list[str]:
-    """Update, insert and delete facts; per key, the change that is first by ``precedence`` decides.
 
-    ``changes`` has the fact columns, ``topic``, ``withdrawn`` and the columns of ``precedence``. A ledger
-    keeps the deciding change of every key, withdrawals included, and a new change must beat it to take
-    effect. So changes may be merged twice, or in any order. Returns the topics that were rewritten.
+def id_from(origin: str) -> Column:
+    """The id of the change that wrote a fact, if that came from ``origin``."""
+    return F.when(F.col("origin") == origin, F.col("origin_id"))
+
+
+def quarantine_downloads(warehouse: Warehouse, downloads: Downloads) -> None:
+    """Keep the files that cannot be loaded, and the records of the others that lack an id or a code."""
+    run_together(
+        warehouse.spark,
+        lambda: add_to_quarantine(warehouse, "files", downloads.rejected_files, ["file_id"]),
+        lambda: add_to_quarantine(warehouse, "records", downloads.rejected_records, ["file_id", "record_no"]),
+    )
+
+
+def _precedence() -> Column:
+    """Lowest for the change that decides: the latest, a revision, the highest id, a file's first record and name."""
+    age, inverted_id = newest_first("changed_at", "origin_id")
+    return F.struct(age, F.col("origin") != REVISION, inverted_id, "record_no", "header_name")
+
+
+def _downloaded_changes(downloads: Downloads) -> DataFrame:
+    facts = downloads.facts.drop("topic").withColumnsRenamed({"file_id": "origin_id", "received_at": "changed_at"})
+    return facts.withColumns({"origin": F.lit(DOWNLOAD), DELETED: F.lit(False)})
+
+
+def _revised_changes(warehouse: Warehouse, feed: DataFrame | None) -> list[DataFrame]:
+    """The changes, if there can be any, from ``feed`` and from the revisions that were waiting for their hospital.
+
+    Those that are unusable or of no known hospital go to quarantine, and those that no longer are leave it.
     """
-    ledger, key, this_release = ledger_name(FACTS, origin), list(FACTS.key), warehouse.release + 1
-    incoming = f"{ledger}_incoming"
-    newest = keep_first(changes, key, precedence).withColumn("merged_in", F.lit(this_release))
-    warehouse.put_parts(incoming, newest, F.col("topic"))
-    topics = list(warehouse.folders(incoming))
-    if ledger not in warehouse:
-        warehouse.rename(incoming, ledger)
-
-    def merge_topic(topic: str) -> None:
-        deciding = warehouse.read(ledger, [topic])
-        if incoming in warehouse:
-            contenders = deciding.unionByName(warehouse.read(incoming, [topic]))
-            deciding = warehouse.put_part(ledger, topic, keep_first(contenders, key, [*precedence, "merged_in"]))
-        applied = deciding.where(F.col("merged_in") == this_release)
-        untouched = warehouse.read(FACTS.name, [topic]).join(applied, key, "left_anti")
-        write_facts(warehouse, topic, untouched.unionByName(FACTS.conform(applied.where("NOT withdrawn"))))
-
-    concurrently(warehouse.spark, merge_topic, topics)
-    warehouse.withdraw(incoming)
-    return topics
-
-
-def facts_with_origin(warehouse: Warehouse, origin: str, trace: Column) -> DataFrame:
-    """The stored facts, each with a ``trace`` of the change from ``origin`` that decides it, if any does."""
-    ledger = warehouse.read(ledger_name(FACTS, origin)).select(*FACTS.key, trace)
-    return warehouse.read(FACTS.name).join(ledger, list(FACTS.key), "left")
-
-
-def insert_new(warehouse: Warehouse, table: Table, rows: DataFrame) -> None:
-    """Append the rows whose key a stored dimension lacks. Columns that they do not have are null."""
-    stored = warehouse.read(table.name)
-    new = union_all([stored.limit(0), rows.join(stored, list(table.key), "left_anti")])
-    warehouse.append(table.name, table.conform(new))
-
-
-def insert_bare_hospitals(warehouse: Warehouse, facts: DataFrame, *, in_2026_data: bool) -> None:
-    """Give each unknown facility among ``facts`` a hospital row with nothing but its id and flags."""
-    flags = {**dict.fromkeys(FLAG_COLUMNS, F.lit(0)), "in_2026_data": F.lit(int(in_2026_data))}
-    insert_new(warehouse, HOSPITALS, facts.select("facility_id").distinct().withColumns(flags))
+    hospitals, deliveries = PublishedStar(warehouse).hospital_ids, [] if feed is None else [feed]
+    if _REJECTED_REVISIONS in warehouse:
+        waiting = warehouse.read(_REJECTED_REVISIONS).where(F.col("reason") == _UNKNOWN_FACILITY).drop("reason")
+        released = revisions_of(waiting, hospitals).withColumns(
+            {"reason": F.lit(_UNKNOWN_FACILITY), DELETED: F.lit(True)}
+        )
+        deliveries.append(warehouse.upsert(_REJECTED_REVISIONS, released, ["revision_id"]).select(waiting.columns))
+    if not deliveries:
+        return []
+
+    delivered = union_all(deliveries)
+    strangers = materialize(orphan_values(usable_revisions(delivered), hospitals, "facility_id"))
+    unplaceable = revisions_of(delivered, strangers).withColumn("reason", F.lit(_UNKNOWN_FACILITY))
+    rejected = unusable_revisions(delivered).unionByName(unplaceable).distinct()
+    add_to_quarantine(warehouse, "revisions", rejected, ["revision_id"])
+    admitted = lookup_join(usable_revisions(delivered), strangers, ["facility_id"], "left_anti")
+    return [
+        admitted.select(
+            *FACTS.key,
+            F.lit(CURRENT_YEAR).alias("file_year"),
+            "value",
+            F.lit(REVISION).alias("origin"),
+            F.col("revision_id").alias("origin_id"),
+            F.col("revised_at").alias("changed_at"),
+            F.substring_index("measure_id", "__", -1).alias("measure_name"),
+            F.col("withdrawn").alias(DELETED),
+        )
+    ]
+
+
+def _apply(warehouse: Warehouse, changes: DataFrame) -> DataFrame:
+    """Store, and return, each key's deciding change if it beats the one that is stored."""
+    key, stored = list(FACTS.key), warehouse.changes(FACTS.name)
+    deciding = keep_first(changes, key, [_precedence()])
+    if stored is not None:
+        deciding = materialize(deciding)
+        rivals = stored.join(deciding, key, "left_semi").select(*key, _precedence().alias("rival"))
+        wins = F.col("rival").isNull() | (_precedence() < F.col("rival"))
+        deciding = deciding.join(rivals, key, "left").where(wins).drop("rival")
+    return warehouse.upsert(FACTS.name, deciding, key, topic_of(F.col("measure_id")))

@@ -5,26 +5,38 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardbook.operators.constraints import require_valid
+from wardbook.operators.columns import union_all
+from wardbook.operators.constraints import ConstraintError, require_valid
 from wardbook.plans.star import Source, Star, open_star
-from wardbook.schema import FACTS, STAR_TABLES, Table
+from wardbook.schema import FACTS, HOSPITALS, MEASURES, STAR_TABLES, Table
 from wardbook.session import concurrently
 from wardbook.sources.layouts import ARCHIVE, Layout
 from wardbook.storage.warehouse import Warehouse
 
 
 def write_dimension(warehouse: Warehouse, table: Table, rows: DataFrame) -> DataFrame:
-    """Replace one of the three smaller star tables and return it as written."""
+    """Replace a declared table that is not held in parts, and return it as written."""
     return warehouse.overwrite(table.name, table.conform(rows))
 
 
 def write_facts(warehouse: Warehouse, topic: str, rows: DataFrame, table_name: str = FACTS.name) -> DataFrame:
-    """Replace one topic's facts and return them as written.
+    """Replace one topic's facts and return them as written."""
+    return warehouse.put_part(table_name, topic, measure_by_measure(FACTS.conform(rows)))
 
-    Each file holds its measures one after another, so reading one measure skips the others' pages. Which
-    comes first does not matter, and their hashes sort much faster than ids that all begin alike.
+
+def measure_by_measure(facts: DataFrame) -> DataFrame:
+    """The facts so that each file holds its measures one after another, and reading one skips the others' pages.
+
+    Which comes first does not matter, and their hashes sort much faster than ids that all begin alike.
     """
-    return warehouse.put_part(table_name, topic, FACTS.conform(rows).sortWithinPartitions(F.hash("measure_id")))
+    return facts.sortWithinPartitions(F.hash("measure_id"))
+
+
+def insert_new(warehouse: Warehouse, table: Table, rows: DataFrame) -> None:
+    """Add, and check, the rows whose key a stored dimension lacks. Columns that they do not have are null."""
+    stored = warehouse.read(table.name)
+    new = union_all([stored.limit(0), rows.join(stored, list(table.key), "left_anti")])
+    check_changed(warehouse, table, warehouse.upsert(table.name, table.conform(new), table.key))
 
 
 def write_star(warehouse: Warehouse, star: Star, tables: Sequence[Table] = STAR_TABLES) -> None:
@@ -40,15 +52,21 @@ def write_star(warehouse: Warehouse, star: Star, tables: Sequence[Table] = STAR_
     def write_topic(source: Layout) -> None:
         write_facts(warehouse, source.topic, star.facts([source]))
 
+    withdraw_exports(warehouse)
     concurrently(warehouse.spark, write, tables)
 
 
+def withdraw_exports(warehouse: Warehouse) -> None:
+    """Leave the CSV exports and saved reports out of a release whose star tables they no longer show."""
+    warehouse.withdraw(*[name for name in warehouse.names if name.startswith(("csv/", "reports/"))])
+
+
 def check_written(
     warehouse: Warehouse, tables: Sequence[Table] = STAR_TABLES, topics: Iterable[str] | None = None
 ) -> None:
     """Raise ``ConstraintError`` unless the tables, as they were written, meet all their constraints.
 
-    Topics share no fact key, so after a merge it is enough to check the facts of the rewritten ``topics``.
+    Topics share no fact key, so where only some were rewritten, it is enough to check the facts of these.
     """
     stored = {
         table.name: warehouse.read(table.name, topics if table is FACTS else None)
@@ -58,6 +76,30 @@ def check_written(
     require_valid([table for table in tables if table.name in stored], stored)
 
 
+def check_changed(warehouse: Warehouse, table: Table, changed: DataFrame) -> None:
+    """``check_written`` for just the rows that a merge wrote, which hide any earlier row of their key."""
+    parents = {name: warehouse.read(name) for name in table.parents.values()}
+    require_valid([table], {table.name: changed, **parents})
+
+
+def settle_replaced(warehouse: Warehouse, star: Star, table: Table) -> None:
+    """Check a table that was just replaced from ``star``, and the references to and from it.
+
+    Its parents must be in the stored tables or, where there are none, in ``star``. If the other stored tables
+    no longer fit it, they stem from another delivery, and they are replaced from this one in the same release.
+    """
+    stored = [each for each in STAR_TABLES if each.name in warehouse]
+    frames = {HOSPITALS.name: star.hospital_ids, MEASURES.name: star.measures()} if table is FACTS else {}
+    frames |= {each.name: warehouse.read(each.name) for each in stored}
+    try:
+        require_valid([table, *[each for each in stored if table.name in each.parents.values()]], frames)
+    except ConstraintError:
+        if stored == [table]:
+            raise
+        write_star(warehouse, star, [each for each in stored if each is not table])
+        check_written(warehouse)
+
+
 def loaded_warehouse(
     spark: SparkSession, source: Source, out_dir: str | None, tables: Sequence[Table] = STAR_TABLES
 ) -> Warehouse:
@@ -87,7 +129,7 @@ def add_to_quarantine(warehouse: Warehouse, name: str, rows: DataFrame, key: Seq
     name = f"quarantine/{name}"
     if name in warehouse:
         rows = rows.join(warehouse.read(name), list(key), "left_anti")
-    warehouse.append(name, rows)
+    warehouse.upsert(name, rows, key)
 
 
 def publish_tables(spark: SparkSession, out_dir: str | None, tables: dict[str, DataFrame]) -> list[DataFrame]:

@@ -7,7 +7,7 @@ from collections.abc import Collection, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardbook.jobs.publishing import loaded_warehouse, publish_tables
+from wardbook.jobs.publishing import check_written, publish_tables, write_star
 from wardbook.measures import AMI_DEATHS_2011, HEADLINE, TOTAL_HAC_SCORE
 from wardbook.operators.columns import union_all
 from wardbook.operators.reshape import conditional_aggregates
@@ -39,9 +39,15 @@ class UnknownMeasureWarning(UserWarning):
 
 
 def _published(spark: SparkSession, source: Source, out_dir: str | None) -> PublishedStar:
-    """``source`` if it is a warehouse; otherwise the warehouse at ``out_dir``, loaded from it if need be."""
+    """``source`` if it is a warehouse; otherwise the warehouse at ``out_dir``, with its star replaced from it."""
     star = open_star(spark, source)
-    return star if isinstance(star, PublishedStar) else PublishedStar(loaded_warehouse(spark, star, out_dir))
+    if isinstance(star, PublishedStar):
+        return star
+    warehouse = Warehouse(spark, out_dir)
+    write_star(warehouse, star)
+    check_written(warehouse)
+    warehouse.publish()
+    return PublishedStar(warehouse)
 
 
 def measures_named_by(report_name: str, parameters: Mapping) -> set[str]:
@@ -76,7 +82,7 @@ def run_saved_reports(
 
     ``parameters`` overrides the defaults per report, as in ``{"then_vs_now": {"top": 50}}``. The results
     go to ``out_dir``, which may be the warehouse that they read. If ``source`` holds raw extracts, they
-    are loaded there first, unless it has a load already. Returns each written result's row count.
+    first replace the star tables there. Returns each written result's row count.
     """
     parameters = parameters or {}
     if unknown := sorted({*names, *parameters} - set(STANDARD_REPORTS)):
@@ -86,13 +92,15 @@ def run_saved_reports(
     _warn_of_unknown_measures(star, settings)
     results = Warehouse(spark, out_dir)
 
-    def run(name: str) -> DataFrame:
-        written = results.overwrite(f"reports/{name}", STANDARD_REPORTS[name](spark, star, **settings[name]))
-        return written.agg(F.lit(name).alias("report_name"), F.count("*").alias("row_count"))
+    def run(name: str) -> None:
+        results.export(f"reports/{name}", STANDARD_REPORTS[name](spark, star, **settings[name]))
 
-    counts = concurrently(spark, run, settings)
+    def counted(name: str) -> DataFrame:
+        return results.read(f"reports/{name}").agg(F.lit(name).alias("report_name"), F.count("*").alias("row_count"))
+
+    concurrently(spark, run, settings)
     results.publish()
-    return union_all(counts)
+    return union_all(map(counted, settings))
 
 
 @job
@@ -107,7 +115,7 @@ def sql_over_published_tables(
     """Answer Spark SQL, given as text or in a file, over the published tables under their own names.
 
     A ``/`` in a table's name becomes ``_``, as in ``quarantine_source_rows``. If ``source`` holds raw
-    extracts, they are first loaded into ``out_dir``, unless that has a load already.
+    extracts, they first replace the star tables in ``out_dir``.
     """
     warehouse = _published(spark, source, out_dir).warehouse
     for name in warehouse.names:

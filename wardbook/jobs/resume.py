@@ -6,7 +6,7 @@ from contextlib import suppress
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardbook.jobs.publishing import check_written, ledgers_of, write_facts
+from wardbook.jobs.publishing import ledgers_of, settle_replaced, withdraw_exports, write_facts
 from wardbook.operators.columns import small_table
 from wardbook.plans.star import PublishedStar, Source, Star, open_star
 from wardbook.registry import job
@@ -61,7 +61,8 @@ def load_facts_by_source(
 
     warehouse.rename(_UNFINISHED, FACTS.name)
     warehouse.withdraw(*ledgers_of(warehouse, FACTS))
-    check_written(warehouse, [FACTS])
+    withdraw_exports(warehouse)
+    settle_replaced(warehouse, star, FACTS)
     warehouse.publish()
 
     counts = PublishedStar(warehouse).facts().groupBy("topic")

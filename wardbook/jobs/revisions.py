@@ -1,45 +1,22 @@
 """Merging score corrections and withdrawals into the stored facts."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from wardbook.jobs.merging import facts_with_origin, insert_new, merge_facts
-from wardbook.jobs.publishing import add_to_quarantine, check_written, ledger_name, loaded_warehouse
-from wardbook.operators.constraints import orphan_values
-from wardbook.operators.dedupe import newest_first
-from wardbook.operators.joins import lookup_join
+from wardbook.jobs.merging import REVISION, id_from, merge_feeds
+from wardbook.jobs.publishing import loaded_warehouse
 from wardbook.registry import job
-from wardbook.schema import FACTS, HOSPITALS, MEASURES
-from wardbook.session import run_together
-from wardbook.sources.layouts import CURRENT_YEAR
-from wardbook.sources.revisions import read_feed, revisions_of, unusable_revisions, usable_revisions
-from wardbook.storage.scratch import materialize
-
-ORIGIN = "revisions"
+from wardbook.schema import FACTS
+from wardbook.sources.revisions import read_feed
 
 
 @job
 def upsert_score_revisions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Apply the correction feed to the stored facts and return them all, with each deciding ``revision_id``.
+    """Apply the correction feed to the stored facts and return them all, with the ``revision_id`` that wrote each.
 
-    The revision made last decides, whenever it arrives: a late older one neither undoes a newer one nor
-    revives a withdrawn fact. Unusable revisions and those of unknown hospitals are quarantined. A new
-    measure enters the catalog under its code. An empty warehouse is first loaded from ``data_dir``.
+    The change made last decides, whenever it arrives: a late older revision neither undoes a newer revision or
+    download nor revives a withdrawn fact. Unusable revisions are quarantined, and so are those of unknown
+    hospitals until these are known. A new measure enters the catalog under its code. An empty warehouse is
+    first loaded from ``data_dir``.
     """
-    warehouse, feed = loaded_warehouse(spark, data_dir, out_dir), read_feed(spark, data_dir)
-    revisions = usable_revisions(feed).withColumn("file_year", F.lit(CURRENT_YEAR))
-    strangers = materialize(orphan_values(revisions, warehouse.read(HOSPITALS.name), "facility_id"))
-    changes = lookup_join(revisions, strangers, ["facility_id"], "left_anti")
-    unplaceable = revisions_of(feed, strangers).withColumn("reason", F.lit("unknown_facility"))
-    rejected = unusable_revisions(feed).unionByName(unplaceable).distinct()
-    topics, _ = run_together(
-        spark,
-        lambda: merge_facts(warehouse, ORIGIN, changes, newest_first("revised_at", "revision_id")),
-        lambda: add_to_quarantine(warehouse, "revisions", rejected, ["revision_id"]),
-    )
-    standing = warehouse.read(ledger_name(FACTS, ORIGIN)).where("NOT withdrawn")
-    code = F.substring_index("measure_id", "__", -1).alias("measure_name")
-    insert_new(warehouse, MEASURES, standing.select("measure_id", code, "topic", "file_year").distinct())
-    check_written(warehouse, [MEASURES, FACTS], topics)
-    warehouse.publish()
-    return facts_with_origin(warehouse, ORIGIN, F.col("revision_id"))
+    facts = merge_feeds(loaded_warehouse(spark, data_dir, out_dir), None, read_feed(spark, data_dir))
+    return facts.select(*FACTS.columns, id_from(REVISION).alias("revision_id"))

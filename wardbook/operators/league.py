@@ -17,8 +17,15 @@ def rank_group_means(
     means, so the published figures agree with each other; equal means share a rank. The windows see one
     row per group, which gives the overall mean without a second scan.
     """
-    league = Window.partitionBy(*within)
     groups = values.groupBy(*within, group).agg(F.sum("value").alias("total"), F.count("value").alias("members"))
+    return rank_group_totals(groups, within, group, min_members, places)
+
+
+def rank_group_totals(
+    groups: DataFrame, within: Sequence[str], group: str, min_members: int, places: int = 2
+) -> DataFrame:
+    """``rank_group_means`` for groups of which the ``total`` and the ``members`` are known."""
+    league = Window.partitionBy(*within)
     means = groups.select(
         *within,
         group,

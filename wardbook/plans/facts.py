@@ -1,11 +1,13 @@
 """The long fact table: every metric cell of every extract, whatever its shape, as one row."""
 
+import operator
 from collections.abc import Collection, Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardbook.functions.cells import number
+from wardbook.functions.cells import GAP_TOKENS, number, strip
 from wardbook.operators.columns import text_cells, union_all
 from wardbook.operators.dedupe import keep_first
 from wardbook.operators.joins import attach
@@ -36,6 +38,29 @@ def loaded_facts(extract: Extract, measure_ids: Collection[str] | None = None) -
     return _melt_metrics(extract, first, metrics, measure_ids)
 
 
+def reporting_hospitals(extract: Extract) -> DataFrame:
+    """The ``facility_id`` on each row that gives one of the ``loaded_facts`` a value, without melting any."""
+    reports = reduce(operator.or_, [number(name).isNotNull() for name in extract.metrics], F.lit(False))
+    first = keep_first(extract.rows.select("row_no", *extract.key, reports.alias("reports")), extract.key, "row_no")
+    return first.dropna(subset=[*extract.key, "row_no"]).where("reports").select("facility_id")
+
+
+def categorical_results(extract: Extract) -> DataFrame:
+    """The worded score and the comparison with the nation on each key's first row, where it has either."""
+
+    def label(cell: str) -> Column:
+        return F.when(~strip(cell).isin(*GAP_TOKENS), strip(cell))
+
+    cells = extract.keyed_rows.select("row_no", *extract.key, *text_cells(extract.raw, "score", "compared_to_national"))
+    labels = {
+        "score_label": F.when(number("score").isNull(), label("score")),
+        "compared_to_national": label("compared_to_national"),
+    }
+    first = keep_first(cells, extract.key, "row_no").withColumns(labels).dropna(how="all", subset=list(labels))
+    measure_id = extract.layout.measure_id(F.col("code_slug"), F.lit(""))
+    return first.withColumns({"measure_id": measure_id, "file_year": F.lit(extract.layout.year)})
+
+
 def repeated_facts(extract: Extract) -> DataFrame:
     """The ``delivered_facts`` of just the keys that come more than once; other rows are never melted."""
     repeated = extract.keyed_rows.groupBy(*extract.key).count().where("count > 1").select(extract.key)

@@ -1,5 +1,6 @@
 """One view of the star schema, whether it is derived from raw extracts or read from a warehouse."""
 
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Collection, Mapping, Sequence
 from functools import cached_property, partial
@@ -10,11 +11,12 @@ from pyspark.sql import functions as F
 from wardbook.operators.columns import empty_table, union_all
 from wardbook.operators.reshape import conditional_aggregates, melt
 from wardbook.plans.catalog import measures_of
-from wardbook.plans.facts import delivered_facts, delivered_flags, loaded_facts, loaded_flags
+from wardbook.plans.facts import delivered_facts, delivered_flags, loaded_facts, loaded_flags, reporting_hospitals
 from wardbook.plans.hospitals import directory_records, hospital_dimension, known_ids
 from wardbook.schema import FACTS, HOSPITALS, MEASURES, PAYMENT_REDUCTION, Table
 from wardbook.sources.extracts import Extract, Extracts
 from wardbook.sources.layouts import DIRECTORY, FACT_SOURCES, MEASURE_SOURCES, OUTCOMES, PENALTY_PROGRAM, Layout
+from wardbook.storage.scratch import materialize
 from wardbook.storage.warehouse import Warehouse
 
 Sources = Sequence[Layout] | None
@@ -30,6 +32,11 @@ def topic_of(measure_id: Column) -> Column:
     )
 
 
+def is_in_an_era() -> Column:
+    """False for the rows that are stored only so that the archive's facts have a parent."""
+    return (F.col("in_2011_data") == 1) | (F.col("in_2026_data") == 1)
+
+
 def _only(rows: DataFrame, measure_ids: MeasureIds) -> DataFrame:
     return rows if measure_ids is None else rows.where(F.col("measure_id").isin(sorted(measure_ids)))
 
@@ -76,6 +83,10 @@ class Star(ABC):
     def listed_in(self, source: Layout) -> DataFrame:
         """The ids of the hospitals that have any fact, even a null one, from a source."""
 
+    @abstractmethod
+    def reporting_in(self, sources: Sources) -> DataFrame:
+        """The ``facility_id`` and ``topic`` of the hospitals that have a value from a source, maybe repeatedly."""
+
     @abstractmethod
     def _pivot(self, columns: Mapping[str, str]) -> DataFrame:
         """A column per measure for every id that lists any of them, be it a known hospital or not."""
@@ -156,6 +167,13 @@ class DerivedStar(Star):
         rows = extract.keyed_rows if extract.metrics else extract.rows.limit(0)
         return self._of_hospitals(extract, rows.select("facility_id").distinct())
 
+    def reporting_in(self, sources: Sources) -> DataFrame:
+        def reporting(extract: Extract) -> DataFrame:
+            hospitals = self._of_hospitals(extract, reporting_hospitals(extract))
+            return hospitals.withColumn("topic", F.lit(extract.layout.topic))
+
+        return self._union(reporting, sources, None, "facility_id string, topic string")
+
     def _pivot(self, columns: Mapping[str, str]) -> DataFrame:
         """Resolves repeated rows and pivots in the same aggregation, hence with a single shuffle."""
         wanted = sorted(set(columns.values()))
@@ -179,6 +197,23 @@ class DerivedStar(Star):
         return union_all(map(plan, extracts)) if extracts else empty_table(self.extracts.spark, schema)
 
 
+class LoadingStar(DerivedStar):
+    """The star for a job in which several steps need the hospital ids: they are derived only once."""
+
+    def __init__(self, extracts: Extracts):
+        super().__init__(extracts)
+        self._deriving = threading.Lock()
+
+    @property
+    def hospital_ids(self) -> DataFrame:
+        with self._deriving:
+            return self._stored_ids
+
+    @cached_property
+    def _stored_ids(self) -> DataFrame:
+        return materialize(known_ids(self.extracts))
+
+
 class UnrepairedStar(DerivedStar):
     """The star with every fact and flag as delivered: repeated keys and rows without a key stay in."""
 
@@ -201,7 +236,7 @@ class PublishedStar(Star):
 
     @property
     def hospitals(self) -> DataFrame:
-        return self.warehouse.read(HOSPITALS.name)
+        return self.warehouse.read(HOSPITALS.name).where(is_in_an_era())
 
     @property
     def hospital_ids(self) -> DataFrame:
@@ -226,6 +261,12 @@ class PublishedStar(Star):
     def listed_in(self, source: Layout) -> DataFrame:
         return self.facts([source]).select("facility_id").distinct()
 
+    def reporting_in(self, sources: Sources) -> DataFrame:
+        return self.facts(sources).where("value IS NOT NULL").select("facility_id", "topic")
+
+    def table(self, table: Table) -> DataFrame:
+        return self.warehouse.read(table.name)
+
     def _pivot(self, columns: Mapping[str, str]) -> DataFrame:
         facts = self.facts(measure_ids=sorted(set(columns.values())))
         return facts.groupBy("facility_id").agg(*conditional_aggregates(F.max, F.col("value"), is_measure(columns)))

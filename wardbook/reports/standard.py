@@ -16,9 +16,8 @@ from wardbook.reports.distributions import with_tiles
 from wardbook.sources.layouts import COMPLICATIONS, CURRENT_YEAR, FACT_SOURCES, layout_of
 
 
-def rank_states(values: DataFrame, min_hospitals: int, by: str = "state") -> DataFrame:
-    """The league table of one measure's ``value`` per hospital, highest mean first."""
-    league = rank_group_means(values, ["measure_id"], by, min_hospitals)
+def as_state_ranking(league: DataFrame, by: str = "state") -> DataFrame:
+    """One measure's league table under the report's column names, highest mean first."""
     return league.select(
         by,
         F.col("group_mean").alias("avg_mortality_rate"),
@@ -34,7 +33,8 @@ def state_mortality_ranking(
     spark: SparkSession, source: Source, *, measure: str = AMI_DEATHS, by: str = "state", min_hospitals: int = 5
 ) -> DataFrame:
     """States ranked by mean heart attack death rate, beside the mean of all hospitals."""
-    return rank_states(open_star(spark, source).hospital_values([measure], by), min_hospitals, by)
+    values = open_star(spark, source).hospital_values([measure], by)
+    return as_state_ranking(rank_group_means(values, ["measure_id"], by, min_hospitals), by)
 
 
 @job
@@ -166,10 +166,10 @@ def topic_coverage_by_state(
 ) -> DataFrame:
     """The states whose hospitals report in the most topics. Hospitals that report nothing are left out."""
     star = open_star(spark, source)
-    facts = star.facts([layout for layout in FACT_SOURCES if layout.year == year])
+    reporting = star.reporting_in([layout for layout in FACT_SOURCES if layout.year == year])
     # A bit per topic makes the distinct count a plain aggregate, which needs one shuffle less.
     topic_bit = look_up(F.col("topic"), {layout.topic: 1 << n for n, layout in enumerate(FACT_SOURCES)})
-    coverage = facts.where("value IS NOT NULL").groupBy("facility_id").agg(F.bit_or(topic_bit).alias("topics"))
+    coverage = reporting.groupBy("facility_id").agg(F.bit_or(topic_bit).alias("topics"))
     return (
         coverage.join(star.hospitals, "facility_id")
         .groupBy(by)

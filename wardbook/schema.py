@@ -71,3 +71,17 @@ PAYMENT_REDUCTION = Table(
 )
 
 STAR_TABLES = (HOSPITALS, MEASURES, FACTS, PAYMENT_REDUCTION)
+
+# A side table with what the scored topics say in words; each of its keys is also that of a fact.
+CATEGORICAL_RESULTS = Table(
+    "categorical_results",
+    columns={
+        "facility_id": "string",
+        "measure_id": "string",
+        "file_year": "int",
+        "score_label": "string",
+        "compared_to_national": "string",
+    },
+    key=FACTS.key,
+    required=("file_year",),
+)

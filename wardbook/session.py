@@ -20,11 +20,6 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Judge whether a Parquet table can be broadcast by about its size in memory, not its size on disk.
     "spark.sql.sources.fileCompressionFactor": "4",
-    # The streams remember every revision, which is too much state for the executors' heaps.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # The JVM does not compile longer methods, and a very wide extract would generate them.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # A load compiles more stages than the default cache of 100 generated classes holds.
@@ -43,12 +38,15 @@ def start_spark(master: str | None = None, settings: Mapping[str, str] | None =
 @contextmanager
 def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
     """Change one of the session's settings for the length of a block."""
-    earlier = spark.conf.get(name)
+    earlier = spark.conf.get(name, None)
     spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(name, earlier)
+        if earlier is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, earlier)
 
 
 def concurrently(

@@ -220,6 +220,18 @@ ALL_SOURCES = (DIRECTORY, *MEASURE_SOURCES)
 # The archive is not part of a rebuild; ``load_archive_snapshot`` adds it to a warehouse.
 FACT_SOURCES = (*MEASURE_SOURCES, ARCHIVE)
 
+# The names under which the publisher offers the extracts, spelled as it does.
+PUBLISHED_FILES = {
+    DIRECTORY.table: "hospital-data.csv",
+    OUTCOMES.table: "outcome-of-care-measures.csv",
+    COMPLICATIONS.table: "Complications_and_Deaths-Hospital_2026.csv",
+    INFECTIONS.table: "Healthcare_Associated_Infections-Hospita_2026.csv",
+    READMISSIONS.table: "FY_2026_Hospital_Readmissions_Reduction_Program_Hospital.csv",
+    SPENDING.table: "Medicare_Hospital_Spending_Per_Patient-Hospital_2026.csv",
+    TIMELY_CARE.table: "Timely_and_Effective_Care-Hospital_2026.csv",
+    PENALTY_PROGRAM.table: "FY_2026_HAC_Reduction_Program_Hospital.csv",
+}
+
 
 def layout_of(topic: str) -> Layout:
     for layout in FACT_SOURCES:

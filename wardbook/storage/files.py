@@ -1,5 +1,6 @@
 """The few file operations that Spark's readers and writers do not offer, on any Hadoop file system."""
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -9,6 +10,11 @@ def join(folder: str, *names: str) -> str:
     return "/".join([str(folder).rstrip("/"), *names])
 
 
+def resolve(folder: str, path: str) -> str:
+    """``path`` if it is absolute or a URI, and otherwise that path within ``folder``."""
+    return str(path) if re.match(r"/|[a-z][a-z0-9+.-]*:/", str(path)) else join(folder, str(path))
+
+
 def _open(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
@@ -32,10 +38,17 @@ def is_file(spark: SparkSession, path: str) -> bool:
 
 def folders_in(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of a folder's subfolders; none if it does not exist."""
+    return sorted(entry.getPath().getName() for entry in _entries(spark, folder) if entry.isDirectory())
+
+
+def files_in(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names of a folder's files; none if it does not exist."""
+    return sorted(entry.getPath().getName() for entry in _entries(spark, folder) if entry.isFile())
+
+
+def _entries(spark: SparkSession, folder: str):
     file_system, location = _open(spark, folder)
-    if not file_system.exists(location):
-        return []
-    return sorted(entry.getPath().getName() for entry in file_system.listStatus(location) if entry.isDirectory())
+    return file_system.listStatus(location) if file_system.exists(location) else []
 
 
 def read_text(spark: SparkSession, path: str) -> str:

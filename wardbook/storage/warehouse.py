@@ -1,6 +1,6 @@
 """A folder of published tables that change together, or not at all.
 
-Plain Parquet has no transactions, so nothing is rewritten in place. Every write goes to a new folder,
+Plain Parquet has no transactions, so no table is rewritten in place. Every write goes to a new folder,
 and a small numbered manifest, the *release*, says which folders make up each table::
 
     _releases/00000002.json
@@ -8,23 +8,31 @@ and a small numbered manifest, the *release*, says which folders make up each ta
     hospital_measures/00000002-9a41.../
 
 A job writes, checks what it wrote and then publishes. One that fails or is stopped before that leaves
-only folders that no release names. A table can be held in named parts, so that a merge rewrites just
-the parts it touches. Run one writing job per warehouse at a time; readers need no coordination.
+only folders that no release names. A table can be held in named parts that are read and replaced apart.
+A merge writes just the rows that it changes, as a *layer* that hides the earlier rows of the same keys.
+Run one writing job per warehouse at a time; readers need no coordination.
 """
 
 import json
 import re
 import threading
 import uuid
-from collections.abc import Iterable
+from collections.abc import Callable, Collection, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wardbook.operators.columns import empty_table
+from wardbook.operators.columns import empty_table, union_all
 from wardbook.storage import files
+from wardbook.storage.exports import Copy, copy_files, planned_copies
 from wardbook.storage.scratch import scratch_folder
 
+# The column that marks a change as the removal of its key.
+DELETED = "deleted"
+# Layers are merged until each has this many times the rows of all later ones, so there are few of them.
+LAYER_GROWTH = 4
+
 _RELEASES = "_releases"
 _PART = "part"
 _WHOLE = "all"
@@ -57,6 +65,7 @@ class Warehouse:
         manifest = json.loads(files.read_text(spark, self._manifest(self.release))) if self.release else {}
         self._tables: dict[str, dict] = manifest.get("tables", {})
         self.notes: dict = manifest.get("notes", {})
+        self._exports: list[Copy] = []
         self._changing = threading.Lock()
 
     def __contains__(self, name: str) -> bool:
@@ -67,63 +76,88 @@ class Warehouse:
         return sorted(self._tables)
 
     def folders(self, name: str) -> dict[str, str]:
-        """The folder of each part of a table."""
-        return {part: files.join(self.root, path) for part, path in self._entry(name)["parts"].items()}
-
-    def read(self, name: str, parts: Iterable[str] | None = None) -> DataFrame:
-        """A table, or those of the given parts that it has."""
-        entry, folders = self._entry(name), self.folders(name)
-        paths = [folders[part] for part in (folders if parts is None else parts) if part in folders]
-        schema = StructType.fromJson(entry["schema"])
-        if not paths:
-            return empty_table(self.spark, schema)
-        return self.spark.read.load(paths, entry["format"], schema, **_FORMAT_OPTIONS[entry["format"]])
-
-    def overwrite(self, name: str, rows: DataFrame, file_format: str = "parquet") -> DataFrame:
+        """The folder of each part of a table, and as ``<part>+<n>`` that of its n-th layer of changes."""
+        paths = dict(self._entry(name)["parts"])
+        for number, layer in enumerate(self._layers(name), 1):
+            paths |= {f"{part}+{number}": path for part, path in layer["parts"].items()}
+        return {part: files.join(self.root, path) for part, path in paths.items()}
+
+    def read(self, name: str, parts: Collection[str] | None = None, *, traced: bool = False) -> DataFrame:
+        """A table, or those of the given parts that it has. ``traced`` adds the further columns of its changes."""
+        written = self._load(self._entry(name), parts)
+        layers = [
+            self._load(layer, parts)
+            for layer in self._layers(name)
+            if (traced or not layer["folded"]) and (parts is None or layer["parts"].keys() & set(parts))
+        ]
+        if not layers:
+            return written
+        rows = _overlaid([written.withColumn(DELETED, F.lit(False)), *layers], self._entry(name)["key"])
+        standing = rows.where(~F.col(DELETED)).drop(DELETED)
+        return standing if traced else standing.select(written.columns)
+
+    def changes(self, name: str) -> DataFrame | None:
+        """The latest change of each key since the table was last replaced, removals included, if there is any."""
+        layers = self._layers(name)
+        return _overlaid([self._load(layer) for layer in layers], self._entry(name)["key"]) if layers else None
+
+    def overwrite(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a whole table and return it as written."""
-        folder = self._new_folder(name)
-        rows.write.save(files.join(self.root, folder), file_format, **_FORMAT_OPTIONS[file_format])
-        self._register(name, rows, {_WHOLE: folder}, file_format)
+        self._tables[name] = _described(rows, {_WHOLE: self._write(name, rows)})
         return self.read(name)
 
-    def put_part(self, name: str, part: str, rows: DataFrame) -> DataFrame:
-        """Add or replace one part of a table and return that part as written."""
-        folder = self._new_folder(name)
-        rows.write.parquet(files.join(self.root, folder))
+    def export(self, name: str, rows: DataFrame, file_format: str = "parquet") -> None:
+        """Replace a table that other tools read at the fixed path ``<root>/<name>``. It gets there on publishing."""
+
+        def stage(some: DataFrame) -> str:
+            staged = files.join(scratch_folder(self.spark), "rows")
+            some.write.save(staged, file_format, **_FORMAT_OPTIONS[file_format])
+            return staged
+
+        folder, no_rows = files.join(self.root, name), empty_table(self.spark, rows.schema)
+        self._exports.extend(planned_copies(self.spark, stage(rows), folder, file_format, lambda: stage(no_rows)))
+        self._tables[name] = _described(rows, {_WHOLE: name}, file_format)
+
+    def put_part(self, name: str, part: str, rows: DataFrame, replacing: Collection[str] = ()) -> DataFrame:
+        """Add or replace one part of a table, drop the parts in ``replacing``, and return the part as written."""
+        folder = self._write(name, rows)
         with self._changing:
-            self._register(name, rows, {**self._parts(name), part: folder})
+            entry = self._tables.get(name, {"parts": {}})
+            kept = {other: path for other, path in entry["parts"].items() if other not in replacing}
+            self._tables[name] = entry | _described(rows, {**kept, part: folder})
         return self.read(name, [part])
 
-    def append(self, name: str, rows: DataFrame) -> DataFrame:
-        """Add rows to a table as a part of their own and return them as written."""
-        return self.put_part(name, uuid.uuid4().hex, rows)
-
-    def put_parts(
-        self,
-        name: str,
-        rows: DataFrame,
-        part_of: Column,
-        *,
-        replacing: Iterable[str] | None = None,
-        regroup: bool = False,
-    ) -> DataFrame:
-        """Write rows into the parts named by ``part_of`` and return the whole table.
-
-        The parts in ``replacing``, by default all, are dropped even if no new row falls into them.
-        ``regroup`` shuffles the rows by part first, for input whose every task would write to every part.
+    def upsert(self, name: str, changes: DataFrame, key: Sequence[str], part_of: Column | None = None) -> DataFrame:
+        """Insert or replace the rows of some non-null keys, or remove those marked ``deleted``. Returns the changes.
+
+        Only these are written, and now and then some earlier layers of like size, to merge them. Changes may
+        have more columns than the table. One that is held in parts needs the ``part_of`` each row.
         """
-        folder = self._new_folder(name)
-        path = files.join(self.root, folder)
-        labelled = rows.withColumn(_PART, part_of)
-        arranged = labelled.hint("rebalance", _PART) if regroup else labelled
-        arranged.write.partitionBy(_PART).parquet(path)
-        dropped = set(self._parts(name) if replacing is None else replacing)
-        parts = {part: kept for part, kept in self._parts(name).items() if part not in dropped}
-        for child in files.folders_in(self.spark, path):
-            if child.startswith(f"{_PART}="):
-                parts[child.removeprefix(f"{_PART}=")] = files.join(folder, child)
-        self._register(name, rows, parts)
-        return self.read(name)
+        if DELETED not in changes.columns:
+            changes = changes.withColumn(DELETED, F.lit(False))
+
+        def layer_of(rows: DataFrame) -> dict:
+            layer = _described(rows, self._write_parts(name, rows, F.lit(_WHOLE) if part_of is None else part_of))
+            return layer | {"rows": self._load(layer).count(), "folded": False}
+
+        newest = layer_of(changes)
+        entry = self._tables.setdefault(name, _described(changes.drop(DELETED), {}))
+        if newest["rows"]:
+            kept, merged = list(self._layers(name)), [newest]
+            while kept and kept[-1]["rows"] < LAYER_GROWTH * sum(layer["rows"] for layer in merged):
+                merged.insert(0, kept.pop())
+            top = layer_of(_overlaid([self._load(layer) for layer in merged], key)) if len(merged) > 1 else newest
+            entry.update(key=list(key), layers=[*kept, top])
+        return self._load(newest)
+
+    def fold(self, name: str, arrange: Callable[[DataFrame], DataFrame]) -> None:
+        """Rewrite the parts that have changes with these worked in, so that reading them needs no join."""
+        entry = self._entry(name)
+        for part in {part for layer in self._layers(name) if not layer["folded"] for part in layer["parts"]}:
+            folder = self._write(name, arrange(self.read(name, None if part == _WHOLE else [part])))
+            entry["parts"] = {**({} if part == _WHOLE else entry["parts"]), part: folder}
+        for layer in self._layers(name):
+            layer["folded"] = True
 
     def rename(self, name: str, new_name: str) -> None:
         """Let a table take another name, or another table's place, without moving its files."""
@@ -139,11 +173,13 @@ class Warehouse:
         self._tables, self.notes = {}, {}
 
     def publish(self) -> None:
-        """Make all writes visible at once. Fails if another job has published in the meantime."""
+        """Make all writes visible at once, then refresh the exports. Fails if another job has published meanwhile."""
         manifest = json.dumps({"tables": self._tables, "notes": self.notes}, sort_keys=True)
         if not files.create_text(self.spark, self._manifest(self.release + 1), manifest):
             raise FileExistsError(f"Another job has published to {self.root} in the meantime; run this one again.")
         self.release += 1
+        copy_files(self.spark, self._exports)
+        self._exports = []
 
     def unused_folders(self, below: str | None = None) -> list[str]:
         """The written folders in which none of the tables has a part."""
@@ -162,14 +198,28 @@ class Warehouse:
             raise LookupError(f"The warehouse at {self.root} has no table {name!r}.")
         return self._tables[name]
 
-    def _parts(self, name: str) -> dict[str, str]:
-        return self._tables[name]["parts"] if name in self else {}
+    def _layers(self, name: str) -> list[dict]:
+        return self._entry(name).get("layers", [])
+
+    def _load(self, described: dict, parts: Iterable[str] | None = None) -> DataFrame:
+        folders, file_format = described["parts"], described["format"]
+        paths = [
+            files.join(self.root, folders[part]) for part in (folders if parts is None else parts) if part in folders
+        ]
+        schema = StructType.fromJson(described["schema"])
+        if not paths:
+            return empty_table(self.spark, schema)
+        return self.spark.read.load(paths, file_format, schema, **_FORMAT_OPTIONS[file_format])
 
-    def _register(self, name: str, rows: DataFrame, parts: dict, file_format: str = "parquet") -> None:
-        self._tables[name] = {"format": file_format, "schema": rows.schema.jsonValue(), "parts": parts}
+    def _write(self, name: str, rows: DataFrame, *partition_columns: str) -> str:
+        folder = files.join(name, f"{self.release + 1:08d}-{uuid.uuid4().hex[:12]}")
+        rows.write.parquet(files.join(self.root, folder), partitionBy=list(partition_columns))
+        return folder
 
-    def _new_folder(self, name: str) -> str:
-        return files.join(name, f"{self.release + 1:08d}-{uuid.uuid4().hex[:12]}")
+    def _write_parts(self, name: str, rows: DataFrame, part_of: Column) -> dict[str, str]:
+        folder = self._write(name, rows.withColumn(_PART, part_of), _PART)
+        children = files.folders_in(self.spark, files.join(self.root, folder))
+        return {child.partition("=")[2]: files.join(folder, child) for child in children if "=" in child}
 
     def _manifest(self, release: int) -> str:
         return files.join(self.root, _RELEASES, f"{release:08d}.json")
@@ -183,3 +233,16 @@ class Warehouse:
             else:
                 step //= 2
         return latest
+
+
+def _described(rows: DataFrame, parts: dict[str, str], file_format: str = "parquet") -> dict:
+    return {"format": file_format, "schema": rows.schema.jsonValue(), "parts": parts}
+
+
+def _overlaid(layers: Sequence[DataFrame], key: Sequence[str]) -> DataFrame:
+    """Each key's row in the last layer that has one. Later layers are small, so the large ones need no shuffle."""
+    uncovered = [
+        layer.join(union_all(later.select(*key) for later in layers[depth:]), list(key), "left_anti")
+        for depth, layer in enumerate(layers[:-1], 1)
+    ]
+    return union_all([*uncovered, layers[-1]])

@@ -2,7 +2,7 @@
 
 None of them sets a watermark, because a correction counts however late it arrives and a copy must be
 recognised however late it is sent again. Their state therefore grows by one small entry per revision;
-``start_spark`` keeps it in the RocksDB state store, off the heap.
+it is kept in the RocksDB state store, off the heap.
 """
 
 from collections.abc import Collection
@@ -12,22 +12,25 @@ from pyspark.sql import functions as F
 
 from wardbook.functions.arithmetic import percent
 from wardbook.measures import AMI_DEATHS, HEADLINE_IDS
+from wardbook.operators.columns import union_all
 from wardbook.operators.joins import lookup_join
+from wardbook.operators.league import rank_group_totals
+from wardbook.operators.sums import added, addends, totals
 from wardbook.plans.star import Source, open_star
 from wardbook.registry import job
 from wardbook.reports.distributions import with_upper_quartile_cut
-from wardbook.reports.standard import rank_states
+from wardbook.reports.standard import as_state_ranking
 from wardbook.schema import FACTS
 from wardbook.sources.revisions import REVISIONS_SCHEMA, REVISIONS_TABLE, recency, unusable_revisions, usable_revisions
-from wardbook.storage.scratch import cached
-from wardbook.storage.warehouse import Warehouse
-from wardbook.streaming.runner import Pace, append_batch, bucket_of, read_arrivals, run_stream, upsert_batch
+from wardbook.storage.warehouse import DELETED, Warehouse
+from wardbook.streaming.runner import Pace, append_batch, read_arrivals, run_stream
 
 CLEAN_REVISIONS = "streamed/revisions"
 REJECTED_REVISIONS = "quarantine/streamed_revisions"
 LATEST_SCORES = "streamed/latest_scores"
 DAILY_COMPLETENESS = "streamed/daily_completeness"
 HOSPITAL_RATES = "streamed/hospital_rates"
+STATE_SUMS = "streamed/state_sums"
 STATE_RANKING = "streamed/state_ranking"
 WATCHED_SCORES = "streamed/watched_scores"
 ALERTS = "streamed/alerts"
@@ -75,7 +78,7 @@ def stream_latest_scores(
     )
 
     def store(changed: DataFrame, batch_no: int) -> None:
-        upsert_batch(warehouse, LATEST_SCORES, changed, FACTS.key, pace.partitions_on(spark), deleted="withdrawn")
+        warehouse.upsert(LATEST_SCORES, changed.withColumnRenamed("withdrawn", DELETED), FACTS.key)
 
     run_stream(warehouse, "latest_scores", scores, store, pace)
     return warehouse.read(LATEST_SCORES)
@@ -100,7 +103,7 @@ def stream_daily_completeness(
     )
 
     def store(changed: DataFrame, batch_no: int) -> None:
-        upsert_batch(warehouse, DAILY_COMPLETENESS, changed, ["revised_day", "topic"], buckets=1)
+        warehouse.upsert(DAILY_COMPLETENESS, changed, ["revised_day", "topic"])
 
     run_stream(warehouse, "daily_completeness", days, store, pace)
     return warehouse.read(DAILY_COMPLETENESS)
@@ -119,23 +122,28 @@ def stream_state_mortality(
 ) -> DataFrame:
     """Keep the ranking of states by heart attack death rate current as corrections arrive.
 
-    The first run takes the hospitals and their rates from ``source``, by default ``data_dir``.
+    The first run takes the hospitals and their rates from ``source``, by default ``data_dir``. From then on, a
+    batch writes only the rates that it changes, and moves each state's exact sum by the differences.
     """
     warehouse = Warehouse(spark, out_dir)
     if HOSPITAL_RATES not in warehouse:
         star = open_star(spark, source or data_dir)
         loaded = star.hospitals_with({"value": measure}, how="left").select("facility_id", "state", "value")
-        bucket = bucket_of(warehouse, HOSPITAL_RATES, "facility_id", pace.partitions_on(spark))
-        warehouse.put_parts(HOSPITAL_RATES, loaded, bucket, regroup=True)
+        rates = warehouse.overwrite(HOSPITAL_RATES, loaded)
+        warehouse.overwrite(STATE_SUMS, added(addends(rates, ["state"], "value"), ["state"]))
 
     # The latest value is the same however often a revision is delivered, and null after a withdrawal.
     revisions = usable_revisions(_read_feed(spark, data_dir, pace)).where(F.col("measure_id") == measure)
     latest = revisions.groupBy("facility_id").agg(F.max_by("value", recency()).alias("value"))
 
     def store(changed: DataFrame, batch_no: int) -> None:
-        with cached(warehouse.read(HOSPITAL_RATES).drop("value").join(changed, "facility_id")) as known:
-            rates = upsert_batch(warehouse, HOSPITAL_RATES, known, ["facility_id"], pace.partitions_on(spark))
-        warehouse.overwrite(STATE_RANKING, rank_states(rates.withColumn("measure_id", F.lit(measure)), min_hospitals))
+        compared = warehouse.read(HOSPITAL_RATES).withColumnRenamed("value", "earlier").join(changed, "facility_id")
+        moved = warehouse.upsert(HOSPITAL_RATES, compared.where("NOT value <=> earlier"), ["facility_id"])
+        parts = [
+            warehouse.read(STATE_SUMS), addends(moved, ["state"], "value"), addends(moved, ["state"], "earlier", -1)
+        ]
+        states = totals(warehouse.overwrite(STATE_SUMS, added(union_all(parts), ["state"])), ["state"])
+        warehouse.overwrite(STATE_RANKING, as_state_ranking(rank_group_totals(states, [], "state", min_hospitals)))
 
     run_stream(warehouse, "state_mortality", latest, store, pace)
     return warehouse.read(STATE_RANKING).orderBy("worst_to_best_rank", F.asc_nulls_last("state"))

@@ -7,11 +7,11 @@ published in one release. So a stream can be stopped anywhere and resumed by run
 
 import threading
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
+from contextlib import ExitStack
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from wardbook.operators.columns import empty_table
 from wardbook.session import setting
@@ -22,6 +22,14 @@ from wardbook.storage.warehouse import Warehouse
 
 PARTS_PER_MERGE = 16
 
+# The streams remember every revision, which is too much state for the executors' heaps.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 _STARTING = threading.Lock()
 
 
@@ -30,7 +38,7 @@ class Pace:
     """How a stream takes its input.
 
     Without an ``interval`` such as ``"1 minute"``, it works off the files that have arrived and ends.
-    ``partitions``, by default one per core, is how many ways its state and its upserted table are split.
+    ``partitions``, by default one per core, is how many ways its state is split.
     That is fixed on the first run, so set it for the size that the feed will grow to.
     """
 
@@ -73,7 +81,10 @@ def run_stream(
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     writer = rows.writeStream.outputMode("update").foreachBatch(handle).trigger(**trigger)
     # A stream copies the session's settings as it starts.
-    with _STARTING, setting(warehouse.spark, "spark.sql.shuffle.partitions", str(pace.partitions_on(warehouse.spark))):
+    settings = {**STATE_SETTINGS, "spark.sql.shuffle.partitions": str(pace.partitions_on(warehouse.spark))}
+    with _STARTING, ExitStack() as changed:
+        for key, value in settings.items():
+            changed.enter_context(setting(warehouse.spark, key, value))
         query = writer.start(checkpointLocation=files.join(warehouse.root, checkpoint))
     try:
         query.awaitTermination()
@@ -95,32 +106,5 @@ def append_batch(warehouse: Warehouse, table: str, rows: DataFrame, batch_no: in
     parts = warehouse.folders(table) if table in warehouse else {}
     tier = [part for part in parts if batch_no - span <= int(part) < batch_no]
     if len(tier) > 1:
-        warehouse.put_parts(table, warehouse.read(table, tier), F.lit(batch_no - span), replacing=tier)
+        warehouse.put_part(table, str(batch_no - span), warehouse.read(table, tier), replacing=tier)
     return warehouse.put_part(table, str(batch_no), rows)
-
-
-def upsert_batch(
-    warehouse: Warehouse,
-    table: str,
-    changes: DataFrame,
-    key: Sequence[str],
-    buckets: int,
-    deleted: str | None = None,
-) -> DataFrame:
-    """Replace the stored rows of the changed keys, or delete those marked in the column ``deleted``.
-
-    The table is bucketed by its first key column and only buckets with a change are rewritten.
-    Returns the whole table.
-    """
-    bucket = bucket_of(warehouse, table, key[0], buckets)
-    touched = [row[0] for row in changes.select(bucket).distinct().collect()]
-    rows = changes.where(~F.col(deleted)).drop(deleted) if deleted else changes
-    if table in warehouse:
-        rows = warehouse.read(table, touched).join(changes, list(key), "left_anti").unionByName(rows)
-    return warehouse.put_parts(table, rows, bucket, replacing=touched, regroup=True)
-
-
-def bucket_of(warehouse: Warehouse, table: str, column: str, buckets: int) -> Column:
-    """The part of an upserted table for a row. The number of buckets stays what it was at first."""
-    buckets = warehouse.notes.setdefault("buckets", {}).setdefault(table, buckets)
-    return F.pmod(F.xxhash64(column), F.lit(buckets)).cast("string")
