@@ -77,6 +77,7 @@ class PieceCodec:
         self._drops_first_marker = model.dummy_prefix or model.squeeze_spaces
         self._starts_word = np.array([piece.text.startswith(MARKER) for piece in model.pieces])
         self._is_control = np.array([piece.kind == CONTROL for piece in model.pieces])
+        self._is_squeezed = np.array([model.squeeze_spaces and piece.text == MARKER for piece in model.pieces])
         self._encoded = WordCache(self._encode_words, CACHED_WORDS * 2 // 3)
         self._decoded = WordCache(self._decode_words, CACHED_WORDS // 3)
 
@@ -95,6 +96,10 @@ class PieceCodec:
     def decode(self, ids: Ragged) -> pa.Array:
         is_foreign = (ids.values < 0) | (ids.values >= len(self._is_control))
         ids = ids.without(np.flatnonzero(is_foreign | self._is_control.take(ids.values, mode="clip")))
+        # A model that squeezes spaces drops the bare markers at the start of a text.
+        bare = np.flatnonzero(self._is_squeezed[ids.values])
+        text_starts = ids.offsets[np.searchsorted(ids.offsets, bare, "right") - 1]
+        ids = ids.without(bare[bare - text_starts == np.arange(len(bare)) - np.searchsorted(bare, text_starts)])
         starts_word = self._starts_word[ids.values]
         texts = self._decoded.apply(ids.view(np.uint8), ids.values.itemsize * np.flatnonzero(starts_word))
         if self._drops_first_marker:
@@ -112,7 +117,9 @@ class PieceCodec:
 
     def _decode_words(self, words: list[bytes]) -> Iterator[bytes]:
         for some in strides(len(words), WORDS_PER_CALL):
-            yield from map(str.encode, self._tokenizer.decode_batch([array("i", word).tolist() for word in words[some]]))
+            yield from map(
+                str.encode, self._tokenizer.decode_batch([array("i", word).tolist() for word in words[some]])
+            )
 
 
 def _codec(spark: SparkSession, model_file: str, threads: int) -> Callable[[], PieceCodec]:
