@@ -25,7 +25,9 @@ MODEL_WIDTH = 1024
 ATTENTION_WEIGHT = 1 / (6 * MODEL_WIDTH)
 POOL_BYTES = 2 << 20
 
-_PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long, cost double"
+_PIECES = (
+    "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long, cost double"
+)
 
 
 class Piece(NamedTuple):

@@ -173,7 +173,9 @@ def _normal_equations(examples: DataFrame, fourier: FourierFeatures, base_rate:
     def per_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros(shape)
         for batch in batches:
-            design = np.column_stack([fourier.of(matrix_of(batch["statistics"])), batch["label"].to_numpy() - base_rate])
+            design = np.column_stack(
+                [fourier.of(matrix_of(batch["statistics"])), batch["label"].to_numpy() - base_rate]
+            )
             for fold in range(FOLDS):
                 rows = design[batch["fold"].to_numpy() == fold]
                 sums[fold] += rows[:, :-1].T @ rows
@@ -201,5 +203,7 @@ def _score_histogram(
         return pa.array(np.clip(base_rate + weighted.sum(axis=1), -1, 2))
 
     scored = examples.select(out_of_fold("statistics", "fold").alias("score"), "label")
-    steps = scored.groupBy(F.floor(F.col("score") / _CALIBRATION_STEP)).agg(F.avg("score"), F.avg("label"), F.count("*"))
+    steps = scored.groupBy(F.floor(F.col("score") / _CALIBRATION_STEP)).agg(
+        F.avg("score"), F.avg("label"), F.count("*")
+    )
     return np.array(sorted(steps.collect()))[:, 1:].T

@@ -77,8 +77,10 @@ def write_token_records(
     texts = docs.select(id_of(id_column).alias("id"), text_of(text_column).alias("text"))
     # Rows that are equal in id and text may come in any order, so their input partition can spread them.
     keyed = texts.withColumns({"tie": F.xxhash64("text"), "origin": F.spark_partition_id()})
-    ordered = keyed.repartitionByRange(shuffle_partitions(docs), "id", "tie", "origin").sortWithinPartitions("id", "tie")
-    written = stored(ordered.mapInArrow(write, "key string, records long, tokens long"))
+    ranged = keyed.repartitionByRange(shuffle_partitions(docs), "id", "tie", "origin")
+    written = stored(
+        ranged.sortWithinPartitions("id", "tie").mapInArrow(write, "key string, records long, tokens long")
+    )
     manifest = PrefixSums.measure(written, "records", "tokens").attach(written).withColumnRenamed("key", "file")
     manifest.hint("rebalance").write.parquet(files.join(folder, "manifest"))
     return read_manifest(spark, folder)

@@ -76,8 +76,8 @@ def top_inner_products(
         merged = F.slice(F.sort_array(F.flatten(F.collect_list("best"))), 1, k).alias("best")
         lists = lists.groupBy("query_id", quotient(F.col("shard"), fan_in).alias("shard")).agg(merged)
         shards = math.ceil(shards / fan_in)
-    return lists.select("query_id", F.posexplode("best").alias("place", "hit")).select(
-        "query_id", (F.col("place") + 1).alias("rank"), F.col("hit.id").alias("vec_id"), (-F.col("hit.loss")).alias("score")
+    return lists.select("query_id", F.posexplode("best").alias("place", "hit")).selectExpr(
+        "query_id", "place + 1 AS rank", "hit.id AS vec_id", "-hit.loss AS score"
     )
 
 
@@ -109,7 +109,9 @@ def _search_tile(block: pa.Table, shard: pa.Table, k: int, exclude_own_id: bool)
                 row, column = np.nonzero(scores >= np.partition(scores, place, axis=1)[:, place, None])
                 fields = query_ids[rows][row], -scores[row, column], candidate_ids[columns][column]
                 hits = np.rec.fromarrays(fields, nothing.dtype)
-                best = _first_per_query(np.append(best, hits[hits["id"] != hits["query"]] if exclude_own_id else hits), k)
+                best = _first_per_query(
+                    np.append(best, hits[hits["id"] != hits["query"]] if exclude_own_id else hits), k
+                )
             found.append(best)
     hits = np.concatenate(found)
     starts = run_starts(hits["query"])
