@@ -1,9 +1,10 @@
 """All pairs of texts within a few edits of each other, found without comparing all pairs.
 
-Cut a text into chunks and pick any ``max_edits + 1`` of them. An edit spoils at most one, so a close text
-holds one of the picked chunks intact, shifted by at most ``max_edits`` places. Each left text picks the
-chunks that are rarest on the right, which steers clear of words that all texts share, and is compared
-only with the right texts that hold one of them. No pair is missed.
+Cut a text into chunks and pick any ``max_edits + 2`` of them. An edit spoils at most one, so a close text holds
+two of the picked chunks intact, each shifted by at most ``max_edits`` places. Each left text picks the chunks that
+are rarest on the right, which steers clear of words that all texts share, and is compared only with the right
+texts that hold two of them. One short chunk is common among many look-alike texts; two together are not. No pair
+is missed.
 """
 
 from collections.abc import Sequence
@@ -28,23 +29,29 @@ def close_texts(left: DataFrame, right: DataFrame, block: Sequence[str], max_edi
 
 
 def candidate_texts(left: DataFrame, right: DataFrame, block: Sequence[str], max_edits: int) -> DataFrame:
-    """The pairs of texts whose distance must be computed, once for each picked chunk that they share."""
+    """The pairs of texts whose distance must be computed, once for every two picked chunks that they share."""
     left, right = (_distinct_texts(texts, block) for texts in (left, right))
     signature = [*block, *_CHUNK]
     offered = materialize(_chunks(right, max_edits, slack=max_edits))
     holders = offered.groupBy(*signature).agg(F.count("*").alias("holders"))
     rated = attach(_chunks(left, max_edits, slack=0), holders, signature, "left").fillna(0, "holders")
-    picked = materialize(_rarest_chunks(rated, left.columns, max_edits + 1))
+    picked = materialize(_rarest_chunks(rated, left.columns, max_edits + 2))
+    wanted = attach(offered, picked.select(*block, F.inline("chunks")).select(signature).distinct(), signature)
+    held = materialize(wanted.groupBy(right.columns).agg(F.collect_list(F.struct(*_CHUNK)).alias("chunks")))
 
-    def of_side(chunks: DataFrame, side: str) -> DataFrame:
-        return chunks.withColumnsRenamed({name: f"{side}_{name}" for name in ("text", "letters", "pairs")})
+    def of_side(texts: DataFrame, side: str) -> DataFrame:
+        both = texts.withColumn("one", F.explode("chunks")).withColumn("other", F.explode("chunks"))
+        couples = both.where("one.width = other.width AND one.start < other.start").select(
+            *left.columns, F.xxhash64("one.start", "one.chunk", "other.start", "other.chunk").alias("couple")
+        )
+        return couples.withColumnsRenamed({name: f"{side}_{name}" for name in ("text", "letters", "pairs")})
 
     # An edit swaps at most one letter and two letter pairs, which rules out most candidates at a glance.
     could_match = (
         f"bit_count(left_letters ^ right_letters) <= {2 * max_edits} "
         f"AND bit_count(left_pairs ^ right_pairs) <= {4 * max_edits}"
     )
-    pairs = tiled_join(of_side(picked, "left"), of_side(offered, "right"), signature)
+    pairs = tiled_join(of_side(picked, "left"), of_side(held, "right"), [*block, "couple"])
     return pairs.where(could_match).select(*block, "left_text", "right_text")
 
 
@@ -61,7 +68,7 @@ def _distinct_texts(texts: DataFrame, block: Sequence[str]) -> DataFrame:
 
 
 def _rarest_chunks(rated: DataFrame, text_columns: Sequence[str], count: int) -> DataFrame:
-    """Per text, the ``count`` chunks of one width that have the fewest ``holders``, if they have any."""
+    """Per text, of the ``count`` ``chunks`` of one width with the fewest ``holders``, those that have any."""
 
     def rarest(width: Column) -> Column:
         picked = F.slice(F.filter("chunks", lambda chunk: chunk["width"] == width), 1, count)
@@ -70,8 +77,8 @@ def _rarest_chunks(rated: DataFrame, text_columns: Sequence[str], count: int) ->
 
     chunks = F.sort_array(F.collect_list(F.struct("holders", *_CHUNK))).alias("chunks")
     cheapest = F.array_min(F.transform(F.array_distinct("chunks.width"), rarest))["picked"]
-    picked = rated.groupBy(*text_columns).agg(chunks).select(*text_columns, F.inline(cheapest))
-    return picked.where("holders > 0").drop("holders")
+    held = F.filter(cheapest, lambda chunk: chunk["holders"] > 0).alias("chunks")
+    return rated.groupBy(*text_columns).agg(chunks).select(*text_columns, held)
 
 
 def _chunks(texts: DataFrame, max_edits: int, slack: int) -> DataFrame:
@@ -80,8 +87,8 @@ def _chunks(texts: DataFrame, max_edits: int, slack: int) -> DataFrame:
     Chunks come in a narrow and a double width, for all lengths within ``slack`` of the text's own.
     """
     # A common ending changes no distance and gives even the shortest text enough chunks.
-    padded = F.concat("text", F.lit(" " * 2 * (max_edits + 1)))
-    chunks_per_text = max(_CHUNKS_PER_TEXT, max_edits + 1)
+    padded = F.concat("text", F.lit(" " * 2 * (max_edits + 2)))
+    chunks_per_text = max(_CHUNKS_PER_TEXT, max_edits + 2)
 
     def narrow_width(length: Column) -> Column:
         return F.pow(2, F.floor(F.log2(F.greatest(length / chunks_per_text, F.lit(2))))).cast("int")
