@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from wardbook.llm.jaccard import drop_near_duplicates
 from wardbook.llm.language import keep_languages, learn_profiles
 from wardbook.llm.packing import pack_documents
-from wardbook.llm.pii import personal_spans, redacted
+from wardbook.llm.pii import mask_documents
 from wardbook.llm.quality import fit_quality_model, keep_good
 from wardbook.llm.queries import END_ID, PACKING_VOCABULARY, SEQUENCE_TOKENS
 from wardbook.llm.tables import stored
@@ -52,10 +52,7 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by placeholders, and make ``n_chars`` the new length. All rows stay, and null texts too."""
-    masked = docs.withColumn("text", redacted(F.col("text"), personal_spans(F.col("text"))))
-    if "n_chars" not in docs.columns:
-        return masked
-    return masked.withColumn("n_chars", F.coalesce(F.length("text"), "n_chars").cast(docs.schema["n_chars"].dataType))
+    return mask_documents(docs)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -51,15 +51,14 @@ def test_each_piece_goes_to_the_cheapest_sequence_with_room(seed):
     assert list(place_pieces(sizes, 32, 0.25)) == placed_by_trying_all(sizes, 32, 0.25)
 
 
-def test_costs_are_more_even_than_when_documents_are_just_laid_end_to_end():
-    sizes = np.random.default_rng(0).lognormal(5, 0.8, 3000).astype(int) + 1
+def test_the_dearest_sequence_costs_little_more_than_the_mean_unlike_with_documents_laid_end_to_end():
+    # No document is so long that it alone makes its sequence dear.
+    sizes = np.minimum(np.random.default_rng(0).lognormal(5, 0.8, 3000).astype(int) + 1, 512)
     sequence, _, _, _, length = np.array(list(place_pieces(sizes.tolist(), 2048, 1e-3))).T
+    balanced = np.bincount(sequence, piece_cost(length, 1e-3))
     cuts = np.union1d(np.cumsum(sizes), np.arange(0, sizes.sum(), 2048))
-    balanced, plain = np.bincount(sequence, piece_cost(length, 1e-3)), np.bincount(
-        cuts[:-1] // 2048, piece_cost(np.diff(cuts), 1e-3)
-    )
-    # A sequence that one long document fills is dear under any packing, so the middle half is compared.
-    assert np.ptp(np.percentile(balanced, [25, 75])) < 0.3 * np.ptp(np.percentile(plain, [25, 75]))
+    plain = np.bincount(cuts[:-1] // 2048, piece_cost(np.diff(cuts), 1e-3))
+    assert balanced.max() < 1.01 * balanced.mean() and plain.max() > 1.1 * plain.mean()
 
 
 def test_every_token_of_odd_rows_is_in_exactly_one_piece(spark):

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.comparing import rows_of
 from tests.llm.corpus import ODD_TEXTS, documents, plan_of, with_clashing_columns
-from wardbook.llm.pii import personal_spans, redacted
+from wardbook.llm.pii import mask_documents, personal_spans, redacted
 from wardbook.llm.queries import personal_data
 
 
@@ -100,6 +100,13 @@ def test_long_runs_and_many_matches_are_read_to_the_end(spark):
     assert [masked for _, masked in found[-2:]] == ["[EMAIL]", "é [EMAIL] " * 20_000]
 
 
+def test_masking_changes_only_the_text_and_its_length(spark):
+    docs = with_clashing_columns(documents(spark, [(1, "to a@b.c"), (2, "clean"), (None, None)]))
+    masked = mask_documents(docs.withColumn("n_chars", F.lit(-1)))
+    assert rows_of(masked, "text", "n_chars") == [(None, -1), ("clean", -1), ("to [EMAIL]", 10)]
+    assert rows_of(masked.drop("text", "n_chars")) == rows_of(docs.drop("text"))
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert examine(spark, []) == []
 

@@ -26,8 +26,7 @@ def nodes_of(members: DataFrame, **aggregates: Column) -> DataFrame:
     copies = members.where(F.col("fingerprint").isNotNull()).groupBy("fingerprint")
     aggregates |= {"copies": F.count("*"), "key": F.min("key")}
     nodes = copies.agg(*[aggregate.alias(name) for name, aggregate in aggregates.items()])
-    # A task that is run again gets the same fingerprints, and by sorting them gives them the same numbers.
-    return stored(nodes.sortWithinPartitions("fingerprint").withColumn("node", F.monotonically_increasing_id()))
+    return stored(nodes.withColumn("node", F.monotonically_increasing_id()))
 
 
 def summarize_links(nodes: np.ndarray, copies: np.ndarray, left: np.ndarray, right: np.ndarray) -> pa.Table:

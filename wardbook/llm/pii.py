@@ -8,10 +8,11 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from operator import add
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardbook.llm.tables import quotient
+from wardbook.llm.tables import quotient, whole_row
+from wardbook.operators.columns import quoted
 
 MIN_SCORE = 0.5
 CONTEXT_CHARACTERS = 40
@@ -183,6 +184,17 @@ def redacted(text: Column, spans: Column) -> Column:
     return _let(F.sort_array(F.transform(spans, sortable)), mask)
 
 
+def mask_documents(docs: DataFrame, text_column: str = "text", length_column: str = "n_chars") -> DataFrame:
+    """Every row with its text ``redacted``. Where that changes it, a ``length_column``, if there is one, follows."""
+    text, row = F.col(quoted(text_column)), F.col("row")
+    masked = docs.select(whole_row(docs), redacted(text, personal_spans(text)).alias("masked"))
+    updates = {text_column: F.col("masked")}
+    if length_column in docs.columns:
+        length = F.length("masked").cast(docs.schema[length_column].dataType)
+        updates[length_column] = F.when(F.col("masked") != row[text_column], length).otherwise(row[length_column])
+    return masked.select(*[updates.get(name, row[name]).alias(name) for name in docs.columns])
+
+
 def _no_spans() -> Column:
     return F.array().cast(_SPANS)
 
