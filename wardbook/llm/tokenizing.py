@@ -3,7 +3,8 @@
 import os
 import string
 from array import array
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
+from itertools import compress, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +16,8 @@ from wardbook.llm.word_cache import WordCache, once_per_worker, spaces_after_wor
 
 WORDS_PER_CALL = 2048
 
+_WORDS_PER_STRING = 256
+_SEPARATOR = b" ~"
 _CLOSING_MARKS = b".,;:!?\n"
 # A made-up text with each kind of place at which a text is cut into words.
 _PROBE = "It's one,  two;\tthree.\n\nFour: é ſ 12 345 (six)!\n seven?... a  b ́c 日本 語 x\ny .z   "
@@ -38,21 +41,48 @@ class DocumentEncoder:
         self._tokenizer.no_padding()
         self._end_id = end_id
         self.id_type = np.dtype("<u2" if max(end_id, *self._tokenizer.get_vocab().values()) < 1 << 16 else "<u4")
-        self._cache = WordCache(self._serialized_ids)
+        self._separator_ids = self._ids([_SEPARATOR])[0]
+        self._cache = WordCache(self._ids_of_words)
         probe = Ragged.of_bytes(pa.array([_PROBE]))
-        whole, by_word = (self._cache.apply(probe, cuts).values for cuts in (probe.offsets, _word_starts(probe.values)))
-        self._by_word = np.array_equal(whole, by_word)
+        by_word = self._cache.apply(probe, _word_starts(probe.values))
+        self._keeps_words_apart = by_word.values.tobytes() == self._ids([_PROBE.encode()])[0]
 
     def encode(self, texts: pa.Array) -> Ragged:
         utf8 = Ragged.of_bytes(texts)
-        ids = self._cache.apply(utf8, _word_starts(utf8.values) if self._by_word else utf8.offsets)
+        if self._keeps_words_apart:
+            ids = self._cache.apply(utf8, _word_starts(utf8.values))
+        else:
+            ids = Ragged.of_bytes(pa.array(self._ids(utf8.to_binary().to_pylist()), pa.large_binary()))
         return ids.view(self.id_type).suffixed(self._end_id)
 
-    def _serialized_ids(self, words: list[bytes]) -> Iterator[bytes]:
-        for some in strides(len(words), WORDS_PER_CALL):
-            texts = [word.decode() for word in words[some]]
-            for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False):
-                yield array(self.id_type.char, encoding.ids).tobytes()
+    def _ids(self, texts: list[bytes]) -> list[bytes]:
+        """Each text's ids, serialised."""
+        calls = ([text.decode() for text in texts[some]] for some in strides(len(texts), WORDS_PER_CALL))
+        encodings = (
+            each for call in calls for each in self._tokenizer.encode_batch_fast(call, add_special_tokens=False)
+        )
+        return [array(self.id_type.char, encoding.ids).tobytes() for encoding in encodings]
+
+    def _ids_of_words(self, words: list[bytes]) -> list[bytes]:
+        """A word costs half as much inside a text as by itself, so plain words are strung together."""
+        is_plain = [word[0] in b" \n" and word[1:].decode().isalpha() for word in words]
+        plain = list(compress(words, is_plain))
+        strung = (
+            ids for some in strides(len(plain), _WORDS_PER_STRING) for ids in self._ids_in_one_string(plain[some])
+        )
+        single = iter(self._ids([word for word, strings in zip(words, is_plain, strict=True) if not strings]))
+        return [next(strung if strings else single) for strings in is_plain]
+
+    def _ids_in_one_string(self, words: list[bytes]) -> list[bytes]:
+        """The words' ids, told apart by the separator's, if that is one id which none of them has."""
+        [joined] = self._ids([_SEPARATOR.join(words)])
+        ids = np.frombuffer(joined, self.id_type)
+        cuts = np.flatnonzero(ids == int.from_bytes(self._separator_ids, "little")) * ids.itemsize
+        if len(cuts) != len(words) - 1 or len(self._separator_ids) != ids.itemsize:
+            return self._ids(words)
+        return [
+            joined[start + ids.itemsize : end] for start, end in pairwise([-ids.itemsize, *cuts.tolist(), len(joined)])
+        ]
 
 
 def document_encoder(spark: SparkSession, tokenizer_file: str, end_id: int) -> Callable[[], DocumentEncoder]:
