@@ -7,11 +7,13 @@ more than it overlaps the union, so a group is opened only for the documents who
 1. Documents with equal sets become one node.
 2. The coarsest bound, against the union of all other sets, settles most nodes: too much of them is their own.
 3. The others are grouped by a shingle that is typical of them, and each group is opened for its own members.
-4. The matrix gives the number of groups per shingle. Groups meet only if they share one of their rarest, so a
+4. A crowd of near copies fills many groups. One central node, the hub, is put in each of them, and all that it
+   reaches there form a family. They are known to be connected, so a family's groups never meet each other.
+5. The matrix gives the number of groups per shingle. Families meet only if they share one of their rarest, so a
    passage that a third of the corpus quotes brings none together.
-5. Where two groups meet, each member is bounded against the other union, and those that qualify are compared.
+6. Where two groups meet, each member is bounded against the other union, and those that qualify are compared.
 
-The grouping only decides the cost. The links are exact, up to collisions of 64-bit hashes. Counts are combined
+The grouping only decides the cost. The result is exact, up to collisions of 64-bit hashes. Counts are combined
 before each shuffle and stored before they are joined back, so that adaptive execution can split a hot key.
 """
 
@@ -25,18 +27,16 @@ from pyspark.sql import functions as F
 
 from wardbook.llm.arrays import Ragged, bounded_batches, gathered
 from wardbook.llm.duplicates import LINKS, nodes_of, row_key, with_components
+from wardbook.llm.grouping import GROUP_MEMBERS, SKETCH_SHINGLES, group_similar
 from wardbook.llm.private_shingles import count_private_shingles
 from wardbook.llm.shingles import fingerprints, shingle_sets
-from wardbook.llm.tables import id_of, quotient, stored, text_of, whole_row
+from wardbook.llm.tables import id_of, stored, text_of, whole_row
 from wardbook.llm.token_groups import GROUP, TokenGroup
-from wardbook.operators.joins import lookup_join, tiled_join
+from wardbook.operators.joins import tiled_join
 
 SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
-GROUP_MEMBERS = 512
-GROUP_BYTES = 8 << 20
 
-_SKETCH_SHINGLES = 12
 _FLAT_KEY = ["key_id", "key_hash"]
 
 
@@ -47,19 +47,22 @@ def jaccard_components(
     group_members: int = GROUP_MEMBERS,
     id_column: str = "doc_id",
     text_column: str = "text",
+    count_links: bool = False,
 ) -> DataFrame:
-    """A row per document: its ``doc_id``, its set's size ``n_shingles``, its ``component_id`` and ``n_links``.
+    """A row per document: its ``doc_id``, its set's size ``n_shingles`` and its ``component_id``.
 
     Two documents are linked if their sets' intersection is at least ``min_similarity`` of their union, compared
     in integers. A component is named by its smallest id. ``shingle_sets`` says what a document's set is.
+    ``count_links`` adds ``n_links``, for which all groups of a crowd of near copies must be compared after all.
 
     A null text, or one without words, has an empty set and links with nothing. Repeated rows are documents of
     their own that link with each other. A null id stays null and names a component only if all its ids are null.
     An empty table gives no rows. Other columns are ignored.
     """
-    labelled = _labelled(docs, shingle_words, min_similarity, group_members, id_column, text_column)
-    return labelled.select(
-        F.col("key.id").alias("doc_id"), "n_shingles", F.col("leader.id").alias("component_id"), "n_links"
+    texts = docs.select(_key(id_column, text_column), text_of(text_column).alias("text"))
+    labelled = _labelled(texts, shingle_words, min_similarity, group_members, count_links)
+    return labelled.selectExpr(
+        "key.id AS doc_id", "n_shingles", "leader.id AS component_id", *["n_links"] * count_links
     )
 
 
@@ -75,31 +78,32 @@ def drop_near_duplicates(
 
     Of rows that are equal in id and text, one stays. Texts without words link with nothing, so they stay too.
     """
-    labelled = _labelled(docs, shingle_words, min_similarity, group_members, id_column, text_column)
+    texts = docs.select(_key(id_column, text_column), text_of(text_column).alias("text"))
+    labelled = _labelled(texts, shingle_words, min_similarity, group_members, count_links=False)
     followers = labelled.where(F.col("key") != F.col("leader")).select(*_flat(F.col("key")))
-    keyed = docs.select(whole_row(docs), *_flat(row_key(id_of(id_column), text_of(text_column))))
+    keyed = docs.select(whole_row(docs), *_flat(_key(id_column, text_column)))
     return keyed.dropDuplicates(_FLAT_KEY).join(stored(followers.distinct()), _FLAT_KEY, "left_anti").select("row.*")
 
 
+def _key(id_column: str, text_column: str) -> Column:
+    return row_key(id_of(id_column), text_of(text_column)).alias("key")
+
+
 def _flat(key: Column) -> list[Column]:
     """A row's key as two columns without nulls, for joins."""
     return [F.zeroifnull(key["id"]).alias("key_id"), key["hash"].alias("key_hash")]
 
 
-def _labelled(
-    docs: DataFrame, width: int, min_similarity: float, group_members: int, id_column: str, text_column: str
-) -> DataFrame:
+def _labelled(texts: DataFrame, width: int, min_similarity: float, group_members: int, count_links: bool) -> DataFrame:
     if width < 1 or not 0 < min_similarity <= 1:
         raise ValueError("A shingle needs at least one word, and min_similarity must be above 0 and at most 1.")
     threshold = Fraction(min_similarity).limit_denominator(1_000_000)
-    texts = docs.select(
-        row_key(id_of(id_column), text_of(text_column)).alias("key"), text_of(text_column).alias("text")
-    )
     members = stored(_summaries(texts, width))
     nodes = nodes_of(members, n_shingles=F.first("n_shingles"), sketch=F.first("sketch"), bytes=F.max("bytes"))
 
     contenders = stored(_contenders(texts, nodes, width, threshold))
-    groups = stored(_token_groups(texts, _grouped(contenders, group_members), width))
+    grouped = group_similar(contenders, group_members, with_hubs=not count_links)
+    groups = stored(_token_groups(texts, grouped, width, threshold))
     outward = stored(_outward_parts(groups, threshold))
     links = _links_within(groups, threshold).union(_links_between(outward, threshold))
     return with_components(members.drop("sketch", "bytes"), nodes, links)
@@ -119,7 +123,7 @@ def _summaries(texts: DataFrame, width: int) -> DataFrame:
                     "bytes": Ragged.of_bytes(batch["text"]).lengths,
                     "n_shingles": sizes,
                     "fingerprint": pa.StructArray.from_arrays(halves, ["low", "high"], mask=pa.array(sizes == 0)),
-                    "sketch": Ragged.of_rows([each[:_SKETCH_SHINGLES] for each in sets]).to_lists(),
+                    "sketch": Ragged.of_rows([each[:SKETCH_SHINGLES] for each in sets]).to_lists(),
                 }
             )
 
@@ -132,74 +136,66 @@ def _contenders(texts: DataFrame, nodes: DataFrame, width: int, threshold: Fract
     """The nodes that share enough with all other sets together to be linked with one of them."""
     total_shingles = nodes.agg(F.sum("n_shingles")).first()[0] or 0
     private = count_private_shingles(texts, width, total_shingles)
-    counted = nodes.join(private, F.col("fingerprint.low") == F.col("owner"), "left")
-    shared = F.col("n_shingles") - F.zeroifnull("private")
-    return counted.where(_reaches(shared, F.col("n_shingles"), threshold)).drop("owner", "private")
+    counted = nodes.join(private, F.col("fingerprint.low") == F.col("owner"), "left").fillna(0, "private")
+    shared = F.col("n_shingles") - F.col("private")
+    return counted.where(shared * threshold.denominator >= F.col("n_shingles") * threshold.numerator)
 
 
-def _reaches(part: Column, whole: Column, threshold: Fraction) -> Column:
-    return part * threshold.denominator >= whole * threshold.numerator
+def _token_groups(texts: DataFrame, grouped: DataFrame, width: int, threshold: Fraction) -> DataFrame:
+    """Each ``group`` with its ``family`` and its ``members``, a ``TokenGroup`` made from one text per node.
 
-
-def _grouped(contenders: DataFrame, group_members: int) -> DataFrame:
-    """The contenders, each with a ``group`` of about ``group_members`` and ``GROUP_BYTES`` of text at most.
-
-    A node's anchor is the lowest hash in its sketch that is about as frequent as the sketch's median. That is
-    neither one of its own edits nor a line that everybody quotes, so near copies tend to agree on it.
+    What a group's hub does not reach is split off. That, and a group without a hub, is a family by itself.
     """
-    node = ["node", "key", "copies", "bytes"]
-    sketched = contenders.select(*node, F.explode("sketch").alias("shingle"))
-    repeated = stored(sketched.groupBy("shingle").agg(F.count("*").alias("frequency")).where("frequency > 1"))
-    weighed = sketched.join(repeated, "shingle", "left").fillna(1, "frequency").groupBy(*node)
-    ranked = weighed.agg(F.sort_array(F.collect_list(F.struct("frequency", "shingle"))).alias("ranked"))
-    median = F.get("ranked", quotient(F.size("ranked"), 2).cast("int"))["frequency"]
-    typical = F.filter("ranked", lambda each: (2 * each["frequency"] > median) & (each["frequency"] <= 2 * median))
-    anchored = stored(ranked.select(*node, F.array_min(typical["shingle"]).alias("anchor")))
-
-    load = F.greatest(F.count("*") / group_members, F.sum("bytes") / GROUP_BYTES)
-    crowded = stored(anchored.groupBy("anchor").agg(F.ceil(load).alias("parts")).where("parts > 1"))
-    split = lookup_join(anchored, crowded, ["anchor"], "left").fillna(1, "parts")
-    return split.withColumn("group", F.xxhash64("anchor", F.pmod("key.hash", "parts")))
-
 
-def _token_groups(texts: DataFrame, grouped: DataFrame, width: int) -> DataFrame:
-    """Each ``group`` with its ``members``, a ``TokenGroup`` made from one text per node."""
-
-    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-        for batch in batches:
-            for group, listed in zip(batch["group"].to_pylist(), batch["listed"], strict=True):
-                nodes, copies, own_texts = listed.values.flatten()
-                members = TokenGroup.of_sets(nodes.to_numpy(), copies.to_numpy(), shingle_sets(own_texts, width))
-                yield pa.table({"group": [group], "members": members.to_cell()})
-
-    wanted = grouped.select(*_flat(F.col("key")), "group", "node", "copies")
+    def build(group: int, hub: int | None, listed: pa.StructArray) -> Iterator[pa.Table]:
+        nodes, copies, own_texts = listed.flatten()
+        whole = TokenGroup.of_sets(nodes.to_numpy(), copies.to_numpy(), shingle_sets(own_texts, width))
+        parts = [(group, group, whole)]
+        if hub is not None:
+            reached = whole.reached_from(hub, threshold)
+            parts = [(group, hub, whole.only(reached)), (~group, ~group, whole.only(~reached))]
+        for name, family, members in parts:
+            if len(members.nodes):
+                yield pa.table({"group": [name], "family": [family], "members": members.to_cell()})
+
+    def build_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*batch.columns, strict=True))
+        return gathered(
+            each for group, hub, listed in rows for each in build(group.as_py(), hub.as_py(), listed.values)
+        )
+
+    wanted = grouped.select(*_flat(F.col("key")), "group", "hub", "node", "copies")
     # Hashing the few wanted keys spares a sort of all texts.
     found = texts.select(*_flat(F.col("key")), "text").join(wanted.hint("shuffle_hash"), _FLAT_KEY)
-    listed = found.groupBy("group").agg(F.collect_set(F.struct("node", "copies", "text")).alias("listed"))
-    return listed.mapInArrow(lambda batches: gathered(build(batches)), f"group long, members {GROUP}")
+    listed = found.groupBy("group", "hub").agg(F.collect_set(F.struct("node", "copies", "text")).alias("listed"))
+    return listed.mapInArrow(build_all, f"group long, family long, members {GROUP}")
 
 
 def _outward_parts(groups: DataFrame, threshold: Fraction) -> DataFrame:
-    """Of each group, the ``members`` that share enough with other groups, their ``probes`` and range of sizes."""
+    """Of each group, the ``members`` that share enough with other families, with their ``probes``.
+
+    ``smallest`` is the least size among them, and ``largest_partner`` the greatest that one could be linked with.
+    """
 
     def reduce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         for batch in batches:
-            for group, cell, shared in zip(batch["group"], batch["members"], batch["shared"], strict=True):
+            for family, cell, shared in zip(batch["family"], batch["members"], batch["shared"], strict=True):
                 whole = TokenGroup.of_cell(cell)
                 holders = np.zeros(len(whole.union), np.int64)
                 holders[shared.values.field("column").to_numpy()] = shared.values.field("holders").to_numpy()
                 part = whole.qualifying(holders > 0, threshold)
                 if len(part.nodes):
                     probes = Ragged.of_rows([part.probes(holders[holders > 0], threshold)]).to_lists()
-                    sizes = {"smallest": [part.sizes.min()], "largest": [part.sizes.max()]}
-                    yield pa.table({"group": [group.as_py()], "members": part.to_cell(), "probes": probes, **sizes})
+                    sizes = {"smallest": [part.sizes.min()], "largest_partner": [part.largest_partner(threshold)]}
+                    yield pa.table({"family": [family.as_py()], "members": part.to_cell(), "probes": probes, **sizes})
 
-    matrix = groups.select("group", F.posexplode("members.union").alias("column", "shingle"))
-    contested = stored(matrix.groupBy("shingle").agg(F.count("*").alias("holders")).where("holders > 1"))
-    shared = matrix.join(contested, "shingle").groupBy("group").agg(
-        F.collect_list(F.struct("column", "holders")).alias("shared")
+    matrix = groups.select("group", "family", F.posexplode("members.union").alias("column", "shingle"))
+    held = matrix.groupBy("shingle").agg(
+        F.expr("count(*) AS holders"), F.expr("min(family) < max(family) AS contested")
     )
-    fields = f"group long, members {GROUP}, probes array<long>, smallest long, largest long"
+    entries = matrix.join(stored(held.where("contested")), "shingle")
+    shared = entries.groupBy("group").agg(F.collect_list(F.struct("column", "holders")).alias("shared"))
+    fields = f"family long, members {GROUP}, probes array<long>, smallest long, largest_partner long"
     return groups.join(shared, "group").mapInArrow(lambda batches: gathered(reduce(batches)), fields)
 
 
@@ -217,16 +213,13 @@ def _links_between(outward: DataFrame, threshold: Fraction) -> DataFrame:
         return gathered(TokenGroup.of_cell(a).links_with(TokenGroup.of_cell(b), threshold) for a, b in cells)
 
     def side(name: str, *columns: str) -> list[Column]:
-        return [F.col("group").alias(name), *[F.col(column).alias(f"{name}_{column}") for column in columns]]
-
-    probes = outward.withColumn("shingle", F.explode("probes"))
-    left, right = (probes.select("shingle", *side(name, "smallest", "largest")) for name in ("left", "right"))
-    meetings = tiled_join(left, right, ["shingle"]).where(
-        (F.col("left") < F.col("right"))
-        & _reaches(F.col("left_largest"), F.col("right_smallest"), threshold)
-        & _reaches(F.col("right_largest"), F.col("left_smallest"), threshold)
-    )
-    pairs = meetings.select("left", "right").distinct()
+        return [F.col("family").alias(name), *[F.col(column).alias(f"{name}_{column}") for column in columns]]
+
+    per_family = outward.withColumn("shingle", F.explode("probes")).groupBy("shingle", "family")
+    probes = stored(per_family.agg(F.min("smallest").alias("size"), F.max("largest_partner").alias("limit")))
+    left, right = (probes.select("shingle", *side(name, "size", "limit")) for name in ("left", "right"))
+    could_link = "left < right AND left_size <= right_limit AND right_size <= left_limit"
+    pairs = tiled_join(left, right, ["shingle"]).where(could_link).select("left", "right").distinct()
     for name in ("left", "right"):
         pairs = pairs.join(outward.select(*side(name, "members")), name)
     # Pairs of a group that meets many others have been gathered by the join, and are dealt out again.

@@ -112,7 +112,7 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shingle_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's component and links among those whose four-word shingles are at least 85% the same."""
+    """Every document's component, where two are linked if their four-word shingles are at least 85% the same."""
     return jaccard_components(_documents(spark, data_dir), shingle_words=4, min_similarity=0.85)
 
 

@@ -55,12 +55,22 @@ class TokenGroup:
         A set overlaps another by no more than it overlaps a union that contains the other. Members for which
         that bound falls short of the ``threshold`` times their own size need not be compared.
         """
-        usable = available[self.columns]
-        qualifies = np.bincount(self.rows[usable], minlength=len(self.nodes)) >= self._least_overlaps(threshold)
-        usable &= qualifies[self.rows]
-        members = self.nodes[qualifies], self.copies[qualifies], self.sizes[qualifies]
-        rows, columns = np.cumsum(qualifies)[self.rows[usable]] - 1, np.cumsum(available)[self.columns[usable]] - 1
-        return TokenGroup(*members, self.union[available], rows, columns)
+        bounds = np.bincount(self.rows[available[self.columns]], minlength=len(self.nodes))
+        return self._part(bounds >= self._least_overlaps(threshold), available)
+
+    def only(self, chosen: np.ndarray) -> "TokenGroup":
+        """The ``chosen`` members as a group of their own."""
+        return self._part(chosen, np.bincount(self.columns[chosen[self.rows]], minlength=len(self.union)) > 0)
+
+    def reached_from(self, node: int, threshold: Fraction) -> np.ndarray:
+        """Which members are, or are connected within this group to, the member ``node``."""
+        linked, roots, _ = (column.to_numpy() for column in self.links_within(threshold).columns)
+        return np.isin(self.nodes, [node, *linked[np.isin(roots, roots[linked == node])]])
+
+    def largest_partner(self, threshold: Fraction) -> int:
+        """The size above which a set is too large for any member, even if it held all that is left of that."""
+        held = np.bincount(self.rows, minlength=len(self.nodes))
+        return int((held + held * threshold.denominator // threshold.numerator - self.sizes).max())
 
     def probes(self, holders: np.ndarray, threshold: Fraction) -> np.ndarray:
         """Each member's rarest shingles, one more than it can afford to miss; rarer means fewer ``holders``.
@@ -86,6 +96,11 @@ class TokenGroup:
         nodes, copies = np.append(own.nodes, theirs.nodes), np.append(own.copies, theirs.copies)
         return summarize_links(nodes, copies, left, right + len(own.nodes))
 
+    def _part(self, members: np.ndarray, shingles: np.ndarray) -> "TokenGroup":
+        kept = members[self.rows] & shingles[self.columns]
+        cells = np.cumsum(members)[self.rows[kept]] - 1, np.cumsum(shingles)[self.columns[kept]] - 1
+        return TokenGroup(self.nodes[members], self.copies[members], self.sizes[members], self.union[shingles], *cells)
+
     def _least_overlaps(self, threshold: Fraction) -> np.ndarray:
         return -(-self.sizes * threshold.numerator // threshold.denominator)
 
