@@ -100,9 +100,8 @@ def test_the_model_file_is_parsed_or_refused():
 def test_odd_rows_make_the_round_trip(spark):
     docs, model_file = documents(spark, [*odd_rows(), (1000, "a▁b")]), vocabulary_file(PIECE_MODEL)
     encoded = encode_pieces(with_clashing_columns(docs), model_file)
-    assert rows_of(
-        encoded.where("NOT (parity AND round_trip AND n_tokens = size(ids))"), "doc_id", "parity"
-    ) == [(1000, True)]
+    flawed = encoded.where("NOT (parity AND round_trip AND n_tokens = size(ids))")
+    assert rows_of(flawed, "doc_id", "parity") == [(1000, True)]
     assert rows_of(decode_pieces(encoded, model_file)) == rows_of(docs.fillna("").replace("a▁b", "a b"))
     assert encode_pieces(documents(spark, []), model_file).collect() == []
 

@@ -112,9 +112,8 @@ def test_an_empty_table_gives_no_rows(spark):
 
 
 def test_digests_of_the_sample_corpus_need_neither_python_nor_a_shuffle(spark, data_dir, capsys):
-    texts, found = dict(
-        rows_of(spark.read.parquet(f"{data_dir}/documents.parquet"), "doc_id", "text")
-    ), personal_data(spark, data_dir)
+    texts = dict(rows_of(spark.read.parquet(f"{data_dir}/documents.parquet"), "doc_id", "text"))
+    found = personal_data(spark, data_dir)
     for row in found.collect():
         spans = plain_spans(texts.pop(row.doc_id))
         listed = ",".join(":".join(map(str, span)) for span in spans)

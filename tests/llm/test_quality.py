@@ -83,9 +83,8 @@ def test_odd_rows_get_scores_that_depend_on_the_text_alone(spark, model):
 @pytest.mark.parametrize(("marks", "score"), [([], 0.5), ([(1, 1)], 1.0), ([(1, 0), (2, 0)], 0.0)])
 def test_too_few_labels_give_one_score_to_all(spark, marks, score):
     docs = documents(spark, [(1, "one"), (2, None), (3, "THREE!")])
-    assert rows_of(
-        score_quality(docs, fit_quality_model(docs, small_table(spark, marks, LABELS))), "score"
-    ) == [(score,)] * 3
+    model = fit_quality_model(docs, small_table(spark, marks, LABELS))
+    assert rows_of(score_quality(docs, model), "score") == [(score,)] * 3
 
 
 def test_held_out_documents_of_the_sample_corpus_are_judged_and_calibrated(spark, data_dir):
