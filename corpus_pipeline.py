@@ -57,7 +57,8 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The pieces of the training sequences, as ``pack_documents`` gives them, with a checksum of their ids."""
-    pieces = pack_documents(docs, vocabulary_file(PACKING_VOCABULARY), END_ID, SEQUENCE_TOKENS)
+    # The earlier stages have grown the executors' heaps, which leaves less room for the workers' caches.
+    pieces = pack_documents(docs, vocabulary_file(PACKING_VOCABULARY), END_ID, SEQUENCE_TOKENS, cached_words=300_000)
     return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 

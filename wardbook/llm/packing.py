@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from wardbook.llm.arrays import Ragged, bounded_batches
 from wardbook.llm.tables import id_of, quotient, stored, text_of
 from wardbook.llm.tokenizing import DocumentEncoder, document_encoder
+from wardbook.llm.word_cache import CACHED_WORDS
 from wardbook.operators.joins import shuffle_partitions
 
 # Per layer, a model of width d spends about 24 n d² operations in dense layers and 4 n² d in attention.
@@ -45,6 +46,7 @@ def pack_documents(
     capacity: int = 2048,
     attention_weight: float = ATTENTION_WEIGHT,
     pool_bytes: int = POOL_BYTES,
+    cached_words: int = CACHED_WORDS,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
@@ -56,14 +58,14 @@ def pack_documents(
 
     A hash deals the documents into pools of about ``pool_bytes`` of text, which also mixes the sources. Each
     pool is packed by itself and leaves less than one sequence of padding. The result does not depend on how
-    the input is partitioned.
+    the input is partitioned, nor on ``cached_words``, which trades a worker's memory for time.
 
     A null or empty text is just ``end_id``, and a long one fills whole sequences first. A null id stays null,
     repeated rows are each packed, and ties go by the hash. An empty table gives no rows. Other columns are ignored.
     """
     if capacity < 1:
         raise ValueError("A sequence must hold at least one token.")
-    encoder = document_encoder(docs.sparkSession, tokenizer_file, end_id)
+    encoder = document_encoder(docs.sparkSession, tokenizer_file, end_id, cached_words)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sequences_before = 0

@@ -12,7 +12,7 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from wardbook.llm.arrays import Ragged, strides
-from wardbook.llm.word_cache import WordCache, once_per_worker, spaces_after_words
+from wardbook.llm.word_cache import CACHED_WORDS, WordCache, once_per_worker, spaces_after_words
 
 WORDS_PER_CALL = 2048
 
@@ -35,14 +35,14 @@ class DocumentEncoder:
     other ids for a probe text when that is cut into words gets whole texts instead.
     """
 
-    def __init__(self, definition: str, end_id: int):
+    def __init__(self, definition: str, end_id: int, cached_words: int = CACHED_WORDS):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._end_id = end_id
         self.id_type = np.dtype("<u2" if max(end_id, *self._tokenizer.get_vocab().values()) < 1 << 16 else "<u4")
         self._separator_ids = self._ids([_SEPARATOR])[0]
-        self._cache = WordCache(self._ids_of_words)
+        self._cache = WordCache(self._ids_of_words, cached_words)
         probe = Ragged.of_bytes(pa.array([_PROBE]))
         by_word = self._cache.apply(probe, _word_starts(probe.values))
         self._keeps_words_apart = by_word.values.tobytes() == self._ids([_PROBE.encode()])[0]
@@ -85,7 +85,9 @@ class DocumentEncoder:
         ]
 
 
-def document_encoder(spark: SparkSession, tokenizer_file: str, end_id: int) -> Callable[[], DocumentEncoder]:
+def document_encoder(
+    spark: SparkSession, tokenizer_file: str, end_id: int, cached_words: int = CACHED_WORDS
+) -> Callable[[], DocumentEncoder]:
     """What a task calls to get its encoder. The file need only exist where the application starts."""
     with open(tokenizer_file, encoding="utf-8") as file:
         definition = file.read()
@@ -93,7 +95,7 @@ def document_encoder(spark: SparkSession, tokenizer_file: str, end_id: int) -> C
     def build() -> DocumentEncoder:
         # Spark already runs one task per core.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        return DocumentEncoder(definition, end_id)
+        return DocumentEncoder(definition, end_id, cached_words)
 
     return once_per_worker(spark, build)
 
