@@ -37,6 +37,19 @@ def test_prefix_sums_are_spread_over_tasks_and_carry_across_them(spark):
     assert max(Counter(tasks).values()) < 600
 
 
+@pytest.mark.parametrize("repeated", [(500, "same"), (None, None)])
+def test_a_much_repeated_row_is_spread_over_tasks_and_each_copy_gets_a_slot(spark, repeated):
+    rows = [(n, "x") for n in range(1000)] + [repeated] * 2000
+    sharded = assign_shards(documents(spark, rows, partitions=1), 4)
+    placed = sharded.withColumn("task", F.spark_partition_id()).collect()
+    assert Counter((row.doc_id, row.text) for row in placed) == Counter(rows)
+    assert max(Counter(row.task for row in placed if (row.doc_id, row.text) == repeated).values()) < 1000
+    for shard in range(4):
+        own = [row for row in placed if row.shard == shard]
+        assert sorted(row.slot for row in own) == list(range(len(own)))
+        assert abs(sum(row.size for row in own) - sum(row.size for row in placed) / 4) <= 5
+
+
 def test_other_columns_come_along_and_an_empty_table_stays_empty(spark):
     sharded = assign_shards(with_clashing_columns(documents(spark, [(1, "ab"), (2, "cd")])), 2)
     assert rows_of(sharded, "key", "row", "`a.b`", "size", "shard", "slot") == [

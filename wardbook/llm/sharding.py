@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardbook.llm.prefix_sums import PrefixSums
+from wardbook.llm.repeats import HotKeys
 from wardbook.llm.tables import id_of, quotient, stored, whole_row
 from wardbook.operators.columns import quoted
 
@@ -13,7 +14,7 @@ def assign_shards(docs: DataFrame, shards: int, id_column: str = "doc_id", text_
 
     The documents are laid end to end in id order, each taking its UTF-8 bytes plus one, and this line is cut at
     ``shards`` equal targets. A document goes where its middle lies, so no shard misses its target by more than
-    the largest document. A shard is spread over many tasks, and the texts are shuffled once.
+    the largest document. A shard is spread over many tasks, as is a much-repeated row, and texts are shuffled once.
 
     A null text has size 1. Null ids come first, equal ids are ordered by a hash of the text, and repeated rows
     each get a slot. Shards stay empty when there are too few documents, or one spans several targets; an empty
@@ -21,14 +22,14 @@ def assign_shards(docs: DataFrame, shards: int, id_column: str = "doc_id", text_
     """
     if shards < 1:
         raise ValueError("There must be at least one shard.")
-    text = F.col(quoted(text_column)).cast("string")
+    text, no_copy = F.col(quoted(text_column)).cast("string"), F.lit(0).cast("long").alias("copy")
     keyed = docs.select(
         whole_row(docs, "size", "shard", "slot"),
-        F.struct(id_of(id_column).alias("id"), F.xxhash64(text).alias("tie")).alias("key"),
+        F.struct(id_of(id_column).alias("id"), F.xxhash64(text).alias("tie"), no_copy).alias("key"),
         (F.zeroifnull(F.octet_length(text)).cast("long") + 1).alias("size"),
         F.lit(1).alias("rows"),
     )
-    sizes = stored(keyed.drop("row"))
+    keyed, sizes = _with_copies_apart(keyed, stored(keyed.drop("row")))
     sums = PrefixSums.measure(sizes, "size", "rows")
 
     twice_the_middle = (2 * F.col("size_before") + F.col("size")).cast("decimal(20,0)")
@@ -42,3 +43,15 @@ def assign_shards(docs: DataFrame, shards: int, id_column: str = "doc_id", text_
 def write_shards(sharded: DataFrame, folder: str) -> None:
     """Write the result of ``assign_shards`` to a new folder, with a subfolder per shard and files in slot order."""
     sharded.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(folder)
+
+
+def _with_copies_apart(keyed: DataFrame, sizes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both tables with the copies of a hot key numbered, so that a range can end between two of them.
+
+    The numbered rows are stored, because a task that is run again might number them otherwise.
+    """
+    hot = HotKeys.measure(sizes)
+    if hot.keys.isEmpty():
+        return keyed, sizes
+    copies = stored(hot.among(keyed).withColumn("key", F.col("key").withField("copy", F.monotonically_increasing_id())))
+    return hot.removed_from(keyed).unionByName(copies), hot.removed_from(sizes).unionByName(copies.drop("row"))
