@@ -84,6 +84,18 @@ def test_a_much_repeated_row_is_packed_in_parts(spark):
     assert sum(lengths) == 4 * 3000 and 240 < len(lengths) <= 252
 
 
+@pytest.mark.parametrize("repeated", [(1, "one two three"), (None, None)])
+def test_all_tasks_share_a_much_repeated_row(spark, repeated):
+    rows = [(n, "x") for n in range(2, 1002)] + [repeated] * 2001
+    packed = pack(documents(spark, rows, partitions=1), capacity=50, pool_bytes=400)
+    assert Counter(piece.doc_id for piece in packed.where("start = 0").collect()) == Counter(row[0] for row in rows)
+    assert max(sequence_lengths(packed.collect())) == 50
+
+    firsts = spark.read.parquet(*packed.inputFiles()).where("start = 0").collect()
+    assert sorted(Counter(piece.task for piece in firsts if piece.doc_id == repeated[0]).values()) == [250] * 7 + [251]
+    assert rows_of(pack(documents(spark, rows[::-1], partitions=5), capacity=50, pool_bytes=400)) == rows_of(packed)
+
+
 def test_sequences_are_padded_to_their_capacity(spark):
     [sequence] = padded_sequences(pack(documents(spark, [(1, "one two"), (2, None)]), capacity=8), 9, 8).collect()
     assert np.frombuffer(sequence.ids, "<u4").tolist() == [

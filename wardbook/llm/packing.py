@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardbook.llm.arrays import Ragged, bounded_batches
+from wardbook.llm.repeats import HotKeys
 from wardbook.llm.tables import id_of, quotient, stored, text_of
 from wardbook.llm.tokenizing import DocumentEncoder, document_encoder
 from wardbook.llm.word_cache import CACHED_WORDS
@@ -56,9 +57,10 @@ def pack_documents(
     ``ids`` as little-endian unsigned 32-bit integers, its ``sequence_id`` and ``offset`` (both gapless from 0),
     and its ``cost``, which is ``length + attention_weight * length²``.
 
-    A hash deals the documents into pools of about ``pool_bytes`` of text, which also mixes the sources. Each
-    pool is packed by itself and leaves less than one sequence of padding. The result does not depend on how
-    the input is partitioned, nor on ``cached_words``, which trades a worker's memory for time.
+    A hash deals the documents into pools of about ``pool_bytes`` of text, which also mixes the sources; a row
+    with more copies than one task should get is shared among all. Each pool is packed by itself and leaves less
+    than one sequence of padding. The result does not depend on how the input is partitioned, nor on
+    ``cached_words``, which trades a worker's memory for time.
 
     A null or empty text is just ``end_id``, and a long one fills whole sequences first. A null id stays null,
     repeated rows are each packed, and ties go by the hash. An empty table gives no rows. Other columns are ignored.
@@ -89,12 +91,13 @@ def pack_documents(
             sequences_before += pieces[-1].sequence + 1
 
     texts = docs.select(id_of(id_column).alias("id"), text_of(text_column).alias("text"))
-    total_bytes = texts.agg(F.sum(F.octet_length("text").cast("long") + 1)).first()[0] or 1
-    pools = math.ceil(total_bytes / pool_bytes)
+    keyed = texts.withColumn("key", F.xxhash64("id", "text"))
+    hot = HotKeys.measure(stored(keyed.select("key", (F.octet_length("text").cast("long") + 1).alias("size"))))
+    pools = max(math.ceil(hot.total / pool_bytes), 1)
     tasks = min(pools, shuffle_partitions(docs))
-    pooled = texts.withColumn("hash", F.xxhash64("id", "text")).withColumn("pool", F.pmod("hash", F.lit(pools)))
+    pooled = _with_pools(keyed, hot, pools, tasks)
     dealt = pooled.repartitionById(tasks, quotient(F.col("pool") * tasks, pools).cast("int"))
-    packed = dealt.sortWithinPartitions("pool", "hash").mapInArrow(pack, _PIECES)
+    packed = dealt.sortWithinPartitions("pool", "key").mapInArrow(pack, _PIECES)
     return _numbered_throughout(stored(packed.withColumn("task", F.spark_partition_id())))
 
 
@@ -141,10 +144,23 @@ def place_pieces(sizes: Sequence[int], capacity: int, attention_weight: float) -
             heapq.heappush(by_room, (length - room, cost + piece_cost(length, attention_weight), sequence))
 
 
+def _with_pools(keyed: DataFrame, hot: HotKeys, pools: int, tasks: int) -> DataFrame:
+    """Add the ``pool`` that a row's key picks. A hot row is counted instead, and each task gets its share of copies."""
+    pooled = keyed.withColumn("pool", F.pmod("key", F.lit(pools)))
+    if hot.keys.isEmpty():
+        return pooled
+    counted = hot.among(keyed).groupBy(*keyed.columns).agg((F.count("*") - 1).alias("last"))
+    shares = counted.withColumn("task", F.explode(F.sequence(F.lit(0), F.least("last", F.lit(tasks - 1)))))
+    numbers = F.explode(F.sequence("task", "last", F.lit(tasks)))
+    copies = shares.repartitionById(tasks, F.col("task").cast("int")).withColumn("copy", numbers)
+    first_pool = quotient(F.col("task") * pools + tasks - 1, tasks)
+    return hot.removed_from(pooled).unionByName(copies.select(*keyed.columns, first_pool.alias("pool")))
+
+
 def _pools(
     batches: Iterator[pa.RecordBatch], encoder: DocumentEncoder, most_tokens: int
 ) -> Iterator[tuple[list[int | None], list[np.ndarray]]]:
-    """The document ids and token ids of each pool. One that a much-repeated row has swollen comes in parts."""
+    """The document ids and token ids of each pool. One that a repeated row has swollen comes in parts."""
     current, held, doc_ids, tokens = None, 0, [], []
     for batch in bounded_batches(batches):
         encoded = encoder.encode(batch["text"]).rows()
