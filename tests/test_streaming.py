@@ -6,6 +6,7 @@ from pyspark.errors import StreamingQueryException
 from tests.comparing import assert_same_rows, defined_result, rows_of, stored_bytes
 from tests.messy import messy_tables
 from tests.samples import day, deliver, revision, scored
+from wardbook.operators.dedupe import thin_copies
 from wardbook.storage.warehouse import Warehouse
 from wardbook.streaming import downloads, revisions, runner
 from wardbook.streaming.runner import Pace
@@ -121,3 +122,12 @@ def test_appended_parts_are_merged_without_doubling_replayed_batches(spark, out_
         runner.append_batch(warehouse, "numbers", spark.range(batch_no, batch_no + 1, numPartitions=1), batch_no)
     assert rows_of(warehouse.read("numbers")) == [(n,) for n in range(11)]
     assert set(warehouse.folders("numbers")) == {"0", "9", "10"}
+
+
+def test_a_key_that_is_delivered_without_end_is_thinned_where_it_is_read(spark):
+    deliveries = spark.range(0, 6000, numPartitions=3).selectExpr(
+        "CASE id % 3 WHEN 0 THEN -1 WHEN 1 THEN id END AS key", "timestamp_ntz '2026-03-08 02:30:00' AS sent"
+    )
+    thinned = thin_copies(deliveries, "key")
+    assert set(thinned.collect()) == set(deliveries.collect())
+    assert thinned.where("key = -1").count() == thinned.where("key IS NULL").count() == 3

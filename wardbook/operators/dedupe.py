@@ -5,8 +5,10 @@ on the map side, a key with a huge number of copies sends one row per task throu
 ``order`` must be non-null and tell a key's rows apart, so that all columns come from the same row.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -38,6 +40,19 @@ def later_copies(rows: DataFrame, key: Sequence[str], order: str, kept: str) ->
     return attach(rows, repeated, key).where(F.col(order) != F.col(kept))
 
 
+def thin_copies(rows: DataFrame, key: str) -> DataFrame:
+    """The first row per ``key`` of every Arrow batch, without a shuffle and without state.
+
+    A stream's ``dropDuplicates`` does not combine on the map side. With this before it, a key that is delivered
+    without end sends its task one row in thousands.
+    """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (batch.take(pc.index_in(batch[key].unique(), batch[key])) for batch in batches)
+
+    return rows.mapInArrow(thin, rows.schema)
+
+
 def _keep(choose: str, rows: DataFrame, key: Sequence[str], order: Order, totals: Sequence[Column]) -> DataFrame:
     others = [quoted(name) for name in rows.columns if name not in key]
     if isinstance(order, list):

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from wardbook.functions.arithmetic import percent
 from wardbook.measures import AMI_DEATHS, HEADLINE_IDS
 from wardbook.operators.columns import union_all
+from wardbook.operators.dedupe import thin_copies
 from wardbook.operators.joins import lookup_join
 from wardbook.operators.league import rank_group_totals
 from wardbook.operators.sums import added, addends, totals
@@ -41,7 +42,7 @@ def _read_feed(spark: SparkSession, data_dir: str, pace: Pace) -> DataFrame:
 
 
 def _each_once(deliveries: DataFrame) -> DataFrame:
-    return deliveries.dropDuplicates(["revision_id"])
+    return thin_copies(deliveries, "revision_id").dropDuplicates(["revision_id"])
 
 
 @job
