@@ -98,6 +98,7 @@ def bounded_batches(batches: Iterable[pa.RecordBatch], column: str = "text") ->
         sizes = 4 * pc.list_value_length(cells).to_numpy() if is_list else pc.binary_length(cells).to_numpy()
         for run in runs(offsets_of(sizes)[1:] // TEXT_BYTES):
             yield batch[run]
+    release_memory()
 
 
 def gathered(tables: Iterable[pa.Table]) -> Iterator[pa.RecordBatch]:
@@ -111,6 +112,13 @@ def gathered(tables: Iterable[pa.Table]) -> Iterator[pa.RecordBatch]:
             held, size = [], 0
     if held:
         yield from pa.concat_tables(held).combine_chunks().to_batches()
+    release_memory()
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system. Spark keeps idle Python workers, which would each stay at their peak."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
 
 
 def matrix_of(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
