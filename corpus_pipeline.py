@@ -19,15 +19,30 @@ from wardbook.llm.quality import fit_quality_model, keep_good
 from wardbook.llm.queries import END_ID, PACKING_VOCABULARY, SEQUENCE_TOKENS
 from wardbook.llm.tables import stored
 from wardbook.llm.tokenizing import vocabulary_file
-from wardbook.session import start_spark
+from wardbook.session import setting, start_spark
 from wardbook.sources.tables import read_table
 
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 1 << 20
+# Each batch of shingles sends a block to every bucket, so these batches are larger.
+SHINGLE_BATCH_BYTES = 7 << 19
+CACHED_WORDS = 100_000
+
+
+def limit_batches(spark: SparkSession, most_bytes: int = BATCH_BYTES) -> None:
+    """Have the session send texts to Python in small batches, also for results that are computed later.
+
+    A batch is buffered several times outside the heap, and executors that serve all stages keep their largest buffers.
+    """
+    spark.conf.set(BATCH_SETTING, most_bytes)
+
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that a classifier, fitted on the folder's labelled documents, takes to be good.
 
     A null text is judged as an empty one. Without any label nothing can be judged, and all documents stay.
     """
+    limit_batches(spark)
     model = fit_quality_model(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"))
     return keep_good(docs, model) if model.examples else docs
 
@@ -38,6 +53,7 @@ def filter_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     Texts that are null, have no letter or resemble no profile go; a null ``lang`` is no reason to go. If no
     language can be learned, nothing can be judged, and all documents stay.
     """
+    limit_batches(spark)
     profiles = learn_profiles(docs)
     return keep_languages(docs, profiles) if profiles.grams else docs
 
@@ -47,6 +63,7 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     One of a repeated row stays, and so do texts without words.
     """
+    limit_batches(spark, SHINGLE_BATCH_BYTES)
     return drop_near_duplicates(docs, shingle_words=5, min_similarity=0.8)
 
 
@@ -57,8 +74,10 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The pieces of the training sequences, as ``pack_documents`` gives them, with a checksum of their ids."""
+    limit_batches(spark)
+    vocabulary = vocabulary_file(PACKING_VOCABULARY)
     # The earlier stages have grown the executors' heaps, which leaves less room for the workers' caches.
-    pieces = pack_documents(docs, vocabulary_file(PACKING_VOCABULARY), END_ID, SEQUENCE_TOKENS, cached_words=300_000)
+    pieces = pack_documents(docs, vocabulary, END_ID, SEQUENCE_TOKENS, cached_words=CACHED_WORDS)
     return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
@@ -72,10 +91,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents. Each reads its predecessor's result from shared Parquet files."""
+    """Apply all stages to the folder's documents. Each reads its predecessor's result from shared Parquet files.
+
+    The session's batch size, which the stages change, is put back afterwards.
+    """
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
+    with setting(spark, BATCH_SETTING, str(BATCH_BYTES)):
+        for _, stage in STAGES:
+            docs = stored(stage(spark, docs, sf_dir))
     return docs
 
 
