@@ -1,9 +1,13 @@
 """What a load holds on disk beside its results."""
 
+import re
 from pathlib import Path
 
 from tests.comparing import rows_of
-from wardbook.session import freeing_shuffles
+from wardbook.jobs.load import described_facts
+from wardbook.operators.columns import small_table
+from wardbook.schema import FACTS, PAYMENT_REDUCTION
+from wardbook.session import freeing_shuffles, setting
 from wardbook.sources.csv_files import read_csv_text
 from wardbook.storage.scratch import materialize, shared_folder
 from wardbook.storage.warehouse import PACKED_CSV_OPTIONS, Warehouse
@@ -30,6 +34,19 @@ def test_shuffle_files_are_freed_when_their_action_ends(spark):
     assert written.count() == 1000
 
 
+def test_facts_are_shuffled_without_the_names_of_their_measures(spark, capsys):
+    hospitals = spark.range(10_000).selectExpr("string(id) AS facility_id", "'Elm' AS hospital_name", "'AA' AS state")
+    measures = small_table(spark, [("m", "Long name")], "measure_id string, measure_name string")
+    facts = materialize(small_table(spark, [("1", "m", 2026, 2.0)], FACTS.ddl))
+    flags = small_table(spark, [("1", 2026, "Yes")], PAYMENT_REDUCTION.ddl)
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "100"):
+        described = described_facts(hospitals, measures, facts, flags)
+        described.explain("formatted")
+        assert rows_of(described) == [("1", "m", 2026, 2.0, "Long name", "Elm", "AA", "Yes")]
+    shuffled = " ".join(re.findall(r"\) Exchange\n(.*)", capsys.readouterr().out))
+    assert "measure_id" in shuffled and "measure_name" not in shuffled
+
+
 def test_compressed_extracts_are_read_like_plain_ones(spark, tmp_path):
     rows = [("007", 1), ('a,"b"\r\nc', 2), ("z\r", 3), (None, 4)]
     path = str(tmp_path / "extract.csv")
