@@ -1,11 +1,13 @@
 """Comparing a Spark result with its SQL definition, or with another Spark result."""
 
+import uuid
+from collections.abc import Callable
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from wardbook.definitions import sql_definition
 
@@ -44,6 +46,21 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     return sorted(map(tuple, rows), key=lambda row: [(cell is not None, cell) for cell in row])
 
 
+def shuffled_rows(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many rows the Spark jobs of an action write to shuffles."""
+    context, tag = spark.sparkContext._jsc.sc(), uuid.uuid4().hex
+    context.addJobTag(tag)
+    try:
+        action()
+    finally:
+        context.removeJobTag(tag)
+    context.listenerBus().waitUntilEmpty()
+    jobs = map(spark.sparkContext.statusTracker().getJobInfo, context.statusTracker().getJobIdsForTag(tag))
+    stages = {stage for job in jobs for stage in job.stageIds if context.statusTracker().getStageInfo(stage).nonEmpty()}
+    assert stages
+    return sum(context.statusStore().lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+
+
 def stored_bytes(folder: str) -> int:
     """The size of all table files ever written to a warehouse."""
     return sum(path.stat().st_size for path in Path(folder).rglob("*.parquet"))
