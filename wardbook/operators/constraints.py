@@ -5,6 +5,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardbook.operators.bitsets import bit_of, numbered, with_set_bits, word_of
 from wardbook.operators.columns import union_all
 from wardbook.operators.joins import attach, lookup_join
 from wardbook.operators.reshape import conditional_aggregates, melt
@@ -27,8 +28,36 @@ def _row_count() -> Column:
 
 
 def repeated_keys(table: Table, rows: DataFrame) -> DataFrame:
-    """The complete keys that occur more than once, with their ``row_count``."""
-    return rows.dropna(subset=list(table.key)).groupBy(*table.key).agg(_row_count()).where("row_count > 1")
+    """The complete keys that occur more than once, with their ``row_count``.
+
+    Where a key ends in a reference, as a fact's does in its measure, the rest of it comes with many of those. They
+    are then gathered as bits, which spares a hash table entry and a shuffled row for every single key.
+    """
+    keys = rows.select(*table.key).dropna()
+    *owner, member = table.key
+
+    def counted(some: DataFrame) -> DataFrame:
+        return some.groupBy(*table.key).agg(_row_count()).where("row_count > 1")
+
+    if not owner or member not in table.parents:
+        return counted(keys)
+
+    members = numbered(keys.select(member).distinct(), member, "_number")
+    coded = lookup_join(keys, members, [member]).withColumns({"_word": word_of("_number"), "_bit": bit_of("_number")})
+    words = coded.groupBy(*owner, "_word").agg(
+        (F.count("*") - F.bit_count(F.bit_or("_bit"))).alias("_surplus"),
+        F.bit_or("_bit").bitwiseXOR(F.bit_xor("_bit")).alias("_even"),
+    )
+    crowded = materialize(words.where("_surplus > 0"))
+    if crowded.isEmpty():
+        return counted(keys.limit(0))
+
+    # With one surplus row for each key of even count, these come twice and the others once. Other words are recounted.
+    is_settled = F.col("_surplus") == F.bit_count("_even")
+    twice = with_set_bits(crowded.where(is_settled), "_even", "_place").withColumn("_number", F.expr("_word + _place"))
+    named = lookup_join(twice, members, ["_number"]).select(*table.key, F.lit(2).cast("long").alias("row_count"))
+    unsettled = crowded.where(~is_settled).select(*owner, "_word")
+    return named.union(counted(lookup_join(coded, unsettled, [*owner, "_word"], "left_semi")))
 
 
 def orphan_values(rows: DataFrame, parent: DataFrame, column: str) -> DataFrame:
