@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from tests.comparing import assert_same_rows
 from wardbook.jobs.publishing import loaded_warehouse
 from wardbook.measures import MRSA_RATIO
 from wardbook.plans.facts import unpivot_scored_topics
@@ -11,6 +12,7 @@ from wardbook.plans.star import PublishedStar, open_star
 from wardbook.reports.distributions import measure_quartiles
 from wardbook.reports.regions import worst_in_state
 from wardbook.reports.standard import STANDARD_REPORTS, state_mortality_ranking
+from wardbook.schema import HOSPITALS
 from wardbook.sources.downloads import Downloads
 
 
@@ -59,6 +61,12 @@ def test_repeats_are_combined_before_the_shuffle(spark, tiny_dir, plan):
         assert "partial_min_by" in plan(table) and "Window" not in plan(table)
 
 
+def test_the_whole_hospital_table_is_built_without_sorting_the_topic_rows(spark, messy_dir, plan):
+    star = open_star(spark, messy_dir)
+    assert re.search(r"HashAggregate \(\d+\)\n.*Union", plan(star.table(HOSPITALS)))
+    assert_same_rows(star.table(HOSPITALS), star.hospitals)
+
+
 def test_a_states_worst_are_picked_before_the_shuffle(spark, tiny_dir, plan):
     assert re.search(r"row_number\(\), 5, Partial", plan(worst_in_state(spark, tiny_dir)))
 
