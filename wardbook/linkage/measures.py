@@ -4,13 +4,17 @@ Measures are gathered in chains that hold at most one of each release, and every
 linked. So links are one-to-one and transitive by construction, and cannot contradict each other.
 """
 
+from functools import reduce
+from itertools import combinations
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wardbook.functions.arithmetic import log_step, rounded
+from wardbook.functions.arithmetic import add_up, log_step, rounded
 from wardbook.functions.cells import slug
 from wardbook.functions.labels import look_up
 from wardbook.jobs.publishing import publish_tables
+from wardbook.operators.bitsets import bit_of, numbered, with_set_bits, word_of
 from wardbook.operators.columns import empty_table, union_all
 from wardbook.operators.correlation import pairwise_moments
 from wardbook.operators.dedupe import keep_first
@@ -71,7 +75,10 @@ def _terms() -> Column:
 
 
 def _measures_and_values(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Each release's measures that have any fact, and the facts that have a value."""
+    """Each release's measures that have any fact, and the facts that have a value.
+
+    Both name a measure by a ``variable`` that is a number in the order of release and id, which keeps facts short.
+    """
     star, archive = DerivedStar(Extracts.in_folder(spark, data_dir)), Archive.in_folder(spark, data_dir)
     year, latest = F.col("file_year").cast("string"), F.lit(RELEASES[-1])
     yearly_facts, yearly_measures, downloaded = run_together(
@@ -95,7 +102,9 @@ def _measures_and_values(spark: SparkSession, data_dir: str) -> tuple[DataFrame,
         .join(facts.select("variable").distinct(), "variable")
         .withColumns({facet: F.array_intersect(F.lit(list(terms)), "terms") for facet, terms in GLOSSARY.items()})
     )
-    return materialize(measures), facts.dropna()
+    measures = numbered(measures, "variable", "number")
+    values = lookup_join(facts.dropna(), measures.select("variable", "number"), ["variable"])
+    return tuple(rows.drop("variable").withColumnRenamed("number", "variable") for rows in (measures, values))
 
 
 def _agreement(values: DataFrame) -> DataFrame:
@@ -155,7 +164,7 @@ def _chains(measures: DataFrame, candidates: DataFrame) -> DataFrame:
     chain, and otherwise starts its own. A kept id, which alone scores 1, settles both of its ends first.
     """
     of_measure, of_chain = Window.partitionBy("variable"), Window.partitionBy("chain")
-    chains = empty_table(measures.sparkSession, "variable string, chain string, score double")
+    chains = empty_table(measures.sparkSession, "variable bigint, chain bigint, score double")
     for release in reversed(RELEASES):
         members = chains.selectExpr("variable AS b", "chain")
         fits = candidates.where(F.col("release") == release).join(members, "b")
@@ -171,6 +180,21 @@ def _chains(measures: DataFrame, candidates: DataFrame) -> DataFrame:
     return chains
 
 
+def release_patterns(values: DataFrame) -> DataFrame:
+    """Per ``chain``, the ``count`` of hospitals with values in exactly the two or more releases set in ``bits``.
+
+    A hospital's chains are gathered as bits, a word per release, so that not every value is shuffled.
+    """
+    words = [F.col(f"in_{release}") for release in RELEASES]
+    held = values.groupBy("facility_id", word_of("chain").alias("word")).agg(
+        *[F.bit_or(F.when(F.col("release") == r, bit_of("chain")).otherwise(0)).alias(f"in_{r}") for r in RELEASES]
+    )
+    shared = reduce(lambda x, y: x.bitwiseOR(y), [old.bitwiseAND(new) for old, new in combinations(words, 2)])
+    bits = add_up(F.getbit(word, "place").cast("int") * (1 << n) for n, word in enumerate(words))
+    spread = with_set_bits(held.withColumn("shared", shared), "shared", "place")
+    return spread.groupBy((F.col("word") + F.col("place")).alias("chain"), bits.alias("bits")).count()
+
+
 def _links(measures: DataFrame, chains: DataFrame, values: DataFrame) -> DataFrame:
     """Every two members of a chain. A link is as sure as the weakest step from its earlier end to its later."""
     bit = look_up(F.col("release"), {release: 1 << n for n, release in enumerate(RELEASES)})
@@ -178,13 +202,8 @@ def _links(measures: DataFrame, chains: DataFrame, values: DataFrame) -> DataFra
     listed = measures.join(chains, "variable").groupBy("chain").agg(
         F.sort_array(F.collect_list(member)).alias("members")
     )
-    # How many hospitals have values in exactly each set of a chain's releases.
-    patterns = lookup_join(values, chains, ["variable"]).groupBy("chain", "facility_id").agg(
-        F.bit_or(bit).alias("bits")
-    )
-    counted = patterns.groupBy("chain", "bits").count().groupBy("chain").agg(
-        F.collect_list(F.struct("bits", "count")).alias("counts")
-    )
+    patterns = release_patterns(lookup_join(values, chains, ["variable"]))
+    counted = patterns.groupBy("chain").agg(F.collect_list(F.struct("bits", "count")).alias("counts"))
     return (
         listed.join(counted, "chain", "left")
         .select("*", F.posexplode("members").alias("first", "old"))

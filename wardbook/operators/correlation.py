@@ -20,7 +20,7 @@ BLOCK_ENTITIES = 4096
 BLOCK_VARIABLES = 512
 
 _MOMENTS = ("mean_a", "mean_b", "squares_a", "squares_b", "products")
-_BLOCK_SCHEMA = "a string, b string, n long, " + ", ".join(f"{name} double" for name in _MOMENTS)
+_BLOCK_SCHEMA = "a {kind}, b {kind}, n long, " + ", ".join(f"{name} double" for name in _MOMENTS)
 
 # A centred sum of squares below this share of the raw one has lost too many digits to be trusted.
 _CANCELLATION = 1e-6
@@ -56,7 +56,8 @@ def pairwise_moments(
     band_pair = F.least("band", "partner").cast("long") * bands + F.greatest("band", "partner")
     tasks = banded.withColumn("task", band_pair * blocks + F.pmod(F.xxhash64("entity"), F.lit(blocks)))
     dealt = tasks.withColumn("slot", (F.col("task") % partitions).cast("int")).repartitionById(partitions, "slot")
-    partial = dealt.groupBy("task", "slot").applyInArrow(_block_moments, _BLOCK_SCHEMA)
+    schema = _BLOCK_SCHEMA.format(kind=dict(cells.dtypes)["variable"])
+    partial = dealt.groupBy("task", "slot").applyInArrow(_block_moments, schema)
     return _merge(materialize(partial)).where(F.col("n") >= min_entities)
 
 
