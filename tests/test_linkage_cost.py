@@ -2,10 +2,12 @@
 
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import rows_of, shuffled_rows
 from wardbook.linkage.measures import RELEASES, release_patterns
+from wardbook.operators.ordering import OrderedGroups
 
 
 def test_shared_hospitals_are_counted_without_shuffling_every_value(spark):
@@ -18,3 +20,18 @@ def test_shared_hospitals_are_counted_without_shuffling_every_value(spark):
     )
     assert rows_of(release_patterns(values)) == sorted((*k, n) for k, n in expected.items() if k[1].bit_count() > 1)
     assert shuffled_rows(spark, lambda: release_patterns(values).collect()) < 10_000
+
+
+@pytest.mark.usefixtures("many_partitions")
+def test_the_neighbours_of_two_kinds_on_both_sides_take_one_shuffle(spark):
+    ordered = OrderedGroups.of(spark.range(3000).selectExpr("id", "id DIV 2000 AS lot"), ["lot"], ["id"])
+    flanked = ordered.around({f"every_{step}": F.when(F.col("id") % step == 0, F.col("id")) for step in (7, 900)}).rows
+
+    def in_lot(n: int, other: int) -> int | None:
+        return other if other < 3000 and other // 2000 == n // 2000 else None
+
+    for step in (7, 900):
+        assert rows_of(flanked, "id", f"every_{step}_before", f"every_{step}_after") == [
+            (n, in_lot(n, (n - 1) // step * step), in_lot(n, (n // step + 1) * step)) for n in range(3000)
+        ]
+    assert shuffled_rows(spark, flanked.collect) < 3500

@@ -16,7 +16,8 @@ from wardbook.operators.columns import union_all, with_optional
 from wardbook.operators.dedupe import keep_first
 from wardbook.operators.joins import lookup_join
 from wardbook.operators.logistic import adapt_to_base_rates, cross_fit, fold_of, held_out_quality, with_probability
-from wardbook.operators.ordering import MAX, MIN, OrderedGroups
+from wardbook.operators.ordering import OrderedGroups
+from wardbook.operators.reshape import melt
 from wardbook.plans.hospitals import best_contact_records, directory_records
 from wardbook.plans.star import DerivedStar
 from wardbook.registry import job
@@ -98,13 +99,11 @@ def _candidate_pairs(old: DataFrame, new: DataFrame) -> DataFrame:
         .where("clue IS NOT NULL")
         .select(place.alias("place"), "clue", F.explode(circles).alias("circle"))
     )
-    ordered = OrderedGroups.of(holders, ["clue", "circle"], ["place"])
-    pairs = []
-    for own, other in (("old_id", "new_id"), ("new_id", "old_id")):
-        from_other_era = F.when(F.col("place")[other].isNotNull(), F.col("place"))
-        for scanned in (ordered.before("next", MAX, from_other_era), ordered.after("next", MIN, from_other_era)):
-            pairs.append(scanned.rows.select(f"place.{own}", f"next.{other}"))
-    return materialize(union_all(pairs).dropna().distinct())
+    of_era = {era: F.when(F.col(f"place.{era}_id").isNotNull(), F.col("place")) for era in ("old", "new")}
+    flanked = OrderedGroups.of(holders, ["clue", "circle"], ["place"]).around(of_era).rows
+    ends = [("place", "new_before"), ("place", "new_after"), ("old_before", "place"), ("old_after", "place")]
+    pairs = [(F.col(f"{earlier}.old_id"), F.col(f"{later}.new_id")) for earlier, later in ends]
+    return materialize(melt(flanked, [], ["old_id", "new_id"], pairs).dropna().distinct())
 
 
 def _comparisons() -> dict[str, Column]:

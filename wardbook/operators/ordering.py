@@ -5,10 +5,10 @@ of a table. So rows are range-partitioned on group *and* order into slices of ev
 worked on alone and then corrected by a small summary of the slices that come before it.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardbook.operators.joins import attach, join_null_safe
@@ -67,6 +67,20 @@ MAX = Fold(F.max, F.greatest)
 MIN = Fold(F.min, F.least)
 
 
+@dataclass(frozen=True)
+class _Scan:
+    """A fold of ``value`` over a ``frame`` of each row's group, taken in one ``direction``."""
+
+    fold: Fold
+    value: Column
+    direction: Callable[[str], Column]
+    frame: tuple[int, int] = _EARLIER
+
+    def over(self, of: Column, by: Sequence[str], order: Sequence[str]) -> Column:
+        window = Window.partitionBy(*by).orderBy(*map(self.direction, order))
+        return self.fold.aggregate(of).over(window.rowsBetween(*self.frame))
+
+
 @dataclass(frozen=True)
 class OrderedGroups:
     """Groups of rows in ascending ``order``, which must tell a group's rows apart."""
@@ -89,31 +103,40 @@ class OrderedGroups:
 
     def before(self, name: str, fold: Fold, value: Column, total: str | None = None) -> "OrderedGroups":
         """Add the fold of ``value`` over the group's earlier rows and, as ``total``, over all of them."""
-        return self._scan(name, fold, value, total, F.asc)
+        totals = {total: _Scan(fold, value, F.asc, _EVERYWHERE)} if total else {}
+        return self._scan({name: _Scan(fold, value, F.asc), **totals})
 
     def after(self, name: str, fold: Fold, value: Column) -> "OrderedGroups":
         """Add the fold of ``value`` over the group's later rows."""
-        return self._scan(name, fold, value, None, F.desc)
+        return self._scan({name: _Scan(fold, value, F.desc)})
 
-    def _scan(self, name: str, fold: Fold, value: Column, total: str | None, direction) -> "OrderedGroups":
-        """Fold within each run, which is a group's rows in one slice, and merge in the group's other runs."""
-        frames = {name: _EARLIER, **({total: _EVERYWHERE} if total else {})}
-        run = [*self.by, _SLICE]
-        within_run = Window.partitionBy(*run).orderBy(*map(direction, self.order))
-        across_runs = Window.partitionBy(*self.by).orderBy(direction(_SLICE))
+    def around(self, values: Mapping[str, Column]) -> "OrderedGroups":
+        """Add each value's greatest earlier one as ``<name>_before`` and its least later one as ``<name>_after``."""
+        before = {f"{name}_before": _Scan(MAX, value, F.asc) for name, value in values.items()}
+        after = {f"{name}_after": _Scan(MIN, value, F.desc) for name, value in values.items()}
+        return self._scan(before | after)
 
-        def folds(of: Column, window: WindowSpec, prefix: str = "") -> dict[str, Column]:
-            return {prefix + key: fold.aggregate(of).over(window.rowsBetween(*frame)) for key, frame in frames.items()}
+    def _scan(self, scans: Mapping[str, _Scan]) -> "OrderedGroups":
+        """Fold within each run, which is a group's rows in one slice, and merge in the group's other runs.
+
+        All scans share one shuffle of the rows.
+        """
+        run = [*self.by, _SLICE]
+        rows = self.sliced.withColumns({name: scan.over(scan.value, run, self.order) for name, scan in scans.items()})
+        outer_runs = self._outermost_runs().groupBy(*run).agg(
+            *[scan.fold.aggregate(scan.value).alias(f"_carried_{name}") for name, scan in scans.items()]
+        )
+        carried = outer_runs.withColumns(
+            {f"_carried_{name}": scans[name].over(F.col(f"_carried_{name}"), self.by, [_SLICE]) for name in scans}
+        )
+
+        def merged(name: str) -> Column:
+            merge = scans[name].fold.merge if scans[name].frame == _EARLIER else F.coalesce
+            return merge(F.col(f"_carried_{name}"), F.col(name))
 
-        rows = self.sliced.withColumns(folds(value, within_run))
-        outer_runs = self._outermost_runs().groupBy(*run).agg(fold.aggregate(value).alias("_run"))
-        carried = outer_runs.withColumns(folds(F.col("_run"), across_runs, "_carried_")).drop("_run")
         # At most two runs per partition.
         rows = join_null_safe(rows, F.broadcast(carried), run, "left")
-        rows = rows.withColumn(name, fold.merge(F.col(f"_carried_{name}"), F.col(name)))
-        if total:
-            rows = rows.withColumn(total, F.coalesce(f"_carried_{total}", total))
-        return replace(self, sliced=rows.select(*self.sliced.columns, *frames))
+        return replace(self, sliced=rows.select(*self.sliced.columns, *[merged(name).alias(name) for name in scans]))
 
     def _outermost_runs(self) -> DataFrame:
         """The rows of each slice's first and last group, the only ones that can reach beyond it."""
