@@ -7,9 +7,10 @@ from tests.comparing import assert_same_rows, shuffled_rows
 from tests.samples import revision, scored, write_tables
 from wardbook.jobs.revisions import upsert_score_revisions
 from wardbook.operators.dedupe import keep_first, keep_first_together
-from wardbook.schema import FACTS
+from wardbook.plans.star import open_star
+from wardbook.schema import FACTS, HOSPITALS
 from wardbook.session import setting
-from wardbook.sources.layouts import INFECTIONS
+from wardbook.sources.layouts import INFECTIONS, SCORED_TOPICS
 from wardbook.storage.warehouse import Warehouse
 
 HOSPITAL_COUNT, CODE_COUNT = 200, 50
@@ -62,3 +63,10 @@ def test_an_owner_with_most_of_the_rows_is_spread(spark, owner, code):
     placed = kept.withColumn("task", F.spark_partition_id()).toArrow().to_pandas()
     assert placed.task.value_counts().max() < 5000
     assert shuffled_rows(spark, kept.select("*").toArrow) < len(placed) + 2000
+
+
+@pytest.mark.usefixtures("many_tasks")
+def test_contact_details_that_topics_share_are_passed_on_once(spark, tables):
+    rows = [scored(str(n), "A", facility_name=f"HOSPITAL {n}", address=f"{n} MAIN STREET") for n in range(1000)]
+    star = open_star(spark, tables(**{layout.table: rows for layout in SCORED_TOPICS}))
+    assert shuffled_rows(spark, star.table(HOSPITALS).toArrow) <= (len(SCORED_TOPICS) + 1) * len(rows)
