@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows, shuffled_rows
 from tests.samples import revision, scored, write_tables
+from wardbook.jobs.publishing import loaded_warehouse
+from wardbook.jobs.reporting import run_saved_reports
 from wardbook.jobs.revisions import upsert_score_revisions
 from wardbook.operators.dedupe import keep_first, keep_first_together
 from wardbook.plans.star import open_star
@@ -70,3 +72,10 @@ def test_contact_details_that_topics_share_are_passed_on_once(spark, tables):
     rows = [scored(str(n), "A", facility_name=f"HOSPITAL {n}", address=f"{n} MAIN STREET") for n in range(1000)]
     star = open_star(spark, tables(**{layout.table: rows for layout in SCORED_TOPICS}))
     assert shuffled_rows(spark, star.table(HOSPITALS).toArrow) <= (len(SCORED_TOPICS) + 1) * len(rows)
+
+
+@pytest.mark.usefixtures("many_tasks")
+@pytest.mark.filterwarnings("ignore:.*which the catalog lacks")
+def test_saved_reports_shuffle_a_few_rows_per_hospital(spark, extracts_dir, out_dir):
+    loaded_warehouse(spark, extracts_dir, out_dir)
+    assert shuffled_rows(spark, lambda: run_saved_reports(spark, out_dir).toArrow()) < 10 * HOSPITAL_COUNT
