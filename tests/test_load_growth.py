@@ -3,11 +3,13 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.comparing import assert_same_rows, shuffled_rows
+from tests.comparing import assert_same_rows, rows_of, shuffled_rows
 from tests.samples import revision, scored, write_tables
+from wardbook.jobs.load import build_measure_facts
 from wardbook.jobs.publishing import loaded_warehouse
 from wardbook.jobs.reporting import run_saved_reports
 from wardbook.jobs.revisions import upsert_score_revisions
+from wardbook.operators.bitsets import numbered
 from wardbook.operators.dedupe import keep_first, keep_first_together
 from wardbook.plans.star import open_star
 from wardbook.schema import FACTS, HOSPITALS
@@ -79,3 +81,16 @@ def test_contact_details_that_topics_share_are_passed_on_once(spark, tables):
 def test_saved_reports_shuffle_a_few_rows_per_hospital(spark, extracts_dir, out_dir):
     loaded_warehouse(spark, extracts_dir, out_dir)
     assert shuffled_rows(spark, lambda: run_saved_reports(spark, out_dir).toArrow()) < 10 * HOSPITAL_COUNT
+
+
+@pytest.mark.usefixtures("many_tasks")
+def test_built_facts_are_checked_with_a_few_shuffled_rows_per_hospital(spark, extracts_dir):
+    shuffled = shuffled_rows(spark, lambda: build_measure_facts(spark, extracts_dir).toArrow())
+    assert shuffled < SOURCE_ROWS + 15 * HOSPITAL_COUNT
+
+
+@pytest.mark.usefixtures("many_partitions")
+@pytest.mark.parametrize("count", [0, 1, 100])
+def test_numbers_have_no_gaps_between_partitions(spark, count):
+    rows = spark.range(count).selectExpr("id * 3 AS code")
+    assert rows_of(numbered(rows, "code", "number")) == [(n * 3, n) for n in range(count)]

@@ -3,14 +3,24 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardbook.operators.columns import small_table
 from wardbook.storage.scratch import materialize
 
 WORD_BITS = 64
 
 
 def numbered(rows: DataFrame, order: str, name: str) -> DataFrame:
-    """The rows, stored, with a number that rises with ``order``. Numbers have gaps only between partitions."""
-    return materialize(rows.orderBy(order).withColumn(name, F.monotonically_increasing_id()))
+    """The rows, stored, numbered from 0 by ``order``. There are no gaps, which would leave words nearly empty."""
+    places = {name: F.monotonically_increasing_id(), "_task": F.spark_partition_id()}
+    stored = materialize(rows.orderBy(order).withColumns(places))
+    gaps, earlier = [], 0
+    for task, first, count in sorted(stored.groupBy("_task").agg(F.min(name), F.count("*")).collect()):
+        gaps.append((task, first - earlier))
+        earlier += count
+    if any(gap for _, gap in gaps):
+        stored = stored.join(F.broadcast(small_table(rows.sparkSession, gaps, "_task int, _gap bigint")), "_task")
+        stored = stored.withColumn(name, F.col(name) - F.col("_gap"))
+    return stored.drop("_task", "_gap")
 
 
 def word_of(number: str) -> Column:
