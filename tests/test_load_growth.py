@@ -8,6 +8,7 @@ from tests.samples import revision, scored, write_tables
 from wardbook.jobs.load import build_measure_facts
 from wardbook.jobs.publishing import loaded_warehouse
 from wardbook.jobs.reporting import run_saved_reports
+from wardbook.jobs.resume import resume_stopped_rebuild
 from wardbook.jobs.revisions import upsert_score_revisions
 from wardbook.operators.bitsets import numbered
 from wardbook.operators.dedupe import keep_first, keep_first_together
@@ -94,3 +95,8 @@ def test_built_facts_are_checked_with_a_few_shuffled_rows_per_hospital(spark, ex
 def test_numbers_have_no_gaps_between_partitions(spark, count):
     rows = spark.range(count).selectExpr("id * 3 AS code")
     assert rows_of(numbered(rows, "code", "number")) == [(n * 3, n) for n in range(count)]
+
+
+@pytest.mark.usefixtures("many_tasks")
+def test_a_resumed_load_shuffles_little_beyond_the_source_rows(spark, extracts_dir):
+    assert shuffled_rows(spark, lambda: resume_stopped_rebuild(spark, extracts_dir).toArrow()) < 1.5 * SOURCE_ROWS

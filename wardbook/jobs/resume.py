@@ -53,7 +53,7 @@ def load_facts_by_source(
     for layout in MEASURE_SOURCES:
         if layout.topic in completed:
             continue
-        write_facts(warehouse, layout.topic, star.facts([layout]), _UNFINISHED)
+        write_facts(warehouse, layout.topic, star.facts_to_store(layout), _UNFINISHED)
         if stop_requested(layout.topic):
             raise LoadStopped(f"Stopped during {layout.topic}.")
         completed[layout.topic] = progress["runs"]
