@@ -1,10 +1,13 @@
 """What a load shuffles and stores for each fact does not rise as the work is spread over more tasks."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows, rows_of, shuffled_rows
 from tests.samples import revision, scored, write_tables
+from wardbook.jobs.export import export_clean_csv
 from wardbook.jobs.load import build_measure_facts
 from wardbook.jobs.publishing import loaded_warehouse
 from wardbook.jobs.reporting import run_saved_reports
@@ -100,3 +103,11 @@ def test_numbers_have_no_gaps_between_partitions(spark, count):
 @pytest.mark.usefixtures("many_tasks")
 def test_a_resumed_load_shuffles_little_beyond_the_source_rows(spark, extracts_dir):
     assert shuffled_rows(spark, lambda: resume_stopped_rebuild(spark, extracts_dir).toArrow()) < 1.5 * SOURCE_ROWS
+
+
+@pytest.mark.usefixtures("many_tasks")
+def test_an_export_holds_a_hospitals_facts_of_one_topic_in_one_file(spark, extracts_dir, out_dir):
+    export_clean_csv(spark, extracts_dir, out_dir)
+    files = [path.read_text().splitlines()[1:] for path in Path(out_dir, "csv", "hospital_measures").glob("*.csv")]
+    assert sum(map(len, files)) == SOURCE_ROWS
+    assert sum(len({line.partition(",")[0] for line in lines}) for lines in files) == HOSPITAL_COUNT
