@@ -1,15 +1,17 @@
 """What a load shuffles and stores for each fact does not rise as the work is spread over more tasks."""
 
+from itertools import groupby
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.comparing import assert_same_rows, rows_of, shuffled_rows
+from tests.comparing import assert_same_rows, rows_of, shuffled_rows, stored_bytes
 from tests.samples import revision, scored, write_tables
 from wardbook.jobs.export import export_clean_csv
 from wardbook.jobs.load import build_measure_facts
-from wardbook.jobs.publishing import loaded_warehouse
+from wardbook.jobs.publishing import loaded_warehouse, write_facts
 from wardbook.jobs.reporting import run_saved_reports
 from wardbook.jobs.resume import resume_stopped_rebuild
 from wardbook.jobs.revisions import upsert_score_revisions
@@ -111,3 +113,29 @@ def test_an_export_holds_a_hospitals_facts_of_one_topic_in_one_file(spark, extra
     files = [path.read_text().splitlines()[1:] for path in Path(out_dir, "csv", "hospital_measures").glob("*.csv")]
     assert sum(map(len, files)) == SOURCE_ROWS
     assert sum(len({line.partition(",")[0] for line in lines}) for lines in files) == HOSPITAL_COUNT
+
+
+def facts_in_one_task(spark, hospitals: int, measures: int):
+    return spark.range(hospitals * measures, numPartitions=1).selectExpr(
+        f"lpad(string(id DIV {measures} * 7919 % 1000000), 6, '0') AS facility_id",
+        f"concat('HAIS__', id % {measures}) AS measure_id",
+        "2026 AS file_year",
+        "double(nullif(id % 7, 0)) AS value",
+    )
+
+
+@pytest.mark.parametrize("measures", [6, 20])
+def test_a_stored_fact_stays_as_small_in_a_file_of_many_hospitals(spark, tmp_path, measures):
+    def bytes_per_hospital(hospitals: int) -> float:
+        warehouse = Warehouse(spark, tmp_path / str(hospitals))
+        write_facts(warehouse, INFECTIONS.topic, facts_in_one_task(spark, hospitals, measures))
+        return stored_bytes(warehouse.root) / hospitals
+
+    assert bytes_per_hospital(30_000) < 1.1 * bytes_per_hospital(10_000)
+
+
+def test_a_file_holds_every_fact_and_each_measure_in_at_most_two_runs(spark, out_dir):
+    facts = facts_in_one_task(spark, HOSPITAL_COUNT, CODE_COUNT)
+    assert_same_rows(write_facts(Warehouse(spark, out_dir), INFECTIONS.topic, facts), facts)
+    (path,) = Path(out_dir).rglob("*.parquet")
+    assert len(list(groupby(pq.read_table(path)["measure_id"].to_pylist()))) <= 2 * CODE_COUNT
