@@ -48,6 +48,15 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
 
 def shuffled_rows(spark: SparkSession, action: Callable[[], object]) -> int:
     """How many rows the Spark jobs of an action write to shuffles."""
+    return sum(stage.shuffleWriteRecords() for stage in _stages_of(spark, action))
+
+
+def scanned_rows(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many rows the Spark jobs of an action read from tables."""
+    return sum(stage.inputRecords() for stage in _stages_of(spark, action))
+
+
+def _stages_of(spark: SparkSession, action: Callable[[], object]) -> list:
     context, tag = spark.sparkContext._jsc.sc(), uuid.uuid4().hex
     context.addJobTag(tag)
     try:
@@ -58,7 +67,7 @@ def shuffled_rows(spark: SparkSession, action: Callable[[], object]) -> int:
     jobs = map(spark.sparkContext.statusTracker().getJobInfo, context.statusTracker().getJobIdsForTag(tag))
     stages = {stage for job in jobs for stage in job.stageIds if context.statusTracker().getStageInfo(stage).nonEmpty()}
     assert stages
-    return sum(context.statusStore().lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+    return [context.statusStore().lastStageAttempt(stage) for stage in stages]
 
 
 def stored_bytes(folder: str) -> int:

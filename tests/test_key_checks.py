@@ -1,11 +1,16 @@
-"""Finding repeated fact keys without shuffling every key."""
+"""Checking fact keys in one pass and without shuffling every key."""
 
 import random
+from collections import Counter
 
-from tests.comparing import rows_of, shuffled_rows
+import pytest
+
+from tests.comparing import rows_of, scanned_rows, shuffled_rows
 from wardbook.operators.columns import small_table
-from wardbook.operators.constraints import repeated_keys, require_valid
-from wardbook.schema import FACTS
+from wardbook.operators.constraints import ConstraintError, offending_keys, repeated_keys, require_valid
+from wardbook.schema import FACTS, HOSPITALS, MEASURES
+from wardbook.session import setting
+from wardbook.storage.scratch import materialize
 
 
 def test_a_sound_fact_table_is_checked_with_a_small_shuffle(spark):
@@ -25,3 +30,50 @@ def test_every_repeated_key_is_found_with_its_count(spark):
     rows = [key for key, count in copies.items() for _ in range(count)] + [("h0", None), (None, "m0")] * 2
     keys = small_table(spark, rows, "facility_id string, measure_id string").repartition(3)
     assert rows_of(repeated_keys(FACTS, keys)) == sorted((*key, count) for key, count in copies.items() if count > 1)
+
+
+def test_stored_facts_are_read_once_for_all_their_checks(spark):
+    facts = spark.range(100_000).selectExpr(
+        "string(id DIV 100) AS facility_id", "string(id % 100) AS measure_id", "2026 AS file_year"
+    )
+    frames = {
+        FACTS.name: materialize(facts),
+        HOSPITALS.name: spark.range(1000).selectExpr("string(id) AS facility_id"),
+        MEASURES.name: spark.range(100).selectExpr("string(id) AS measure_id"),
+    }
+    assert 100_000 <= scanned_rows(spark, lambda: require_valid([FACTS], frames)) < 110_000
+
+
+@pytest.mark.parametrize(("listed", "broadcast_limit"), [(70, "10m"), (70, "-1"), (0, "10m")])
+def test_null_repeated_and_unknown_keys_are_each_counted_in_full(spark, listed, broadcast_limit):
+    chance = random.Random(1)
+    hospitals, measures = ["h0", "h0", "h1", None], [f"m{n}" for n in range(listed)] * 2 + [None]
+    keys = [
+        (hospital, measure)
+        for hospital, counts in {"h0": [1, 2], "h1": [0, 1, 2, 3], "unknown": [1, 4], None: [2, 3]}.items()
+        for measure in [*(f"m{n}" for n in range(80)), "", None]
+        for _ in range(chance.choice(counts))
+    ]
+    rows = [(*key, chance.choice([2026] * 9 + [None]), None) for key in keys]
+    frames = {
+        FACTS.name: small_table(spark, rows, FACTS.ddl).repartition(3),
+        HOSPITALS.name: small_table(spark, zip(hospitals), "facility_id string"),
+        MEASURES.name: small_table(spark, zip(measures), "measure_id string"),
+    }
+    expected = Counter(("not_null", *row[:2]) for row in rows if None in row[:3])
+    expected.update(("primary_key", *key) for key in keys if None not in key and keys.count(key) > 1)
+    expected.update(("foreign_key", hospital, None) for hospital, _ in keys if hospital not in hospitals)
+    expected.update(("foreign_key", None, measure) for _, measure in keys if measure not in measures)
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", broadcast_limit):
+        found = rows_of(offending_keys(FACTS, frames), "check_name", *FACTS.key, "row_count")
+    assert Counter(found) == Counter((*key, count) for key, count in expected.items())
+
+
+@pytest.mark.parametrize("hospital", ["h0", None])
+def test_a_single_fact_of_an_unknown_measure_is_refused(spark, hospital):
+    frames = {
+        FACTS.name: small_table(spark, [("h0", "m0", 2026, None), (hospital, "m1", 2026, None)], FACTS.ddl),
+        MEASURES.name: small_table(spark, [("m0",)], "measure_id string"),
+    }
+    with pytest.raises(ConstraintError, match='1 rows of hospital_measures fail foreign_key, such as .*"m1"'):
+        require_valid([FACTS], frames)

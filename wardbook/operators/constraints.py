@@ -1,6 +1,7 @@
 """Primary keys, foreign keys and required columns, checked by Spark jobs because Parquet enforces none."""
 
 from collections.abc import Iterable, Mapping
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,42 +28,72 @@ def _row_count() -> Column:
     return F.count("*").alias("row_count")
 
 
-def repeated_keys(table: Table, rows: DataFrame) -> DataFrame:
-    """The complete keys that occur more than once, with their ``row_count``.
+class _Tally(NamedTuple):
+    """The numbered ``members`` in which keys end, and the stored ``words`` that count each owner's keys."""
 
-    Where a key ends in a reference, as a fact's does in its measure, the rest of it comes with many of those. They
-    are then gathered as bits, which spares a hash table entry and a shuffled row for every single key.
+    members: DataFrame
+    words: DataFrame
+    has_surplus: bool
+    has_unnumbered: bool
+
+
+def _tally(table: Table, frames: Mapping[str, DataFrame]) -> _Tally | None:
+    """Count a table's keys for all checks of them, if they end in a reference, as a fact's does in its measure.
+
+    The rest of such a key, its owner, comes with many of those members. They are gathered as bits, which spares a
+    hash table entry and a shuffled row for every single key. With their parent in ``frames`` to number them, the
+    table is read once. A row that sets no new bit is surplus: it repeats a key, or its member has no number.
     """
-    keys = rows.select(*table.key).dropna()
     *owner, member = table.key
+    if not owner or member not in table.parents:
+        return None
+    rows = frames[table.name]
+    members = numbered(frames.get(table.parents[member], rows).select(member).distinct(), member, "_number")
+    counts = _coded(table, rows, members).groupBy(*owner, "_word").agg(
+        _row_count(),
+        (F.count("*") - F.zeroifnull(F.bit_count(F.bit_or("_bit")))).alias("_surplus"),
+        F.bit_or("_bit").bitwiseXOR(F.bit_xor("_bit")).alias("_even"),
+    )
+    words = materialize(counts)
+    crowded, unnumbered = words.where("_surplus > 0").agg(F.count("*"), F.count_if(F.isnull("_word"))).first()
+    return _Tally(members, words, crowded > 0, unnumbered > 0)
+
+
+def _coded(table: Table, rows: DataFrame, members: DataFrame) -> DataFrame:
+    keys = lookup_join(rows.select(*table.key), members, table.key[-1:], "left")
+    return keys.withColumns({"_word": word_of("_number"), "_bit": bit_of("_number")})
+
+
+def repeated_keys(table: Table, rows: DataFrame, tally: _Tally | None = None) -> DataFrame:
+    """The complete keys that occur more than once, with their ``row_count``. A ``tally`` of the rows is reused."""
+    keys = rows.select(*table.key).dropna()
+    owner = list(table.key[:-1])
 
     def counted(some: DataFrame) -> DataFrame:
         return some.groupBy(*table.key).agg(_row_count()).where("row_count > 1")
 
-    if not owner or member not in table.parents:
+    tally = tally or _tally(table, {table.name: keys})
+    if tally is None:
         return counted(keys)
-
-    members = numbered(keys.select(member).distinct(), member, "_number")
-    coded = lookup_join(keys, members, [member]).withColumns({"_word": word_of("_number"), "_bit": bit_of("_number")})
-    words = coded.groupBy(*owner, "_word").agg(
-        (F.count("*") - F.bit_count(F.bit_or("_bit"))).alias("_surplus"),
-        F.bit_or("_bit").bitwiseXOR(F.bit_xor("_bit")).alias("_even"),
-    )
-    crowded = materialize(words.where("_surplus > 0"))
-    if crowded.isEmpty():
+    if not tally.has_surplus:
         return counted(keys.limit(0))
 
     # With one surplus row for each key of even count, these come twice and the others once. Other words are recounted.
-    is_settled = F.col("_surplus") == F.bit_count("_even")
+    crowded = tally.words.where("_surplus > 0").dropna(subset=owner)
+    is_settled = F.col("_surplus").eqNullSafe(F.bit_count("_even"))
     twice = with_set_bits(crowded.where(is_settled), "_even", "_place").withColumn("_number", F.expr("_word + _place"))
-    named = lookup_join(twice, members, ["_number"]).select(*table.key, F.lit(2).cast("long").alias("row_count"))
-    unsettled = crowded.where(~is_settled).select(*owner, "_word")
+    named = lookup_join(twice, tally.members, ["_number"]).select(*table.key, F.lit(2).cast("long").alias("row_count"))
+    coded, unsettled = _coded(table, keys, tally.members), crowded.where(~is_settled).select(*owner, "_word")
     return named.union(counted(lookup_join(coded, unsettled, [*owner, "_word"], "left_semi")))
 
 
-def orphan_values(rows: DataFrame, parent: DataFrame, column: str) -> DataFrame:
-    """The distinct non-null values of ``column`` that ``parent`` lacks, with their ``row_count``."""
-    values = rows.dropna(subset=column).groupBy(column).agg(_row_count())
+def orphan_values(rows: DataFrame, parent: DataFrame, column: str, weight: str | None = None) -> DataFrame:
+    """The distinct non-null values of ``column`` that ``parent`` lacks, with their ``row_count``.
+
+    ``weight`` names a column that says how many rows each of ``rows`` stands for.
+    """
+    row_count = F.sum(weight).alias("row_count") if weight else _row_count()
+    values = rows.dropna(subset=column).groupBy(column).agg(row_count)
     # Not an anti join, which the optimizer may move below the grouping, where a value can be hot.
     known = parent.select(column, F.lit(True).alias("_known"))
     return values.join(known, column, "left").where("_known IS NULL").drop("_known")
@@ -74,14 +105,22 @@ def offending_keys(table: Table, frames: Mapping[str, DataFrame]) -> DataFrame:
     ``frames`` holds the table and its parents by name; a parent that it lacks is not checked. A broken
     foreign key shows only the column that has no parent.
     """
-    rows = frames[table.name]
+    rows, tally = frames[table.name], _tally(table, frames)
+    *owner, member = table.key
+
+    def orphans(column: str, parent: DataFrame) -> DataFrame:
+        if tally and column in owner:
+            return orphan_values(tally.words, parent, column, "row_count")
+        all_found = tally and column == member and not tally.has_unnumbered
+        return orphan_values(rows.limit(0) if all_found else rows, parent, column)
+
     findings = [
         ("not_null", rows.where(lacks_required(table)).groupBy(*table.key).agg(_row_count())),
-        ("primary_key", repeated_keys(table, rows)),
+        ("primary_key", repeated_keys(table, rows, tally)),
     ]
     for column, parent in table.parents.items():
         if parent in frames:
-            findings.append(("foreign_key", orphan_values(rows, frames[parent], column)))
+            findings.append(("foreign_key", orphans(column, frames[parent])))
     name = F.lit(table.name).alias("table_name")
     return union_all(keys.select(name, F.lit(check).alias("check_name"), "*") for check, keys in findings)
 
